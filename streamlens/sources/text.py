@@ -1,0 +1,97 @@
+"""Text files and sockets as tables or streams of lines, in the shapes that the parsers take."""
+
+from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import urlsplit
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from streamlens.operators.running import so_far, with_running
+from streamlens.sources.results import is_committed
+from streamlens.storage import Location
+
+
+def line_stream(spark: SparkSession, address: str) -> DataFrame:
+    """An endless stream of ``line`` from a folder that gains files, or from ``tcp://host:port``.
+
+    Spark reads a socket on one machine and cannot replay it after a failure, so sockets suit
+    trials only. Any other streaming source with a ``line`` column works with the jobs as well.
+    """
+    target = urlsplit(address)
+    if target.scheme == "tcp":
+        lines = spark.readStream.load(format="socket", host=target.hostname, port=target.port)
+    else:
+        lines = spark.readStream.text(address, recursiveFileLookup=True)
+    return lines.select(F.col("value").alias("line"))
+
+
+def union_sources(sources: Sequence[DataFrame]) -> DataFrame:
+    """All rows of all sources, tagged with the source's place in the list as ``endpoint_id``."""
+    if not sources:
+        raise ValueError("at least one source is needed")
+    tagged = (
+        rows.withColumn("endpoint_id", F.lit(place).cast("long"))
+        for place, rows in enumerate(sources)
+    )
+    return reduce(DataFrame.unionByName, tagged)
+
+
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line below ``folder``: relative ``file_path``, ``written_ts``, ``line_no``, ``line``.
+
+    Large files are still split over many tasks.
+    """
+    lines = spark.read.text(folder, recursiveFileLookup=True).select(
+        _relative_path(spark, folder).alias("file_path"),
+        F.unix_millis("_metadata.file_modification_time").alias("written_ts"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("read_order"),
+        F.col("value").alias("line"),
+    )
+    numbered = with_running(
+        lines, ["file_path"], "split_start", ties=["read_order"], line_no=so_far(F.sum, 1)
+    )
+    return numbered.select("file_path", "written_ts", "line_no", "line")
+
+
+def read_result_folders(spark: SparkSession, root: str) -> DataFrame:
+    """The committed lines of ``<root>/<run_id>/**``, shaped like the ``result_lines`` table."""
+    return _of_runs(read_numbered_lines(spark, root).drop("written_ts"))
+
+
+def follow_result_folders(spark: SparkSession, root: str) -> DataFrame:
+    """A stream of the lines of ``<root>/<run_id>/**``, each file as soon as it is committed."""
+    lines = spark.readStream.text(root, recursiveFileLookup=True)
+    return _of_runs(
+        lines.select(_relative_path(spark, root).alias("file_path"), F.col("value").alias("line"))
+    )
+
+
+def read_series_folders(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of ``<root>/<run_id>/<host>/<metric>.csv``, shaped like ``stat_lines``."""
+    return _of_runs(read_numbered_lines(spark, root)).select(
+        "run_id",
+        F.substring_index("file_path", "/", 1).alias("host"),
+        F.substring_index(F.substring_index("file_path", "/", -1), ".", 1).alias("metric"),
+        "written_ts",
+        "line_no",
+        "line",
+    )
+
+
+def _relative_path(spark: SparkSession, folder: str) -> Column:
+    depth = urlsplit(Location(spark, folder).uri()).path.count("/")
+    escaped = F.regexp_replace("_metadata.file_path", f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+
+def _of_runs(lines: DataFrame) -> DataFrame:
+    """Turn the first folder of ``file_path`` into ``run_id``; other files belong to no run."""
+    run_folder = "^(-?[0-9]+)/"
+    return lines.withColumns(
+        {
+            "run_id": F.regexp_extract("file_path", run_folder, 1).try_cast("long"),
+            "file_path": F.regexp_replace("file_path", run_folder, ""),
+        }
+    ).where(F.col("run_id").isNotNull() & is_committed())
