@@ -1,4 +1,4 @@
-"""Times. Every time in this library is a long of epoch milliseconds, whatever the session's zone."""
+"""Times. Every time here is a long of epoch milliseconds, whatever the session's time zone."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

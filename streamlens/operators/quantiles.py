@@ -23,7 +23,7 @@ def value_counts(rows: DataFrame, by: Sequence[str], value: ColumnLike) -> DataF
 
 
 def value_at_percent(percent: int, seen: str, total: str) -> Column:
-    """Aggregate: the least ``value`` whose running weight ``seen`` reaches ``percent`` of ``total``."""
+    """Aggregate: the least ``value`` at which the weight ``seen`` is ``percent`` of ``total``."""
     rank = int_div(total, 100) * percent + ceil_div(F.col(total) % 100 * percent, 100)
     return F.min(F.when(F.col(seen) >= rank, F.col("value")))
 

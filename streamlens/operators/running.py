@@ -1,7 +1,7 @@
 """Running sums, minima and maxima over groups of any size.
 
 A plain window function sorts a whole group in one task. Here each group is cut into blocks of
-neighbouring positions. Every block gets two border rows, which stand for all earlier and all later
+neighbouring positions. Every block gets border rows, which stand for all earlier and all later
 blocks, and the window function then runs block by block. Only one row per block ever meets the
 rest of its group.
 """
@@ -84,13 +84,15 @@ def with_running(
 def _borders(blocked: DataFrame, by: Sequence[str], columns: dict[str, Running]) -> DataFrame:
     def other_blocks(place: int) -> Column:
         frame = _frame(by, ["_block"], -1, backwards=place == _LATER)
-        values = (column.aggregate(name).over(frame).alias(name) for name, column in columns.items())
+        values = (each.aggregate(name).over(frame).alias(name) for name, each in columns.items())
         return F.struct(F.lit(place).alias("_place"), *values)
 
+    looks_ahead = any(column.backwards or column.frame_end > 0 for column in columns.values())
+    places = [_EARLIER, _LATER] if looks_ahead else [_EARLIER]
     return (
         blocked.groupBy(*by, "_block")
         .agg(*(column.aggregate(name).alias(name) for name, column in columns.items()))
-        .withColumn("_borders", F.array(other_blocks(_EARLIER), other_blocks(_LATER)))
+        .withColumn("_borders", F.array(*map(other_blocks, places)))
         .select(*by, "_block", F.inline("_borders"))
         .dropna(how="all", subset=list(columns))
     )

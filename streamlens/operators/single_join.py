@@ -74,7 +74,7 @@ def legs_of(
 
 
 def usable_legs(legs: DataFrame, rule: MatchRule) -> DataFrame:
-    """The legs that have an id and one of the rule's sides. Rejects a rule that they cannot meet."""
+    """The legs with an id and one of the rule's sides. Rejects a rule that they cannot meet."""
     for field, side in rule.fields.items():
         if field not in legs.columns or side not in rule.sides:
             raise ValueError(f"no input has the output field {field!r}")
@@ -113,7 +113,8 @@ def settle_legs(
         .otherwise(EXPIRED)
     )
     held = F.when(~F.col("conflict"), F.col("sides_held")).alias("sides_held")
-    return settled.select(*legs.columns, outcome.alias("outcome"), "first_leg_id", "opened_ts", held)
+    verdict = [outcome.alias("outcome"), "first_leg_id", "opened_ts", held]
+    return settled.select(*legs.columns, *verdict)
 
 
 def joined_matches(settled: DataFrame, rule: MatchRule) -> DataFrame:
@@ -143,17 +144,17 @@ def _settle_large_ids(legs: DataFrame, rule: MatchRule, block_legs: int) -> Data
         .sortWithinPartitions(*order)
         .withColumn("block", F.call_function("div", place, F.lit(block_legs)))
     )
-    id_columns = legs.select(*ids)
+    keys = legs.select(*ids)
     lent = (
         blocks.select(*order, "side_no", "block")
         .groupBy(*ids, "block")
-        .applyInArrow(lambda block: _Block(block, rule).summary(), _extended(id_columns, _SUMMARY))
+        .applyInArrow(lambda block: _Block(block, rule).summary(), _extended(keys, _SUMMARY))
         .groupBy(*ids)
-        .applyInArrow(lambda blocks: _lend_open_legs(blocks, rule), _extended(id_columns, _LENT_LEG))
+        .applyInArrow(lambda blocks: _lend_open_legs(blocks, rule), _extended(keys, _LENT_LEG))
         .withColumn("lent", F.lit(True))
     )
     settled = _settle_blocks(blocks.unionByName(lent, allowMissingColumns=True), rule)
-    # A match may span blocks, so its legs are counted again. Conflicts stay apart: they may be many.
+    # A match may span blocks, so its legs are counted again. Conflicts, often many, stay apart.
     match = Window.partitionBy("first_leg_id", F.when(F.col("conflict"), F.col("leg_id")))
     own = settled.where(F.col("lent").isNull()).drop("lent")
     return own.withColumn("sides_held", F.count("*").over(match).cast("int"))
@@ -206,7 +207,7 @@ class _Block:
         return pa.table({**dict(zip(self.legs.column_names, self.legs.columns)), **verdicts})
 
     def summary(self) -> pa.Table:
-        """One row: the places where the block's first new match can open, and what each leaves open.
+        """One row: where the block's first new match can open, and what each choice leaves open.
 
         A match from an earlier block ends where time moves on or after a side's first leg, and no
         later than a match opened by this block's first leg would.

@@ -72,14 +72,9 @@ def count_pairs(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def count_kept_pairs(cells: DataFrame, by: Sequence[str]) -> DataFrame:
-    """:func:`count_pairs` for a thinned join, whose kept cells are those with an ``ingest_ts``.
-
-    Groups without a kept cell are left out before the sort.
-    """
-    kept = F.col("ingest_ts").isNotNull()
-    needed = cells.join(cells.where(kept).select(*by).distinct(), list(by), "left_semi")
-    return count_pairs(needed, by).where(kept)
+def groups_with(cells: DataFrame, by: Sequence[str], wanted: Column) -> DataFrame:
+    """All cells of the groups that have a ``wanted`` cell; the others need not be sorted."""
+    return cells.join(cells.where(wanted).select(*by).distinct(), list(by), "left_semi")
 
 
 def composite_key() -> Column:

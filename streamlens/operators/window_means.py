@@ -127,22 +127,22 @@ def with_latency(results: DataFrame, emit_time: Column) -> DataFrame:
     return results.withColumn("latency_ms", emit_time - F.col("max_ts"))
 
 
-def fill_silent_windows(means: DataFrame, slide_ms: int) -> DataFrame:
-    """Report every geo at every slide from its first window to the last window of any geo.
+def fill_silent_windows(means: DataFrame, slide_ms: int, final_end: int) -> DataFrame:
+    """Report every geo at every slide from its first window to the one that ends at ``final_end``.
 
     ``means`` holds ``window_end, geo, avg_price, event_count, max_ts, last_arrival`` and is read
     several times. In the result ``max_ts`` never expires, a silent geo has no mean and a count of
     0, and ``ingest_ts`` is the latest arrival of any geo in the window's last slide, or 0.
     """
     end = F.col("window_end")
-    final_end = means.agg(F.max(end)).first()[0] or 0
+    slides = int_div(F.coalesce("next_end", F.lit(final_end + slide_ms)) - end, slide_ms)
     stretches = with_running(
         means,
         ["geo"],
         "window_end",
         newest_ever=so_far(F.max, "max_ts"),
         next_end=after(F.min, end),
-    ).withColumn("slides", int_div(F.coalesce("next_end", F.lit(final_end + slide_ms)) - end, slide_ms))
+    ).withColumn("slides", slides)
     active = F.col("slide") == 0
     filled = number_copies(materialize(stretches), "slides", "slide").select(
         (end + F.col("slide") * slide_ms).alias("window_end"),

@@ -61,7 +61,8 @@ class SlidingWindows:
 
     def over(self, timestamp: str) -> Column:
         """The same windows as Spark's own grouping column, which a watermark can close."""
-        return F.window(timestamp, f"{self.length_ms} milliseconds", f"{self.slide_ms} milliseconds")
+        length, slide = f"{self.length_ms} milliseconds", f"{self.slide_ms} milliseconds"
+        return F.window(timestamp, length, slide)
 
 
 STANDARD_WINDOWS = SlidingWindows(length_ms=8000, slide_ms=2000)

@@ -5,6 +5,7 @@ so any task can make any part of the load, and the load is the same on every clu
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.catalog import job
 from streamlens.operators.fanout import number_copies
 from streamlens.plans.load.keys import KeyList, is_float_profile, usable_slices
 from streamlens.plans.load.pacing import has_spikes, paced_times, spiky_times
@@ -24,15 +25,16 @@ def random_price(seed: int = SEED) -> Column:
 
 
 def with_content(events: DataFrame, keys: KeyList, seed: int = SEED) -> DataFrame:
-    """Give rows of ``endpoint_id, profile, seq`` the next ``geo`` in turn and a uniform ``price``."""
+    """Give rows of ``endpoint_id, profile, seq`` each ``geo`` in turn and a uniform ``price``."""
     place = F.try_mod("seq", keys.length())
     return keys.with_geo(events, place).withColumn("price", random_price(seed))
 
 
+@job
 def generate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every endpoint's planned events: keys in turn, prices uniform and repeatable."""
-    plans = read_table(spark, data_dir, "endpoints")
-    events = with_content(number_copies(plans, "planned_count", "seq"), KeyList.read(spark, data_dir))
+    planned = number_copies(read_table(spark, data_dir, "endpoints"), "planned_count", "seq")
+    events = with_content(planned, KeyList.read(spark, data_dir))
     return events.select("endpoint_id", "seq", "geo", "price")
 
 
@@ -46,6 +48,7 @@ def shaped_load(endpoints: DataFrame, keys: KeyList, seed: int = SEED) -> DataFr
     return keyed.select("endpoint_id", "seq", "geo", price, "ts", "in_spike")
 
 
+@job
 def planned_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete load that the endpoints' settings describe, ready to be encoded and sent."""
     return shaped_load(read_table(spark, data_dir, "endpoints"), KeyList.read(spark, data_dir))

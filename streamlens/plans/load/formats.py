@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streamlens.catalog import job
 from streamlens.sources.binary import decode_records
 from streamlens.sources.tables import read_complete_events, read_table
 from streamlens.sources.wire import wire_line
 from streamlens.storage import new_folder
 
 
+@job
 def encode_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Render the complete events as wire lines, and write them to ``lines`` for a replay."""
     events = read_complete_events(spark, data_dir)
@@ -16,6 +18,7 @@ def encode_events(spark: SparkSession, data_dir: str, folder: str | None = None)
     return lines
 
 
+@job
 def scan_binary_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the captures of the binary wire format into typed events."""
     return decode_records(read_table(spark, data_dir, "binary_captures")).drop("ingest_ts")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.catalog import job
 from streamlens.functions.numbers import ceil_div
 from streamlens.operators.fanout import tiled_join
 from streamlens.operators.running import so_far, with_running
@@ -43,7 +44,7 @@ class KeyList:
 
 
 def with_slices(endpoints: DataFrame, keys: KeyList) -> DataFrame:
-    """Add the places ``[slice_start, slice_end)`` that ``key_fraction`` selects, and ``slice_keys``.
+    """Add the ``slice_keys`` places ``[slice_start, slice_end)`` that ``key_fraction`` selects.
 
     A positive fraction takes the start of the list, a negative one its end. Bounds are truncated
     in double precision. An unusable fraction gives nulls and a ``slice_fault``.
@@ -81,6 +82,7 @@ def planned_key_counts(endpoints: DataFrame, keys: KeyList) -> DataFrame:
     )
 
 
+@job
 def key_slice(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each endpoint's share of the key list; endpoints without one are listed in ``rejected``."""
     endpoints, keys = read_table(spark, data_dir, "endpoints"), KeyList.read(spark, data_dir)
@@ -112,6 +114,7 @@ def slice_overlaps(endpoints: DataFrame, keys: KeyList) -> DataFrame:
     )
 
 
+@job
 def key_slice_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned join selectivity of each host's left and right endpoints, from their key slices."""
     return slice_overlaps(read_table(spark, data_dir, "endpoints"), KeyList.read(spark, data_dir))

@@ -4,6 +4,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.catalog import job
 from streamlens.functions.numbers import ceil_div, floor_div, int_div
 from streamlens.operators.fanout import number_copies
 from streamlens.sources.tables import read_table
@@ -27,6 +28,7 @@ def paced_times(endpoints: DataFrame) -> DataFrame:
     return events.withColumn("ts", scheduled_time())
 
 
+@job
 def paced_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Creation times of a steady load, for endpoints with a usable burst and sleep."""
     return paced_times(read_table(spark, data_dir, "endpoints")).select("endpoint_id", "seq", "ts")
@@ -71,6 +73,7 @@ def spiky_times(endpoints: DataFrame, piece_events: int = EVENTS_PER_PIECE) -> D
     )
 
 
+@job
 def spiky_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Creation times of a load whose rate jumps up and down at fixed counts, starting high."""
     events = spiky_times(read_table(spark, data_dir, "endpoints"))

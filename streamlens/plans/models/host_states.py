@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.catalog import job
 from streamlens.functions.numbers import int_div
 from streamlens.sources.monitor import read_host_samples
 from streamlens.storage import materialize
@@ -25,7 +26,7 @@ TOLERANCE = 0.2
 
 
 def with_states(samples: DataFrame, states: int = STATES) -> DataFrame:
-    """Add ``state_no``, which counts the clusters from 0 by ascending mean ``us``, ``sy``, ``wa``."""
+    """Add ``state_no``, which counts the clusters from 0 by rising mean ``us``, ``sy``, ``wa``."""
     points = materialize(samples.groupBy(*CPU).agg(F.count("*").alias("weight")))
     cells, weights = _grid(points)
     if not len(cells):
@@ -43,6 +44,7 @@ def with_states(samples: DataFrame, states: int = STATES) -> DataFrame:
     return samples.withColumn("state_no", F.get(F.lit(numbers), _nearest(centres)["cluster"]))
 
 
+@job
 def host_state_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the monitor samples into four CPU states, such as idle, busy, saturated and waiting."""
     return with_states(read_host_samples(spark, data_dir).select("host", "line_no", *CPU))

@@ -6,13 +6,14 @@ folds, so no run's own verdict affects its score. New runs are scored in the sam
 
 from concurrent.futures import ThreadPoolExecutor
 
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.catalog import job
 from streamlens.functions.clock import second_of
+from streamlens.sinks.tables import small_table
 from streamlens.sources.series import read_samples
 from streamlens.sources.tables import read_table
 from streamlens.storage import materialize, new_folder
@@ -27,9 +28,7 @@ NAME_BUCKETS = 16
 # Stands in for the infinite log odds of a fold whose verdicts all agree.
 _CERTAIN_LOG_ODDS = 4.0
 
-_MODEL_SCHEMA = pa.schema(
-    {"fold": pa.int64(), "intercept": pa.float64(), "weights": pa.list_(pa.float64())}
-)
+_MODEL_SCHEMA = "fold long, intercept double, weights array<double>"
 
 
 def early_evidence(runs: DataFrame, samples: DataFrame) -> DataFrame:
@@ -79,18 +78,18 @@ def train(evidence: DataFrame, folder: str) -> None:
     )
     verdicts = judged.select("fold", "label").distinct().collect()
 
-    def fit(fold: int) -> dict:
+    def fit(fold: int) -> tuple:
         labels = {row.label for row in verdicts if row.fold != fold}
         if len(labels) < 2:
             lean = sum(1 if label else -1 for label in labels)
-            return {"fold": fold, "intercept": lean * _CERTAIN_LOG_ODDS, "weights": []}
-        learner = LogisticRegression(regParam=REGULARIZATION)
+            return fold, lean * _CERTAIN_LOG_ODDS, []
+        learner = GeneralizedLinearRegression(family="binomial", regParam=REGULARIZATION)
         model = learner.fit(judged.where(F.col("fold") != fold))
-        return {"fold": fold, "intercept": model.intercept, "weights": model.coefficients.toArray()}
+        return fold, model.intercept, model.coefficients.toArray()
 
     with ThreadPoolExecutor(FOLDS) as pool:
-        models = pa.Table.from_pylist(list(pool.map(fit, range(FOLDS))), _MODEL_SCHEMA)
-    evidence.sparkSession.createDataFrame(models).coalesce(1).write.parquet(folder)
+        models = list(pool.map(fit, range(FOLDS)))
+    small_table(evidence.sparkSession, models, _MODEL_SCHEMA).coalesce(1).write.parquet(folder)
 
 
 def score(evidence: DataFrame, folder: str) -> DataFrame:
@@ -106,6 +105,7 @@ def score(evidence: DataFrame, folder: str) -> DataFrame:
     )
 
 
+@job
 def overload_classifier(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Learn from the operators' verdicts, store the ``model``, and score every run with it."""
     runs = read_table(spark, data_dir, "bench_runs")

@@ -6,6 +6,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.catalog import job
 from streamlens.functions.aggregates import weighted_mean
 from streamlens.sources.results import read_results
 from streamlens.sources.series import queue_sizes, read_samples
@@ -61,7 +62,8 @@ def expected_latencies(results: DataFrame, runs: DataFrame) -> DataFrame:
     per_window = F.when(is_independent, beyond_load("latency") / beyond_load("window")).otherwise(0)
     per_load = on_load("latency") - on_load("window") * per_window
 
-    centred = points.join(points.groupBy(*group).agg(*map(centre, ("load", "window", "latency"))), group)
+    centres = points.groupBy(*group).agg(centre("load"), centre("window"), centre("latency"))
+    centred = points.join(centres, group)
     slopes = centred.groupBy(*group).agg(per_load.alias("per_load"), per_window.alias("per_window"))
     fitted = (
         F.col("mean_latency")
@@ -77,6 +79,7 @@ def expected_latencies(results: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+@job
 def latency_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how latency depends on load and window length, and show which runs depart from it."""
     return expected_latencies(
@@ -90,12 +93,12 @@ def forecast_queues(samples: DataFrame, horizon_s: int = HORIZON_S) -> DataFrame
     The forecast is never negative, and null if the samples do not determine the model.
     """
     shifts = {"earlier": horizon_s, "queued": 0, "actual": -horizon_s}
-    shift = F.col("shift")
+    shift, size = F.col("shift"), F.col("queued")
     cases = materialize(
         queue_sizes(samples)
         .withColumn("shift", F.explode(F.lit(list(shifts.values()))))
         .groupBy("run_id", "host", (F.col("epoch_sec") + shift).alias("epoch_sec"))
-        .agg(*(F.max(F.when(shift == by, F.col("queued"))).alias(role) for role, by in shifts.items()))
+        .agg(*(F.max(F.when(shift == by, size)).alias(role) for role, by in shifts.items()))
         .dropna(subset=["earlier", "queued"])
     )
     forecast = F.lit(None).cast("double")
@@ -106,6 +109,7 @@ def forecast_queues(samples: DataFrame, horizon_s: int = HORIZON_S) -> DataFrame
     return cases.withColumn("forecast", forecast).drop("earlier")
 
 
+@job
 def queue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from all runs how sender queues develop, and forecast each ten seconds ahead."""
     return forecast_queues(read_samples(spark, data_dir))

@@ -1,21 +1,17 @@
-"""Whether runs kept up with their load, judged by the senders' queues and the workers' resources."""
+"""Whether runs kept up with their load, judged by the senders' queues."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamlens.functions.numbers import floor_div
+from streamlens.catalog import job
 from streamlens.operators.running import after, before, so_far, with_running
 from streamlens.plans.runs.latency import latency_per_second
 from streamlens.plans.traffic.queues import DEFAULT_QUEUE_LIMIT
-from streamlens.sources.monitor import read_host_samples
 from streamlens.sources.results import read_results
 from streamlens.sources.series import queue_sizes, read_samples
 from streamlens.sources.tables import read_table
 from streamlens.storage import materialize
 
-# Runs and monitor samples meet in time buckets of about a run's length.
-RUN_BUCKET_MS = 60_000
-
 _NEVER = 2**62
 
 
@@ -43,6 +39,7 @@ def judge_runs(samples: DataFrame, runs: DataFrame, limit: int = DEFAULT_QUEUE_L
     return runs.join(verdicts, "run_id", "left")
 
 
+@job
 def run_sustainability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge from the senders' series whether each run kept up with its load."""
     runs = read_table(spark, data_dir, "bench_runs")
@@ -65,9 +62,11 @@ def best_rates(samples: DataFrame, runs: DataFrame, limit: int = DEFAULT_QUEUE_L
         )
     )
     smallest = F.min_by(best, F.when(best > 0, F.col("workers")))
-    return sizes.withColumn("speedup", best / smallest.over(Window.partitionBy("engine", "usecase")))
+    all_sizes = Window.partitionBy("engine", "usecase")
+    return sizes.withColumn("speedup", best / smallest.over(all_sizes))
 
 
+@job
 def sustainable_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest rate that each engine sustained per workload and cluster size."""
     return best_rates(read_samples(spark, data_dir), read_table(spark, data_dir, "bench_runs"))
@@ -104,58 +103,12 @@ def latency_with_queues(results: DataFrame, samples: DataFrame) -> DataFrame:
     )
 
 
+@job
 def latency_vs_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line up each run's latency with the last known size of the senders' queues."""
     return latency_with_queues(read_results(spark, data_dir), read_samples(spark, data_dir))
 
 
-def resource_use(samples: DataFrame, runs: DataFrame) -> DataFrame:
-    """Summarize the monitor samples of each finished run's workers in ``[start_ts, end_ts)``."""
-    workers = runs.where(F.col("end_ts").isNotNull()).select(
-        "run_id",
-        F.explode(F.array_distinct(F.array_compact("worker_hosts"))).alias("host"),
-        "start_ts",
-        "end_ts",
-    )
-    time, cpu = F.col("sample_ts"), F.col("us") + F.col("sy")
-    moments = materialize(
-        samples.groupBy("host", time).agg(
-            F.count("*").alias("samples"),
-            F.sum(cpu).alias("cpu_sum"),
-            F.max(cpu).alias("cpu_max"),
-            F.sum("wa").alias("wait_sum"),
-            F.min("free").alias("free"),
-            F.sum("bo").alias("bo"),
-        )
-    )
-    # A run gets buckets only where its host was monitored, so an absurd end time costs nothing.
-    monitored = moments.groupBy("host").agg(F.min(time).alias("first"), F.max(time).alias("last"))
-    first, last = F.greatest("start_ts", "first"), F.least(F.col("end_ts") - 1, "last")
-    buckets = F.sequence(floor_div(first, RUN_BUCKET_MS), floor_div(last, RUN_BUCKET_MS))
-    used = (
-        workers.join(monitored, "host")
-        .withColumn("bucket", F.explode(F.when(first <= last, buckets)))
-        .join(moments.withColumn("bucket", floor_div(time, RUN_BUCKET_MS)), ["host", "bucket"])
-        .where(time.between(first, last))
-        .groupBy("run_id", "host")
-        .agg(
-            F.sum("samples").alias("sample_count"),
-            (F.sum("cpu_sum") / F.sum("samples")).alias("cpu_mean"),
-            F.max("cpu_max").alias("cpu_max"),
-            (F.sum("wait_sum") / F.sum("samples")).alias("wait_mean"),
-            F.min("free").alias("min_free_kb"),
-            F.sum("bo").alias("blocks_out"),
-        )
-    )
-    listed = workers.select("run_id", "host").join(used, ["run_id", "host"], "left")
-    return listed.fillna({"sample_count": 0})
-
-
-def run_resource_use(spark: SparkSession, data_dir: str) -> DataFrame:
-    """CPU, memory and disk use of every worker during each run, from raw monitor logs."""
-    return resource_use(read_host_samples(spark, data_dir), read_table(spark, data_dir, "bench_runs"))
-
-
 def _queue_changes(queues: DataFrame) -> DataFrame:
     """Per run and second, the changes in ``hosts`` and ``queued``, and any new ``oldest`` second.
 
@@ -163,18 +116,16 @@ def _queue_changes(queues: DataFrame) -> DataFrame:
     earlier samples have lapsed, if one of its own outlasts them.
     """
     second, lapse = F.col("epoch_sec"), F.col("lapse")
-    spans = materialize(
-        with_running(materialize(queues), ["run_id", "host"], "epoch_sec", lapse=after(F.min, second))
-    )
+    host, samples = ["run_id", "host"], materialize(queues)
+    spans = materialize(with_running(samples, host, "epoch_sec", lapse=after(F.min, second)))
     begun = spans.select("run_id", second, F.lit(1).alias("hosts"), "queued")
-    lapsed = spans.where(lapse.isNotNull()).select(
-        "run_id", lapse.alias("epoch_sec"), F.lit(-1).alias("hosts"), (-F.col("queued")).alias("queued")
-    )
-    lasting = spans.groupBy("run_id", second).agg(F.max(F.coalesce(lapse, F.lit(_NEVER))).alias("lapse"))
+    lapsed = spans.where(lapse.isNotNull()).select("run_id", lapse, F.lit(-1), -F.col("queued"))
+    last_lapse = F.max(F.coalesce(lapse, F.lit(_NEVER)))
+    lasting = spans.groupBy("run_id", second).agg(last_lapse.alias("lapse"))
     takeover = F.greatest(second, "all_lapsed")
     oldest = (
         with_running(lasting, ["run_id"], "epoch_sec", all_lapsed=before(F.max, lapse))
         .where(takeover < lapse)
         .select("run_id", takeover.alias("epoch_sec"), second.alias("oldest"))
     )
-    return begun.unionByName(lapsed).unionByName(oldest, allowMissingColumns=True)
+    return begun.union(lapsed).unionByName(oldest, allowMissingColumns=True)

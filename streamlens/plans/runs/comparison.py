@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamlens.catalog import job
 from streamlens.functions.aggregates import sum_if
 from streamlens.functions.numbers import floor_div, floor_to
 from streamlens.operators.quantiles import (
@@ -49,6 +50,7 @@ def histogram_by_workload(
     return ranked.select(*buckets.columns, share)
 
 
+@job
 def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latency distribution of each engine and workload, over all runs."""
     return histogram_by_workload(*_results_and_runs(spark, data_dir))
@@ -70,6 +72,7 @@ def rank_engines(results: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+@job
 def engine_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the engines by tail latency under the same workload, cluster size and offered rate."""
     return rank_engines(*_results_and_runs(spark, data_dir))
@@ -78,8 +81,9 @@ def engine_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_with_previous(results: DataFrame, runs: DataFrame) -> DataFrame:
     """Medians and Kolmogorov-Smirnov distance of each run and the last with the same settings."""
     histogram = materialize(value_counts(results, ["run_id"], "latency_ms"))
+    comparable = _finished_with_results(runs, histogram).select("run_id", "start_ts", *_SETTINGS)
     ordered = with_running(
-        materialize(_finished_with_results(runs, histogram).select("run_id", "start_ts", *_SETTINGS)),
+        materialize(comparable),
         _SETTINGS,
         "start_ts",
         ties=["run_id"],
@@ -115,6 +119,7 @@ def compare_with_previous(results: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+@job
 def run_regression_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each run's latency distribution with that of its predecessor."""
     return compare_with_previous(*_results_and_runs(spark, data_dir))
@@ -143,13 +148,14 @@ def roll_up_sketches(sketches: DataFrame, runs: DataFrame) -> DataFrame:
         .agg(grain.alias("grain"), F.kll_merge_agg_bigint("sketch", SKETCH_SIZE).alias("sketch"))
     )
     quantiles = (
-        F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100)).alias(percent_name(percent))
-        for percent in TAIL_PERCENTS
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(each / 100)).alias(percent_name(each))
+        for each in TAIL_PERCENTS
     )
     count = F.kll_sketch_get_n_bigint("sketch").alias("result_count")
     return merged.select("grain", *_WORKLOAD, count, *quantiles).fillna("", _WORKLOAD)
 
 
+@job
 def tail_latency_rollup(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Approximate tail latency at three grains, from a small stored summary of each run."""
     results, runs = _results_and_runs(spark, data_dir)

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.catalog import job
 from streamlens.operators.quantiles import estimated_quantiles, value_counts
 from streamlens.sources.latencies import latencies_of, parse_latency_lines
 from streamlens.sources.tables import read_table
@@ -22,7 +23,8 @@ OUTLIER_SIGMAS = 3
 MAX_VALUES_PER_TASK = 500_000
 
 _CLIPPED_SCHEMA = """
-    run_id long, rounds int, kept long, mean_ms double, stddev_ms double, min_ms long, max_ms long"""
+    run_id long, rounds int, kept long, mean_ms double, stddev_ms double, min_ms long,
+    max_ms long"""
 
 
 def feed_quantiles(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -38,6 +40,7 @@ def feed_quantiles(lines: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
+@job
 def latency_file_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five standard latency quantiles of each run's feed."""
     return feed_quantiles(read_table(spark, data_dir, "latency_lines"))
@@ -74,6 +77,7 @@ def clip_outliers(latencies: DataFrame, max_values: int = MAX_VALUES_PER_TASK) -
     )
 
 
+@job
 def clipped_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's typical latency, after removing outliers again and again."""
     return clip_outliers(latencies_of(read_table(spark, data_dir, "latency_lines")))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.catalog import job
 from streamlens.functions.aggregates import sum_if, weighted_mean
 from streamlens.functions.clock import SECOND_MS, second_of
 from streamlens.operators.quantiles import STANDARD_PERCENTS, exact_summary, value_counts
@@ -38,13 +39,14 @@ def summarize_runs(results: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+@job
 def run_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw output files to an exact latency summary of every run."""
     return summarize_runs(read_results(spark, data_dir), read_table(spark, data_dir, "bench_runs"))
 
 
 def timeline(results: DataFrame) -> DataFrame:
-    """:func:`latency_per_second` with the seconds since the run's first result and the mean so far."""
+    """The latency per second, with the seconds since the run's first result and its mean so far."""
     seconds = with_running(
         materialize(latency_per_second(results)),
         ["run_id"],
@@ -65,6 +67,7 @@ def timeline(results: DataFrame) -> DataFrame:
     )
 
 
+@job
 def latency_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latency over time for every run, second by second."""
     return timeline(read_results(spark, data_dir))
@@ -88,6 +91,7 @@ def split_latency(results: DataFrame) -> DataFrame:
     return summaries.groupBy("run_id").agg(F.max("value_count").alias("result_count"), *measures)
 
 
+@job
 def latency_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each run's latency into waiting in the sender's queue and time inside the engine."""
     return split_latency(read_results(spark, data_dir))
@@ -108,6 +112,7 @@ def trends(results: DataFrame) -> DataFrame:
     )
 
 
+@job
 def latency_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run's latency keeps growing, the sign of a load that cannot be sustained."""
     return trends(read_results(spark, data_dir))
@@ -131,10 +136,10 @@ def cut_warmup(results: DataFrame) -> DataFrame:
     seconds = exact_summary(histogram, second, [50]).join(
         steady.select("run_id", F.col("p50").alias("steady_ms")), "run_id"
     )
-    settled = F.when(F.col("p50") <= F.col("steady_ms"), F.col("epoch_sec"))
+    first_settled = overall(F.min, F.when(F.col("p50") <= F.col("steady_ms"), F.col("epoch_sec")))
     kept = F.col("epoch_sec") >= F.col("cutoff_sec")
     return (
-        with_running(materialize(seconds), ["run_id"], "epoch_sec", cutoff_sec=overall(F.min, settled))
+        with_running(materialize(seconds), ["run_id"], "epoch_sec", cutoff_sec=first_settled)
         .groupBy("run_id", "steady_ms", "cutoff_sec")
         .agg(
             sum_if(~kept, "value_count").alias("warmup_results"),
@@ -144,6 +149,7 @@ def cut_warmup(results: DataFrame) -> DataFrame:
     )
 
 
+@job
 def warmup_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each run's warm-up ends, and its mean latency without the warm-up."""
     return cut_warmup(read_results(spark, data_dir))

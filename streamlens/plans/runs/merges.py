@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.catalog import job
 from streamlens.functions.numbers import floor_div
 from streamlens.sinks.tables import IDS_PER_PARTITION, MergedTable, read_partitioned, replacing
 from streamlens.sources.results import FIELD_TYPES, parse_result_lines
@@ -54,6 +55,7 @@ def merge_results(lines: DataFrame, folder: str) -> DataFrame:
     return _read_results(location / "results")
 
 
+@job
 def merge_result_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Gather each run's output files, in any of three layouts, into one typed CSV data set."""
     lines = read_table(spark, data_dir, "result_lines")
@@ -71,11 +73,13 @@ def merge_series(lines: DataFrame, folder: str) -> DataFrame:
     load = newest_copies(parse_series_lines(lines.where(F.col("metric").isin(*METRICS))))
     table.merge(load, lambda stored, new: newest_copies(stored.unionByName(new)))
 
-    counts = (F.max(F.when(F.col("metric") == name, F.col("amount"))).alias(name) for name in METRICS)
+    metric, amount = F.col("metric"), F.col("amount")
+    counts = (F.max(F.when(metric == name, amount)).alias(name) for name in METRICS)
     samples = table.read().where(F.col("epoch_sec").isNotNull())
     return samples.groupBy("run_id", "host", "epoch_sec").agg(*counts)
 
 
+@job
 def merge_stat_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge the senders' per-second series files into one metrics table."""
     lines = read_table(spark, data_dir, "stat_lines")
@@ -90,4 +94,5 @@ def _read_results(location: Location) -> DataFrame:
         "file_path": F.coalesce("file_path", F.lit("")),
         "geo": F.coalesce("geo", F.when(F.col("event_count").isNotNull(), "")),
     }
-    return stored.where(F.col("layout").isNotNull()).withColumns(empty_texts).select(*_RESULT_SCHEMA)
+    results = stored.where(F.col("layout").isNotNull())
+    return results.withColumns(empty_texts).select(*_RESULT_SCHEMA)

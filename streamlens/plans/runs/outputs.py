@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.catalog import job
 from streamlens.functions.aggregates import sum_if
 from streamlens.operators.running import before, with_running
 from streamlens.operators.window_means import merge_means
@@ -12,7 +13,7 @@ from streamlens.storage import materialize
 
 
 def audit_outputs(lines: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per run, count files, uncommitted and broken lines, and find the longest pause in its results.
+    """Per run, count files, uncommitted and broken lines, and find the longest pause.
 
     One file may rightly hold a result several times. Copies beyond the most in any one file were
     ``rewritten`` after a restart.
@@ -36,13 +37,14 @@ def audit_outputs(lines: DataFrame, runs: DataFrame) -> DataFrame:
         .groupBy("run_id", "emit_ts")
         .agg(F.sum("copies").alias("results"), F.sum("most_in_a_file").alias("originals"))
     )
+    pause = F.coalesce(F.col("emit_ts") - F.col("previous"), F.when(F.col("results") > 1, 0))
     results = (
         with_running(moments, ["run_id"], "emit_ts", previous=before(F.max, "emit_ts"))
         .groupBy("run_id")
         .agg(
             F.sum("results").alias("result_count"),
             F.sum(F.col("results") - F.col("originals")).alias("rewritten"),
-            F.max(F.col("emit_ts") - F.col("previous")).alias("longest_silence_ms"),
+            F.max(pause).alias("longest_silence_ms"),
         )
     )
     bad_lines = (F.col("committed_lines") - F.col("result_count")).alias("bad_lines")
@@ -55,6 +57,7 @@ def audit_outputs(lines: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+@job
 def result_output_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every run's output before trusting it."""
     return audit_outputs(
@@ -72,6 +75,7 @@ def roll_up_means(results: DataFrame) -> DataFrame:
     return merged.select(*by, "window_results", "event_count", "avg_price", "max_ts", "ingest_ts")
 
 
+@job
 def merge_partial_avgs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll stored window means up to one mean per run and geo, and one per run."""
     return roll_up_means(read_results(spark, data_dir))

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from streamlens.catalog import job
 from streamlens.plans.runs.latency import latency_per_second
 from streamlens.session import parallelism
 from streamlens.sources.results import read_results
@@ -48,6 +49,7 @@ def phases(results: DataFrame, penalty: float = PHASE_PENALTY) -> DataFrame:
     return spread.groupBy("run_id").applyInArrow(cut, _PHASE_SCHEMA)
 
 
+@job
 def latency_phases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's phases of different latency level, in time order."""
     return phases(read_results(spark, data_dir))

@@ -15,7 +15,8 @@ WITH runs AS (
 )
 SELECT * EXCLUDE (own, other),
     list_max([
-        abs(len([x FOR x IN own IF x <= v]) / len(own) - len([x FOR x IN other IF x <= v]) / len(other))
+        abs(len([x FOR x IN own IF x <= v]) / len(own)
+            - len([x FOR x IN other IF x <= v]) / len(other))
         FOR v IN list_distinct(own || other)
     ]) AS distance
 FROM pairs

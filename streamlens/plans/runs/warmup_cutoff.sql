@@ -5,7 +5,10 @@ WITH halves AS (
     FROM results
     WINDOW run AS (PARTITION BY run_id)
 ), steady AS (
-    SELECT run_id, quantile_disc(latency_ms, 0.5) AS steady_ms FROM halves WHERE is_late GROUP BY ALL
+    SELECT run_id, quantile_disc(latency_ms, 0.5) AS steady_ms
+    FROM halves
+    WHERE is_late
+    GROUP BY ALL
 ), cutoffs AS (
     SELECT run_id, steady_ms, min(epoch_sec) AS cutoff_sec
     FROM halves JOIN steady USING (run_id)

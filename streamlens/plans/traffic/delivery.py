@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.catalog import job
 from streamlens.functions.aggregates import ordered_pair, second_of_pair, sum_if
-from streamlens.functions.numbers import floor_div, floor_to
-from streamlens.operators.running import before, with_running
+from streamlens.functions.clock import SECOND_MS
+from streamlens.functions.numbers import ceil_div, floor_div, floor_to
+from streamlens.operators.running import before, overall, so_far, with_running
 from streamlens.operators.windows import STANDARD_WINDOWS, SlidingWindows
 from streamlens.plans.load.pacing import has_spikes, scheduled_time
 from streamlens.sources.tables import read_table
@@ -19,7 +21,7 @@ _WORD_BITS = 64
 def spike_delays(
     events: DataFrame, endpoints: DataFrame, recovered_ms: int = RECOVERED_DELAY_MS
 ) -> DataFrame:
-    """Per spike, the peak delivery delay and how long after it the delay fell to ``recovered_ms``."""
+    """Per spike, the peak delivery delay and how soon afterwards it fell to ``recovered_ms``."""
     spiky = endpoints.where((F.col("spike_interval") >= 1) & (F.col("spike_magnitude") >= 2))
     phase, ts = floor_div("seq", "spike_interval"), F.col("ts")
     in_spike, delay = phase % 2 == 0, F.col("ingest_ts") - ts
@@ -39,6 +41,7 @@ def spike_delays(
     )
 
 
+@job
 def spike_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each load spike, how far the delivery delay rose and how soon it fell back."""
     return spike_delays(*_recording(spark, data_dir))
@@ -62,6 +65,7 @@ def schedule_drift(events: DataFrame, endpoints: DataFrame) -> DataFrame:
     )
 
 
+@job
 def pacing_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that steady endpoints offered the planned load: their drift from the schedule."""
     return schedule_drift(*_recording(spark, data_dir))
@@ -117,13 +121,14 @@ def audit_deliveries(events: DataFrame, endpoints: DataFrame) -> DataFrame:
     )
 
 
+@job
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile what each endpoint planned to send with what arrived: losses, gaps and repeats."""
     return audit_deliveries(*_recording(spark, data_dir))
 
 
-def lag_behind_front(events: DataFrame, windows: SlidingWindows = STANDARD_WINDOWS) -> DataFrame:
-    """How far events lag behind the *front*, the newest ``ts`` among all earlier arrivals.
+def with_lag(events: DataFrame) -> DataFrame:
+    """Add ``lag``: how far an event is behind the *front*, the newest ``ts`` that arrived earlier.
 
     A watermark follows the front, so the lags show what an allowed lateness would drop.
     """
@@ -131,8 +136,16 @@ def lag_behind_front(events: DataFrame, windows: SlidingWindows = STANDARD_WINDO
     arrivals = dated.groupBy("ingest_ts").agg(F.max("ts").alias("newest"))
     fronts = with_running(arrivals, [], "ingest_ts", front=before(F.max, "newest"))
     lag = F.greatest(F.col("front") - F.col("ts"), F.lit(0))
+    return dated.join(fronts, "ingest_ts").select(*events.columns, lag.alias("lag"))
+
+
+def disorder_by_endpoint(
+    events: DataFrame, windows: SlidingWindows = STANDARD_WINDOWS
+) -> DataFrame:
+    """Count each endpoint's events that lag at all, by over a slide, and by over a window."""
+    lag = F.col("lag")
     return (
-        dated.join(fronts, "ingest_ts")
+        with_lag(events)
         .groupBy("endpoint_id")
         .agg(
             F.count("*").alias("event_count"),
@@ -145,9 +158,28 @@ def lag_behind_front(events: DataFrame, windows: SlidingWindows = STANDARD_WINDO
     )
 
 
+@job
 def event_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far out of order each endpoint's events are, to choose an allowed lateness."""
-    return lag_behind_front(read_table(spark, data_dir, "ad_events"))
+    return disorder_by_endpoint(read_table(spark, data_dir, "ad_events"))
+
+
+def losses_by_lateness(events: DataFrame) -> DataFrame:
+    """For each whole second of allowed lateness that saves an event, what it would still drop."""
+    needed = ceil_div("lag", SECOND_MS).alias("lateness_s")
+    steps = with_lag(events).groupBy(needed).agg(F.count("*").alias("saved"))
+    ranked = with_running(
+        steps, [], "lateness_s", kept=so_far(F.sum, "saved"), total=overall(F.sum, "saved")
+    )
+    dropped = F.col("total") - F.col("kept")
+    share = (dropped / F.col("total")).alias("dropped_share")
+    return ranked.select("lateness_s", "saved", dropped.alias("dropped"), share)
+
+
+@job
+def lateness_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of events that a watermark would drop, for every allowed lateness."""
+    return losses_by_lateness(read_table(spark, data_dir, "ad_events"))
 
 
 def _dated(events: DataFrame) -> DataFrame:

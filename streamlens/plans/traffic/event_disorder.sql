@@ -1,11 +1,5 @@
-WITH lags AS (
-    SELECT endpoint_id, greatest(max(ts) OVER earlier - ts, 0) AS lag
-    FROM ad_events
-    WHERE ts IS NOT NULL
-    WINDOW earlier AS (ORDER BY ingest_ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-)
 SELECT endpoint_id, count(*) AS event_count, count(*) FILTER (lag > 0) AS behind,
     count(*) FILTER (lag > 2000) AS behind_slide, count(*) FILTER (lag > 8000) AS behind_window,
     avg(lag) AS mean_lag_ms, max(lag) AS max_lag_ms
-FROM lags
+FROM event_lags
 GROUP BY endpoint_id

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.catalog import job
 from streamlens.functions.clock import second_of
 from streamlens.functions.numbers import ceil_div
 from streamlens.operators.running import so_far, with_running
@@ -21,6 +22,7 @@ def queue_depths(events: DataFrame) -> DataFrame:
     return with_backlog(sum_movements(moved, "endpoint_id"), "endpoint_id")
 
 
+@job
 def backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue depth over time for each endpoint: events created but not yet delivered."""
     return queue_depths(read_table(spark, data_dir, "ad_events")).drop("created", "sent")
@@ -47,6 +49,7 @@ def episodes_over_limit(events: DataFrame, endpoints: DataFrame) -> DataFrame:
     )
 
 
+@job
 def backpressure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of time in which an endpoint's queue stayed above its limit."""
     return episodes_over_limit(
@@ -82,6 +85,7 @@ def lowest_intake_rates(events: DataFrame, endpoints: DataFrame) -> DataFrame:
     )
 
 
+@job
 def required_intake_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lowest constant intake rate at which each endpoint's load stays within its limit."""
     return lowest_intake_rates(
@@ -103,7 +107,8 @@ def _first_guesses(load: DataFrame, endpoints: DataFrame) -> DataFrame:
         F.max("created").alias("peak_rate"),
     )
     limit = F.col("queue_limit")
-    rate = F.greatest(F.lit(1), ceil_div(F.col("total") - limit, "span"), F.col("peak_rate") - limit)
+    over_all = ceil_div(F.col("total") - limit, "span")
+    rate = F.greatest(over_all, F.col("peak_rate") - limit, F.lit(1))
     return _with_limit(shapes, endpoints).withColumn("rate", rate).drop("span", "total")
 
 

@@ -1,6 +1,9 @@
 -- Tries every rate from 1 to the endpoint's peak.
 WITH seconds AS (
-    SELECT endpoint_id, epoch_sec, count(*) AS created FROM queue_moves WHERE change > 0 GROUP BY ALL
+    SELECT endpoint_id, epoch_sec, count(*) AS created
+    FROM queue_moves
+    WHERE change > 0
+    GROUP BY ALL
 ), rates AS (
     SELECT endpoint_id, max(created) AS peak_rate, unnest(generate_series(1, max(created))) AS rate
     FROM seconds

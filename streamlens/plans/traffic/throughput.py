@@ -1,11 +1,13 @@
-"""Throughput of each endpoint's two stages: the producer creates events, the consumer sends them."""
+"""Throughput of an endpoint's two stages: the producer creates events, the consumer sends them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.catalog import job
 from streamlens.functions.clock import second_of
 from streamlens.functions.numbers import int_div
 from streamlens.operators.traffic import movements, sum_movements, with_backlog
+from streamlens.session import parallelism
 from streamlens.sinks.tables import read_partitioned, replacing
 from streamlens.sources.series import METRICS
 from streamlens.sources.tables import read_table
@@ -41,6 +43,7 @@ def cumulative_throughput(events: DataFrame, endpoints: DataFrame) -> DataFrame:
     return readings.join(starts, _STAGE).withColumn("throughput", throughput).drop("start_sec")
 
 
+@job
 def throughput_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each endpoint's running average throughput for producer and consumer."""
     return cumulative_throughput(
@@ -64,6 +67,7 @@ def overall_throughput(events: DataFrame, endpoints: DataFrame) -> DataFrame:
     )
 
 
+@job
 def throughput_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-of-run report per endpoint: run time and throughput of producer and consumer."""
     return overall_throughput(
@@ -85,15 +89,16 @@ def export_host_series(series: DataFrame, folder: str) -> DataFrame:
 
     Returns what the folder then holds. Host names are percent-encoded in folder names.
     """
-    files = ["host", "metric"]
-    named = series.withColumn("host", F.url_encode("host"))
-    replacing(named.repartition(*files).sortWithinPartitions(*files, "epoch_sec"), *files).csv(folder)
+    spark, files = series.sparkSession, ["host", "metric"]
+    named = series.withColumn("host", F.url_encode("host")).repartition(parallelism(spark), *files)
+    replacing(named.sortWithinPartitions(*files, "epoch_sec"), *files).csv(folder)
     schema = "epoch_sec long, event_count long, host string, metric string"
-    stored = read_partitioned(Location(series.sparkSession, folder), "csv", schema)
+    stored = read_partitioned(Location(spark, folder), "csv", schema)
     host = F.url_decode(F.coalesce("host", F.lit(""))).alias("host")
     return stored.select(host, "metric", "epoch_sec", "event_count")
 
 
+@job
 def host_metrics_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write each sending host's per-second created, sent and queued series as CSV files."""
     series = host_series(

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.catalog import job
 from streamlens.functions.aggregates import sum_if, weighted_mean
 from streamlens.functions.clock import replay_emit_time
 from streamlens.operators.fanout import tiled_join
@@ -36,6 +37,7 @@ def join_in_windows(
     return pairs.withColumn("later", F.when(first[time] >= second[time], first).otherwise(second))
 
 
+@job
 def windowed_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every view and purchase of one user that share a sliding window, unthinned."""
     events = read_user_events(spark, data_dir)
@@ -76,6 +78,7 @@ def join_sizes(events: DataFrame, windows: SlidingWindows = STANDARD_WINDOWS) ->
     )
 
 
+@job
 def join_selectivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and selectivity of the full windowed join in every window."""
     return join_sizes(_read_both_sides(spark, data_dir))
@@ -92,6 +95,7 @@ def pair_latencies(events: DataFrame, windows: SlidingWindows = STANDARD_WINDOWS
     return summary.withColumnRenamed("value_count", "pair_count")
 
 
+@job
 def join_full_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact latency statistics over all pairs of the windowed join, without thinning."""
     return pair_latencies(_read_both_sides(spark, data_dir))
@@ -121,6 +125,7 @@ def thinning_effects(
     return counted.agg(effects.alias("effects")).select(F.inline("effects"))
 
 
+@job
 def join_sample_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How thinning by a timestamp's remainder changes the join's size and mean latency."""
     return thinning_effects(_read_both_sides(spark, data_dir))
@@ -140,4 +145,5 @@ def _latency(windows: SlidingWindows) -> Column:
 
 
 def _read_both_sides(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_side(read_complete_events(spark, data_dir), read_table(spark, data_dir, "endpoints"))
+    endpoints = read_table(spark, data_dir, "endpoints")
+    return with_side(read_complete_events(spark, data_dir), endpoints)

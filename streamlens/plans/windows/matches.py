@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.catalog import job
 from streamlens.operators.single_join import EXPIRED, MatchRule, joined_matches, settle_legs
 from streamlens.sources.tables import read_table
 from streamlens.storage import new_folder
@@ -15,6 +16,7 @@ SALE = MatchRule(
 )
 
 
+@job
 def single_join(
     spark: SparkSession, data_dir: str, folder: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -28,6 +30,7 @@ def single_join(
     return joined_matches(spark.read.schema(settled.schema).parquet(legs), SALE)
 
 
+@job
 def single_join_expired(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legs of matches that timed out incomplete, and when they did."""
     settled = settle_legs(read_table(spark, data_dir, "join_legs"), SALE)

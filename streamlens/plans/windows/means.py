@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.catalog import job
 from streamlens.functions.aggregates import sum_if
 from streamlens.functions.clock import hour_of, replay_emit_time
 from streamlens.functions.numbers import is_finite
@@ -50,7 +51,7 @@ def backfill(
         in_span = F.col("window_start").between(span[0], span[1] - 1)
         events = events.where(F.col("ingest_ts").between(span[0], span[1] + windows.length_ms))
     fresh = replayed_means(events, windows, ["geo"]).where(in_span)
-    # An hour is replaced only if it gets a row. A blank row does that for hours left without events.
+    # An hour is replaced only if it gets a row. A blank row does that for hours without events.
     blanks = (
         table.read()
         .where(in_span)
@@ -65,6 +66,7 @@ def backfill(
     return table.read().where(F.col("event_count").isNotNull())
 
 
+@job
 def keyed_window_backfill(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
@@ -72,25 +74,29 @@ def keyed_window_backfill(
     return backfill(read_complete_events(spark, data_dir), folder or new_folder(spark, "backfill"))
 
 
+@job
 def keyed_window_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard sliding mean per geo over a stored recording, with the latency of a replay."""
     return replayed_means(read_complete_events(spark, data_dir), STANDARD_WINDOWS, ["geo"])
 
 
+@job
 def global_window_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard sliding mean over all geos of a stored recording."""
     return replayed_means(read_complete_events(spark, data_dir), STANDARD_WINDOWS, [])
 
 
+@job
 def long_window_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed sliding mean over five minutes, refreshed every two seconds."""
     return window_means(read_complete_events(spark, data_dir), LONG_WINDOWS)
 
 
+@job
 def user_window_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding mean per user over business events, whose keys are many and sparse."""
     events = read_user_events(spark, data_dir).where(is_finite("value"))
-    means = window_means(events, USER_WINDOWS, ["user_id"], time="ts", price="value", tie="event_id")
+    means = window_means(events, USER_WINDOWS, ["user_id"], "ts", price="value", tie="event_id")
     return means.withColumnsRenamed({"avg_price": "avg_value", "event_id": "last_event_id"})
 
 
@@ -114,6 +120,7 @@ def compare_clocks(events: DataFrame, windows: SlidingWindows = STANDARD_WINDOWS
     )
 
 
+@job
 def window_clock_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much queueing distorts results: windows on arrival time against creation time."""
     return compare_clocks(read_complete_events(spark, data_dir))

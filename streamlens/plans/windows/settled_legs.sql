@@ -20,5 +20,5 @@ WITH RECURSIVE legs AS MATERIALIZED (
 )
 SELECT *,
     (max(len(held)) OVER (PARTITION BY first_leg_id))::INTEGER AS sides_held,
-    CASE WHEN repeats THEN 'conflict' WHEN sides_held = 3 THEN 'joined' ELSE 'expired' END AS outcome
+    if(repeats, 'conflict', if(sides_held = 3, 'joined', 'expired')) AS outcome
 FROM legs JOIN walk USING (match_id, place)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamlens.catalog import job
 from streamlens.operators.window_joins import composite_key
 from streamlens.operators.windows import STANDARD_WINDOWS, SlidingWindows
 from streamlens.sources.tables import read_complete_events, read_table
@@ -17,7 +18,7 @@ SKETCH_BITS = 14
 def busiest_keys(
     events: DataFrame, windows: SlidingWindows = STANDARD_WINDOWS, top: int = HOT_KEYS
 ) -> DataFrame:
-    """The ``top`` geos of each window by events, ties in byte order, with their share of its load."""
+    """Each window's ``top`` geos by events, ties in byte order, with their share of its load."""
     panes = (
         events.where(F.col("geo").isNotNull())
         .groupBy("geo", windows.pane("ingest_ts").alias("pane"))
@@ -44,6 +45,7 @@ def busiest_keys(
     )
 
 
+@job
 def window_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three busiest geos of every sliding window and their share of its load."""
     return busiest_keys(read_table(spark, data_dir, "ad_events"))
@@ -63,6 +65,7 @@ def distinct_join_keys(events: DataFrame, windows: SlidingWindows = STANDARD_WIN
     )
 
 
+@job
 def join_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many geo-and-price keys each sliding window holds, to size the incremental join."""
     return distinct_join_keys(read_complete_events(spark, data_dir))
@@ -77,6 +80,7 @@ def frequent_join_keys(events: DataFrame, share: float = HEAVY_SHARE) -> DataFra
     )
 
 
+@job
 def heavy_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The geo-and-price keys frequent enough to blow up a join."""
     return frequent_join_keys(read_complete_events(spark, data_dir))

@@ -1,9 +1,11 @@
 """Plain Parquet tables that are appended to, merged into, or replaced partition by partition."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from streamlens.session import defaults, parallelism
@@ -11,6 +13,7 @@ from streamlens.storage import Location, materialize
 
 # Neighbouring ids are active at about the same time, so a merge touches few such ranges.
 IDS_PER_PARTITION = 4096
+WRITERS_PER_PARTITION = 8
 
 _VERSION_MARK = "_version-"
 
@@ -21,16 +24,18 @@ def replacing(rows: DataFrame, *partitions: str) -> DataFrameWriter:
     return writer.partitionBy(*partitions)
 
 
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """A few tuples as a DataFrame that lives in the query plan and needs no Python worker."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
 def read_partitioned(location: Location, format: str, schema: str | None, **options) -> DataFrame:
     """Read a table of many partitions, or no rows if nothing has been written there yet."""
     spark = location.spark
     if schema and not location.exists():
-        return no_rows(spark, schema)
+        return small_table(spark, [], schema)
     # By default Spark would start a task for each folder that it lists.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}
     with defaults(spark, listing):
@@ -71,6 +76,16 @@ class MergedTable:
     def read(self) -> DataFrame:
         return self._read(self._rows).drop("bucket")
 
+    def touched_by(self, changes: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``changes`` fall into."""
+        self._publish_staged()
+        buckets = [row[0] for row in changes.select(self.partition).distinct().collect()]
+        return self._read(self._rows).where(F.col("bucket").isin(buckets)).drop("bucket")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows that change no stored one, without rewriting anything."""
+        self._bucketed(rows).write.parquet(self._rows.path, "append", "bucket")
+
     def merge(
         self,
         changes: DataFrame,
@@ -91,23 +106,26 @@ class MergedTable:
             self._publish(changes, version)
             return
         changes = materialize(changes)
-        touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
-        stored = self._read(self._rows).where(F.col("bucket").isin(touched)).drop("bucket")
-        combine(stored, changes).write.mode("overwrite").parquet(self._staged.path)
+        combine(self.touched_by(changes), changes).write.parquet(self._staged.path, "overwrite")
         (self._staged / f"{_VERSION_MARK}{version}").write_text()
         self._publish_staged()
 
     def _read(self, folder: Location) -> DataFrame:
         return read_partitioned(folder, "parquet", self.schema)
 
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        """Give each partition a few writers; Spark adds more to those that are large."""
+        writer = F.pmod(F.xxhash64(*rows.columns), F.lit(WRITERS_PER_PARTITION))
+        placed = rows.withColumns({"bucket": self.partition, "_writer": writer})
+        return placed.hint("rebalance", "bucket", "_writer").drop("_writer")
+
     def _publish_staged(self) -> None:
         staged = _version(self._staged)
         if staged > _version(self.location):
             self._publish(self._read(self._staged), staged)
 
     def _publish(self, rows: DataFrame, version: int) -> None:
-        bucketed = rows.withColumn("bucket", self.partition).hint("rebalance", "bucket")
-        replacing(bucketed, "bucket").parquet(self._rows.path)
+        replacing(self._bucketed(rows), "bucket").parquet(self._rows.path)
         previous, mark = _version(self.location), self.location / f"{_VERSION_MARK}{version}"
         if previous < 0:
             mark.write_text()

@@ -28,7 +28,8 @@ class TextSink:
         partitions = {"batch": F.lit(batch_id)}
         if self.hourly:
             partitions = {"hour": hour_label(F.col("max_ts") + F.col("latency_ms")), **partitions}
-        lines = results.withColumns(partitions).select(self.layout.line().alias("line"), *partitions)
+        columns = {"line": self.layout.line(), **partitions}
+        lines = results.withColumns(columns).select(*columns)
         writer = replacing(lines, *partitions)
         if self.max_file_bytes is not None:
             longest = lines.agg(F.max(F.octet_length("line"))).first()[0] or 0

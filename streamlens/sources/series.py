@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.functions.columns import once
 from streamlens.functions.numbers import WHOLE_NUMBER, matches
 from streamlens.sources.tables import read_table
 
@@ -13,12 +14,11 @@ FILE = ["run_id", "host", "metric"]
 def parse_series_lines(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by ``epoch_sec`` and ``amount``; both are null if it is unreadable."""
     readable = F.when(matches("line", f"{WHOLE_NUMBER},{WHOLE_NUMBER}"), F.col("line"))
-    return lines.withColumns(
-        {
-            "epoch_sec": F.substring_index(readable, ",", 1).cast("long"),
-            "amount": F.substring_index(readable, ",", -1).cast("long"),
-        }
-    ).drop("line")
+    numbers = {
+        "epoch_sec": F.substring_index("line", ",", 1).cast("long"),
+        "amount": F.substring_index("line", ",", -1).cast("long"),
+    }
+    return lines.withColumn("line", once(readable)).withColumns(numbers).drop("line")
 
 
 def newest_copies(parsed: DataFrame) -> DataFrame:

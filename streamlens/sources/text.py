@@ -82,7 +82,8 @@ def read_series_folders(spark: SparkSession, root: str) -> DataFrame:
 
 def _relative_path(spark: SparkSession, folder: str) -> Column:
     depth = urlsplit(Location(spark, folder).uri()).path.count("/")
-    escaped = F.regexp_replace("_metadata.file_path", f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
+    scheme_host_and_folder = f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/"
+    escaped = F.regexp_replace("_metadata.file_path", scheme_host_and_folder, "")
     return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
 

@@ -1,4 +1,4 @@
-"""The text wire format: one event per line, ``{"key":"QX","value":"412","ts":"1709409600250"}``."""
+"""The text wire format, one event per line: ``{"key":"QX","value":"412","ts":"1709409600250"}``."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,15 @@ from streamlens.functions.numbers import json_number, matches, plain_decimal
 
 OK = "ok"
 
+_TIME = "[0-9]{1,15}"
+
+# Nearly all lines have this shape. Cutting them at their quotes is much cheaper than parsing JSON.
+_USUAL_LINE = (
+    r'\A[^{"]*+\{ ?"key":"[^"\\\x00-\x1f]*+",'
+    r'"value":"-?(?!0[0-9])[0-9]{1,15}+(?:\.[0-9]++)?",'
+    rf'"ts": ?"{_TIME}"\}}'
+)
+
 # The numbers may be bare or quoted, so they are read as text. The key is read as a variant,
 # which remembers whether it was a JSON string.
 _OBJECT_SCHEMA = "key variant, value string, ts string, malformed string"
@@ -26,36 +35,29 @@ def parse_wire_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     ``bad_key``, ``bad_value`` or ``bad_ts``. A faulty line has null fields, or fails the query if
     ``strict``.
     """
-    brace = F.instr("line", "{")
-    text = F.when(brace > 0, F.substr("line", brace))
-    found = F.col("_object")
-    fields = F.struct(
-        (found.isNotNull() & found["malformed"].isNull()).alias("readable"),
-        F.when(F.schema_of_variant(found["key"]) == "STRING", found["key"].cast("string")).alias(
-            "geo"
-        ),
-        json_number(found["value"]).alias("price"),
-        F.when(matches(found["ts"], "[0-9]{1,15}"), found["ts"].try_cast("long")).alias("ts"),
-    )
-    event = F.col("_event")
+    line, parts, event = F.col("line"), F.col("_parts"), F.col("_event")
+    brace = F.instr(line, "{")
+    unusual_object = F.when(parts.isNull() & (brace > 0), _with_plain_faults(F.substr(line, brace)))
+    fields = F.when(parts.isNull(), _parsed_fields(F.col("_object"))).otherwise(_cut_fields(parts))
     fault = (
         F.when(~event["readable"], "no_object")
         .when(event["geo"].isNull(), "bad_key")
         .when(event["price"].isNull(), "bad_value")
         .when(event["ts"].isNull(), "bad_ts")
     )
-    failure = F.raise_error(F.format_string("invalid wire line (%s): %s", fault, "line"))
+    failure = F.raise_error(F.format_string("invalid wire line (%s): %s", fault, line))
     return (
-        lines.withColumn("_object", once(F.from_json(text, _OBJECT_SCHEMA, _STRICT_JSON)))
+        lines.withColumn("_parts", once(F.when(line.rlike(_USUAL_LINE), F.split(line, '"'))))
+        .withColumn("_object", once(F.from_json(unusual_object, _OBJECT_SCHEMA, _STRICT_JSON)))
         .withColumn("_event", once(fields))
         .withColumn("status", F.when(fault.isNull(), OK).otherwise(failure if strict else fault))
         .withColumns({name: F.when(fault.isNull(), event[name]) for name in ("geo", "price", "ts")})
-        .drop("_object", "_event")
+        .drop("_parts", "_object", "_event")
     )
 
 
 def valid_events(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """The typed events of wire lines. Invalid lines are skipped, or fail the query if ``strict``."""
+    """The typed events of wire lines. An invalid line is skipped, or is an error if ``strict``."""
     return parse_wire_lines(lines, strict).where(F.col("status") == OK).drop("status", "line")
 
 
@@ -68,3 +70,31 @@ def wire_line() -> Column:
             F.col("ts").cast("string").alias("ts"),
         )
     )
+
+
+def _with_plain_faults(text: Column) -> Column:
+    """Make obvious the two faults that Spark's JSON parser would otherwise smooth over."""
+    foreign_hex_digit = r"(?<!\\)((?:\\\\)*+\\u[0-9a-fA-F]{0,3})[^\x00-\x7f]"
+    minus_zero_time = r'"ts"\s*+:\s*+-0(?![0-9])'
+    for fault, obvious in ((foreign_hex_digit, "$1?"), (minus_zero_time, '"ts":-1')):
+        text = F.regexp_replace(text, fault, obvious)
+    return text
+
+
+def _cut_fields(parts: Column) -> Column:
+    return F.struct(
+        F.lit(True).alias("readable"),
+        F.get(parts, 3).alias("geo"),
+        F.get(parts, 7).try_cast("double").alias("price"),
+        F.get(parts, 11).try_cast("long").alias("ts"),
+    )
+
+
+def _parsed_fields(found: Column) -> Column:
+    key, ts = found["key"], found["ts"]
+    return F.struct(
+        (found.isNotNull() & found["malformed"].isNull()).alias("readable"),
+        F.when(F.schema_of_variant(key) == "STRING", key.cast("string")).alias("geo"),
+        json_number(found["value"]).alias("price"),
+        F.when(matches(ts, _TIME), ts.try_cast("long")).alias("ts"),
+    )

@@ -3,6 +3,7 @@
 Intermediate results always go to shared storage, so losing an executor never loses them.
 """
 
+import logging
 import tempfile
 import uuid
 
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines can reach. Only a local session may leave it unset."""
@@ -26,7 +29,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/streamlens/{name}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/streamlens/{name}-{uuid.uuid4().hex}"
+    log.info("writing to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1 +1,11 @@
-"""Structured Streaming jobs. Each takes a *run*, which says where input comes from and when."""
+"""Structured Streaming jobs.
+
+Each ``run_*`` function works on any *run* (see :mod:`streamlens.streaming.runs`), replayed or live.
+The jobs of ``(spark, data_dir)`` apply them to the lab's tables, and take these ``options``:
+
+* ``folder``: where the run keeps its output and checkpoint; name it again to resume.
+* ``batch_bytes``: about how much input a micro-batch takes.
+* ``max_batches`` (replays): pause after this many pieces of input.
+* ``trigger_ms`` (other runs): keep watching the table for new files.
+* ``strict`` (jobs that parse lines): fail on an invalid line instead of skipping it.
+"""

@@ -2,13 +2,22 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.operators.windows import SlidingWindows
 from streamlens.sinks.tables import BatchTable
 from streamlens.sinks.text import TextSink
-from streamlens.streaming.runs import TimedRun
+from streamlens.sources.wire import valid_events
+from streamlens.streaming.runs import Replay, TimedRun
+
+
+def replay_wire_events(
+    spark: SparkSession, data_dir: str, strict: bool = False, **options
+) -> tuple[Replay, DataFrame]:
+    """A replay of all endpoints' wire lines, and the stream of their valid events."""
+    run = Replay.of_table(spark, data_dir, "wire_lines", **options)
+    return run, valid_events(run.rows, strict)
 
 
 def closed_windows(
@@ -32,7 +41,7 @@ def closed_windows(
 
 def publish(
     run: TimedRun,
-    closed: DataFrame,
+    stream: DataFrame,
     finish: Callable[[DataFrame, int], DataFrame] = lambda batch, _: batch,
     sink: TextSink | None = None,
 ) -> DataFrame:
@@ -45,8 +54,8 @@ def publish(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         results = table.append(finish(batch, batch_id), batch_id)
-        if sink and not results.isEmpty():
+        if sink:
             sink.write(results, (run.folder / "text").path, batch_id)
 
-    run.consume(closed, write)
+    run.consume(stream, write)
     return table.read()

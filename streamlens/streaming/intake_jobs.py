@@ -6,6 +6,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.catalog import job
 from streamlens.operators.running import before, with_running
 from streamlens.sinks.tables import BatchTable, replacing
 from streamlens.sources.wire import OK, parse_wire_lines
@@ -17,21 +18,22 @@ SESSION_GAP_MS = 8000
 log = logging.getLogger(__name__)
 
 
-def parse_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+@job
+def parse_events(spark: SparkSession, data_dir: str, strict: bool = False, **options) -> DataFrame:
     """Turn wire lines into a typed event table, setting bad lines aside with the reason."""
-    return run_parser(Run.of_table(spark, data_dir, "wire_lines", folder))
+    return run_parser(Run.of_table(spark, data_dir, "wire_lines", **options), strict)
 
 
-def drain_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+@job
+def drain_job(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Consume every wire line and emit none, to measure raw intake."""
-    return run_drain(Run.of_table(spark, data_dir, "wire_lines", folder))
+    return run_drain(Run.of_table(spark, data_dir, "wire_lines", **options))
 
 
-def intake_sessions_stream(
-    spark: SparkSession, data_dir: str, folder: str | None = None
-) -> DataFrame:
+@job
+def intake_sessions_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each endpoint's stretches of uninterrupted delivery, and the stalls between them."""
-    return run_sessions(Replay.of_table(spark, data_dir, "wire_lines", folder))
+    return run_sessions(Replay.of_table(spark, data_dir, "wire_lines", **options))
 
 
 def run_parser(run: Run, strict: bool = False) -> DataFrame:

@@ -1,46 +1,48 @@
 """Joins of two event streams within sliding windows.
 
-Events wait in Spark's state as counts per side, key and millisecond, not one by one. That bounds
-the state whatever the event rate, and spreads a hot key over all tasks. When a window ends, its
-pairs are counted from these cells and only then written out.
+Spark's stream-to-stream join would keep every event in keyed state, take a hot key through one
+task, and build all pairs before thinning them. Here events wait as *cells*, counts per side, key
+and millisecond, whose number is bounded whatever the event rate. Each micro-batch counts the pairs
+of the windows that have ended and hands the cells of open windows on to the next.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.catalog import job
 from streamlens.operators.fanout import repeat_rows
-from streamlens.operators.window_joins import Thinning, count_kept_pairs, count_pairs, with_side
+from streamlens.operators.window_joins import Thinning, count_pairs, groups_with, with_side
 from streamlens.operators.window_means import with_latency
 from streamlens.operators.windows import STANDARD_WINDOWS, SlidingWindows
 from streamlens.sinks.text import TextSink, batch_folders, rolling_files, rotating_files
 from streamlens.sources.results import PAIR_CSV, PAIR_TUPLE
 from streamlens.sources.tables import read_table
-from streamlens.sources.wire import valid_events
-from streamlens.streaming.closed_windows import closed_windows, publish
-from streamlens.streaming.runs import Replay, TimedRun
+from streamlens.streaming.closed_windows import publish, replay_wire_events
+from streamlens.streaming.runs import Replay, TimedRun, latest
 
 
-def windowed_join_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+@job
+def windowed_join_job(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Join on geo, thin the pairs by creation time, and write latencies to per-batch folders."""
-    return run_windowed_join(*_replay_both_sides(spark, data_dir, folder))
+    return run_windowed_join(*_replay_both_sides(spark, data_dir, **options))
 
 
-def windowed_join_rolling_job(
-    spark: SparkSession, data_dir: str, folder: str | None = None
-) -> DataFrame:
+@job
+def windowed_join_rolling_job(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Join on geo, thin the pairs by arrival time, and write latencies to rolling files."""
     return run_windowed_join(
-        *_replay_both_sides(spark, data_dir, folder),
+        *_replay_both_sides(spark, data_dir, **options),
         thinning=Thinning(clock="ingest_ts"),
         sink=rolling_files(PAIR_TUPLE),
     )
 
 
-def incremental_join_job(
-    spark: SparkSession, data_dir: str, folder: str | None = None
-) -> DataFrame:
+@job
+def incremental_join_job(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Join on geo and price, each pair at most once, and write latencies to rotating files."""
-    return run_incremental_join(*_replay_both_sides(spark, data_dir, folder))
+    return run_incremental_join(*_replay_both_sides(spark, data_dir, **options))
 
 
 def run_windowed_join(
@@ -54,21 +56,17 @@ def run_windowed_join(
 
     ``events`` holds both streams, told apart by ``is_left``.
     """
-    kept_arrival = F.when(thinning.keeps_event(), F.col("ingest_ts")).alias("kept_arrival")
-    cells = closed_windows(
-        run,
-        events.select("geo", "is_left", "ts", "ingest_ts", kept_arrival),
-        windows,
-        ["geo", "is_left", "ts", "kept_arrival"],
-        [F.count("*").alias("events")],
-    )
+    group, is_kept = ["window_start", "geo"], F.col("kept_arrival").isNotNull()
 
-    def pair_up(batch: DataFrame, _: int) -> DataFrame:
-        staged = run.stage(batch.drop("window_end").withColumnRenamed("kept_arrival", "ingest_ts"))
-        counted = run.stage(count_kept_pairs(staged, ["window_start", "geo"]), "pairs")
-        return with_latency(repeat_rows(counted, "pairs"), run.emit_time(windows.end()))
+    def pair_up(cells: DataFrame) -> DataFrame:
+        kept = count_pairs(groups_with(cells, group, is_kept), group).where(is_kept)
+        pairs = repeat_rows(run.stage(kept, "pairs"), "pairs")
+        named = pairs.select(*group, "max_ts", F.col("kept_arrival").alias("ingest_ts"))
+        return with_latency(named, run.emit_time(windows.end()))
 
-    return publish(run, cells, pair_up, sink)
+    kept_arrival = F.when(thinning.keeps_event(), F.col("ingest_ts")).alias("kept_arrival")
+    traits = events.select("geo", "is_left", "ts", kept_arrival, "ingest_ts")
+    return _publish_pairs(run, traits, windows, pair_up, sink)
 
 
 def run_incremental_join(
@@ -81,25 +79,43 @@ def run_incremental_join(
 
     A window's left events meet only the right events of its last slide.
     """
-    timed = run.watermarked(events.select("geo", "price", "is_left", "ts", "ingest_ts"))
-    window_end = F.unix_millis("window.end")
-    cells = (
-        timed.withColumn("window", windows.over("arrival"))
-        .where(F.col("is_left") | (F.col("ingest_ts") >= window_end - windows.slide_ms))
-        .groupBy("window", "geo", "price", "is_left", "ts")
-        .agg(F.count("*").alias("events"))
-        .select(window_end.alias("window_end"), "geo", "price", "is_left", "ts", "events")
-    )
+    group, is_left = ["window_start", "geo", "price"], F.col("is_left")
 
-    def pair_up(batch: DataFrame, _: int) -> DataFrame:
-        counted = run.stage(count_pairs(run.stage(batch), ["window_end", "geo", "price"]), "pairs")
-        return with_latency(repeat_rows(counted, "pairs"), run.emit_time(F.col("window_end")))
+    def pair_up(cells: DataFrame) -> DataFrame:
+        meeting = cells.where(is_left | (F.col("pane") >= windows.end() - windows.slide_ms))
+        counted = count_pairs(groups_with(meeting, group, ~is_left), group)
+        pairs = repeat_rows(run.stage(counted, "pairs"), "pairs")
+        named = pairs.select(windows.end().alias("window_end"), "geo", "price", "max_ts")
+        return with_latency(named, run.emit_time(F.col("window_end")))
 
-    return publish(run, cells, pair_up, sink)
+    traits = events.select("geo", "price", "is_left", "ts", "ingest_ts")
+    return _publish_pairs(run, traits, windows, pair_up, sink)
 
 
-def _replay_both_sides(
-    spark: SparkSession, data_dir: str, folder: str | None
-) -> tuple[Replay, DataFrame]:
-    run = Replay.of_table(spark, data_dir, "wire_lines", folder)
-    return run, with_side(valid_events(run.rows), read_table(spark, data_dir, "endpoints"))
+def _publish_pairs(
+    run: TimedRun,
+    events: DataFrame,
+    windows: SlidingWindows,
+    pair_up: Callable[[DataFrame], DataFrame],
+    sink: TextSink,
+) -> DataFrame:
+    """Count equal ``events`` per pane, and publish ``pair_up`` of the cells of ended windows."""
+
+    def step(batch: DataFrame, batch_id: int) -> DataFrame:
+        fresh = batch.withColumns(
+            {"pane": windows.pane("ingest_ts"), "events": F.lit(1).cast("long")}
+        ).drop("ingest_ts")
+        waiting = run.carried_into(batch_id, like=fresh)
+        alike = fresh.unionByName(waiting).groupBy(*fresh.drop("events").columns)
+        cells = run.stage(alike.agg(F.sum("events").alias("events")))
+        then, now = (latest(rows, "pane") for rows in (waiting, cells))
+        run.carry_over(cells.where(F.col("pane") + windows.length_ms > now), batch_id)
+        windowed = windows.assign(cells.where(~F.col("is_tick")), "pane")
+        return pair_up(windowed.where((windows.end() > then) & (windows.end() <= now)))
+
+    return publish(run, run.with_ticks(events), step, sink)
+
+
+def _replay_both_sides(spark: SparkSession, data_dir: str, **options) -> tuple[Replay, DataFrame]:
+    run, events = replay_wire_events(spark, data_dir, **options)
+    return run, with_side(events, read_table(spark, data_dir, "endpoints"))

@@ -1,37 +1,25 @@
-"""Whole measuring runs: on generated load, on the wall clock, and in search of the highest rate."""
+"""Whole measuring runs, on generated load or on the wall clock."""
 
-import math
-from collections.abc import Callable
-from statistics import median
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from streamlens.functions.clock import SECOND_MS, batch_clock
-from streamlens.functions.numbers import int_div
-from streamlens.operators.running import so_far, with_running
+from streamlens.catalog import job
 from streamlens.plans.load.events import with_content
 from streamlens.plans.load.keys import KeyList
 from streamlens.plans.load.pacing import paced_times
-from streamlens.session import parallelism
 from streamlens.sources.tables import read_table
 from streamlens.sources.wire import valid_events, wire_line
-from streamlens.storage import materialize
-from streamlens.streaming.mean_jobs import BATCH_MS, run_keyed_means
-from streamlens.streaming.runs import Live, Replay, after_silence, claim_folder, table_stream
-from streamlens.streaming.workloads import KEYED, Workload, check_configs
-
-LIVE_WORKLOAD = Workload(KEYED, window_ms=2000, slide_ms=1000, batch_ms=500, use_window=True)
+from streamlens.streaming.mean_jobs import run_keyed_means
+from streamlens.streaming.runs import Live, Replay, after_silence, claim_folder
+from streamlens.streaming.workloads import KEYED, Workload
 
-MAX_TRIALS = 5
-RATE_STEP = 4
-RATE_PRECISION = 1.25
-TRIAL_BATCHES = 3
+LIVE_WORKLOAD = Workload(KEYED, window_ms=2000, slide_ms=1000, batch_ms=1000, use_window=True)
 
 
-def generated_load_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+@job
+def generated_load_job(
+    spark: SparkSession, data_dir: str, folder: str | None = None, **options
+) -> DataFrame:
     """Render every endpoint's steady load as wire lines and replay it through the keyed mean."""
     home = claim_folder(spark, folder)
     recording = home / "wire_lines"
@@ -40,129 +28,22 @@ def generated_load_job(spark: SparkSession, data_dir: str, folder: str | None =
         events = with_content(timed, KeyList.read(spark, data_dir))
         lines = events.select(F.col("ts").alias("ingest_ts"), wire_line().alias("line"))
         lines.write.mode("overwrite").parquet(recording.path)
-    run = Replay(spark, recording.path, "ingest_ts long, line string", home.path)
+    run = Replay(spark, recording.path, "ingest_ts long, line string", home.path, **options)
     return run_keyed_means(run, valid_events(run.rows, strict=True)).drop("window_end", "ingest_ts")
 
 
+@job
 def live_clock_job(
-    spark: SparkSession, data_dir: str, folder: str | None = None, workload: Workload = LIVE_WORKLOAD
+    spark: SparkSession, data_dir: str, workload: Workload = LIVE_WORKLOAD, **options
 ) -> DataFrame:
     """Run a window workload on the wall clock until the wire lines are used up.
 
     ``latency_ms`` counts from the events' recorded creation. ``engine_ms`` counts from their
     arrival in this run, and is the latency that this cluster adds.
     """
-    over = after_silence(workload.windows().length_ms)
-    lines = table_stream(spark, data_dir, "wire_lines")
-    run = Live(lines, folder, workload.batch_ms or BATCH_MS, over)
+    last_window_ended = after_silence(workload.windows().length_ms)
+    pace = {"trigger_ms": workload.trigger_ms(), "stop": last_window_ended}
+    run = Live.of_table(spark, data_dir, "wire_lines", **(pace | options))
     results = workload.execute(run, read_table(spark, data_dir, "endpoints"))
     emit_ts = F.col("max_ts") + F.col("latency_ms")
     return results.withColumns({"emit_ts": emit_ts, "engine_ms": emit_ts - F.col("ingest_ts")})
-
-
-def live_rate_search(
-    spark: SparkSession,
-    data_dir: str,
-    folder: str | None = None,
-    config_id: int | None = None,
-    max_trials: int = MAX_TRIALS,
-) -> DataFrame:
-    """Find the highest rate at which this cluster runs a workload without a growing queue.
-
-    The workload is ``config_id`` of ``job_configs``, by default the first usable one. Each trial
-    offers it a few micro-batches of the endpoints' load. If they take longer than the batch
-    interval, events come faster than they go. The first trial offers the endpoints' whole planned
-    load in every batch. Returns one row per trial.
-    """
-    home = claim_folder(spark, folder)
-    workloads, _ = check_configs(read_table(spark, data_dir, "job_configs"))
-    load = EndlessLoad(read_table(spark, data_dir, "endpoints"), KeyList.read(spark, data_dir))
-    config_id = min(workloads, default=None) if config_id is None else config_id
-    trials = []
-
-    def is_sustained(rate: int) -> bool:
-        place = home / f"trial={len(trials) + 1}"
-        lines = load.lines(max(rate * interval_ms // SECOND_MS, 1))
-        run = Live(lines, place.path, interval_ms, lambda done: _is_decided(done, interval_ms))
-        workloads[config_id].execute(run, load.endpoints)
-        batch_ms = _batch_ms(run.progress)
-        trials.append(
-            {
-                "config_id": config_id,
-                "trial_no": len(trials) + 1,
-                "offered_rate": rate,
-                "batch_ms": batch_ms,
-                "queue_growth_per_s": max(rate * (1 - interval_ms / batch_ms), 0.0),
-                "sustained": batch_ms <= interval_ms,
-            }
-        )
-        return batch_ms <= interval_ms
-
-    best = None
-    if config_id is not None and load.planned:
-        interval_ms = workloads[config_id].batch_ms or BATCH_MS
-        best = search_rate(is_sustained, math.ceil(load.planned * SECOND_MS / interval_ms), max_trials)
-    report = spark.createDataFrame(pa.Table.from_pylist(trials, _TRIAL_SCHEMA))
-    return report.withColumn("best_rate", F.lit(best).cast("long"))
-
-
-def search_rate(is_sustained: Callable[[int], bool], rate: int, max_trials: int) -> int | None:
-    """The highest rate found to be sustained: step until the outcome flips, then bisect."""
-    best, failed = None, None
-    for _ in range(max_trials):
-        best, failed = (rate, failed) if is_sustained(rate) else (best, rate)
-        if best and failed:
-            rate = best if failed <= best * RATE_PRECISION else round(math.sqrt(best * failed))
-        else:
-            rate = best * RATE_STEP if best else math.ceil(failed / RATE_STEP)
-        if rate in (best, failed):
-            break
-    return best
-
-
-class EndlessLoad:
-    """The endpoints' events as a live stream of wire lines, the endpoints taking turns."""
-
-    def __init__(self, endpoints: DataFrame, keys: KeyList):
-        self.keys = keys
-        self.endpoints = materialize(with_running(endpoints, [], "endpoint_id", turn=so_far(F.sum, 1)))
-        self.size, self.planned = self.endpoints.agg(
-            F.count("*"), F.sum(F.greatest("planned_count", F.lit(0)))
-        ).first()
-
-    def lines(self, per_batch: int) -> DataFrame:
-        spark = self.endpoints.sparkSession
-        numbers = spark.readStream.load(
-            format="rate-micro-batch", rowsPerBatch=per_batch, numPartitions=parallelism(spark)
-        )
-        turns = numbers.select(
-            (F.col("value") % self.size + 1).alias("turn"),
-            int_div("value", self.size).alias("seq"),
-            batch_clock().alias("ts"),
-        )
-        events = with_content(turns.join(self.endpoints, "turn"), self.keys)
-        return events.select("endpoint_id", wire_line().alias("line"))
-
-
-_TRIAL_SCHEMA = pa.schema(
-    {
-        "config_id": pa.int64(),
-        "trial_no": pa.int32(),
-        "offered_rate": pa.int64(),
-        "batch_ms": pa.float64(),
-        "queue_growth_per_s": pa.float64(),
-        "sustained": pa.bool_(),
-    }
-)
-
-
-def _batch_ms(progress: list[StreamingQueryProgress]) -> float:
-    """How long a micro-batch takes, leaving out the first, which also sets the job up."""
-    return float(median(batch.batchDuration for batch in progress[1:]))
-
-
-def _is_decided(progress: list[StreamingQueryProgress], interval_ms: int) -> bool:
-    """A trial ends early if its batches are far from the interval, on either side."""
-    if len(progress) < 2:
-        return False
-    return len(progress) > TRIAL_BATCHES or not 0.6 < _batch_ms(progress) / interval_ms < 1.5

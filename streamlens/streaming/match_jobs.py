@@ -7,6 +7,7 @@ the batch operator, which splits such ids, together with the legs that the previ
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.catalog import job
 from streamlens.operators.single_join import (
     EXPIRED,
     MatchRule,
@@ -16,12 +17,13 @@ from streamlens.operators.single_join import (
 )
 from streamlens.plans.windows.matches import SALE
 from streamlens.sinks.tables import BatchTable, replacing
-from streamlens.streaming.runs import Replay, TimedRun
+from streamlens.streaming.runs import Replay, TimedRun, latest
 
 
-def single_join_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+@job
+def single_join_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Settle every leg of a stream as joined, expired or conflicting."""
-    run = Replay.of_table(spark, data_dir, "join_legs", folder)
+    run = Replay.of_table(spark, data_dir, "join_legs", **options)
     settled = run_single_join(run, run.rows, SALE)
     return settled.select("leg_id", "match_id", "side", "outcome", "first_leg_id")
 
@@ -39,7 +41,7 @@ def run_single_join(
     def settle(batch: DataFrame, batch_id: int) -> None:
         rows = run.stage(batch.unionByName(run.carried_into(batch_id, like=batch)))
         # More legs may yet arrive in the newest millisecond, so its legs wait for the next batch.
-        now = rows.agg(F.max("ingest_ts")).first()[0] or 0
+        now = latest(rows, "ingest_ts")
         is_due = F.col("ingest_ts") < now
         unsettled = rows.where(~F.col("is_tick"))
         settled = run.stage(settle_legs(unsettled.where(is_due), rule, strict), "settled")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.catalog import job
 from streamlens.operators.window_means import (
     fill_silent_windows,
     mean_columns,
@@ -19,9 +20,8 @@ from streamlens.sinks.text import TextSink, batch_folders, rolling_files, rotati
 from streamlens.sources.binary import decode_records
 from streamlens.sources.results import MEAN_CSV, MEAN_TUPLE
 from streamlens.sources.tables import complete
-from streamlens.sources.wire import valid_events
-from streamlens.streaming.closed_windows import closed_windows, publish
-from streamlens.streaming.runs import Replay, TimedRun
+from streamlens.streaming.closed_windows import closed_windows, publish, replay_wire_events
+from streamlens.streaming.runs import Replay, TimedRun, latest
 
 BATCH_MS = 2000
 
@@ -29,46 +29,45 @@ BATCH_MS = 2000
 ALL_GEOS = "*"
 
 
-def keyed_window_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+@job
+def keyed_window_job(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Sliding mean price per geo with result latency, from wire lines to per-batch text folders."""
-    run = Replay.of_table(spark, data_dir, "wire_lines", folder)
-    return run_keyed_means(run, valid_events(run.rows))
+    return run_keyed_means(*replay_wire_events(spark, data_dir, **options))
 
 
-def keyed_batch_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+@job
+def keyed_batch_job(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Mean price per geo in each two-second batch of arrivals, without sliding windows."""
-    run = Replay.of_table(spark, data_dir, "wire_lines", folder)
-    means = run_keyed_means(run, valid_events(run.rows), SlidingWindows.tumbling(BATCH_MS))
+    run, events = replay_wire_events(spark, data_dir, **options)
+    means = run_keyed_means(run, events, SlidingWindows.tumbling(BATCH_MS))
     return means.withColumnRenamed("window_start", "batch_start").drop("window_end")
 
 
-def global_window_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+@job
+def global_window_job(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Sliding mean price over all geos with result latency, from wire lines to rolling files."""
-    run = Replay.of_table(spark, data_dir, "wire_lines", folder)
-    return run_global_means(run, valid_events(run.rows))
+    return run_global_means(*replay_wire_events(spark, data_dir, **options))
 
 
-def incremental_window_job(
-    spark: SparkSession, data_dir: str, folder: str | None = None
-) -> DataFrame:
+@job
+def incremental_window_job(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Sliding mean of every geo seen so far, silent ones too, from wire lines to rotating files."""
-    run = Replay.of_table(spark, data_dir, "wire_lines", folder)
-    return run_incremental_means(run, valid_events(run.rows))
+    return run_incremental_means(*replay_wire_events(spark, data_dir, **options))
 
 
-def binary_window_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+@job
+def binary_window_job(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The keyed sliding mean, fed by captures of the binary wire format."""
-    run = Replay.of_table(spark, data_dir, "binary_captures", folder)
+    run = Replay.of_table(spark, data_dir, "binary_captures", **options)
     records = decode_records(run.rows).where(F.col("ts").isNotNull())
     means = run_keyed_means(run, records.withColumnRenamed("geo_index", "geo"))
     return means.withColumnRenamed("geo", "geo_index").drop("window_end")
 
 
-def window_rollup_stream(
-    spark: SparkSession, data_dir: str, folder: str | None = None
-) -> DataFrame:
+@job
+def window_rollup_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Keyed and global sliding means from one stream of typed events; returns the global ones."""
-    run = Replay.of_table(spark, data_dir, "ad_events", folder)
+    run = Replay.of_table(spark, data_dir, "ad_events", **options)
     return run_rollup(run, complete(run.rows))
 
 
@@ -108,24 +107,23 @@ def run_incremental_means(
 ) -> DataFrame:
     """Publish every geo seen so far at every slide; see :func:`fill_silent_windows`.
 
-    Spark's state holds only open windows. The geos are remembered through the rows of the last
-    published slide, which the next micro-batch continues from.
+    Spark's state holds only open windows. Each micro-batch hands one row per known geo on to the
+    next, dated at the last published slide, from which that batch continues.
     """
     totals = [*merged_totals(), F.max("ingest_ts").alias("last_arrival")]
     closed = closed_windows(run, with_totals(_measures(events)), windows, ["geo"], totals)
-    means = closed.select("window_end", "geo", *mean_columns(), "last_arrival").drop("ingest_ts")
-    table = BatchTable(run.folder / "results")
+    stream = closed.select("window_end", "geo", *mean_columns(), "last_arrival").drop("ingest_ts")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        known = run.carried_into(batch_id, like=batch)
-        filled = fill_silent_windows(run.stage(batch).unionByName(known), windows.slide_ms)
-        results = table.append(_emitted(run, filled.where(_is_after(known))), batch_id)
-        sink.write(results, (run.folder / "text").path, batch_id)
-        slides = known.unionByName(results, allowMissingColumns=True).select(*known.columns)
-        run.carry_over(slides.where(F.col("window_end") == _last_end(slides)), batch_id)
+    def fill(batch: DataFrame, batch_id: int) -> DataFrame:
+        known = run.carried_into(batch_id, like=batch.select("geo", "max_ts", "window_end"))
+        means = run.stage(batch.unionByName(known, allowMissingColumns=True))
+        then, now = (latest(rows, "window_end") for rows in (known, means))
+        geos = means.groupBy("geo").agg(F.max("max_ts").alias("max_ts"))
+        run.carry_over(geos.withColumn("window_end", F.lit(now).cast("long")), batch_id)
+        filled = fill_silent_windows(means, windows.slide_ms, now)
+        return _emitted(run, filled.where(F.col("window_end") > then))
 
-    run.consume(means, write)
-    return table.read()
+    return publish(run, stream, fill, sink)
 
 
 def run_rollup(
@@ -171,11 +169,3 @@ def _closed_means(
 
 def _emitted(run: TimedRun, results: DataFrame) -> DataFrame:
     return with_latency(results, run.emit_time(F.col("window_end")))
-
-
-def _last_end(slides: DataFrame):
-    return slides.agg(F.max("window_end")).scalar()
-
-
-def _is_after(known: DataFrame):
-    return F.coalesce(F.col("window_end") > _last_end(known), F.lit(True))

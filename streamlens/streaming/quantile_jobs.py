@@ -1,10 +1,9 @@
 """Live quantiles of latencies and delivery delays. A window's state is one small sketch."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.catalog import job
 from streamlens.operators.quantiles import estimated_quantiles
 from streamlens.operators.windows import STANDARD_WINDOWS, SlidingWindows
 from streamlens.sources.latencies import latencies_of
@@ -15,45 +14,32 @@ SPAN_MS = 2000
 RANK_ERROR = 0.001
 
 
+@job
 def latency_feed_quantiles(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, strict: bool = False, **options
 ) -> DataFrame:
     """The five standard quantiles of each run's latency feed, for every two-second span."""
-    return run_feed_quantiles(Replay.of_table(spark, data_dir, "latency_lines", folder))
+    return run_feed_quantiles(Replay.of_table(spark, data_dir, "latency_lines", **options), strict)
 
 
-def sliding_delay_quantiles(
-    spark: SparkSession, data_dir: str, folder: str | None = None
-) -> DataFrame:
+@job
+def sliding_delay_quantiles(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The five standard quantiles of the delay from creation to arrival, per sliding window."""
-    return run_delay_quantiles(Replay.of_table(spark, data_dir, "ad_events", folder))
+    return run_delay_quantiles(Replay.of_table(spark, data_dir, "ad_events", **options))
 
 
-def run_feed_quantiles(run: TimedRun, span_ms: int = SPAN_MS, strict: bool = False) -> DataFrame:
+def run_feed_quantiles(run: TimedRun, strict: bool = False, span_ms: int = SPAN_MS) -> DataFrame:
     """Publish the quantiles of a stream of latency lines, per ``run_id`` and span."""
+    measures = [F.count("*").alias("value_count"), *estimated_quantiles("latency_ms", RANK_ERROR)]
     spans = SlidingWindows.tumbling(span_ms)
-    latencies = latencies_of(run.rows, strict)
-    closed = _closed_quantiles(run, latencies, F.col("latency_ms"), spans, ["run_id"], "value_count")
-    measures = closed.drop("run_id", "window_start").columns
+    closed = closed_windows(run, latencies_of(run.rows, strict), spans, ["run_id"], measures)
     span_start = F.col("window_start").alias("span_start")
-    return publish(run, closed.select("run_id", span_start, *measures))
+    return publish(run, closed.select("run_id", span_start, *closed.columns[-len(measures) :]))
 
 
 def run_delay_quantiles(run: TimedRun, windows: SlidingWindows = STANDARD_WINDOWS) -> DataFrame:
     """Publish the quantiles of ``ingest_ts - ts`` of a stream of typed events, per window."""
-    dated = run.rows.where(F.col("ts").isNotNull())
-    delay = F.col("ingest_ts") - F.col("ts")
-    return publish(run, _closed_quantiles(run, dated, delay, windows, [], "event_count"))
-
-
-def _closed_quantiles(
-    run: TimedRun,
-    rows: DataFrame,
-    value: Column,
-    windows: SlidingWindows,
-    keys: Sequence[str],
-    count_name: str,
-) -> DataFrame:
-    values = rows.select(*keys, "ingest_ts", value.alias("value"))
-    measures = [F.count("*").alias(count_name), *estimated_quantiles("value", RANK_ERROR)]
-    return closed_windows(run, values, windows, keys, measures).drop("window_end")
+    delay = (F.col("ingest_ts") - F.col("ts")).alias("delay")
+    delays = run.rows.where(F.col("ts").isNotNull()).select("ingest_ts", delay)
+    measures = [F.count("*").alias("event_count"), *estimated_quantiles("delay", RANK_ERROR)]
+    return publish(run, closed_windows(run, delays, windows, [], measures).drop("window_end"))

@@ -8,7 +8,6 @@ A run in a new folder starts with empty output. A run in the folder of an earlie
 """
 
 import math
-import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from datetime import datetime
@@ -21,7 +20,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from streamlens.functions.clock import batch_clock, replay_emit_time, row_clock
 from streamlens.session import defaults, parallelism
-from streamlens.sinks.tables import no_rows
+from streamlens.sinks.tables import small_table
 from streamlens.sources.tables import SCHEMAS, table_path
 from streamlens.storage import Location, new_folder
 
@@ -33,6 +32,7 @@ END_OF_TIME = 10**15
 
 BATCH_BYTES_PER_CORE = 32 * 1024 * 1024
 
+_POLL_SECONDS = 0.1
 _RUN_MARK = "_streamlens_run"
 _STATE = "spark.sql.streaming.stateStore"
 _STREAM_SETTINGS = {
@@ -56,10 +56,17 @@ class Run:
 
     @classmethod
     def of_table(
-        cls, spark: SparkSession, data_dir: str, name: str, folder: str | None = None
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        name: str,
+        batch_bytes: int | None = None,
+        **options,
     ) -> "Run":
-        """Consume those files of a table that an earlier run in ``folder`` has not seen."""
-        return cls(table_stream(spark, data_dir, name), folder)
+        """A run over those files of a table that it has not seen before."""
+        table = Location(spark, table_path(data_dir, name))
+        limit = batch_bytes or _batch_bytes(spark)
+        return cls(_file_stream(table, SCHEMAS[name], maxBytesPerTrigger=limit), **options)
 
     def consume(self, rows: DataFrame, handle: BatchHandler) -> None:
         """Hand each micro-batch of ``rows``, a stream derived from this run's, to ``handle``."""
@@ -78,7 +85,7 @@ class Run:
     def carried_into(self, batch_id: int, like: DataFrame) -> DataFrame:
         """The rows that the previous micro-batch left, which have the columns of ``like``."""
         if batch_id == 0:
-            return no_rows(self.spark, like.schema)
+            return small_table(self.spark, [], like.schema)
         folder = self.folder / "work" / f"carried-{(batch_id - 1) % 2}"
         return self.spark.read.schema(like.schema).parquet(folder.path)
 
@@ -110,13 +117,11 @@ class TimedRun(Run, ABC):
 
     def with_ticks(self, rows: DataFrame) -> DataFrame:
         """``rows`` and the ticks, told apart by ``is_tick``."""
-        # Ticks hold zeros, not nulls, so that no null filter which Catalyst infers removes them.
-        blanks = {f.name: F.lit(0).cast(f.dataType) for f in rows.schema if f.name != "ingest_ts"}
-        ticks = self._ticks().withColumns({**blanks, "is_tick": F.lit(True)})
-        return rows.withColumn("is_tick", F.lit(False)).unionByName(ticks)
+        ticks = self._ticks().withColumn("is_tick", F.lit(True))
+        return rows.withColumn("is_tick", F.lit(False)).unionByName(ticks, allowMissingColumns=True)
 
     def watermarked(self, rows: DataFrame) -> DataFrame:
-        """Add the watermarked timestamp ``arrival``. Filter ``rows`` before, and aggregate after."""
+        """Add the watermarked timestamp ``arrival``. Filter ``rows`` before; aggregate after."""
         arrival = F.when(F.col("ingest_ts").between(0, END_OF_TIME), F.col("ingest_ts")).otherwise(
             F.raise_error(F.format_string("arrival time %d is out of range", "ingest_ts"))
         )
@@ -158,10 +163,8 @@ class Replay(TimedRun):
         super().__init__(rows, home.path)
 
     @classmethod
-    def of_table(
-        cls, spark: SparkSession, data_dir: str, name: str, folder: str | None = None, **options
-    ) -> "Replay":
-        return cls(spark, table_path(data_dir, name), SCHEMAS[name], folder, **options)
+    def of_table(cls, spark: SparkSession, data_dir: str, name: str, **options) -> "Replay":
+        return cls(spark, table_path(data_dir, name), SCHEMAS[name], **options)
 
     def emit_time(self, window_end: Column) -> Column:
         return replay_emit_time(window_end)
@@ -225,16 +228,17 @@ class Live(TimedRun):
     def consume(self, rows: DataFrame, handle: BatchHandler) -> None:
         query = self._start(rows, handle)
         try:
-            while query.isActive and not (self.stop and self.stop(self.progress)):
-                time.sleep(self.trigger_ms / 10_000)
-                self.progress = query.recentProgress
+            while not query.awaitTermination(_POLL_SECONDS):
+                if self.stop:
+                    self.progress = query.recentProgress
+                    if self.stop(self.progress):
+                        break
         finally:
             query.stop()
-        query.awaitTermination()
 
     def _ticks(self) -> DataFrame:
-        beats = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-        return beats.select(batch_clock().alias("ingest_ts"))
+        beats = self.spark.readStream.format("rate-micro-batch")
+        return beats.load(rowsPerBatch=1, numPartitions=1).select(batch_clock().alias("ingest_ts"))
 
 
 def after_silence(silence_ms: int) -> StopRule:
@@ -253,6 +257,11 @@ def after_silence(silence_ms: int) -> StopRule:
     return is_over
 
 
+def latest(rows: DataFrame, time: str) -> int:
+    """The greatest value of the column ``time``, or a time before all others if there is no row."""
+    return rows.agg(F.coalesce(F.max(time), F.lit(-END_OF_TIME))).first()[0]
+
+
 def claim_folder(spark: SparkSession, folder: str | None) -> Location:
     """A run's folder: a new one, an empty one, or that of the run to resume, but nothing else."""
     home = Location(spark, folder or new_folder(spark, "run"))
@@ -264,12 +273,6 @@ def claim_folder(spark: SparkSession, folder: str | None) -> Location:
     return home
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table's files as a stream, in micro-batches that suit the size of the cluster."""
-    table = Location(spark, table_path(data_dir, name))
-    return _file_stream(table, SCHEMAS[name], maxBytesPerTrigger=_batch_bytes(spark))
-
-
 def _batch_bytes(spark: SparkSession) -> int:
     return BATCH_BYTES_PER_CORE * parallelism(spark)
 

@@ -1,14 +1,16 @@
 """Streams that keep a stored table up to date, however late a row comes.
 
 No watermark could ever free these jobs' state, so they keep none in Spark. Each micro-batch is
-reduced on its own and merged into the partitions of the table that it touches.
+condensed on its own and merged into the partitions of the table that it touches.
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.catalog import job
 from streamlens.functions.aggregates import ordered_pair, second_of_pair
 from streamlens.functions.clock import hour_of
 from streamlens.functions.numbers import finite_or_null, floor_div
@@ -24,48 +26,47 @@ ALLOWED_LATENESS_MS = 10_000
 SEQS_PER_PARTITION = 1_000_000
 
 
-def throughput_per_second(
-    spark: SparkSession, data_dir: str, folder: str | None = None
-) -> DataFrame:
+@job
+def throughput_per_second(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The events that each endpoint created and delivered in each second."""
-    return run_throughput(Run.of_table(spark, data_dir, "ad_events", folder))
+    return run_throughput(Run.of_table(spark, data_dir, "ad_events", **options))
 
 
-def event_time_window_stream(
-    spark: SparkSession, data_dir: str, folder: str | None = None
-) -> DataFrame:
+@job
+def event_time_window_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The keyed sliding mean on creation time, with a count of the events that came too late."""
-    return run_event_time_means(Run.of_table(spark, data_dir, "ad_events", folder))
+    return run_event_time_means(Run.of_table(spark, data_dir, "ad_events", **options))
 
 
-def latest_event_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+@job
+def latest_event_upsert(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each endpoint's newest event per geo."""
-    return run_latest_events(Run.of_table(spark, data_dir, "ad_events", folder))
+    return run_latest_events(Run.of_table(spark, data_dir, "ad_events", **options))
 
 
-def resend_dedup_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+@job
+def resend_dedup_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each sent event once, without the repeats that replays and reconnects cause."""
-    return run_dedup(Run.of_table(spark, data_dir, "ad_events", folder))
+    return run_dedup(Run.of_table(spark, data_dir, "ad_events", **options))
 
 
-def result_monitor_stream(
-    spark: SparkSession, data_dir: str, folder: str | None = None
-) -> DataFrame:
+@job
+def result_monitor_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each measuring run's latency totals, kept current while it writes its output."""
-    return run_result_monitor(Run.of_table(spark, data_dir, "result_lines", folder))
+    return run_result_monitor(Run.of_table(spark, data_dir, "result_lines", **options))
 
 
 def keep_table(
-    run: Run, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], partition: Column
+    run: Run, rows: DataFrame, condense: Callable[[DataFrame], DataFrame], partition: Column
 ) -> DataFrame:
-    """Keep ``table`` in the run's folder equal to ``reduce(all rows so far)``, and return it.
+    """Keep ``table`` in the run's folder equal to ``condense(all rows so far)``, and return it.
 
-    ``reduce`` must return the columns that it takes, so that it can merge its own results.
+    ``condense`` must return the columns that it takes, so that it can merge its own results.
     """
-    table = MergedTable(run.folder / "table", reduce(rows).schema.toNullable().toDDL(), partition)
+    table = _table(run, condense(rows), partition)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(reduce(batch), lambda stored, new: reduce(stored.unionByName(new)), batch_id)
+        table.merge(condense(batch), lambda old, new: condense(old.unionByName(new)), batch_id)
 
     run.consume(rows, merge)
     return table.read()
@@ -127,16 +128,34 @@ def run_latest_events(run: Run) -> DataFrame:
 
 
 def run_dedup(run: Run) -> DataFrame:
-    """Keep the copy with the least ``(ingest_ts, event_id)`` per endpoint and ``seq``."""
-    columns = ["endpoint_id", "seq", "event_id", "geo", "price", "ts", "ingest_ts"]
+    """Keep the copy with the least ``(ingest_ts, event_id)`` per endpoint and ``seq``.
 
-    def first_copies(rows: DataFrame) -> DataFrame:
-        event = F.min(F.struct("ingest_ts", "event_id", "geo", "price", "ts")).alias("event")
-        picked = rows.groupBy("endpoint_id", "seq").agg(event)
-        return picked.select("endpoint_id", "seq", "event.*").select(*columns)
+    Unseen events are appended. A partition is rewritten only in the rare case that an earlier copy
+    of one of its events turns up.
+    """
+    sent, copy = ["endpoint_id", "seq"], ["event_id", "geo", "price", "ts", "ingest_ts"]
+    events = _clean_prices(run.rows).select(*sent, *copy)
+    table = _table(run, events, floor_div("seq", SEQS_PER_PARTITION))
 
-    events = _clean_prices(run.rows).select(*columns)
-    return keep_table(run, events, first_copies, floor_div("seq", SEQS_PER_PARTITION))
+    def first_copies(*parts: DataFrame) -> DataFrame:
+        event = F.min(F.struct("ingest_ts", "event_id", "geo", "price", "ts")).alias("event")
+        picked = reduce(DataFrame.unionByName, parts).groupBy(*sent).agg(event)
+        return picked.select(*sent, *(f"event.{name}" for name in copy))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if batch_id == 0:
+            table.merge(first_copies(batch), first_copies)
+            return
+        new, rank = run.stage(first_copies(batch)), F.struct("ingest_ts", "event_id")
+        stored = table.touched_by(new).select(*sent, rank.alias("stored"))
+        compared = run.stage(new.join(stored, sent, "left"), "compared")
+        earlier = compared.where(rank < F.col("stored")).drop("stored")
+        if not earlier.isEmpty():
+            table.merge(earlier, first_copies)
+        table.append(compared.where(F.col("stored").isNull()).drop("stored"))
+
+    run.consume(events, store)
+    return table.read()
 
 
 def run_result_monitor(run: Run) -> DataFrame:
@@ -166,5 +185,9 @@ def run_result_monitor(run: Run) -> DataFrame:
     )
 
 
+def _table(run: Run, like: DataFrame, partition: Column) -> MergedTable:
+    return MergedTable(run.folder / "table", like.schema.toNullable().toDDL(), partition)
+
+
 def _clean_prices(events: DataFrame) -> DataFrame:
     return events.withColumn("price", finite_or_null("price"))

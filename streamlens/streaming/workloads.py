@@ -5,18 +5,19 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from streamlens.catalog import job
 from streamlens.operators.window_joins import Thinning, with_side
 from streamlens.operators.windows import SlidingWindows
+from streamlens.sinks.tables import small_table
 from streamlens.sinks.text import DEFAULT_FILE_BYTES, rolling_files
 from streamlens.sources.results import MEAN_TUPLE
 from streamlens.sources.tables import read_table
 from streamlens.sources.wire import valid_events
 from streamlens.streaming.intake_jobs import run_drain
 from streamlens.streaming.join_jobs import run_windowed_join
-from streamlens.streaming.mean_jobs import run_global_means, run_keyed_means
+from streamlens.streaming.mean_jobs import BATCH_MS, run_global_means, run_keyed_means
 from streamlens.streaming.runs import Replay, TimedRun, claim_folder
 
 KEYED = "KeyedWindowedAggregation"
@@ -27,9 +28,7 @@ USECASES = (KEYED, GLOBAL, JOIN, DRAIN)
 
 CONCURRENT_WORKLOADS = 4
 
-_REPORT_SCHEMA = pa.schema(
-    {"config_id": pa.int64(), "status": pa.string(), "result_rows": pa.int64(), "reason": pa.string()}
-)
+_REPORT_SCHEMA = "config_id long, status string, result_rows long, reason string"
 
 log = logging.getLogger(__name__)
 
@@ -41,13 +40,13 @@ class Workload:
     Settings that the use case does not need are ignored.
     """
 
-    usecase: str | None
+    usecase: str | None = None
     window_ms: int | None = None
     slide_ms: int | None = None
     batch_ms: int | None = None
     use_window: bool | None = None
     filter_factor: int | None = None
-    max_file_bytes: int = DEFAULT_FILE_BYTES
+    max_file_kb: int = DEFAULT_FILE_BYTES // 1024
     strict: bool = False
 
     def __post_init__(self):
@@ -71,6 +70,10 @@ class Workload:
     def thinning(self) -> Thinning:
         return Thinning(self._needed("filter_factor"))
 
+    def trigger_ms(self) -> int:
+        """How often a live run starts a micro-batch."""
+        return self.batch_ms if self.batch_ms and self.batch_ms > 0 else BATCH_MS
+
     def execute(self, run: TimedRun, endpoints: DataFrame) -> DataFrame:
         """Run over the wire lines of ``run`` and return the results that were written."""
         if self.usecase == DRAIN:
@@ -79,18 +82,21 @@ class Workload:
         if self.usecase == KEYED:
             return run_keyed_means(run, events, self.windows())
         if self.usecase == GLOBAL:
-            sink = rolling_files(MEAN_TUPLE, self.max_file_bytes)
+            sink = rolling_files(MEAN_TUPLE, self.max_file_kb * 1024)
             return run_global_means(run, events, self.windows(), sink)
         return run_windowed_join(run, with_side(events, endpoints), self.windows(), self.thinning())
 
     def _needed(self, setting: str) -> int | bool:
         value = getattr(self, setting)
-        if value is None:
-            raise ValueError(f"{self.usecase} needs {setting}")
+        if not isinstance(value, int):
+            raise ValueError(f"{self.usecase} needs {setting}, which is {value!r}")
         return value
 
 
-def configured_jobs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+@job
+def configured_jobs(
+    spark: SparkSession, data_dir: str, folder: str | None = None, **options
+) -> DataFrame:
     """Run every usable row of ``job_configs`` over the wire lines and report what each wrote.
 
     All configurations are checked before any input is read. Each accepted one runs in its own
@@ -100,15 +106,15 @@ def configured_jobs(spark: SparkSession, data_dir: str, folder: str | None = Non
     accepted, rejected = check_configs(read_table(spark, data_dir, "job_configs"))
     endpoints = read_table(spark, data_dir, "endpoints")
 
-    def execute(config_id: int) -> dict:
-        run = Replay.of_table(spark, data_dir, "wire_lines", (home / f"config={config_id}").path)
-        written = accepted[config_id].execute(run, endpoints).count()
-        return {"config_id": config_id, "status": "ok", "result_rows": written}
+    def execute(config_id: int) -> tuple:
+        own = home / f"config={config_id}"
+        run = Replay.of_table(spark, data_dir, "wire_lines", folder=own.path, **options)
+        return config_id, "ok", accepted[config_id].execute(run, endpoints).count(), None
 
     with ThreadPoolExecutor(CONCURRENT_WORKLOADS) as pool:
         lines = list(pool.map(execute, accepted))
-    lines += [{"config_id": id_, "status": "rejected", "reason": why} for id_, why in rejected.items()]
-    report = spark.createDataFrame(pa.Table.from_pylist(lines, _REPORT_SCHEMA))
+    lines += [(config_id, "rejected", None, reason) for config_id, reason in rejected.items()]
+    report = small_table(spark, lines, _REPORT_SCHEMA)
     report.write.mode("overwrite").parquet((home / "report").path)
     return report.drop("reason")
 

@@ -1,17 +1,41 @@
-"""Comparing a job's rows with expected ones."""
+"""Writing small tables, and comparing a job's rows with expected ones."""
 
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from streamlens import definitions
 from streamlens.sources.tables import SCHEMAS
 
 
+def write_rows(path: Path, table: str, rows: Iterable[Sequence]) -> None:
+    """Write tuples as one Parquet file with the columns of the lab's table of that name."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
+
+
+def write_tables(data_dir: Path, **tables: Iterable[Sequence]) -> str:
+    for name, rows in tables.items():
+        write_rows(data_dir / f"{name}.parquet", name, rows)
+    return str(data_dir)
+
+
+def text_lines(folder: Path) -> list[str]:
+    """The lines of all text files below ``folder``, sorted."""
+    texts = (file.read_bytes().decode() for file in folder.rglob("part-*"))
+    return sorted(line for text in texts for line in text.split("\n")[:-1])
+
+
 def query(data_dir: str | Path, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of ``data_dir``."""
     database = duckdb.connect()
@@ -29,7 +53,7 @@ def defined(data_dir: str | Path, name: str) -> pa.Table:
 
 
 def rows_of(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
-    """Rows as tuples in a fixed order, in which floats count last because they may differ a little."""
+    """Rows as tuples in a fixed order. Floats count last, because they may differ a little."""
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
     if isinstance(rows, pa.Table):
@@ -45,7 +69,8 @@ def rows_of(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     actual, expected = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual, expected):
-        same = got == wanted or all(_close(*pair, tolerance) for pair in zip(got, wanted, strict=True))
+        pairs = zip(got, wanted, strict=True)
+        same = got == wanted or all(_close(*pair, tolerance) for pair in pairs)
         assert same, f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
@@ -56,6 +81,18 @@ def assert_matches_definition(result: DataFrame, data_dir: str | Path, name: str
     assert_same_rows(actual, expected)
 
 
+def assert_ranks_within(
+    values: Sequence[int], estimates: dict[float, int], rank_error: float
+) -> None:
+    """Each estimate of a quantile lies among ``values``, at most ``rank_error`` off in rank."""
+    ordered = sorted(values)
+    assert list(estimates.values()) == sorted(estimates.values())
+    for share, estimate in estimates.items():
+        assert ordered[0] <= estimate <= ordered[-1]
+        assert bisect_left(ordered, estimate) <= (share + rank_error) * len(ordered) + 1
+        assert bisect_right(ordered, estimate) >= (share - rank_error) * len(ordered) - 1
+
+
 def _close(got, wanted, tolerance: float) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)
