@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.functions.numbers import ceil_div
@@ -70,18 +70,20 @@ def tiled_join(
     tile = [*keys, "_row", "_column"]
     tasks = task_count(left, tiles * tile_rows**2)
 
-    def size(name: str) -> Column:
-        return F.coalesce(name, F.lit(1))
+    def usual(rows: DataFrame) -> DataFrame:
+        return rows.join(grids, list(keys), "left_anti")
 
-    def spread(rows: DataFrame, own: str, own_size: str, other: str, other_size: str) -> DataFrame:
+    def tiled(rows: DataFrame, own: str, own_size: str, other: str, other_size: str) -> DataFrame:
+        # Drawn at random, to part even equal rows, and stored, so that a retry sees the same draw.
+        drawn = rows.join(grids, list(keys)).withColumn(own, F.floor(F.rand() * F.col(own_size)))
         return (
-            rows.join(grids, list(keys), "left")
-            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), size(own_size)))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), size(other_size) - 1)))
+            materialize(drawn)
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other_size) - 1)))
             .drop("_height", "_width")
             .repartition(tasks, *tile)
         )
 
-    left_tiles = spread(left, "_row", "_height", "_column", "_width")
-    right_tiles = spread(right, "_column", "_width", "_row", "_height")
-    return left_tiles.join(right_tiles.hint("merge"), tile).drop("_row", "_column")
+    left_tiles = tiled(left, "_row", "_height", "_column", "_width")
+    right_tiles = tiled(right, "_column", "_width", "_row", "_height")
+    large = left_tiles.join(right_tiles.hint("merge"), tile).drop("_row", "_column")
+    return usual(left).join(usual(right), list(keys)).unionByName(large)

@@ -41,9 +41,9 @@ def feed_quantiles(lines: DataFrame, strict: bool = False) -> DataFrame:
 
 
 @job
-def latency_file_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def latency_file_quantiles(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The five standard latency quantiles of each run's feed."""
-    return feed_quantiles(read_table(spark, data_dir, "latency_lines"))
+    return feed_quantiles(read_table(spark, data_dir, "latency_lines"), strict)
 
 
 def clip_outliers(latencies: DataFrame, max_values: int = MAX_VALUES_PER_TASK) -> DataFrame:

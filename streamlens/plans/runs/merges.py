@@ -31,9 +31,8 @@ _EXACT_CSV = {
 def merge_results(lines: DataFrame, folder: str) -> DataFrame:
     """Write the results among ``lines`` to one CSV data set per run, and return all stored results.
 
-    ``lines`` comes from the ``result_lines`` table or from ``read_result_folders``. A run's data
-    set in ``results`` replaces its earlier one. Committed lines that fit no layout are appended to
-    the log ``unreadable``.
+    A run's data set in ``results`` replaces its earlier one. Committed lines that fit no layout
+    are appended to the log ``unreadable``.
     """
     location = Location(lines.sparkSession, folder)
     parsed = parse_result_lines(lines)

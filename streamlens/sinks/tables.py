@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from streamlens.session import defaults, parallelism
-from streamlens.storage import Location, materialize
+from streamlens.storage import Location
 
 # Neighbouring ids are active at about the same time, so a merge touches few such ranges.
 IDS_PER_PARTITION = 4096
@@ -60,27 +60,26 @@ class BatchTable:
 
 
 class MergedTable:
-    """A partitioned table that changes are merged into; only touched partitions are rewritten.
+    """A partitioned table in ``rows`` that changes are merged into, partition by partition.
 
-    A merge is first written beside the table and then copied in. One that was cut off is finished
+    A merge is first staged beside the table and then copied in. One that was cut off is finished
     by the next merge, so stored rows are never lost. There must be one writer at a time.
     """
 
     def __init__(self, location: Location, schema: str, partition: Column):
         self.location = location
-        self.schema = f"{schema}, bucket long"
+        self.schema = schema
         self.partition = partition.cast("long")
         self._rows = location / "rows"
-        self._staged = location / "staged"
 
     def read(self) -> DataFrame:
-        return self._read(self._rows).drop("bucket")
+        return self._partitions().drop("bucket")
 
     def touched_by(self, changes: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``changes`` fall into."""
-        self._publish_staged()
+        self._finish_staged()
         buckets = [row[0] for row in changes.select(self.partition).distinct().collect()]
-        return self._read(self._rows).where(F.col("bucket").isin(buckets)).drop("bucket")
+        return self._partitions().where(F.col("bucket").isin(buckets)).drop("bucket")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that change no stored one, without rewriting anything."""
@@ -94,23 +93,25 @@ class MergedTable:
     ) -> None:
         """Replace the partitions that ``changes`` touch by ``combine(their rows, changes)``.
 
-        ``changes`` must be fit to be stored as they are when the table is empty. Streams pass their
-        batch id as ``version``; a version that was merged before changes nothing.
+        The first ``changes`` are stored as they are. Streams pass their batch id as ``version``;
+        a version that was merged before changes nothing.
         """
-        self._publish_staged()
-        merged = _version(self.location)
-        version = merged + 1 if version is None else version
-        if version <= merged:
-            return
-        if merged < 0:
+        self._finish_staged()
+        current = self._version()
+        version = current + 1 if version is None else version
+        if current < 0:
             self._publish(changes, version)
-            return
-        changes = materialize(changes)
-        combine(self.touched_by(changes), changes).write.parquet(self._staged.path, "overwrite")
-        (self._staged / f"{_VERSION_MARK}{version}").write_text()
-        self._publish_staged()
+        elif version > current:
+            with self.location.scratch(f"staged-{version}") as staged:
+                changes = self._stored(changes, staged / "changes")
+                merged = combine(self.touched_by(changes), changes)
+                self._publish(self._stored(merged, staged / "merged"), version)
+
+    def _partitions(self) -> DataFrame:
+        return read_partitioned(self._rows, "parquet", f"{self.schema}, bucket long")
 
-    def _read(self, folder: Location) -> DataFrame:
+    def _stored(self, rows: DataFrame, folder: Location) -> DataFrame:
+        rows.write.parquet(folder.path)
         return read_partitioned(folder, "parquet", self.schema)
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
@@ -119,20 +120,21 @@ class MergedTable:
         placed = rows.withColumns({"bucket": self.partition, "_writer": writer})
         return placed.hint("rebalance", "bucket", "_writer").drop("_writer")
 
-    def _publish_staged(self) -> None:
-        staged = _version(self._staged)
-        if staged > _version(self.location):
-            self._publish(self._read(self._staged), staged)
+    def _version(self) -> int:
+        marks = [name for name in self.location.names() if name.startswith(_VERSION_MARK)]
+        return max((int(name.removeprefix(_VERSION_MARK)) for name in marks), default=-1)
+
+    def _finish_staged(self) -> None:
+        version = self._version() + 1
+        for name in self.location.names():
+            merged = self.location / name / "merged"
+            if name.startswith(f"staged-{version}-") and (merged / "_SUCCESS").exists():
+                self._publish(read_partitioned(merged, "parquet", self.schema), version)
 
     def _publish(self, rows: DataFrame, version: int) -> None:
         replacing(self._bucketed(rows), "bucket").parquet(self._rows.path)
-        previous, mark = _version(self.location), self.location / f"{_VERSION_MARK}{version}"
+        previous, mark = self._version(), self.location / f"{_VERSION_MARK}{version}"
         if previous < 0:
             mark.write_text()
         else:
             (self.location / f"{_VERSION_MARK}{previous}").move_to(mark)
-
-
-def _version(folder: Location) -> int:
-    marks = [name for name in folder.names() if name.startswith(_VERSION_MARK)]
-    return max((int(name.removeprefix(_VERSION_MARK)) for name in marks), default=-1)

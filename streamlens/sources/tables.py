@@ -1,9 +1,12 @@
-"""The lab's tables. Each is a Parquet file or folder ``<data_dir>/<name>.parquet``."""
+"""The lab's tables and their fixed schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from streamlens.functions.numbers import is_finite
+from streamlens.sources.files import read_raw
+from streamlens.storage import Location
 
 SCHEMAS = {
     "ad_events": """
@@ -33,14 +36,41 @@ SCHEMAS = {
     "host_lines": "host string, line_no long, line string",
     "events": "event_id long, ts timestamp, user_id long, event_type string, value double",
 }
+RAW_TABLES = [name for name in SCHEMAS if name.endswith(("_lines", "_captures"))]
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+class Table:
+    """The Parquet file or folder ``<data_dir>/<name>.parquet``.
+
+    Without one, a table of lines or captures is read from the raw files in ``<data_dir>/<name>``.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, name: str):
+        self.spark = spark
+        self.schema = StructType.fromDDL(SCHEMAS[name])
+        parquet = Location(spark, f"{data_dir}/{name}.parquet")
+        self._is_raw = name in RAW_TABLES and not parquet.exists()
+        self.location = Location(spark, f"{data_dir}/{name}") if self._is_raw else parquet
+
+    def read(self) -> DataFrame:
+        if self._is_raw:
+            return read_raw(self.spark.read, self.location, self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(self.location.path)
+
+    def stream(self, **options) -> DataFrame:
+        """The table's files as a stream. ``options`` are those of Spark's file source."""
+        reader, path = self.spark.readStream.options(**options), self.location.path
+        if self._is_raw:
+            return read_raw(reader, self.location, self.schema.names)
+        if self.location.is_file():
+            # The file source wants a folder or a pattern, so give it a pattern of one file.
+            parent, _, file = path.rpartition("/")
+            path = f"{parent}/{{{file}}}"
+        return reader.schema(self.schema).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return Table(spark, data_dir, name).read()
 
 
 def complete(events: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ Intermediate results always go to shared storage, so losing an executor never lo
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,6 +84,14 @@ class Location:
         finally:
             stream.close()
 
+    @contextmanager
+    def scratch(self, name: str) -> Iterator["Location"]:
+        """A new folder in this one. It is removed afterwards, unless the work in it fails."""
+        folder = self / f"{name}-{uuid.uuid4().hex}"
+        folder.make_folder()
+        yield folder
+        self._files.delete(folder._path, True)
+
     def move_to(self, target: "Location") -> None:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")

@@ -8,9 +8,9 @@ from streamlens.plans.load.events import with_content
 from streamlens.plans.load.keys import KeyList
 from streamlens.plans.load.pacing import paced_times
 from streamlens.sources.tables import read_table
-from streamlens.sources.wire import valid_events, wire_line
-from streamlens.streaming.mean_jobs import run_keyed_means
-from streamlens.streaming.runs import Live, Replay, after_silence, claim_folder
+from streamlens.sources.wire import wire_line
+from streamlens.streaming.mean_jobs import keyed_window_job
+from streamlens.streaming.runs import Live, after_silence, claim_folder
 from streamlens.streaming.workloads import KEYED, Workload
 
 LIVE_WORKLOAD = Workload(KEYED, window_ms=2000, slide_ms=1000, batch_ms=1000, use_window=True)
@@ -22,14 +22,17 @@ def generated_load_job(
 ) -> DataFrame:
     """Render every endpoint's steady load as wire lines and replay it through the keyed mean."""
     home = claim_folder(spark, folder)
-    recording = home / "wire_lines"
+    recording = home / "wire_lines.parquet"
     if not (recording / "_SUCCESS").exists():
         timed = paced_times(read_table(spark, data_dir, "endpoints"))
-        events = with_content(timed, KeyList.read(spark, data_dir))
-        lines = events.select(F.col("ts").alias("ingest_ts"), wire_line().alias("line"))
-        lines.write.mode("overwrite").parquet(recording.path)
-    run = Replay(spark, recording.path, "ingest_ts long, line string", home.path, **options)
-    return run_keyed_means(run, valid_events(run.rows, strict=True)).drop("window_end", "ingest_ts")
+        with_content(timed, KeyList.read(spark, data_dir)).select(
+            F.xxhash64("endpoint_id", "seq").alias("line_id"),
+            "endpoint_id",
+            F.col("ts").alias("ingest_ts"),
+            wire_line().alias("line"),
+        ).write.parquet(recording.path, "overwrite")
+    means = keyed_window_job(spark, home.path, folder=home.path, strict=True, **options)
+    return means.drop("window_end", "ingest_ts")
 
 
 @job

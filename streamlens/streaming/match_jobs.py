@@ -21,10 +21,12 @@ from streamlens.streaming.runs import Replay, TimedRun, latest
 
 
 @job
-def single_join_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def single_join_stream(
+    spark: SparkSession, data_dir: str, strict: bool = False, **options
+) -> DataFrame:
     """Settle every leg of a stream as joined, expired or conflicting."""
     run = Replay.of_table(spark, data_dir, "join_legs", **options)
-    settled = run_single_join(run, run.rows, SALE)
+    settled = run_single_join(run, run.rows, SALE, strict)
     return settled.select("leg_id", "match_id", "side", "outcome", "first_leg_id")
 
 

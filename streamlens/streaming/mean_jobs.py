@@ -15,7 +15,7 @@ from streamlens.operators.window_means import (
     with_totals,
 )
 from streamlens.operators.windows import STANDARD_WINDOWS, SlidingWindows
-from streamlens.sinks.tables import BatchTable
+from streamlens.sinks.tables import BatchTable, small_table
 from streamlens.sinks.text import TextSink, batch_folders, rolling_files, rotating_files
 from streamlens.sources.binary import decode_records
 from streamlens.sources.results import MEAN_CSV, MEAN_TUPLE
@@ -28,6 +28,10 @@ BATCH_MS = 2000
 # Stands for the geo in the text lines of a mean over all geos.
 ALL_GEOS = "*"
 
+_INCREMENTAL_SCHEMA = """
+    window_end long, geo string, avg_price double, event_count long, max_ts long, ingest_ts long,
+    latency_ms long"""
+
 
 @job
 def keyed_window_job(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -120,6 +124,8 @@ def run_incremental_means(
         then, now = (latest(rows, "window_end") for rows in (known, means))
         geos = means.groupBy("geo").agg(F.max("max_ts").alias("max_ts"))
         run.carry_over(geos.withColumn("window_end", F.lit(now).cast("long")), batch_id)
+        if now == then:
+            return small_table(run.spark, [], _INCREMENTAL_SCHEMA)
         filled = fill_silent_windows(means, windows.slide_ms, now)
         return _emitted(run, filled.where(F.col("window_end") > then))
 

@@ -21,7 +21,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from streamlens.functions.clock import batch_clock, replay_emit_time, row_clock
 from streamlens.session import defaults, parallelism
 from streamlens.sinks.tables import small_table
-from streamlens.sources.tables import SCHEMAS, table_path
+from streamlens.sources.tables import Table
 from streamlens.storage import Location, new_folder
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -32,6 +32,7 @@ END_OF_TIME = 10**15
 
 BATCH_BYTES_PER_CORE = 32 * 1024 * 1024
 
+_CHUNK_FILE_BYTES = 256 * 1024 * 1024
 _POLL_SECONDS = 0.1
 _RUN_MARK = "_streamlens_run"
 _STATE = "spark.sql.streaming.stateStore"
@@ -64,9 +65,8 @@ class Run:
         **options,
     ) -> "Run":
         """A run over those files of a table that it has not seen before."""
-        table = Location(spark, table_path(data_dir, name))
         limit = batch_bytes or _batch_bytes(spark)
-        return cls(_file_stream(table, SCHEMAS[name], maxBytesPerTrigger=limit), **options)
+        return cls(Table(spark, data_dir, name).stream(maxBytesPerTrigger=limit), **options)
 
     def consume(self, rows: DataFrame, handle: BatchHandler) -> None:
         """Hand each micro-batch of ``rows``, a stream derived from this run's, to ``handle``."""
@@ -132,7 +132,7 @@ class TimedRun(Run, ABC):
 
 
 class Replay(TimedRun):
-    """Plays the Parquet recording at ``path``, whose rows may be stored in any order.
+    """Plays a finished recording, whose rows may be stored in any order.
 
     A recording larger than ``batch_bytes`` is first cut into chunks of consecutive arrival times.
     These are played one by one, so the job's state holds one chunk, not the whole recording.
@@ -141,30 +141,30 @@ class Replay(TimedRun):
 
     def __init__(
         self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
+        recording: Table,
         folder: str | None = None,
         batch_bytes: int | None = None,
         max_batches: int | None = None,
     ):
+        spark = recording.spark
         home = claim_folder(spark, folder)
-        self.recording, self.schema, self.max_batches = Location(spark, path), schema, max_batches
+        self.recording, self.max_batches = recording, max_batches
+        self.batch_bytes = batch_bytes or _batch_bytes(spark)
         self._waiting = home / "replay" / "waiting"
         self._played = home / "replay" / "played"
         self._last_tick = home / "replay" / "ticks"
-        self._chunks = math.ceil(self.recording.size() / (batch_bytes or _batch_bytes(spark)))
-        if self._chunks > 1 and not (home / "checkpoint").exists():
+        if not (home / "checkpoint").exists() and recording.location.size() > self.batch_bytes:
             self._played.make_folder()
         if self._played.exists():
-            rows = _file_stream(self._played, schema, recursiveFileLookup=True)
+            chunks = spark.readStream.schema(recording.schema)
+            rows = chunks.parquet(self._played.path, recursiveFileLookup=True)
         else:
-            rows = _file_stream(self.recording, schema)
+            rows = recording.stream()
         super().__init__(rows, home.path)
 
     @classmethod
     def of_table(cls, spark: SparkSession, data_dir: str, name: str, **options) -> "Replay":
-        return cls(spark, table_path(data_dir, name), SCHEMAS[name], **options)
+        return cls(Table(spark, data_dir, name), **options)
 
     def emit_time(self, window_end: Column) -> Column:
         return replay_emit_time(window_end)
@@ -193,17 +193,21 @@ class Replay(TimedRun):
             return []
         sorted_mark = self._waiting / "_sorted"
         if not sorted_mark.exists():
-            files_per_chunk = parallelism(self.spark)
-            rows = self.spark.read.schema(self.schema).parquet(self.recording.path)
-            ranges = rows.repartitionByRange(
-                self._chunks * files_per_chunk, "ingest_ts", F.xxhash64(*rows.columns)
-            )
-            chunked = ranges.withColumn("chunk", F.floor(F.spark_partition_id() / files_per_chunk))
-            chunked.write.mode("overwrite").partitionBy("chunk").parquet(self._waiting.path)
+            self._cut_into_chunks()
             sorted_mark.write_text()
         names = [name for name in self._waiting.names() if name.startswith("chunk=")]
         return sorted(names, key=lambda name: int(name.removeprefix("chunk=")))
 
+    def _cut_into_chunks(self) -> None:
+        size, rows = self.recording.location.size(), self.recording.read()
+        chunks = math.ceil(size / self.batch_bytes)
+        files_each = math.ceil(max(size / _CHUNK_FILE_BYTES, parallelism(self.spark)) / chunks)
+        # The hash splits even a millisecond in which very many rows arrived.
+        ranges = rows.repartitionByRange(chunks * files_each, "ingest_ts", F.xxhash64(*rows.columns))
+        chunked = ranges.withColumn("chunk", F.floor(F.spark_partition_id() / files_each))
+        writer = chunked.write.option("parquet.block.size", BATCH_BYTES_PER_CORE)
+        writer.parquet(self._waiting.path, "overwrite", "chunk")
+
 
 class Live(TimedRun):
     """Runs on the wall clock until it is stopped, or until ``stop`` accepts its recent progress.
@@ -243,16 +247,19 @@ class Live(TimedRun):
 
 def after_silence(silence_ms: int) -> StopRule:
     """Stop a live run once it has handled a pause in its input of at least ``silence_ms``."""
+    last_input_ms = 0.0
 
     def began_ms(batch: StreamingQueryProgress) -> float:
         return datetime.fromisoformat(batch.timestamp).timestamp() * 1000
 
     def is_over(progress: list[StreamingQueryProgress]) -> bool:
+        nonlocal last_input_ms
         if len(progress) < 2:
             return False
         # Every batch holds one tick, and closes the windows that ended before the previous batch.
-        busy = [batch for batch in progress if batch.numInputRows > 1] or progress[:1]
-        return began_ms(progress[-2]) - began_ms(busy[-1]) > silence_ms
+        busy = [began_ms(batch) for batch in progress if batch.numInputRows > 1]
+        last_input_ms = max(busy, default=last_input_ms or began_ms(progress[0]))
+        return began_ms(progress[-2]) - last_input_ms > silence_ms
 
     return is_over
 
@@ -275,12 +282,3 @@ def claim_folder(spark: SparkSession, folder: str | None) -> Location:
 
 def _batch_bytes(spark: SparkSession) -> int:
     return BATCH_BYTES_PER_CORE * parallelism(spark)
-
-
-def _file_stream(source: Location, schema: str, **options) -> DataFrame:
-    path = source.path
-    if source.is_file():
-        # The file source wants a folder or a pattern, so give it a pattern of one file.
-        parent, _, name = path.rpartition("/")
-        path = f"{parent or '.'}/{{{name}}}"
-    return source.spark.readStream.load(path, "parquet", schema, **options)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.sources.text import line_stream, union_sources
+from streamlens.sources.live import line_stream, union_sources
 from streamlens.streaming.runs import Live, StopRule
 from streamlens.streaming.workloads import Workload
 

@@ -159,7 +159,7 @@ def run_dedup(run: Run) -> DataFrame:
 
 
 def run_result_monitor(run: Run) -> DataFrame:
-    """Total a stream of result lines per run, such as the one of ``follow_result_folders``."""
+    """Total a stream of result lines per run, leaving out those of uncommitted files."""
     results = results_of(run.rows).select(
         "run_id",
         F.lit(1).alias("result_count"),

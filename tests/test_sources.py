@@ -10,22 +10,17 @@ import sys
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from streamlens.functions.numbers import plain_decimal
+from streamlens.plans.load.formats import scan_binary_records
+from streamlens.plans.runs.merges import merge_result_files, merge_stat_files
 from streamlens.session import defaults
 from streamlens.sinks.tables import small_table
-from streamlens.sources.binary import decode_records, read_capture_files
 from streamlens.sources.latencies import latencies_of
-from streamlens.sources.text import (
-    follow_result_folders,
-    read_numbered_lines,
-    read_result_folders,
-    read_series_folders,
-)
+from streamlens.sources.tables import read_table
 from streamlens.sources.wire import parse_wire_lines, valid_events, wire_line
-from streamlens.streaming.runs import Run
-from streamlens.streaming.table_jobs import run_result_monitor
+from streamlens.streaming.mean_jobs import binary_window_job
+from streamlens.streaming.table_jobs import result_monitor_stream
 from tests.support import assert_same_rows
 
 NUMBER = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"
@@ -106,53 +101,50 @@ def test_wire_lines_parse_back_exactly(spark):
 
 def test_binary_files_decode_like_a_binary_column(spark, tmp_path):
     records = [(7, 393, 1704067200000), (-1, -(2**31), 2**63)]
-    payload = b"".join(struct.pack(">iiQ", *record) for record in records)
-    (tmp_path / "capture.bin").write_bytes(payload + b"tail")
-    decoded = decode_records(read_capture_files(spark, str(tmp_path)).select("payload"))
-    assert_same_rows(decoded, [(0, 7, 393, 1704067200000), (1, -1, -(2**31), None)])
+    file = tmp_path / "binary_captures" / "12" / "capture.bin"
+    file.parent.mkdir(parents=True)
+    file.write_bytes(b"".join(struct.pack(">iiQ", *record) for record in records) + b"tail")
+    decoded = scan_binary_records(spark, str(tmp_path)).drop("capture_id")
+    assert_same_rows(decoded, [(12, 0, 7, 393, 1704067200000), (12, 1, -1, -(2**31), None)])
+    means = binary_window_job(spark, str(tmp_path)).select("geo_index", "avg_price")
+    assert_same_rows(means, [(7, 393.0)] * 4)
 
 
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
-    (tmp_path / "long.txt").write_text("".join(f"{n}\n" for n in range(1, 20_001)))
+    numbers = "".join(f"{n}\n" for n in range(1, 20_001))
+    write_files(tmp_path, {"host_lines/a.invalid/vmstat.log": numbers})
     with defaults(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
-        lines = read_numbered_lines(spark, str(tmp_path))
-        assert lines.where(F.col("line") == F.col("line_no").cast("string")).count() == 20_000
+        lines = read_table(spark, str(tmp_path), "host_lines")
+        assert_same_rows(lines, [("a.invalid", n, str(n)) for n in range(1, 20_001)])
 
 
-def test_result_folders_are_read_without_uncommitted_files(spark, tmp_path):
+def test_result_folders_are_merged_without_uncommitted_files(spark, tmp_path):
     files = {
         "7/out/a b+c%/part-0": "(1,2,3)\n\n(4,5,6)\n",
         "7/out/_temporary/0/part-1": "(9,9,9)\n",
         "8/sink.txt_temporary": "(9,9,9)\n",
-        "8/sink.txt": "QX,1,2,3.0,4,5",
-        "notes/readme": "no run",
+        "8/sink.txt": "QX,7,2,3.0,4,5",
+        "notes/readme": "(9,9,9)\n",
     }
-    write_files(tmp_path / "my runs", files)
-    lines = read_result_folders(spark, str(tmp_path / "my runs"))
+    write_files(tmp_path / "my lab" / "result_lines", files)
+    merged = merge_result_files(spark, str(tmp_path / "my lab"))
     assert_same_rows(
-        lines.select("run_id", "file_path", "line_no", "line"),
-        [
-            (7, "out/a b+c%/part-0", 1, "(1,2,3)"),
-            (7, "out/a b+c%/part-0", 2, ""),
-            (7, "out/a b+c%/part-0", 3, "(4,5,6)"),
-            (8, "sink.txt", 1, "QX,1,2,3.0,4,5"),
-        ],
+        merged.select("run_id", "file_path", "line_no", "latency_ms"),
+        [(7, "out/a b+c%/part-0", 1, 1), (7, "out/a b+c%/part-0", 3, 4), (8, "sink.txt", 1, 7)],
     )
 
 
 def test_series_folders_name_run_host_and_metric(spark, tmp_path):
-    write_files(tmp_path, {"7/a.invalid/sent.csv": "second,count\n5,9\n"})
-    lines = read_series_folders(spark, str(tmp_path)).drop("written_ts")
-    file = (7, "a.invalid", "sent")
-    assert_same_rows(lines, [(*file, 1, "second,count"), (*file, 2, "5,9")])
+    write_files(tmp_path, {"stat_lines/7/a.invalid/sent.csv": "second,count\n5,8\n5,9\n"})
+    assert_same_rows(merge_stat_files(spark, str(tmp_path)), [(7, "a.invalid", 5, None, 9, None)])
 
 
 def test_monitor_follows_output_folders(spark, tmp_path):
-    def totals():
-        lines = follow_result_folders(spark, str(tmp_path / "out"))
-        return run_result_monitor(Run(lines, str(tmp_path / "run")))
-
-    write_files(tmp_path / "out", {"1/a": "(10,100,0)\n", "1/b_temporary": "(30,200,0)\n"})
-    assert_same_rows(totals(), [(1, 1, 10.0, 10, 110, 10)])
-    write_files(tmp_path / "out", {"1/b": "(30,200,0)\n", "2/deep/c": "(5,1,0)\ncut"})
-    assert_same_rows(totals(), [(1, 2, 20.0, 30, 230, 30), (2, 1, 5.0, 5, 6, 5)])
+    def totals(new_files):
+        write_files(tmp_path / "result_lines", new_files)
+        return result_monitor_stream(spark, str(tmp_path), folder=str(tmp_path / "run"))
+
+    first = totals({"1/a": "(10,100,0)\n", "1/b_temporary": "(30,200,0)\n"})
+    assert_same_rows(first, [(1, 1, 10.0, 10, 110, 10)])
+    second = totals({"1/b": "(30,200,0)\n", "2/deep/c": "(5,1,0)\ncut"})
+    assert_same_rows(second, [(1, 2, 20.0, 30, 230, 30), (2, 1, 5.0, 5, 6, 5)])
