@@ -31,6 +31,11 @@ def weighted_mean(value: ColumnLike, weight: ColumnLike) -> Column:
     return F.try_divide(F.sum(as_column(value) * weight), F.sum(weight))
 
 
+def bounded_mean(value: str, weight: ColumnLike) -> Column:
+    """:func:`weighted_mean` that rounding never moves out of range, so a constant stays exact."""
+    return F.least(F.greatest(weighted_mean(value, weight), F.min(value)), F.max(value))
+
+
 def sum_if(condition: Column, value: ColumnLike) -> Column:
     """The sum of ``value`` over the rows that meet ``condition``; 0 if none does."""
     return F.coalesce(F.sum(F.when(condition, as_column(value))), F.lit(0))

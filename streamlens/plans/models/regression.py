@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.catalog import job
-from streamlens.functions.aggregates import weighted_mean
+from streamlens.functions.aggregates import bounded_mean
 from streamlens.sources.results import read_results
 from streamlens.sources.series import queue_sizes, read_samples
 from streamlens.sources.tables import read_table
@@ -42,9 +42,7 @@ def expected_latencies(results: DataFrame, runs: DataFrame) -> DataFrame:
     points = materialize(observed.join(features, "run_id"))
 
     def centre(name: str) -> Column:
-        # Kept within the values' range, so that a constant feature centres to exactly zero.
-        mean = F.least(F.greatest(weighted_mean(name, "result_count"), F.min(name)), F.max(name))
-        return mean.alias(f"mean_{name}")
+        return bounded_mean(name, "result_count").alias(f"mean_{name}")
 
     def offset(name: str) -> Column:
         return F.col(name) - F.col(f"mean_{name}")

@@ -1,52 +1,57 @@
-"""Cutting each run into phases of different latency level, such as warm-up and overload."""
+"""Cutting each run into phases of different latency level, such as warm-up and overload.
+
+A run's series has one point per second, its mean latency. The best cut has the least total cost,
+where a phase costs its squared error plus a penalty. Finding it takes quadratic time in one task,
+so a long series is first narrowed down. Spark sums it up in coarse *stretches*; bounds on the cost
+prove that most of them hold no best cut; the others are split finer and judged again. The result
+is the same as without narrowing.
+"""
 
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamlens.catalog import job
+from streamlens.functions.aggregates import bounded_mean
+from streamlens.functions.numbers import ceil_div, floor_div
 from streamlens.plans.runs.latency import latency_per_second
 from streamlens.session import parallelism
+from streamlens.sinks.tables import small_table
 from streamlens.sources.results import read_results
+from streamlens.storage import materialize
 
 # What a phase costs, as a share of the whole series' squared error.
 PHASE_PENALTY = 0.05
 
+# A series of more points is narrowed down, starting from this many stretches.
+MAX_POINTS = 2048
+SPLIT_FACTOR = 16
+
 # Costs closer than this share of the whole error count as equal.
 _TIE = 1e-11
 
+_STRETCH = ["run_id", "first_sec", "last_sec", "points", "level_ms", "error"]
+_JUDGED_SCHEMA = """
+    run_id long, first_sec long, last_sec long, points long, level_ms double, error double,
+    stretch long, may_hold_cut boolean"""
 _PHASE_SCHEMA = """
     run_id long, phase_no int, first_sec long, last_sec long, points long, level_ms double"""
 
 
-def phases(results: DataFrame, penalty: float = PHASE_PENALTY) -> DataFrame:
-    """The cut of each run's mean latency per second with the least squared error plus penalties.
-
-    Spark reduces the results to one point per second, so a task's work depends on how long a run
-    took and not on how much it wrote.
-    """
-
-    def cut(series: pa.Table) -> pa.Table:
-        series = series.sort_by("epoch_sec")
-        seconds, levels = series["epoch_sec"].to_numpy(), series["mean_ms"].to_numpy()
-        cuts = np.array(best_cuts(levels, penalty))
-        return pa.table(
-            {
-                "run_id": series["run_id"][: len(cuts) - 1],
-                "phase_no": np.arange(1, len(cuts), dtype=np.int32),
-                "first_sec": seconds[cuts[:-1]],
-                "last_sec": seconds[cuts[1:] - 1],
-                "points": np.diff(cuts),
-                "level_ms": [levels[start:end].mean() for start, end in pairwise(cuts)],
-            }
-        )
-
-    points = latency_per_second(results).select("run_id", "epoch_sec", "mean_ms")
-    # The points are few bytes but much work, so Spark must not merge them into few tasks.
-    spread = points.repartition(parallelism(results.sparkSession), "run_id")
-    return spread.groupBy("run_id").applyInArrow(cut, _PHASE_SCHEMA)
+def phases(
+    results: DataFrame, penalty: float = PHASE_PENALTY, max_points: int = MAX_POINTS
+) -> DataFrame:
+    """Each run's best phases. On equal cost the fewest phases win, then the earliest cuts."""
+    points = latency_per_second(results).select(
+        "run_id", "epoch_sec", "epoch_sec", F.lit(1).cast("long"), "mean_ms", F.lit(0.0)
+    )
+    stretches = _narrowed(materialize(points.toDF(*_STRETCH)), penalty, max_points)
+    # They are few bytes but much work, so Spark must not merge them into few tasks.
+    runs = stretches.repartition(parallelism(results.sparkSession), "run_id").groupBy("run_id")
+    return runs.applyInArrow(lambda run: _Series(run, penalty).phases(), _PHASE_SCHEMA)
 
 
 @job
@@ -55,39 +60,103 @@ def latency_phases(spark: SparkSession, data_dir: str) -> DataFrame:
     return phases(read_results(spark, data_dir))
 
 
-def best_cuts(points: np.ndarray, penalty: float) -> list[int]:
-    """The phases' borders from 0 to ``len(points)``; on equal cost the fewest, then the earliest.
-
-    This is optimal partitioning, solved from the end backwards. For each possible end of the first
-    phase it tracks the levels at which that end still beats all nearer ones, and drops the end when
-    none is left (functional pruning; Maidstone, Hocking, Rigaill and Fearnhead, 2017).
-    """
-    size = len(points)
-    if points.min() == points.max():
-        return [0, size]
-    centred = points - points.mean()
-    sums = np.concatenate([[0.0], np.cumsum(centred / np.linalg.norm(centred))])
-
-    # Costs leave out the points' own squares, which are the same for every cut.
-    cost, count, next_cut = np.zeros(size + 1), np.zeros(size + 1, int), np.zeros(size + 1, int)
-    low, high = np.full(size + 1, -np.inf), np.full(size + 1, np.inf)
-    ends = np.array([size])
-    for start in range(size - 1, -1, -1):
-        lengths = ends - start
-        levels = (sums[ends] - sums[start]) / lengths
-        costs = cost[ends] - lengths * levels**2
-        least = costs.min()
-        best = ends[costs <= least + _TIE]
-        next_cut[start] = best[count[best].argmin()]
-        cost[start], count[start] = least + penalty, count[next_cut[start]] + 1
-
-        slack = cost[start] + _TIE - costs
-        reach = np.sqrt(np.maximum(slack, 0) / lengths)
-        low[ends] = np.maximum(low[ends], levels - reach)
-        high[ends] = np.minimum(high[ends], levels + reach)
-        ends = np.concatenate([[start], ends[(slack >= 0) & (low[ends] <= high[ends])]])
-
-    cuts = [0]
-    while cuts[-1] < size:
-        cuts.append(int(next_cut[cuts[-1]]))
-    return cuts
+def _narrowed(points: DataFrame, penalty: float, max_points: int) -> DataFrame:
+    """Replace most points of long series by stretches that hold no best cut."""
+    spans = materialize(
+        points.groupBy("run_id")
+        .agg(F.count("*").alias("size"), (F.max("last_sec") - F.min("first_sec")).alias("span"))
+        .where(F.col("size") > max_points)
+    )
+    longest = spans.agg(F.max("span")).first()[0]
+    if longest is None:
+        return points
+
+    undecided = points.join(spans, "run_id")
+    uncut, parts = small_table(points.sparkSession, [], _JUDGED_SCHEMA), max_points
+    while parts < longest:
+        undecided = undecided.withColumn("stretch", floor_div("first_sec", ceil_div("span", parts)))
+        coarse = undecided.groupBy("run_id", "stretch").agg(
+            F.min("first_sec").alias("first_sec"),
+            F.max("last_sec").alias("last_sec"),
+            F.count("*").alias("points"),
+            bounded_mean("level_ms", "points").alias("level_ms"),
+            (F.var_pop("level_ms") * F.count("*")).alias("error"),
+            F.lit(True).alias("may_hold_cut"),
+        )
+        judged = materialize(
+            uncut.unionByName(coarse)
+            .groupBy("run_id")
+            .applyInArrow(lambda run: _Series(run, penalty).judged(), _JUDGED_SCHEMA)
+        )
+        uncut = judged.where(~F.col("may_hold_cut"))
+        undecided = undecided.join(judged.where("may_hold_cut"), ["run_id", "stretch"], "left_semi")
+        parts *= SPLIT_FACTOR
+    short = points.join(spans, "run_id", "left_anti")
+    return short.union(undecided.select(*_STRETCH)).union(uncut.select(*_STRETCH))
+
+
+class _Series:
+    """One run's stretches in time order. Border ``i`` lies just before stretch ``i``."""
+
+    def __init__(self, stretches: pa.Table, penalty: float):
+        self.stretches = stretches.sort_by("first_sec")
+        self.size = self.stretches.num_rows
+        self.points, self.levels, errors = map(self._column, ("points", "level_ms", "error"))
+        offsets = self.levels - np.average(self.levels, weights=self.points)
+        moments = [self.points, self.points * offsets, self.points * offsets**2 + errors]
+        self.sums = np.pad(np.cumsum(moments, axis=1), ((0, 0), (1, 0)))
+        whole_error = self.sums[2, -1] or 1.0
+        self.penalty, self.tie = penalty * whole_error, _TIE * whole_error
+
+    def phases(self) -> pa.Table:
+        """The best phases that consist of whole stretches."""
+        _, next_cut = self._costs_to_end(self.sums, np.zeros(self.size, bool))
+        cuts = [0]
+        while cuts[-1] < self.size:
+            cuts.append(next_cut[cuts[-1]])
+        starts, ends = np.array(list(pairwise(cuts))).T
+        points = np.add.reduceat(self.points, starts)
+        return pa.table(
+            {
+                "run_id": self._column("run_id")[starts],
+                "phase_no": np.arange(1, len(cuts), dtype=np.int32),
+                "first_sec": self._column("first_sec")[starts],
+                "last_sec": self._column("last_sec")[ends - 1],
+                "points": points,
+                "level_ms": np.add.reduceat(self.points * self.levels, starts) / points,
+            }
+        )
+
+    def judged(self) -> pa.Table:
+        """Clear ``may_hold_cut`` where even a lower bound loses against cutting at borders only."""
+        undecided = self._column("may_hold_cut")
+        at_borders = self._costs_to_end(self.sums, np.zeros(self.size, bool))[0][0]
+        after = self._costs_to_end(self.sums, undecided)[0]
+        before = self._costs_to_end(-self.sums[:, ::-1], undecided[::-1])[0][::-1]
+        promising = undecided & (before[:-1] + after[1:] <= at_borders + 100 * self.tie)
+        summaries = self.stretches.drop_columns("may_hold_cut")
+        return summaries.append_column("may_hold_cut", [promising])
+
+    def _costs_to_end(self, sums: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From each border on: the least cost, and where the first phase then ends.
+
+        A ``free`` stretch adds no error when a phase ends at it. That is a lower bound for a cut
+        anywhere inside it.
+        """
+        cost, next_cut = np.full(self.size + 1, self.penalty), np.zeros(self.size + 1, int)
+        after_cut, phase_count = np.zeros(self.size + 1), np.zeros(self.size + 1, int)
+        for start in reversed(range(self.size)):
+            points, total, squares = sums[:, start + 1 :] - sums[:, start, None]
+            costs = squares - total**2 / points + after_cut[start + 1 :]
+            least = costs.min()
+            best = start + 1 + np.flatnonzero(costs <= least + self.tie)
+            next_cut[start] = best[phase_count[best].argmin()]
+            phase_count[start] = phase_count[next_cut[start]] + 1
+            if free[start]:
+                least = min(least, cost[start + 1])
+            cost[start] += least
+            after_cut[start] = cost[start + free[start]]
+        return cost, next_cut
+
+    def _column(self, name: str) -> np.ndarray:
+        return self.stretches[name].to_numpy()

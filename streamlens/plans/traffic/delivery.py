@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.catalog import job
-from streamlens.functions.aggregates import ordered_pair, second_of_pair, sum_if
+from streamlens.functions.aggregates import ordered_pair, second_of_pair, sum_if, weighted_mean
 from streamlens.functions.clock import SECOND_MS
 from streamlens.functions.numbers import ceil_div, floor_div, floor_to
 from streamlens.operators.running import before, overall, so_far, with_running
@@ -127,16 +127,18 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_deliveries(*_recording(spark, data_dir))
 
 
-def with_lag(events: DataFrame) -> DataFrame:
-    """Add ``lag``: how far an event is behind the *front*, the newest ``ts`` that arrived earlier.
+def lag_counts(events: DataFrame) -> DataFrame:
+    """Rows of ``endpoint_id``, a ``lag``, and a number of ``events`` with that lag.
 
+    The lag is how far an event is behind the *front*, the newest ``ts`` that arrived earlier.
     A watermark follows the front, so the lags show what an allowed lateness would drop.
     """
     dated = _dated(events)
     arrivals = dated.groupBy("ingest_ts").agg(F.max("ts").alias("newest"))
     fronts = with_running(arrivals, [], "ingest_ts", front=before(F.max, "newest"))
+    alike = dated.groupBy("endpoint_id", "ingest_ts", "ts").agg(F.count("*").alias("events"))
     lag = F.greatest(F.col("front") - F.col("ts"), F.lit(0))
-    return dated.join(fronts, "ingest_ts").select(*events.columns, lag.alias("lag"))
+    return alike.join(fronts, "ingest_ts").select("endpoint_id", lag.alias("lag"), "events")
 
 
 def disorder_by_endpoint(
@@ -145,14 +147,14 @@ def disorder_by_endpoint(
     """Count each endpoint's events that lag at all, by over a slide, and by over a window."""
     lag = F.col("lag")
     return (
-        with_lag(events)
+        lag_counts(events)
         .groupBy("endpoint_id")
         .agg(
-            F.count("*").alias("event_count"),
-            F.count_if(lag > 0).alias("behind"),
-            F.count_if(lag > windows.slide_ms).alias("behind_slide"),
-            F.count_if(lag > windows.length_ms).alias("behind_window"),
-            F.avg(lag).alias("mean_lag_ms"),
+            F.sum("events").alias("event_count"),
+            sum_if(lag > 0, "events").alias("behind"),
+            sum_if(lag > windows.slide_ms, "events").alias("behind_slide"),
+            sum_if(lag > windows.length_ms, "events").alias("behind_window"),
+            weighted_mean(lag, "events").alias("mean_lag_ms"),
             F.max(lag).alias("max_lag_ms"),
         )
     )
@@ -167,7 +169,7 @@ def event_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
 def losses_by_lateness(events: DataFrame) -> DataFrame:
     """For each whole second of allowed lateness that saves an event, what it would still drop."""
     needed = ceil_div("lag", SECOND_MS).alias("lateness_s")
-    steps = with_lag(events).groupBy(needed).agg(F.count("*").alias("saved"))
+    steps = lag_counts(events).groupBy(needed).agg(F.sum("events").alias("saved"))
     ranked = with_running(
         steps, [], "lateness_s", kept=so_far(F.sum, "saved"), total=overall(F.sum, "saved")
     )

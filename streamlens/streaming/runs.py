@@ -203,7 +203,8 @@ class Replay(TimedRun):
         chunks = math.ceil(size / self.batch_bytes)
         files_each = math.ceil(max(size / _CHUNK_FILE_BYTES, parallelism(self.spark)) / chunks)
         # The hash splits even a millisecond in which very many rows arrived.
-        ranges = rows.repartitionByRange(chunks * files_each, "ingest_ts", F.xxhash64(*rows.columns))
+        order = ["ingest_ts", F.xxhash64(*rows.columns)]
+        ranges = rows.repartitionByRange(chunks * files_each, *order)
         chunked = ranges.withColumn("chunk", F.floor(F.spark_partition_id() / files_each))
         writer = chunked.write.option("parquet.block.size", BATCH_BYTES_PER_CORE)
         writer.parquet(self._waiting.path, "overwrite", "chunk")

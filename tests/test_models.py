@@ -4,13 +4,12 @@ import math
 import random
 from collections import defaultdict
 from fractions import Fraction
-from itertools import combinations, pairwise
+from functools import cache
+from itertools import combinations, groupby, pairwise
 from statistics import fmean, mean, pstdev, pvariance
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from streamlens import definitions
@@ -18,7 +17,7 @@ from streamlens.plans.models import overload
 from streamlens.plans.models.host_states import host_state_clusters, with_states
 from streamlens.plans.models.regression import forecast_queues, latency_model, queue_forecast
 from streamlens.plans.runs.feeds import clip_outliers, clipped_latency
-from streamlens.plans.runs.phases import best_cuts, latency_phases
+from streamlens.plans.runs.phases import latency_phases, phases
 from streamlens.sinks.tables import small_table
 from streamlens.sources.series import read_samples
 from streamlens.sources.tables import read_table
@@ -55,19 +54,47 @@ def test_large_runs_are_clipped_across_the_cluster(spark):
     assert_same_rows(clip_outliers(table, max_values=30), clip_plainly(latencies))
 
 
-@settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.integers(0, 4), min_size=1, max_size=8), st.sampled_from([20, 4, 2]))
-def test_best_cuts_beat_every_other_cut(points, parts):
+def phase_sizes(spark, series: list[list[int]], **options) -> list[list[int]]:
+    rows = [(run, 1000 * at, ms) for run, all_ in enumerate(series) for at, ms in enumerate(all_)]
+    results = small_table(spark, rows, "run_id long, emit_ts long, latency_ms long")
+    found = sorted(phases(results, **options).collect())
+    return [[phase.points for phase in own] for _, own in groupby(found, lambda row: row.run_id)]
+
+
+@pytest.mark.parametrize(("parts", "max_points"), [(20, 100), (4, 100), (20, 3), (4, 4), (2, 2)])
+def test_phases_beat_every_other_cut(spark, parts, max_points):
+    @cache
     def error(stretch):
         return pvariance(map(Fraction, stretch)) * len(stretch)
 
-    def rank(cuts):
-        cost = sum(error(points[a:b]) + error(points) / parts for a, b in pairwise(cuts))
-        return cost, len(cuts), cuts
-
-    size = len(points)
-    choices = ([0, *inner, size] for n in range(size) for inner in combinations(range(1, size), n))
-    assert best_cuts(np.array(points, float), 1 / parts) == min(choices, key=rank)
+    def best_sizes(points):
+        def rank(cuts):
+            cost = sum(error(points[a:b]) + error(points) / parts for a, b in pairwise(cuts))
+            return cost, len(cuts), cuts
+
+        size = len(points)
+        inner = (cuts for count in range(size) for cuts in combinations(range(1, size), count))
+        return np.diff(min(([0, *cuts, size] for cuts in inner), key=rank)).tolist()
+
+    draw = random.Random(parts)
+    series = [tuple(draw.choices(range(4), k=draw.randint(1, 8))) for _ in range(400)]
+    found = phase_sizes(spark, series, penalty=1 / parts, max_points=max_points)
+    assert found == [best_sizes(points) for points in series]
+
+
+def test_narrowing_long_series_changes_nothing(spark):
+    draw = random.Random(4)
+    shapes = [
+        lambda at: 7,
+        lambda at: at,
+        lambda at: at + draw.randrange(900),
+        lambda at: draw.randrange(100),
+        lambda at: at // 333 % 2,
+        lambda at: 5000 * (at in (0, 1234, 2999)) + draw.randrange(9),
+        lambda at: int(draw.paretovariate(1)),
+    ]
+    series = [list(map(shape, range(3000))) for shape in shapes]
+    assert phase_sizes(spark, series, max_points=40) == phase_sizes(spark, series, max_points=3000)
 
 
 def test_phases_equal_those_found_without_pruning(spark, lab):
