@@ -70,7 +70,11 @@ class Run:
 
     def consume(self, rows: DataFrame, handle: BatchHandler) -> None:
         """Hand each micro-batch of ``rows``, a stream derived from this run's, to ``handle``."""
-        self._start(rows, handle).awaitTermination()
+        query = self._start(rows, handle)
+        try:
+            self._wait(query)
+        finally:
+            query.stop()
 
     def stage(self, batch: DataFrame, name: str = "staged") -> DataFrame:
         """Write a micro-batch out so that it can be read several times and planned by its size."""
@@ -89,6 +93,9 @@ class Run:
         folder = self.folder / "work" / f"carried-{(batch_id - 1) % 2}"
         return self.spark.read.schema(like.schema).parquet(folder.path)
 
+    def _wait(self, query: StreamingQuery) -> None:
+        query.awaitTermination()
+
     def _start(self, rows: DataFrame, handle: BatchHandler) -> StreamingQuery:
         writer = rows.writeStream.foreachBatch(handle)
         if self.trigger_ms is None:
@@ -185,7 +192,9 @@ class Replay(TimedRun):
             (self._waiting / name).move_to(self._played / name)
             if name != chunks[-1]:
                 yield
-        (self._last_tick / "end.txt").write_text(str(END_OF_TIME))
+        # A restarted stream ends windows only when it gets input, so each attempt sends a new tick.
+        tick = self._last_tick / f"end-{len(self._last_tick.names())}.txt"
+        tick.write_text(str(END_OF_TIME))
         yield
 
     def _unplayed_chunks(self) -> list[str]:
@@ -230,16 +239,12 @@ class Live(TimedRun):
     def emit_time(self, window_end: Column) -> Column:
         return row_clock()
 
-    def consume(self, rows: DataFrame, handle: BatchHandler) -> None:
-        query = self._start(rows, handle)
-        try:
-            while not query.awaitTermination(_POLL_SECONDS):
-                if self.stop:
-                    self.progress = query.recentProgress
-                    if self.stop(self.progress):
-                        break
-        finally:
-            query.stop()
+    def _wait(self, query: StreamingQuery) -> None:
+        while self.stop and not query.awaitTermination(_POLL_SECONDS):
+            self.progress = query.recentProgress
+            if self.stop(self.progress):
+                return
+        query.awaitTermination()
 
     def _ticks(self) -> DataFrame:
         beats = self.spark.readStream.format("rate-micro-batch")

@@ -31,6 +31,14 @@ def test_live_run_stamps_the_wall_clock_and_loses_no_event(spark, awkward_lab):
         assert row.engine_ms == row.emit_ts - row.ingest_ts
 
 
+def test_live_run_keeps_its_open_windows_over_a_restart(spark, awkward_lab, tmp_path):
+    live_clock_job(spark, awkward_lab, folder=str(tmp_path), stop=lambda progress: bool(progress))
+    results = live_clock_job(spark, awkward_lab, folder=str(tmp_path)).collect()
+    events = defined(awkward_lab, "valid_events").num_rows
+    assert sum(row.event_count for row in results) == 2 * events
+    assert len(text_lines(tmp_path / "text")) == len(results)
+
+
 @pytest.mark.parametrize("start", [1, 900, 10**9])
 def test_search_closes_in_on_the_capacity(start):
     trials = search(lambda rate: 0.3 + 0.7 * rate / 5000, start, max_trials=20)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from streamlens.catalog import all_jobs
+from streamlens.session import defaults
 from streamlens.sinks.tables import BatchTable, MergedTable
 from streamlens.sinks.text import TextSink
 from tests.awkward_lab import awkward_tables
@@ -138,6 +139,27 @@ def test_repeated_batch_changes_nothing(spark, tmp_path, monkeypatch, name, meth
     assert_matches_definition(JOBS[name](spark, str(tmp_path), **options), tmp_path, name)
 
 
+def test_replay_stopped_just_before_its_last_windows_still_ends_them(spark, awkward_lab, tmp_path):
+    # Without this batch the run looks like one that died right after taking in its last input.
+    with defaults(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        JOBS["global_window_job"](spark, awkward_lab, folder=str(tmp_path))
+    for _ in range(2):
+        resumed = JOBS["global_window_job"](spark, awkward_lab, folder=str(tmp_path))
+        assert_matches_definition(resumed, awkward_lab, "global_window_job")
+
+
+@pytest.mark.parametrize(
+    "name", ["incremental_window_job", "windowed_join_job", "single_join_stream"]
+)
+def test_finished_replay_adds_nothing(spark, awkward_lab, tmp_path, ahead, request, name):
+    def check(name):
+        for _ in range(2):
+            result = JOBS[name](spark, awkward_lab, folder=str(tmp_path / name))
+        assert_matches_definition(result, awkward_lab, name)
+
+    ahead(request.node, check)
+
+
 def test_finished_replay_remembers_no_leg(spark, awkward_lab, tmp_path):
     JOBS["single_join_stream"](spark, awkward_lab, folder=str(tmp_path))
     assert spark.read.parquet(str(tmp_path / "work" / "carried-0")).isEmpty()
