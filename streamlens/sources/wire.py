@@ -47,8 +47,8 @@ def parse_wire_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     )
     failure = F.raise_error(F.format_string("invalid wire line (%s): %s", fault, line))
     return (
-        lines.withColumn("_parts", once(F.when(line.rlike(_USUAL_LINE), F.split(line, '"'))))
-        .withColumn("_object", once(F.from_json(unusual_object, _OBJECT_SCHEMA, _STRICT_JSON)))
+        lines.withColumn("_parts", F.when(line.rlike(_USUAL_LINE), F.split(line, '"')))
+        .withColumn("_object", F.from_json(unusual_object, _OBJECT_SCHEMA, _STRICT_JSON))
         .withColumn("_event", once(fields))
         .withColumn("status", F.when(fault.isNull(), OK).otherwise(failure if strict else fault))
         .withColumns({name: F.when(fault.isNull(), event[name]) for name in ("geo", "price", "ts")})

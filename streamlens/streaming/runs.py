@@ -32,6 +32,7 @@ END_OF_TIME = 10**15
 
 BATCH_BYTES_PER_CORE = 32 * 1024 * 1024
 
+_FEW_BYTES_PER_CORE = 1024 * 1024
 _CHUNK_FILE_BYTES = 256 * 1024 * 1024
 _POLL_SECONDS = 0.1
 _RUN_MARK = "_streamlens_run"
@@ -160,11 +161,15 @@ class Replay(TimedRun):
         self._waiting = home / "replay" / "waiting"
         self._played = home / "replay" / "played"
         self._last_tick = home / "replay" / "ticks"
-        if not (home / "checkpoint").exists() and recording.location.size() > self.batch_bytes:
+        self._size = recording.location.size()
+        if self._size > self.batch_bytes and not (home / "checkpoint").exists():
             self._played.make_folder()
         if self._played.exists():
             chunks = spark.readStream.schema(recording.schema)
             rows = chunks.parquet(self._played.path, recursiveFileLookup=True)
+        elif self._size < _FEW_BYTES_PER_CORE * parallelism(spark):
+            # Spark would read so little in a task or two, and leave the other cores idle.
+            rows = recording.stream().repartition(parallelism(spark))
         else:
             rows = recording.stream()
         super().__init__(rows, home.path)
@@ -208,7 +213,7 @@ class Replay(TimedRun):
         return sorted(names, key=lambda name: int(name.removeprefix("chunk=")))
 
     def _cut_into_chunks(self) -> None:
-        size, rows = self.recording.location.size(), self.recording.read()
+        size, rows = self._size, self.recording.read()
         chunks = math.ceil(size / self.batch_bytes)
         files_each = math.ceil(max(size / _CHUNK_FILE_BYTES, parallelism(self.spark)) / chunks)
         # The hash splits even a millisecond in which very many rows arrived.

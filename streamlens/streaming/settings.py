@@ -13,6 +13,7 @@ from streamlens.streaming.workloads import Workload
 # The keys that labs' settings files use, and the workload's setting that each one gives.
 WORKLOAD_KEYS = {
     "benchmarking.usecase": "usecase",
+    "benchmarking.style": "style",
     "slidingwindow.length": "window_ms",
     "slidingwindow.slide": "slide_ms",
     "spark.batchtime": "batch_ms",

@@ -11,13 +11,24 @@ from streamlens.catalog import job
 from streamlens.operators.window_joins import Thinning, with_side
 from streamlens.operators.windows import SlidingWindows
 from streamlens.sinks.tables import small_table
-from streamlens.sinks.text import DEFAULT_FILE_BYTES, rolling_files
-from streamlens.sources.results import MEAN_TUPLE
+from streamlens.sinks.text import (
+    DEFAULT_FILE_BYTES,
+    TextSink,
+    batch_folders,
+    rolling_files,
+    rotating_files,
+)
+from streamlens.sources.results import MEAN_CSV, MEAN_TUPLE, PAIR_CSV, PAIR_TUPLE, Layout
 from streamlens.sources.tables import read_table
 from streamlens.sources.wire import valid_events
 from streamlens.streaming.intake_jobs import run_drain
-from streamlens.streaming.join_jobs import run_windowed_join
-from streamlens.streaming.mean_jobs import BATCH_MS, run_global_means, run_keyed_means
+from streamlens.streaming.join_jobs import run_incremental_join, run_windowed_join
+from streamlens.streaming.mean_jobs import (
+    BATCH_MS,
+    run_global_means,
+    run_incremental_means,
+    run_keyed_means,
+)
 from streamlens.streaming.runs import Replay, TimedRun, claim_folder
 
 KEYED = "KeyedWindowedAggregation"
@@ -26,6 +37,8 @@ JOIN = "WindowedJoin"
 DRAIN = "DummyConsumer"
 USECASES = (KEYED, GLOBAL, JOIN, DRAIN)
 
+MICROBATCH, CONTINUOUS, TOPOLOGY = STYLES = ("microbatch", "continuous", "topology")
+
 CONCURRENT_WORKLOADS = 4
 
 _REPORT_SCHEMA = "config_id long, status string, result_rows long, reason string"
@@ -37,7 +50,12 @@ log = logging.getLogger(__name__)
 class Workload:
     """A workload and its settings. Creating one raises ``ValueError`` if it could not run.
 
-    Settings that the use case does not need are ignored.
+    Settings that the use case does not need are ignored. ``style`` picks the variant that one kind
+    of engine runs, so that results can be compared with that engine's:
+
+    * ``microbatch`` writes a folder per batch and thins joins by creation time;
+    * ``continuous`` writes rolling files and thins joins by arrival time;
+    * ``topology`` writes rotating files of the incremental keyed mean or the incremental join.
     """
 
     usecase: str | None = None
@@ -46,15 +64,18 @@ class Workload:
     batch_ms: int | None = None
     use_window: bool | None = None
     filter_factor: int | None = None
+    style: str = MICROBATCH
     max_file_kb: int = DEFAULT_FILE_BYTES // 1024
     strict: bool = False
 
     def __post_init__(self):
         if self.usecase not in USECASES:
             raise ValueError(f"the use case {self.usecase!r} is none of {', '.join(USECASES)}")
+        if self.style not in STYLES:
+            raise ValueError(f"the style {self.style!r} is none of {', '.join(STYLES)}")
         if self.usecase != DRAIN:
             self.windows()
-        if self.usecase == JOIN:
+        if self.usecase == JOIN and self.style != TOPOLOGY:
             self.thinning()
 
     @classmethod
@@ -63,12 +84,13 @@ class Workload:
         return cls(**{f.name: config[f.name] for f in fields(cls) if f.name in config})
 
     def windows(self) -> SlidingWindows:
-        if self.usecase == KEYED and not self._needed("use_window"):
+        if self.usecase == KEYED and self.style == MICROBATCH and not self._needed("use_window"):
             return SlidingWindows.tumbling(self._needed("batch_ms"))
         return SlidingWindows(self._needed("window_ms"), self._needed("slide_ms"))
 
     def thinning(self) -> Thinning:
-        return Thinning(self._needed("filter_factor"))
+        clock = "ingest_ts" if self.style == CONTINUOUS else "max_ts"
+        return Thinning(self._needed("filter_factor"), clock)
 
     def trigger_ms(self) -> int:
         """How often a live run starts a micro-batch."""
@@ -78,13 +100,23 @@ class Workload:
         """Run over the wire lines of ``run`` and return the results that were written."""
         if self.usecase == DRAIN:
             return run_drain(run).limit(0)
-        events = valid_events(run.rows, self.strict)
-        if self.usecase == KEYED:
-            return run_keyed_means(run, events, self.windows())
+        events, windows = valid_events(run.rows, self.strict), self.windows()
+        file_bytes = self.max_file_kb * 1024
         if self.usecase == GLOBAL:
-            sink = rolling_files(MEAN_TUPLE, self.max_file_kb * 1024)
-            return run_global_means(run, events, self.windows(), sink)
-        return run_windowed_join(run, with_side(events, endpoints), self.windows(), self.thinning())
+            return run_global_means(run, events, windows, rolling_files(MEAN_TUPLE, file_bytes))
+        if self.usecase == KEYED and self.style == TOPOLOGY:
+            return run_incremental_means(run, events, windows, rotating_files(MEAN_CSV, file_bytes))
+        if self.usecase == KEYED:
+            return run_keyed_means(run, events, windows, self._tuple_sink(MEAN_TUPLE))
+        sided = with_side(events, endpoints)
+        if self.style == TOPOLOGY:
+            return run_incremental_join(run, sided, windows, rotating_files(PAIR_CSV, file_bytes))
+        return run_windowed_join(run, sided, windows, self.thinning(), self._tuple_sink(PAIR_TUPLE))
+
+    def _tuple_sink(self, layout: Layout) -> TextSink:
+        if self.style == CONTINUOUS:
+            return rolling_files(layout, self.max_file_kb * 1024)
+        return batch_folders(layout)
 
     def _needed(self, setting: str) -> int | bool:
         value = getattr(self, setting)

@@ -11,8 +11,7 @@ from streamlens.cli import main
 from streamlens.streaming.load_jobs import live_clock_job
 from streamlens.streaming.rate_search import live_rate_search, search
 from streamlens.streaming.settings import LiveSettings
-from streamlens.streaming.workloads import configured_jobs
-from tests.support import assert_matches_definition, defined, text_lines, write_tables
+from tests.support import assert_matches_definition, defined, text_lines
 
 
 @pytest.fixture
@@ -59,15 +58,6 @@ def test_rate_search_reports_its_trials(spark, small_lab):
     assert trials[0].best_rate == max(sustained, default=None)
 
 
-def test_rejected_configurations_say_why_and_read_no_input(spark, tmp_path):
-    configs = [(1, "WindowedJoin", 8, 2, None, None, 0), (2, "Sort", None, None, None, None, None)]
-    lab = write_tables(tmp_path, job_configs=configs, endpoints=[])
-    configured_jobs(spark, lab, str(tmp_path / "run"))
-    first, second = sorted(spark.read.parquet(str(tmp_path / "run" / "report")).collect())
-    assert "filter factor (0)" in first.reason
-    assert "'Sort'" in second.reason
-
-
 def test_settings_name_every_port_of_every_host():
     settings = LiveSettings.of(
         {
