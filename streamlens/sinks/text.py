@@ -17,7 +17,8 @@ class TextSink:
     """Writes each micro-batch to a ``batch=N`` folder of its own.
 
     With ``max_file_bytes`` a new file starts before one would grow beyond that size. If ``hourly``,
-    the batch folders lie in ``hour=...`` folders named for the results' emit time.
+    the batch folders lie in ``hour=...`` folders. These go by a result's ``ingest_ts`` rather than
+    by the wall clock, so that a retried batch lands in the same place.
     """
 
     layout: Layout
@@ -27,7 +28,7 @@ class TextSink:
     def write(self, results: DataFrame, folder: str, batch_id: int) -> None:
         partitions = {"batch": F.lit(batch_id)}
         if self.hourly:
-            partitions = {"hour": hour_label(F.col("max_ts") + F.col("latency_ms")), **partitions}
+            partitions = {"hour": hour_label("ingest_ts"), **partitions}
         columns = {"line": self.layout.line(), **partitions}
         lines = results.withColumns(columns).select(*columns)
         writer = replacing(lines, *partitions)

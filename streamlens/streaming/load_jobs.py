@@ -4,16 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.catalog import job
+from streamlens.operators.quantiles import STANDARD_PERCENTS, exact_summary, value_counts
 from streamlens.plans.load.events import with_content
 from streamlens.plans.load.keys import KeyList
 from streamlens.plans.load.pacing import paced_times
+from streamlens.sinks.tables import small_table
 from streamlens.sources.tables import read_table
 from streamlens.sources.wire import wire_line
+from streamlens.streaming.endless_load import EndlessLoad
 from streamlens.streaming.mean_jobs import keyed_window_job
-from streamlens.streaming.runs import Live, after_silence, claim_folder
+from streamlens.streaming.runs import Live, after_batches, after_silence, claim_folder
 from streamlens.streaming.workloads import KEYED, Workload
 
 LIVE_WORKLOAD = Workload(KEYED, window_ms=2000, slide_ms=1000, batch_ms=1000, use_window=True)
+PROBE_BATCHES = 7
 
 
 @job
@@ -50,3 +54,29 @@ def live_clock_job(
     results = workload.execute(run, read_table(spark, data_dir, "endpoints"))
     emit_ts = F.col("max_ts") + F.col("latency_ms")
     return results.withColumns({"emit_ts": emit_ts, "engine_ms": emit_ts - F.col("ingest_ts")})
+
+
+@job
+def live_latency_probe(
+    spark: SparkSession,
+    data_dir: str,
+    rate: int | None = None,
+    batches: int = PROBE_BATCHES,
+    workload: Workload = LIVE_WORKLOAD,
+    folder: str | None = None,
+) -> DataFrame:
+    """This cluster's latency quantiles from creation to result, under live generated load.
+
+    ``rate`` is in events per second, by default what all endpoints together are set to send.
+    """
+    load = EndlessLoad.read(spark, data_dir)
+    rate = rate or load.planned_rate
+    results = small_table(spark, [], "latency_ms long")
+    if load.size and rate:
+        lines = load.lines_per_second(rate)
+        run = Live(lines, folder, workload.trigger_ms(), after_batches(batches))
+        results = workload.execute(run, load.endpoints)
+    by = ["offered_rate"]
+    offered = results.withColumn("offered_rate", F.lit(rate).cast("long"))
+    summary = exact_summary(value_counts(offered, by, "latency_ms"), by, STANDARD_PERCENTS)
+    return summary.withColumnRenamed("value_count", "result_count")

@@ -256,6 +256,11 @@ class Live(TimedRun):
         return beats.load(rowsPerBatch=1, numPartitions=1).select(batch_clock().alias("ingest_ts"))
 
 
+def after_batches(count: int) -> StopRule:
+    """Stop a live run once it has finished ``count`` micro-batches in all."""
+    return lambda progress: bool(progress) and progress[-1].batchId + 1 >= count
+
+
 def after_silence(silence_ms: int) -> StopRule:
     """Stop a live run once it has handled a pause in its input of at least ``silence_ms``."""
     last_input_ms = 0.0

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from streamlens.catalog import all_jobs
 from streamlens.cli import main
-from streamlens.streaming.load_jobs import live_clock_job
+from streamlens.streaming.load_jobs import live_clock_job, live_latency_probe
 from streamlens.streaming.rate_search import live_rate_search, search
 from streamlens.streaming.settings import LiveSettings
 from tests.support import assert_matches_definition, defined, text_lines
@@ -38,6 +38,14 @@ def test_live_run_keeps_its_open_windows_over_a_restart(spark, awkward_lab, tmp_
     assert len(text_lines(tmp_path / "text")) == len(results)
 
 
+def test_probe_measures_latencies_that_fit_its_own_duration(spark, small_lab, tmp_path):
+    began = time.time()
+    (summary,) = live_latency_probe(spark, small_lab, rate=500, folder=str(tmp_path)).collect()
+    assert summary.offered_rate == 500
+    assert summary.result_count >= 100
+    assert 0 < summary.min_ms <= summary.p50 <= summary.max_ms < (time.time() - began) * 1000
+
+
 @pytest.mark.parametrize("start", [1, 900, 10**9])
 def test_search_closes_in_on_the_capacity(start):
     trials = search(lambda rate: 0.3 + 0.7 * rate / 5000, start, max_trials=20)

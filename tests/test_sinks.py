@@ -37,7 +37,7 @@ def test_each_batch_is_written_once_in_its_layout(spark, tmp_path, layout, expec
 
 def test_rolling_files_keep_to_their_hour_and_size(spark, tmp_path):
     new_year = 1_704_067_200_000
-    rows = [("AF", n, 1.0, 1, new_year - 100, 0) for n in range(200)]
+    rows = [("AF", n, 1.0, 1, 0, new_year - 100 + n) for n in range(200)]
     results = small_table(spark, rows, RESULT).coalesce(1)
     rolling_files(PAIR_TUPLE, max_file_bytes=500).write(results, str(tmp_path), 0)
     for hour in ("2023-12-31--23", "2024-01-01--00"):
