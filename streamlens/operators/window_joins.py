@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.functions.numbers import plain_decimal
+from streamlens.operators.lookup import look_up
 from streamlens.operators.running import so_far, with_running
 
 CLOCKS = ("max_ts", "ingest_ts")
@@ -44,7 +45,7 @@ def with_side(events: DataFrame, endpoints: DataFrame) -> DataFrame:
     Events of unlisted endpoints are on neither side and are dropped. Works on streams too.
     """
     sides = endpoints.select("endpoint_id", (F.col("port_index") % 2 == 0).alias("is_left"))
-    return events.join(sides, "endpoint_id")
+    return look_up(events, sides, "endpoint_id", spread_by="ts")
 
 
 def count_pairs(cells: DataFrame, by: Sequence[str]) -> DataFrame:

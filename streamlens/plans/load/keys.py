@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from streamlens.catalog import job
 from streamlens.functions.numbers import ceil_div
 from streamlens.operators.fanout import tiled_join
+from streamlens.operators.lookup import look_up
 from streamlens.operators.running import so_far, with_running
 from streamlens.sources.tables import read_table
 from streamlens.storage import materialize, new_folder
 
 FLOAT_PROFILE_KEYS = 100
-MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
 def is_float_profile() -> Column:
@@ -24,9 +24,7 @@ class KeyList:
     def __init__(self, geo_codes: DataFrame):
         ranked = with_running(geo_codes, [], "geo_index", ties=["geo"], rank=so_far(F.sum, 1))
         self._keys = materialize(ranked.select((F.col("rank") - 1).alias("_place"), "geo"))
-        self.size, self._bytes = self._keys.agg(
-            F.count("*"), F.zeroifnull(F.sum(F.octet_length("geo") + 32))
-        ).first()
+        self.size = self._keys.count()
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "KeyList":
@@ -36,11 +34,10 @@ class KeyList:
         """How many of the keys an endpoint's ``profile`` uses."""
         return F.when(is_float_profile(), min(self.size, FLOAT_PROFILE_KEYS)).otherwise(self.size)
 
-    def with_geo(self, rows: DataFrame, place: Column) -> DataFrame:
-        """Add the ``geo`` at ``place``. The list is broadcast only if it is small."""
-        strategy = "broadcast" if self._bytes <= MAX_BROADCAST_BYTES else "merge"
-        keyed = rows.withColumn("_place", place).join(self._keys.hint(strategy), "_place")
-        return keyed.drop("_place")
+    def with_geo(self, rows: DataFrame, place: Column, spread_by: str = "seq") -> DataFrame:
+        """Add the ``geo`` at ``place``."""
+        placed = rows.withColumn("_place", place)
+        return look_up(placed, self._keys, "_place", spread_by).drop("_place")
 
 
 def with_slices(endpoints: DataFrame, keys: KeyList) -> DataFrame:
@@ -77,7 +74,7 @@ def planned_key_counts(endpoints: DataFrame, keys: KeyList) -> DataFrame:
         "slice_index", F.explode(F.sequence(F.lit(0), F.col("slice_keys") - 1))
     )
     turns = ceil_div(F.greatest("planned_count", F.lit(0)) - index, "slice_keys")
-    return keys.with_geo(places, F.col("slice_start") + index).select(
+    return keys.with_geo(places, F.col("slice_start") + index, "endpoint_id").select(
         "endpoint_id", "geo", "slice_index", turns.alias("event_count")
     )
 

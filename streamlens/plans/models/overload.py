@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from streamlens.catalog import job
 from streamlens.functions.clock import second_of
+from streamlens.operators.lookup import look_up
 from streamlens.sinks.tables import small_table
 from streamlens.sources.series import read_samples
 from streamlens.sources.tables import read_table
@@ -40,7 +41,7 @@ def early_evidence(runs: DataFrame, samples: DataFrame) -> DataFrame:
     elapsed = F.col("epoch_sec") - second_of("start_ts")
     queue = amount("queued")
     signs = (
-        samples.join(runs.select("run_id", "start_ts"), "run_id")
+        look_up(samples, runs.select("run_id", "start_ts"), "run_id", spread_by="epoch_sec")
         .where(elapsed < EVIDENCE_S)
         .groupBy("run_id", "host")
         .agg(
@@ -76,6 +77,7 @@ def train(evidence: DataFrame, folder: str) -> None:
         F.col("overloaded").cast("double").alias("label"),
         array_to_vector(F.col("features")).alias("features"),
     )
+    # At most two rows per fold.
     verdicts = judged.select("fold", "label").distinct().collect()
 
     def fit(fold: int) -> tuple:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from streamlens.catalog import job
 from streamlens.functions.aggregates import sum_if, weighted_mean
 from streamlens.functions.clock import SECOND_MS, second_of
+from streamlens.operators.lookup import look_up
 from streamlens.operators.quantiles import STANDARD_PERCENTS, exact_summary, value_counts
 from streamlens.operators.running import overall, so_far, with_running
 from streamlens.sources.results import read_results
@@ -127,7 +128,7 @@ def cut_warmup(results: DataFrame) -> DataFrame:
         ((F.min("epoch_sec") + F.max("epoch_sec")) / 2).alias("middle")
     )
     second_half = (
-        histogram.join(middles, "run_id")
+        look_up(histogram, middles, "run_id", spread_by="value")
         .where(F.col("epoch_sec") >= F.col("middle"))
         .groupBy("run_id", "value")
         .agg(F.sum("weight").alias("weight"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from streamlens.catalog import job
 from streamlens.functions.aggregates import bounded_mean
 from streamlens.functions.numbers import ceil_div, floor_div
+from streamlens.operators.lookup import look_up
 from streamlens.plans.runs.latency import latency_per_second
 from streamlens.session import parallelism
 from streamlens.sinks.tables import small_table
@@ -71,7 +72,7 @@ def _narrowed(points: DataFrame, penalty: float, max_points: int) -> DataFrame:
     if longest is None:
         return points
 
-    undecided = points.join(spans, "run_id")
+    undecided = look_up(points, spans, "run_id", spread_by="first_sec")
     uncut, parts = small_table(points.sparkSession, [], _JUDGED_SCHEMA), max_points
     while parts < longest:
         undecided = undecided.withColumn("stretch", floor_div("first_sec", ceil_div("span", parts)))

@@ -7,6 +7,7 @@ from streamlens.catalog import job
 from streamlens.functions.aggregates import ordered_pair, second_of_pair, sum_if, weighted_mean
 from streamlens.functions.clock import SECOND_MS
 from streamlens.functions.numbers import ceil_div, floor_div, floor_to
+from streamlens.operators.lookup import look_up
 from streamlens.operators.running import before, overall, so_far, with_running
 from streamlens.operators.windows import STANDARD_WINDOWS, SlidingWindows
 from streamlens.plans.load.pacing import has_spikes, scheduled_time
@@ -27,8 +28,7 @@ def spike_delays(
     in_spike, delay = phase % 2 == 0, F.col("ingest_ts") - ts
     last_ts = F.max(F.when(in_spike, ts))
     return (
-        _dated(events)
-        .join(spiky, "endpoint_id")
+        _with_settings(_dated(events), spiky, "spike_interval")
         .groupBy("endpoint_id", floor_div(phase, 2).alias("spike_no"))
         .agg(
             F.count_if(in_spike).alias("event_count"),
@@ -52,8 +52,7 @@ def schedule_drift(events: DataFrame, endpoints: DataFrame) -> DataFrame:
     steady = endpoints.where((F.col("burst") >= 1) & ~has_spikes())
     drift = F.col("ts") - scheduled_time()
     return (
-        _dated(events)
-        .join(steady, "endpoint_id")
+        _with_settings(_dated(events), steady, "start_ts", "burst", "sleep_ms")
         .groupBy("endpoint_id")
         .agg(
             F.count("*").alias("event_count"),
@@ -82,7 +81,7 @@ def audit_deliveries(events: DataFrame, endpoints: DataFrame) -> DataFrame:
     word_start = F.when((seq >= 0) & (seq < planned), floor_to(seq, _WORD_BITS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (seq - word_start).cast("int"))
     words = materialize(
-        events.join(plans, "endpoint_id")
+        _with_settings(events, plans, "planned")
         .groupBy("endpoint_id", word_start.alias("word_start"))
         .agg(F.count("*").alias("received"), F.bit_or(bit).alias("bits"))
     )
@@ -184,6 +183,10 @@ def lateness_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses_by_lateness(read_table(spark, data_dir, "ad_events"))
 
 
+def _with_settings(events: DataFrame, endpoints: DataFrame, *settings: str) -> DataFrame:
+    return look_up(events, endpoints.select("endpoint_id", *settings), "endpoint_id", "seq")
+
+
 def _dated(events: DataFrame) -> DataFrame:
     return events.where(F.col("ts").isNotNull())
 

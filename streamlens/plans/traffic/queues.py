@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streamlens.catalog import job
 from streamlens.functions.clock import second_of
 from streamlens.functions.numbers import ceil_div
+from streamlens.operators.lookup import look_up
 from streamlens.operators.running import so_far, with_running
 from streamlens.operators.traffic import movements, sum_movements, with_backlog
 from streamlens.sources.tables import read_table
@@ -123,7 +124,7 @@ def _play(load: DataFrame, trials: DataFrame) -> DataFrame:
         (surplus - F.col("created") + rate).alias("surplus"), (elapsed - 1).alias("elapsed")
     )
     played = with_running(
-        load.join(trials, "endpoint_id"),
+        look_up(load, trials, "endpoint_id", spread_by="epoch_sec"),
         ["endpoint_id"],
         "epoch_sec",
         lowest=so_far(F.min, second_before),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from streamlens.catalog import job
 from streamlens.functions.clock import second_of
 from streamlens.functions.numbers import int_div
+from streamlens.operators.lookup import look_up
 from streamlens.operators.traffic import movements, sum_movements, with_backlog
 from streamlens.session import parallelism
 from streamlens.sinks.tables import read_partitioned, replacing
@@ -31,7 +32,8 @@ def cumulative_throughput(events: DataFrame, endpoints: DataFrame) -> DataFrame:
     """
     interval = F.when(F.col("log_interval") >= 1, F.col("log_interval"))
     is_reading = F.col("seq") % interval.otherwise(DEFAULT_LOG_INTERVAL) == 0
-    logged = events.join(endpoints.select("endpoint_id", "log_interval"), "endpoint_id", "left")
+    intervals = endpoints.select("endpoint_id", "log_interval")
+    logged = look_up(events, intervals, "endpoint_id", spread_by="seq", how="left")
     readings = (
         with_stages(logged.where(is_reading))
         .groupBy(*_STAGE, second_of("time").alias("epoch_sec"))
@@ -77,7 +79,8 @@ def throughput_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_series(events: DataFrame, endpoints: DataFrame) -> DataFrame:
     """``created``, ``sent`` and ``queued`` per second, pooled over each host's endpoints."""
-    hosted = events.where(F.col("ts").isNotNull()).join(endpoints, "endpoint_id")
+    dated = events.where(F.col("ts").isNotNull())
+    hosted = look_up(dated, endpoints.select("endpoint_id", "host"), "endpoint_id", spread_by="ts")
     seconds = with_backlog(sum_movements(movements(hosted, "host"), "host"), "host")
     return seconds.withColumnRenamed("backlog", "queued").unpivot(
         ["host", "epoch_sec"], list(METRICS), "metric", "event_count"

@@ -78,6 +78,7 @@ class MergedTable:
     def touched_by(self, changes: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``changes`` fall into."""
         self._finish_staged()
+        # One value per folder, which Spark lists in this process anyway.
         buckets = [row[0] for row in changes.select(self.partition).distinct().collect()]
         return self._partitions().where(F.col("bucket").isin(buckets)).drop("bucket")
 

@@ -7,5 +7,6 @@ The jobs of ``(spark, data_dir)`` apply them to the lab's tables, and take these
 * ``batch_bytes``: about how much input a micro-batch takes.
 * ``max_batches`` (replays): pause after this many pieces of input.
 * ``trigger_ms`` (other runs): keep watching the table for new files.
+* ``live`` (window jobs on wire lines): follow the table on the wall clock instead of replaying it.
 * ``strict`` (jobs that parse lines or match legs): fail on an invalid line or a conflicting leg.
 """

@@ -9,14 +9,14 @@ from streamlens.operators.windows import SlidingWindows
 from streamlens.sinks.tables import BatchTable
 from streamlens.sinks.text import TextSink
 from streamlens.sources.wire import valid_events
-from streamlens.streaming.runs import Replay, TimedRun
+from streamlens.streaming.runs import Live, Replay, TimedRun
 
 
-def replay_wire_events(
-    spark: SparkSession, data_dir: str, strict: bool = False, **options
-) -> tuple[Replay, DataFrame]:
-    """A replay of all endpoints' wire lines, and the stream of their valid events."""
-    run = Replay.of_table(spark, data_dir, "wire_lines", **options)
+def wire_events(
+    spark: SparkSession, data_dir: str, strict: bool = False, live: bool = False, **options
+) -> tuple[TimedRun, DataFrame]:
+    """A run over all endpoints' wire lines, and the stream of their valid events."""
+    run = (Live if live else Replay).of_table(spark, data_dir, "wire_lines", **options)
     return run, valid_events(run.rows, strict)
 
 

@@ -19,30 +19,33 @@ from streamlens.operators.windows import STANDARD_WINDOWS, SlidingWindows
 from streamlens.sinks.text import TextSink, batch_folders, rolling_files, rotating_files
 from streamlens.sources.results import PAIR_CSV, PAIR_TUPLE
 from streamlens.sources.tables import read_table
-from streamlens.streaming.closed_windows import publish, replay_wire_events
-from streamlens.streaming.runs import Replay, TimedRun, latest
+from streamlens.streaming.closed_windows import publish, wire_events
+from streamlens.streaming.runs import TimedRun, latest
 
 
 @job
-def windowed_join_job(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def windowed_join_job(
+    spark: SparkSession, data_dir: str, factor: int = Thinning.factor, **options
+) -> DataFrame:
     """Join on geo, thin the pairs by creation time, and write latencies to per-batch folders."""
-    return run_windowed_join(*_replay_both_sides(spark, data_dir, **options))
+    thinning = Thinning(factor, "max_ts")
+    return run_windowed_join(*_both_sides(spark, data_dir, **options), thinning=thinning)
 
 
 @job
-def windowed_join_rolling_job(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def windowed_join_rolling_job(
+    spark: SparkSession, data_dir: str, factor: int = Thinning.factor, **options
+) -> DataFrame:
     """Join on geo, thin the pairs by arrival time, and write latencies to rolling files."""
-    return run_windowed_join(
-        *_replay_both_sides(spark, data_dir, **options),
-        thinning=Thinning(clock="ingest_ts"),
-        sink=rolling_files(PAIR_TUPLE),
-    )
+    thinning = Thinning(factor, "ingest_ts")
+    run, events = _both_sides(spark, data_dir, **options)
+    return run_windowed_join(run, events, thinning=thinning, sink=rolling_files(PAIR_TUPLE))
 
 
 @job
 def incremental_join_job(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Join on geo and price, each pair at most once, and write latencies to rotating files."""
-    return run_incremental_join(*_replay_both_sides(spark, data_dir, **options))
+    return run_incremental_join(*_both_sides(spark, data_dir, **options))
 
 
 def run_windowed_join(
@@ -116,6 +119,6 @@ def _publish_pairs(
     return publish(run, run.with_ticks(events), step, sink)
 
 
-def _replay_both_sides(spark: SparkSession, data_dir: str, **options) -> tuple[Replay, DataFrame]:
-    run, events = replay_wire_events(spark, data_dir, **options)
+def _both_sides(spark: SparkSession, data_dir: str, **options) -> tuple[TimedRun, DataFrame]:
+    run, events = wire_events(spark, data_dir, **options)
     return run, with_side(events, read_table(spark, data_dir, "endpoints"))

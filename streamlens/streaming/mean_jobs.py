@@ -20,7 +20,7 @@ from streamlens.sinks.text import TextSink, batch_folders, rolling_files, rotati
 from streamlens.sources.binary import decode_records
 from streamlens.sources.results import MEAN_CSV, MEAN_TUPLE
 from streamlens.sources.tables import complete
-from streamlens.streaming.closed_windows import closed_windows, publish, replay_wire_events
+from streamlens.streaming.closed_windows import closed_windows, publish, wire_events
 from streamlens.streaming.runs import Replay, TimedRun, latest
 
 BATCH_MS = 2000
@@ -36,13 +36,13 @@ _INCREMENTAL_SCHEMA = """
 @job
 def keyed_window_job(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Sliding mean price per geo with result latency, from wire lines to per-batch text folders."""
-    return run_keyed_means(*replay_wire_events(spark, data_dir, **options))
+    return run_keyed_means(*wire_events(spark, data_dir, **options))
 
 
 @job
 def keyed_batch_job(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Mean price per geo in each two-second batch of arrivals, without sliding windows."""
-    run, events = replay_wire_events(spark, data_dir, **options)
+    run, events = wire_events(spark, data_dir, **options)
     means = run_keyed_means(run, events, SlidingWindows.tumbling(BATCH_MS))
     return means.withColumnRenamed("window_start", "batch_start").drop("window_end")
 
@@ -50,13 +50,13 @@ def keyed_batch_job(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 @job
 def global_window_job(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Sliding mean price over all geos with result latency, from wire lines to rolling files."""
-    return run_global_means(*replay_wire_events(spark, data_dir, **options))
+    return run_global_means(*wire_events(spark, data_dir, **options))
 
 
 @job
 def incremental_window_job(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Sliding mean of every geo seen so far, silent ones too, from wire lines to rotating files."""
-    return run_incremental_means(*replay_wire_events(spark, data_dir, **options))
+    return run_incremental_means(*wire_events(spark, data_dir, **options))
 
 
 @job

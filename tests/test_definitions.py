@@ -30,3 +30,9 @@ def test_job_copes_with_empty_tables(spark, empty_lab, ahead, request, name):
             assert result.isEmpty()
 
     ahead(request.node, check)
+
+
+@pytest.mark.parametrize("name", ["throughput_cumulative", "pacing_drift", "windowed_join_job"])
+def test_endpoints_too_large_to_broadcast_change_nothing(spark, awkward_lab, monkeypatch, name):
+    monkeypatch.setattr("streamlens.operators.lookup.MAX_BROADCAST_BYTES", 0)
+    assert_matches_definition(JOBS[name](spark, awkward_lab), awkward_lab, name)

@@ -48,7 +48,7 @@ def test_prices_are_uniform_and_without_pattern(spark, data_root, profile, low,
 def test_load_does_not_depend_on_how_the_work_is_split(spark, awkward_lab, monkeypatch):
     first = rows_of(generate_events(spark, awkward_lab))
     monkeypatch.setattr("streamlens.operators.fanout.ROWS_PER_TASK", 150)
-    monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("streamlens.operators.lookup.MAX_BROADCAST_BYTES", 0)
     assert rows_of(generate_events(spark, awkward_lab)) == first
 
 

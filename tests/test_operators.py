@@ -9,12 +9,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from streamlens.operators.fanout import number_copies, tiled_join
+from streamlens.operators.lookup import look_up
 from streamlens.operators.quantiles import exact_summary, value_counts
 from streamlens.operators.running import after, before, overall, so_far, with_running
 from streamlens.operators.window_joins import Thinning, composite_key
 from streamlens.operators.window_means import window_means
 from streamlens.operators.windows import SlidingWindows
-from streamlens.session import parallelism
+from streamlens.session import defaults, parallelism
 from streamlens.sinks.tables import small_table
 from tests.support import assert_same_rows
 
@@ -77,6 +78,14 @@ def test_tiled_join_spreads_a_hot_key_and_keeps_every_pair(spark):
     assert largest_share_of_a_task(pairs) < 2 / parallelism(spark)
 
 
+def test_lookup_in_a_large_table_spreads_a_hot_key(spark, monkeypatch):
+    monkeypatch.setattr("streamlens.operators.lookup.MAX_BROADCAST_BYTES", 0)
+    rows = spark.range(4000, numPartitions=1).withColumn("key", F.least("id", F.lit(1)))
+    table = small_table(spark, [(1, "hot")], "key long, name string")
+    with defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert largest_share_of_a_task(look_up(rows, table, "key", spread_by="id")) <= 0.5
+
+
 @pytest.mark.parametrize(("length", "slide"), [(10, 10), (10, 4), (60, 2), (101, 3)])
 def test_window_means_of_any_shape(spark, length, slide):
     draw = random.Random(length)
