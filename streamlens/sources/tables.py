@@ -1,6 +1,6 @@
 """The lab's tables and their fixed schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -57,6 +57,12 @@ class Table:
             return read_raw(self.spark.read, self.location, self.schema.names)
         return self.spark.read.schema(self.schema).parquet(self.location.path)
 
+    def written_ts(self) -> Column:
+        """For the rows of :meth:`read`, when their file was written. Streams go by this order."""
+        if self._is_raw:
+            return F.col("ingest_ts")
+        return F.unix_millis("_metadata.file_modification_time")
+
     def stream(self, **options) -> DataFrame:
         """The table's files as a stream. ``options`` are those of Spark's file source."""
         reader, path = self.spark.readStream.options(**options), self.location.path

@@ -9,7 +9,8 @@ from streamlens.operators.windows import SlidingWindows
 from streamlens.sinks.tables import BatchTable
 from streamlens.sinks.text import TextSink
 from streamlens.sources.wire import valid_events
-from streamlens.streaming.runs import Live, Replay, TimedRun
+from streamlens.streaming.replay import Replay
+from streamlens.streaming.runs import Live, TimedRun
 
 
 def wire_events(

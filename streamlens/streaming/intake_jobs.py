@@ -11,7 +11,8 @@ from streamlens.operators.running import before, with_running
 from streamlens.sinks.tables import BatchTable, replacing
 from streamlens.sources.wire import OK, parse_wire_lines
 from streamlens.streaming.closed_windows import publish
-from streamlens.streaming.runs import Replay, Run, TimedRun
+from streamlens.streaming.replay import Replay
+from streamlens.streaming.runs import Run, TimedRun
 
 SESSION_GAP_MS = 8000
 

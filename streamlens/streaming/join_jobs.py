@@ -111,7 +111,7 @@ def _publish_pairs(
         waiting = run.carried_into(batch_id, like=fresh)
         alike = fresh.unionByName(waiting).groupBy(*fresh.drop("events").columns)
         cells = run.stage(alike.agg(F.sum("events").alias("events")))
-        then, now = (latest(rows, "pane") for rows in (waiting, cells))
+        then, now = (latest(rows, "pane") - run.disorder_ms for rows in (waiting, cells))
         run.carry_over(cells.where(F.col("pane") + windows.length_ms > now), batch_id)
         windowed = windows.assign(cells.where(~F.col("is_tick")), "pane")
         return pair_up(windowed.where((windows.end() > then) & (windows.end() <= now)))

@@ -17,7 +17,8 @@ from streamlens.operators.single_join import (
 )
 from streamlens.plans.windows.matches import SALE
 from streamlens.sinks.tables import BatchTable, replacing
-from streamlens.streaming.runs import Replay, TimedRun, latest
+from streamlens.streaming.replay import Replay
+from streamlens.streaming.runs import TimedRun, latest
 
 
 @job
@@ -42,8 +43,8 @@ def run_single_join(
 
     def settle(batch: DataFrame, batch_id: int) -> None:
         rows = run.stage(batch.unionByName(run.carried_into(batch_id, like=batch)))
-        # More legs may yet arrive in the newest millisecond, so its legs wait for the next batch.
-        now = latest(rows, "ingest_ts")
+        # Later batches may still bring legs from this time on, so those that are here must wait.
+        now = latest(rows, "ingest_ts") - run.disorder_ms
         is_due = F.col("ingest_ts") < now
         unsettled = rows.where(~F.col("is_tick"))
         settled = run.stage(settle_legs(unsettled.where(is_due), rule, strict), "settled")

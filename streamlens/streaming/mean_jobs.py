@@ -21,7 +21,8 @@ from streamlens.sources.binary import decode_records
 from streamlens.sources.results import MEAN_CSV, MEAN_TUPLE
 from streamlens.sources.tables import complete
 from streamlens.streaming.closed_windows import closed_windows, publish, wire_events
-from streamlens.streaming.runs import Replay, TimedRun, latest
+from streamlens.streaming.replay import Replay
+from streamlens.streaming.runs import TimedRun, latest
 
 BATCH_MS = 2000
 

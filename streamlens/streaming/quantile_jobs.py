@@ -8,7 +8,8 @@ from streamlens.operators.quantiles import estimated_quantiles
 from streamlens.operators.windows import STANDARD_WINDOWS, SlidingWindows
 from streamlens.sources.latencies import latencies_of
 from streamlens.streaming.closed_windows import closed_windows, publish
-from streamlens.streaming.runs import Replay, TimedRun
+from streamlens.streaming.replay import Replay
+from streamlens.streaming.runs import TimedRun
 
 SPAN_MS = 2000
 RANK_ERROR = 0.001

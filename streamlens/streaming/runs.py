@@ -1,24 +1,22 @@
 """A run of a streaming job: its input, its clock, and the folder for its output and checkpoint.
 
 * :class:`Run` takes rows in any order. It suits jobs that never wait for a window to end.
-* :class:`Replay` plays a finished recording in order of its recorded arrival times.
+* :class:`~streamlens.streaming.replay.Replay` plays a finished recording by its arrival times.
 * :class:`Live` stamps arrival and emission with the wall clock.
 
 A run in a new folder starts with empty output. A run in the folder of an earlier one resumes it.
 """
 
-import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from datetime import datetime
-from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from streamlens.functions.clock import batch_clock, replay_emit_time, row_clock
+from streamlens.functions.clock import batch_clock, row_clock
 from streamlens.session import defaults, parallelism
 from streamlens.sinks.tables import small_table
 from streamlens.sources.tables import Table
@@ -30,10 +28,8 @@ StopRule = Callable[[list[StreamingQueryProgress]], bool]
 # Later than any arrival. A replay's last tick carries it, which ends all windows.
 END_OF_TIME = 10**15
 
-BATCH_BYTES_PER_CORE = 32 * 1024 * 1024
+BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
-_FEW_BYTES_PER_CORE = 1024 * 1024
-_CHUNK_FILE_BYTES = 256 * 1024 * 1024
 _POLL_SECONDS = 0.1
 _RUN_MARK = "_streamlens_run"
 _STATE = "spark.sql.streaming.stateStore"
@@ -66,7 +62,7 @@ class Run:
         **options,
     ) -> "Run":
         """A run over those files of a table that it has not seen before."""
-        limit = batch_bytes or _batch_bytes(spark)
+        limit = batch_bytes or default_batch_bytes(spark)
         return cls(Table(spark, data_dir, name).stream(maxBytesPerTrigger=limit), **options)
 
     def consume(self, rows: DataFrame, handle: BatchHandler) -> None:
@@ -109,12 +105,16 @@ class Run:
 
 
 class TimedRun(Run, ABC):
-    """A run whose rows have an ``ingest_ts`` that never falls from one micro-batch to the next.
+    """A run in which no ``ingest_ts`` is more than ``disorder_ms`` behind an earlier batch's.
 
     Spark moves a watermark only when rows arrive. *Ticks*, rows that hold nothing but a time, keep
     it moving when the input is silent or has ended.
     """
 
+    @property
+    def disorder_ms(self) -> int:
+        return 0
+
     @abstractmethod
     def emit_time(self, window_end: Column) -> Column:
         """When the result of a window that ends at ``window_end`` counts as emitted."""
@@ -136,92 +136,8 @@ class TimedRun(Run, ABC):
         timed = self.with_ticks(rows).withColumn("arrival", F.timestamp_millis(arrival))
         # Because it mentions ``arrival``, this filter is not pushed below the watermark.
         is_event = ~F.col("is_tick") | (F.unix_millis("arrival") < 0)
-        return timed.withWatermark("arrival", "1 millisecond").where(is_event).drop("is_tick")
-
-
-class Replay(TimedRun):
-    """Plays a finished recording, whose rows may be stored in any order.
-
-    A recording larger than ``batch_bytes`` is first cut into chunks of consecutive arrival times.
-    These are played one by one, so the job's state holds one chunk, not the whole recording.
-    With ``max_batches`` the run pauses after that many chunks.
-    """
-
-    def __init__(
-        self,
-        recording: Table,
-        folder: str | None = None,
-        batch_bytes: int | None = None,
-        max_batches: int | None = None,
-    ):
-        spark = recording.spark
-        home = claim_folder(spark, folder)
-        self.recording, self.max_batches = recording, max_batches
-        self.batch_bytes = batch_bytes or _batch_bytes(spark)
-        self._waiting = home / "replay" / "waiting"
-        self._played = home / "replay" / "played"
-        self._last_tick = home / "replay" / "ticks"
-        self._size = recording.location.size()
-        if self._size > self.batch_bytes and not (home / "checkpoint").exists():
-            self._played.make_folder()
-        if self._played.exists():
-            chunks = spark.readStream.schema(recording.schema)
-            rows = chunks.parquet(self._played.path, recursiveFileLookup=True)
-        elif self._size < _FEW_BYTES_PER_CORE * parallelism(spark):
-            # Spark would read so little in a task or two, and leave the other cores idle.
-            rows = recording.stream().repartition(parallelism(spark))
-        else:
-            rows = recording.stream()
-        super().__init__(rows, home.path)
-
-    @classmethod
-    def of_table(cls, spark: SparkSession, data_dir: str, name: str, **options) -> "Replay":
-        return cls(Table(spark, data_dir, name), **options)
-
-    def emit_time(self, window_end: Column) -> Column:
-        return replay_emit_time(window_end)
-
-    def consume(self, rows: DataFrame, handle: BatchHandler) -> None:
-        for _ in islice(self._release_input(), self.max_batches):
-            super().consume(rows, handle)
-
-    def _ticks(self) -> DataFrame:
-        self._last_tick.make_folder()
-        ticks = self.spark.readStream.text(self._last_tick.path)
-        return ticks.select(F.col("value").cast("long").alias("ingest_ts"))
-
-    def _release_input(self) -> Iterator[None]:
-        """Show the stream its input piece by piece, pausing after each; the last ends time."""
-        chunks = self._unplayed_chunks()
-        for name in chunks:
-            (self._waiting / name).move_to(self._played / name)
-            if name != chunks[-1]:
-                yield
-        # A restarted stream ends windows only when it gets input, so each attempt sends a new tick.
-        tick = self._last_tick / f"end-{len(self._last_tick.names())}.txt"
-        tick.write_text(str(END_OF_TIME))
-        yield
-
-    def _unplayed_chunks(self) -> list[str]:
-        if not self._played.exists():
-            return []
-        sorted_mark = self._waiting / "_sorted"
-        if not sorted_mark.exists():
-            self._cut_into_chunks()
-            sorted_mark.write_text()
-        names = [name for name in self._waiting.names() if name.startswith("chunk=")]
-        return sorted(names, key=lambda name: int(name.removeprefix("chunk=")))
-
-    def _cut_into_chunks(self) -> None:
-        size, rows = self._size, self.recording.read()
-        chunks = math.ceil(size / self.batch_bytes)
-        files_each = math.ceil(max(size / _CHUNK_FILE_BYTES, parallelism(self.spark)) / chunks)
-        # The hash splits even a millisecond in which very many rows arrived.
-        order = ["ingest_ts", F.xxhash64(*rows.columns)]
-        ranges = rows.repartitionByRange(chunks * files_each, *order)
-        chunked = ranges.withColumn("chunk", F.floor(F.spark_partition_id() / files_each))
-        writer = chunked.write.option("parquet.block.size", BATCH_BYTES_PER_CORE)
-        writer.parquet(self._waiting.path, "overwrite", "chunk")
+        delay = f"{self.disorder_ms + 1} milliseconds"
+        return timed.withWatermark("arrival", delay).where(is_event).drop("is_tick")
 
 
 class Live(TimedRun):
@@ -296,5 +212,5 @@ def claim_folder(spark: SparkSession, folder: str | None) -> Location:
     return home
 
 
-def _batch_bytes(spark: SparkSession) -> int:
+def default_batch_bytes(spark: SparkSession) -> int:
     return BATCH_BYTES_PER_CORE * parallelism(spark)

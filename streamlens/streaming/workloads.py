@@ -29,7 +29,8 @@ from streamlens.streaming.mean_jobs import (
     run_incremental_means,
     run_keyed_means,
 )
-from streamlens.streaming.runs import Replay, TimedRun, claim_folder
+from streamlens.streaming.replay import Replay
+from streamlens.streaming.runs import TimedRun, claim_folder
 
 KEYED = "KeyedWindowedAggregation"
 GLOBAL = "GlobalWindowedAggregation"

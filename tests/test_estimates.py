@@ -39,7 +39,7 @@ def check_quantiles(result, groups: dict[tuple, list], rank_error: float) -> Non
 
 def with_a_restart(job, spark, lab: str, table: str, folder: Path):
     half = Path(lab, f"{table}.parquet").stat().st_size // 2 + 1
-    job(spark, lab, folder=str(folder), batch_bytes=half, max_batches=1)
+    job(spark, lab, folder=str(folder), batch_bytes=half, max_steps=1)
     return job(spark, lab, folder=str(folder), batch_bytes=half)
 
 

@@ -1,6 +1,8 @@
 """Batching, pauses and crashes change nothing in what a streaming job writes."""
 
+import os
 import random
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -10,13 +12,14 @@ from streamlens.catalog import all_jobs
 from streamlens.session import defaults
 from streamlens.sinks.tables import BatchTable, MergedTable
 from streamlens.sinks.text import TextSink
-from tests.awkward_lab import awkward_tables
+from tests.awkward_lab import BORDER_MS, awkward_tables
 from tests.support import (
     assert_matches_definition,
     assert_same_rows,
     defined,
     text_lines,
     write_rows,
+    write_tables,
 )
 
 JOBS = all_jobs()
@@ -73,7 +76,7 @@ def test_paused_replay_resumes(spark, awkward_lab, tmp_path, ahead, request, nam
     def check(name):
         folder = tmp_path / name
         options = {"folder": str(folder), "batch_bytes": share_of(awkward_lab, REPLAYS[name], 3)}
-        early = JOBS[name](spark, awkward_lab, max_batches=2, **options).collect()
+        early = JOBS[name](spark, awkward_lab, max_steps=2, **options).collect()
         final = JOBS[name](spark, awkward_lab, **options)
 
         assert_matches_definition(final, awkward_lab, name)
@@ -88,6 +91,34 @@ def test_paused_replay_resumes(spark, awkward_lab, tmp_path, ahead, request, nam
     ahead(request.node, check)
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["incremental_window_job", "windowed_join_job", "intake_sessions_stream", "single_join_stream"],
+)
+def test_roughly_ordered_files_are_replayed_in_place(spark, tmp_path, ahead, request, name):
+    def check(name):
+        table, lab, tables = REPLAYS[name], tmp_path / name, awkward_tables()
+        write_tables(lab, endpoints=tables["endpoints"])
+        draw, at = random.Random(name), 2 if table == "wire_lines" else 3
+        arrivals = count(BORDER_MS, 300)
+        rows = [(*row[:at], next(arrivals), *row[at + 1 :]) for row in tables[table]]
+        rows.sort(key=lambda row: row[at] + draw.randrange(20_000))
+        for number, start in enumerate(range(0, len(rows), 80)):
+            file = lab / f"{table}.parquet" / f"{draw.random()}.parquet"
+            write_rows(file, table, rows[start : start + 80])
+            os.utime(file, (BORDER_MS // 1000 + number // 2,) * 2)
+
+        third = sum(each.stat().st_size for each in file.parent.iterdir()) // 3
+        options = {"folder": str(lab / "run"), "batch_bytes": third}
+        early = JOBS[name](spark, str(lab), max_steps=1, **options).count()
+        final = JOBS[name](spark, str(lab), **options)
+        assert_matches_definition(final, lab, name)
+        assert final.count() / 2 < early < final.count()
+        assert not (lab / "run" / "replay" / "played").exists()
+
+    ahead(request.node, check)
+
+
 @pytest.mark.parametrize("name", FOLLOWERS)
 def test_each_new_file_counts_once(spark, tmp_path, ahead, request, name):
     def check(name):

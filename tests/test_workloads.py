@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamlens.plans.runs.merges import merge_result_files
 from streamlens.sources.tables import read_table
-from streamlens.streaming.runs import Replay
+from streamlens.streaming.replay import Replay
 from streamlens.streaming.workloads import JOIN, KEYED, Workload, configured_jobs
 from tests.support import assert_matches_definition, assert_same_rows, text_lines, write_tables
 
