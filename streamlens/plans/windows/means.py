@@ -46,6 +46,7 @@ def backfill(
     """
     location = Location(events.sparkSession, folder)
     table = MergedTable(location, _BACKFILL_SCHEMA, hour_of("window_start"))
+    table.recover()
     in_span = F.lit(True)
     if span:
         in_span = F.col("window_start").between(span[0], span[1] - 1)

@@ -77,7 +77,7 @@ class MergedTable:
 
     def touched_by(self, changes: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``changes`` fall into."""
-        self._finish_staged()
+        self.recover()
         # One value per folder, which Spark lists in this process anyway.
         buckets = [row[0] for row in changes.select(self.partition).distinct().collect()]
         return self._partitions().where(F.col("bucket").isin(buckets)).drop("bucket")
@@ -97,7 +97,7 @@ class MergedTable:
         The first ``changes`` are stored as they are. Streams pass their batch id as ``version``;
         a version that was merged before changes nothing.
         """
-        self._finish_staged()
+        self.recover()
         current = self._version()
         version = current + 1 if version is None else version
         if current < 0:
@@ -106,7 +106,17 @@ class MergedTable:
             with self.location.scratch(f"staged-{version}") as staged:
                 changes = self._stored(changes, staged / "changes")
                 merged = combine(self.touched_by(changes), changes)
-                self._publish(self._stored(merged, staged / "merged"), version)
+                merged = self._stored(merged, staged / "merged")
+                staged.mark_complete()
+                self._publish(merged, version)
+
+    def recover(self) -> None:
+        """Finish a merge that was cut off while it was being copied in."""
+        version = self._version() + 1
+        for name in self.location.names():
+            staged = self.location / name
+            if name.startswith(f"staged-{version}-") and staged.is_complete():
+                self._publish(read_partitioned(staged / "merged", "parquet", self.schema), version)
 
     def _partitions(self) -> DataFrame:
         return read_partitioned(self._rows, "parquet", f"{self.schema}, bucket long")
@@ -125,13 +135,6 @@ class MergedTable:
         marks = [name for name in self.location.names() if name.startswith(_VERSION_MARK)]
         return max((int(name.removeprefix(_VERSION_MARK)) for name in marks), default=-1)
 
-    def _finish_staged(self) -> None:
-        version = self._version() + 1
-        for name in self.location.names():
-            merged = self.location / name / "merged"
-            if name.startswith(f"staged-{version}-") and (merged / "_SUCCESS").exists():
-                self._publish(read_partitioned(merged, "parquet", self.schema), version)
-
     def _publish(self, rows: DataFrame, version: int) -> None:
         replacing(self._bucketed(rows), "bucket").parquet(self._rows.path)
         previous, mark = self._version(), self.location / f"{_VERSION_MARK}{version}"

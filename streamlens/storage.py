@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_COMPLETE_MARK = "_complete"
+
 log = logging.getLogger(__name__)
 
 
@@ -84,6 +86,13 @@ class Location:
         finally:
             stream.close()
 
+    def mark_complete(self) -> None:
+        """Record that this folder is fully written. Clusters may turn Spark's own mark off."""
+        (self / _COMPLETE_MARK).write_text()
+
+    def is_complete(self) -> bool:
+        return (self / _COMPLETE_MARK).exists()
+
     @contextmanager
     def scratch(self, name: str) -> Iterator["Location"]:
         """A new folder in this one. It is removed afterwards, unless the work in it fails."""

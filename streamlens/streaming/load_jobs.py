@@ -27,7 +27,7 @@ def generated_load_job(
     """Render every endpoint's steady load as wire lines and replay it through the keyed mean."""
     home = claim_folder(spark, folder)
     recording = home / "wire_lines.parquet"
-    if not (recording / "_SUCCESS").exists():
+    if not recording.is_complete():
         timed = paced_times(read_table(spark, data_dir, "endpoints"))
         with_content(timed, KeyList.read(spark, data_dir)).select(
             F.xxhash64("endpoint_id", "seq").alias("line_id"),
@@ -35,6 +35,7 @@ def generated_load_job(
             F.col("ts").alias("ingest_ts"),
             wire_line().alias("line"),
         ).write.parquet(recording.path, "overwrite")
+        recording.mark_complete()
     means = keyed_window_job(spark, home.path, folder=home.path, strict=True, **options)
     return means.drop("window_end", "ingest_ts")
 

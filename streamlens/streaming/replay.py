@@ -120,10 +120,9 @@ class Replay(TimedRun):
         yield
 
     def _unplayed_chunks(self) -> list[str]:
-        sorted_mark = self._waiting / "_sorted"
-        if not sorted_mark.exists():
+        if not self._waiting.is_complete():
             self._sort_into_chunks()
-            sorted_mark.write_text()
+            self._waiting.mark_complete()
         names = [name for name in self._waiting.names() if name.startswith("chunk=")]
         return sorted(names, key=lambda name: int(name.removeprefix("chunk=")))
 
