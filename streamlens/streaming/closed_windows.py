@@ -32,6 +32,7 @@ def closed_windows(
 
     Windows are on arrival time, so an old event is never late: it shows up as latency.
     """
+    run.fix_settings(windows, *keys)
     grouped = run.watermarked(rows).groupBy(windows.over("arrival"), *keys).agg(*aggregates)
     return grouped.select(
         F.unix_millis("window.start").alias("window_start"),

@@ -92,6 +92,7 @@ def run_sessions(run: TimedRun, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
 
     Returns the published sessions, each with the ``stall_ms`` since the endpoint's previous one.
     """
+    run.fix_settings(gap_ms)
     closed = (
         run.watermarked(run.rows.select("endpoint_id", "ingest_ts"))
         .groupBy("endpoint_id", F.session_window("arrival", f"{gap_ms} milliseconds"))

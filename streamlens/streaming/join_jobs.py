@@ -59,6 +59,7 @@ def run_windowed_join(
 
     ``events`` holds both streams, told apart by ``is_left``.
     """
+    run.fix_settings(windows, thinning)
     group, is_kept = ["window_start", "geo"], F.col("kept_arrival").isNotNull()
 
     def pair_up(cells: DataFrame) -> DataFrame:
@@ -82,6 +83,7 @@ def run_incremental_join(
 
     A window's left events meet only the right events of its last slide.
     """
+    run.fix_settings(windows, "incremental")
     group, is_left = ["window_start", "geo", "price"], F.col("is_left")
 
     def pair_up(cells: DataFrame) -> DataFrame:

@@ -38,6 +38,7 @@ def run_single_join(
 
     Returns the settled legs. Nothing is remembered of a match that is joined or expired.
     """
+    run.fix_settings(rule)
     matches, output = BatchTable(run.folder / "matches"), run.folder / "legs"
     output.make_folder()
 

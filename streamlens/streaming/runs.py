@@ -10,6 +10,7 @@ A run in a new folder starts with empty output. A run in the folder of an earlie
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from datetime import datetime
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +74,14 @@ class Run:
         finally:
             query.stop()
 
+    def fix_settings(self, *settings: object) -> None:
+        """Refuse to resume with other ``settings``: saved state would silently change meaning."""
+        marks = self.folder / "settings"
+        mark = sha256(repr(settings).encode()).hexdigest()
+        if marks.names() not in ([], [mark]):
+            raise ValueError(f"the run in {self.folder.path} began with other settings")
+        (marks / mark).write_text()
+
     def stage(self, batch: DataFrame, name: str = "staged") -> DataFrame:
         """Write a micro-batch out so that it can be read several times and planned by its size."""
         folder = (self.folder / "work" / name).path

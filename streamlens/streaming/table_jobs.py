@@ -90,6 +90,7 @@ def run_event_time_means(
     An event is late for a window if it arrives ``lateness_ms`` or more after the window's end.
     Unlike a watermark, this rule does not depend on how the stream is cut into batches.
     """
+    run.fix_settings(windows, lateness_ms)
     on_time = F.col("ingest_ts") < windows.end() + lateness_ms
     contributions = windows.assign(complete(run.rows), "ts").select(
         "window_start",

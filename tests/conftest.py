@@ -17,6 +17,7 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from streamlens.catalog import all_jobs
 from streamlens.cli import main
+from streamlens.sources.live import line_stream
 from streamlens.streaming.load_jobs import live_clock_job, live_latency_probe
 from streamlens.streaming.rate_search import live_rate_search, search
 from streamlens.streaming.settings import LiveSettings
@@ -80,6 +81,12 @@ def test_settings_name_every_port_of_every_host():
     assert settings.sources[1:3] == (("tcp://a.invalid:7101", 1), ("tcp://b.invalid:7100", 0))
 
 
+def test_socket_address_gives_a_stream_of_lines(spark):
+    # The host is made up. Spark connects only when a stream starts, and this one never does.
+    lines = line_stream(spark, "tcp://a.invalid:7100")
+    assert lines.isStreaming and lines.dtypes == [("line", "string")]
+
+
 def test_live_command_joins_two_folders(command_line, tmp_path):
     for side, times in (("left", [1000, 2001]), ("right", [5, 3000])):
         (tmp_path / side).mkdir()
