@@ -79,6 +79,12 @@ def same_document(documents: DataFrame, findings: DataFrame) -> Column:
     return same_id & (F.xxhash64(documents["text"]) == findings["text_hash"])
 
 
+def only(documents: DataFrame, findings: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that stored ``findings`` name."""
+    named = measured(findings.select("doc_id", "text_hash"))
+    return documents.join(named, same_document(documents, named), "left_semi")
+
+
 def without(documents: DataFrame, findings: DataFrame) -> DataFrame:
     """The documents, with all their columns, that stored ``findings`` do not name."""
     named = measured(findings.select("doc_id", "text_hash"))
