@@ -1,22 +1,53 @@
 """Each corpus operator applied to the whole tables of a data folder, with a compact result."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.columns import once
+from streamlens.llm.dedup.decontamination import contamination
+from streamlens.llm.dedup.near_duplicates import near_duplicate_groups
+from streamlens.llm.dedup.passages import repeated_passages
+from streamlens.llm.privacy.patterns import PATTERNS
+from streamlens.llm.privacy.personal_data import default_model, personal_spans
 from streamlens.llm.quality.classifier import fit_quality_network, quality_score
 from streamlens.llm.quality.rules import apply_quality_rules
 from streamlens.llm.tables import read_corpus_table
 from streamlens.llm.tokens.bpe import round_trip
 from streamlens.llm.tokens.packed import read_packed, write_packed
-from streamlens.llm.tokens.vocabulary import vocabulary_file
+from streamlens.llm.tokens.vocabulary import RANKS_FILE, TOKENIZER_FILE, vocabulary_file
+from streamlens.llm.web.language_id import document_evidence, identify_languages, page_evidence
+from streamlens.llm.web.language_model import fit_language_model
+from streamlens.llm.web.url_filter import ALLOW, BLOCK, filter_urls
 from streamlens.storage import new_folder
 
-RANKS_FILE = "byte_bpe_50k.tiktoken"
-TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 LABEL_FOLDS = 5
 MIN_QUALITY_SCORE = 0.3
+URL_RULES = [
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+]
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document gives away a benchmark item, literally or with other parameters."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return contamination(documents, read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of fifty words or more that an earlier document has too, perhaps edited."""
+    return repeated_passages(read_corpus_table(spark, data_dir, "documents")).drop("text_hash")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, at a similarity of 0.85 on three-word shingles."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    groups = near_duplicate_groups(documents, shingle_words=3, similarity=0.85)
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +74,45 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the fixed patterns'."""
+
+    def listed(spans: Column) -> Column:
+        def entry(span: Column) -> Column:
+            return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
+        return F.array_join(F.transform(spans, entry), ",")
+
+    def count(kind: str) -> Column:
+        own = F.filter(matched, lambda span: span["kind"] == kind)
+        return F.size(own).cast("long").alias(f"n_{kind}")
+
+    documents = read_corpus_table(spark, data_dir, "documents")
+    found = documents.select("doc_id", personal_spans("text", default_model()).alias("spans"))
+    matched = F.filter("spans", lambda span: span["by_pattern"])
+    return found.select(
+        "doc_id",
+        *map(count, PATTERNS),
+        F.sha2(listed(matched), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and every page, with a model of the labelled documents."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    pages = page_evidence(read_corpus_table(spark, data_dir, "pages"))
+    evidence = document_evidence(documents).unionByName(pages, allowMissingColumns=True)
+    return identify_languages(evidence, fit_language_model(documents), ["doc_id", "page_id"])
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by its own rule or by those of its aliases."""
+    listed = F.inline(F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES)))
+    rules = spark.range(1, numPartitions=1).select(listed).toDF("verdict", "host", "path")
+    return filter_urls(read_corpus_table(spark, data_dir, "pages"), rules)
+
+
 def token_digests(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
