@@ -70,7 +70,8 @@ def redact(text: ColumnLike, model: SpanModel) -> Column:
 
 def _anchored(texts: pa.Array) -> list[str | None]:
     """The texts that have an anchor, which every pattern needs too, and None for the others."""
-    return pc.if_else(pc.match_substring_regex(texts, ANCHOR), texts, None).to_pylist()
+    has_anchor = pc.match_substring_regex(texts, ANCHOR).to_pylist()
+    return [text.as_py() if found else None for text, found in zip(texts, has_anchor)]
 
 
 def _spans(text: str, model: SpanModel) -> list[tuple[str, int, int, bool]]:
