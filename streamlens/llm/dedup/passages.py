@@ -3,7 +3,7 @@
 Seeds are minimisers of word k-mers. Every occurrence of a seed is joined with the first document
 that holds it, never with all the others, so a passage that a million documents share makes a
 million matches. The matches of a document are chained per source, and the words around the chains
-are fetched and aligned.
+are fetched and aligned. A last, exact look at the edges makes sure that no literal repeat is lost.
 """
 
 from bisect import bisect_right
@@ -19,13 +19,28 @@ from pyspark.sql import functions as F
 
 from streamlens.llm.dedup.alignment import Passage, align
 from streamlens.llm.dedup.chaining import Match, chains
-from streamlens.llm.frames import Store, let, measured, same_document, scratch_tables, stored
-from streamlens.llm.frames import text_hash
-from streamlens.llm.texts import Ragged, hashed_words, map_texts, text_slices, utf8, whole_text
-from streamlens.llm.texts import window_hashes
+from streamlens.llm.dedup.exact_windows import overlooked_repeats
+from streamlens.llm.frames import (
+    Store,
+    let,
+    measured,
+    same_document,
+    scratch_tables,
+    stored,
+    text_hash,
+)
+from streamlens.llm.texts import (
+    Ragged,
+    hashed_words,
+    map_texts,
+    text_slices,
+    utf8,
+    whole_text,
+    window_hashes,
+)
 
 _CODE_BYTES = 4
-_RANGES = ("start", "end", "source_start", "source_end")
+_RANGES = ("start", "end", "source_start", "source_end", "seeds_start", "seeds_end")
 _CHAIN_COLUMNS = ("doc_id", "source_doc_id", *_RANGES)
 _PASSAGE_COLUMNS = ("doc_id", "text_hash", "source_doc_id", *Passage._fields)
 
@@ -62,6 +77,7 @@ def repeated_passages(
     Words lie between ASCII white space and are compared with A to Z lower-cased. ``start`` and
     ``end`` count words from 0, end exclusive, as do ``source_start`` and ``source_end`` in
     ``source_doc_id``. ``edits`` turn one into the other. Passages within another are left out.
+    Every literal repeat is covered; an edited one needs two seeds that its edits have spared.
 
     The first holder of a passage gets no row, nor do repeats inside one document, or texts that
     are null or shorter than a passage. Rows without an id take no part. Repeated rows count once,
@@ -77,10 +93,18 @@ def repeated_passages(
                 f"{_longs(_CHAIN_COLUMNS)}, matches binary",
             )
         )
-        aligned = _with_words(chained, texts, store).mapInArrow(
-            lambda batches: _align_batches(batches, settings), _longs(_PASSAGE_COLUMNS)
+        coded = store(_word_codes(chained, texts, store))
+        aligned = store(
+            _with_excerpts(chained, coded).mapInArrow(
+                lambda batches: _align_batches(batches, settings), _longs(_PASSAGE_COLUMNS)
+            )
+        )
+        slack = settings.seed_window - 1
+        suspects = chained.withColumns(
+            {"start": F.col("seeds_start") - slack, "end": F.col("seeds_end") + slack}
         )
-        return stored(_outermost(aligned), "repeated-passages")
+        exact = overlooked_repeats(coded, suspects, aligned, settings.min_words, store)
+        return stored(_outermost(aligned.union(exact)), "repeated-passages")
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -97,12 +121,14 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
         ends = F.concat(ranges["start"], F.array(F.size(words)))
 
         def part(start: Column, end: Column) -> Column:
-            return F.slice(words, (start + 1).cast("int"), F.greatest(end - start, F.lit(0)).cast("int"))
+            length = F.greatest(end - start, F.lit(0))
+            return F.slice(words, (start + 1).cast("int"), length.cast("int"))
 
         return F.array_join(F.flatten(F.zip_with(starts, ends, part)), "")
 
     rest = let(F.regexp_extract_all(text, F.lit(r"\S+\s*"), 0), between_ranges)
-    shortened = F.when(ranges.isNull(), text).otherwise(rest).alias("text")
+    indent = F.regexp_extract(text, r"^\s*", 0)
+    shortened = F.when(ranges.isNull(), text).otherwise(F.concat(indent, rest)).alias("text")
     return documents.join(cuts, same_document(documents, cuts), "left").select(
         *(shortened if name == "text" else documents[f"`{name}`"] for name in documents.columns)
     )
@@ -223,23 +249,28 @@ def _promising_chains(
             origin = max(0, head.start - before), max(0, head.source_start - before)
             relative = np.array(chain, np.int32) - np.array([*origin, 0], np.int32)
             ranges = origin[0], tail.end + after, origin[1], tail.source_end + after
-            yield source, *ranges, relative.tobytes()
+            yield source, *ranges, start, end, relative.tobytes()
 
 
-def _with_words(chained: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
-    """Add the codes of the words in each chain's two ranges. Only those excerpts travel on."""
+def _word_codes(chained: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+    """The documents on either side of a chain, with a 32-bit code for each word."""
 
     def codes(slice_of_texts: pa.Array) -> pa.Array:
         hashes, offsets = hashed_words(slice_of_texts)
         return Ragged(hashes.astype(np.uint32), offsets).to_binary()
 
+    ids = chained.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id")).distinct()
+    needed = texts.join(measured(store(ids)), "doc_id", "left_semi").distinct()
+    return needed.withColumn("codes", map_texts("text", codes, "binary")).drop("text")
+
+
+def _with_excerpts(chained: DataFrame, coded: DataFrame) -> DataFrame:
+    """Add the codes in each chain's two ranges. Only those travel on, not whole documents."""
+
     def excerpt(start: str, end: str) -> Column:
         first, last = (F.col(name).cast("int") * _CODE_BYTES for name in (start, end))
         return F.substring("codes", first + 1, last - first)
 
-    ids = chained.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id")).distinct()
-    needed = texts.join(measured(store(ids)), "doc_id", "left_semi").distinct()
-    coded = store(needed.withColumn("codes", map_texts("text", codes, "binary")).drop("text"))
     sources = coded.select(F.col("doc_id").alias("source_doc_id"), "codes")
     return (
         chained.join(sources.hint("merge"), "source_doc_id")
