@@ -10,12 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.llm.dedup.templates import NAME, template_windows, with_template
-from streamlens.llm.frames import measured, same_document, scratch_tables, stored, text_hash, without
+from streamlens.llm.frames import (
+    measured,
+    same_document,
+    scratch_tables,
+    stored,
+    text_hash,
+    without,
+)
 
 # An alignment with no more changed slots than this share is a quotation, perhaps with slips.
 MAX_SLIPS = 0.2
 
-_PAIR = ["doc_id", "text_hash", "item_id", "spelling", "item_tokens"]
+_PAIR = ["doc_id", "text_hash", "item_id", "item_hash", "item_tokens"]
 
 
 def benchmark_matches(
@@ -39,13 +46,13 @@ def benchmark_matches(
     with scratch_tables(documents.sparkSession, "benchmark-windows") as store:
         item_windows = measured(store(_item_windows(benchmark, window)))
         texts = documents.select("doc_id", text_hash(), "text")
-        hits = template_windows(with_template(texts), window).drop("shapes").join(item_windows, "key")
+        windows = template_windows(with_template(texts), window).drop("shapes")
+        alignments = _alignments(windows.join(item_windows, "key"))
 
-        alignments = _alignments(hits)
         is_quotation = F.col("n_changed") <= F.ceil(MAX_SLIPS * F.col("n_slots"))
         is_consistent = F.col("n_conflicts") <= (1 - min_consistency) * F.col("n_values")
         n_covered = F.size(F.array_distinct(F.flatten(F.collect_set("places"))))
-        spellings = (
+        covering = (
             alignments.where(is_quotation | is_consistent)
             .groupBy(*_PAIR)
             .agg(n_covered.alias("n_covered"), F.sum("n_changed").alias("n_changed"))
@@ -53,7 +60,7 @@ def benchmark_matches(
             .where((F.col("coverage") >= min_coverage) | (F.col("n_covered") >= long_match))
         )
         best = F.max(F.struct("coverage", (F.col("n_changed") == 0).alias("literal")))
-        matches = spellings.groupBy("doc_id", "text_hash", "item_id").agg(
+        matches = covering.groupBy("doc_id", "text_hash", "item_id").agg(
             best.coverage.alias("coverage"), (~best.literal).alias("reparameterised")
         )
         return stored(matches, "benchmark-matches")
@@ -87,14 +94,10 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **settings) ->
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """Items are also indexed in lower and upper case, for copies in which no name stands out."""
     spellings = F.explode(F.array("text", F.lower("text"), F.upper("text")))
-    items = benchmark.select("item_id", spellings.alias("text"))
-    templates = with_template(items).distinct()
-    described = templates.withColumns(
-        {"spelling": F.xxhash64("values", "shapes"), "item_tokens": F.size("shapes")}
-    )
-    return template_windows(described, window).withColumnsRenamed(
-        {"place": "item_place", "values": "item_values"}
-    )
+    items = benchmark.select("item_id", text_hash().alias("item_hash"), spellings.alias("text"))
+    described = with_template(items).withColumn("item_tokens", F.size("shapes"))
+    windows = template_windows(described, window).distinct()
+    return windows.withColumnsRenamed({"place": "item_place", "values": "item_values"})
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
