@@ -7,39 +7,99 @@ A file's path says whose it is, and the time it was written stands for its arriv
 * ``stat_lines/<run_id>/<host>/<metric>.csv``
 * ``host_lines/<host>/<any name>``
 
-Spark does not list files or folders whose names start with an underscore or a dot.
+A table has every file, whatever its name. A stream waits until a file's path has no part that
+starts with an underscore or a dot: writers rename such files, which would then count twice.
 """
 
+import logging
+import re
 from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from streamlens.operators.running import so_far, with_running
+from streamlens.sources.hidden_files import hidden_contents
 from streamlens.storage import Location
 
+# The columns by which a line of a stream can be numbered later; see :func:`with_line_ids`.
+ORIGIN = ["path", "split_start"]
+
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_ANY_AGE = "3650000d"
+_OWNERS = {"run_id", "endpoint_id", "host"}
 
+log = logging.getLogger(__name__)
 
-def read_raw(
-    reader: DataFrameReader | DataStreamReader, folder: Location, columns: list[str]
-) -> DataFrame:
+
+def file_stream(spark: SparkSession, **options) -> DataStreamReader:
+    """A reader for files of any age. Spark's own skips those a week older than the newest."""
+    return spark.readStream.options(maxFileAge=_ANY_AGE, **options)
+
+
+def read_lines(folder: Location) -> DataFrame:
+    """``file_path``, ``line_no`` and ``line`` of every file below ``folder``."""
+    lines = _numbered(_all_contents(folder, as_lines=True))
+    return lines.select(F.col("path").alias("file_path"), "line_no", F.col("content").alias("line"))
+
+
+def read_raw(folder: Location, columns: list[str]) -> DataFrame:
     """``columns`` for every line below ``folder``, or for every file if one is ``payload``."""
+    rows = _all_contents(folder, as_lines="payload" not in columns)
+    if {"line_no", "line_id"} & set(columns):
+        rows = _numbered(rows)
+    return _shaped(rows, folder, columns)
+
+
+def stream_raw(folder: Location, columns: list[str], **options) -> DataFrame:
+    """The same as a stream. Its ``line_no`` and ``line_id`` are null, and it has ``ORIGIN``."""
+    if waiting := folder.hidden_files():
+        log.warning("%d files, such as %s, are not read until renamed", len(waiting), waiting[0])
+    rows = _listed_contents(file_stream(folder.spark, **options), folder, "payload" not in columns)
+    unnumbered = rows.withColumns(dict.fromkeys(["line_no", "line_id"], F.lit(None).cast("long")))
+    return _shaped(unnumbered, folder, columns + ORIGIN)
+
+
+def with_line_ids(batch: DataFrame) -> DataFrame:
+    """Give a micro-batch of whole raw files, still in reading order, the table's line ids."""
+    if not set(ORIGIN) <= set(batch.columns):
+        return batch
+    return _numbered(batch).select(*batch.drop(*ORIGIN).columns)
+
+
+def strays(folder: Location, columns: list[str]) -> list[str]:
+    """The names in ``folder`` that are not the folder of a run, endpoint or host."""
+    is_numbered = bool(set(columns) & (_OWNERS - {"host"}))
+
+    def is_owner(name: str) -> bool:
+        return not is_numbered or bool(re.fullmatch("-?[0-9]+", name)) and abs(int(name)) < 2**63
+
+    return [name for name, is_folder in folder.entries() if not (is_folder and is_owner(name))]
+
+
+def _all_contents(folder: Location, as_lines: bool) -> DataFrame:
+    rows = _listed_contents(folder.spark.read, folder, as_lines)
+    hidden = folder.hidden_files()
+    return rows.union(hidden_contents(folder, hidden, as_lines)) if hidden else rows
+
+
+def _listed_contents(
+    reader: DataFrameReader | DataStreamReader, folder: Location, as_lines: bool
+) -> DataFrame:
     reader.option("recursiveFileLookup", True)
-    if "payload" in columns:
-        files, content = reader.load(folder.path, "binaryFile", _BINARY_FILE), "content"
-    else:
-        files, content = reader.text(folder.path), "value"
-    rows = files.select(
+    files = reader.load(folder.path, *(["text"] if as_lines else ["binaryFile", _BINARY_FILE]))
+    return files.select(
         _relative_path(folder).alias("path"),
         F.unix_millis("_metadata.file_modification_time").alias("written_ts"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        content,
+        F.col("value" if as_lines else "content").alias("content"),
     )
-    if {"line_no", "line_id"} & set(columns):
-        rows = _numbered(rows)
 
+
+def _shaped(rows: DataFrame, folder: Location, columns: list[str]) -> DataFrame:
+    if unowned := strays(folder, columns):
+        log.warning("%s holds what belongs to nobody and is not read: %s", folder.path, unowned)
     steps = F.split("path", "/")
     owner = F.when(F.size(steps) > 1, steps[0].try_cast("long"))
     known = {
@@ -49,21 +109,20 @@ def read_raw(
         "host": F.try_element_at(steps, F.lit(-2)),
         "metric": F.substring_index(F.element_at(steps, -1), ".", 1),
         "capture_id": F.xxhash64("path"),
-        "line_id": F.when(F.col("line_no").isNotNull(), F.xxhash64("path", "line_no")),
         "ingest_ts": F.col("written_ts"),
-        "line": F.col(content),
-        "payload": F.col(content),
+        "line": F.col("content"),
+        "payload": F.col("content"),
     }
     shaped = rows.select([known.get(name, F.col(name)).alias(name) for name in columns])
-    return shaped.dropna(subset=list({"run_id", "endpoint_id", "host"} & set(columns)))
+    return shaped.dropna(subset=list(_OWNERS & set(columns)))
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
-    """Add ``line_no``, although many tasks read one large file. Streams cannot, and get null."""
-    if lines.isStreaming:
-        return lines.withColumn("line_no", F.lit(None).cast("long"))
+    """Add ``line_no`` and ``line_id``, although many tasks read one large file."""
     ordered = lines.withColumn("read_order", F.monotonically_increasing_id())
-    return with_running(ordered, ["path"], "split_start", ["read_order"], line_no=so_far(F.sum, 1))
+    count = so_far(F.sum, 1)
+    numbered = with_running(ordered, ["path"], "split_start", ["read_order"], line_no=count)
+    return numbered.withColumn("line_id", F.xxhash64("path", "line_no"))
 
 
 def _relative_path(folder: Location) -> Column:

@@ -7,6 +7,8 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.sources.files import file_stream
+
 
 def line_stream(spark: SparkSession, address: str) -> DataFrame:
     """An endless stream of ``line`` from a folder that gains files, or from ``tcp://host:port``.
@@ -18,7 +20,7 @@ def line_stream(spark: SparkSession, address: str) -> DataFrame:
     if target.scheme == "tcp":
         lines = spark.readStream.load(format="socket", host=target.hostname, port=target.port)
     else:
-        lines = spark.readStream.text(address, recursiveFileLookup=True)
+        lines = file_stream(spark).text(address, recursiveFileLookup=True)
     return lines.select(F.col("value").alias("line"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streamlens.functions.numbers import is_finite
-from streamlens.sources.files import read_raw
+from streamlens.sources.files import file_stream, read_raw, strays, stream_raw
 from streamlens.storage import Location
 
 SCHEMAS = {
@@ -54,7 +54,7 @@ class Table:
 
     def read(self) -> DataFrame:
         if self._is_raw:
-            return read_raw(self.spark.read, self.location, self.schema.names)
+            return read_raw(self.location, self.schema.names)
         return self.spark.read.schema(self.schema).parquet(self.location.path)
 
     def written_ts(self) -> Column:
@@ -65,14 +65,22 @@ class Table:
 
     def stream(self, **options) -> DataFrame:
         """The table's files as a stream. ``options`` are those of Spark's file source."""
-        reader, path = self.spark.readStream.options(**options), self.location.path
         if self._is_raw:
-            return read_raw(reader, self.location, self.schema.names)
+            return stream_raw(self.location, self.schema.names, **options)
+        path = self.location.path
         if self.location.is_file():
             # The file source wants a folder or a pattern, so give it a pattern of one file.
             parent, _, file = path.rpartition("/")
             path = f"{parent}/{{{file}}}"
-        return reader.schema(self.schema).parquet(path)
+        return file_stream(self.spark, **options).schema(self.schema).parquet(path)
+
+    def has_hidden_files(self) -> bool:
+        """Whether :meth:`read` has raw files that :meth:`stream` would wait for."""
+        return self._is_raw and bool(self.location.hidden_files())
+
+    def strays(self) -> list[str]:
+        """The raw files and folders that belong to no run, endpoint or host, and are not read."""
+        return strays(self.location, self.schema.names) if self._is_raw else []
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -4,6 +4,7 @@ Intermediate results always go to shared storage, so losing an executor never lo
 """
 
 import logging
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -70,11 +71,39 @@ class Location:
         """Bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def fingerprint(self) -> tuple[int, ...]:
+        """Changes if this file is rewritten, or files below this folder come, go or grow."""
+        summary = self._files.getContentSummary(self._path)
+        own = self._files.getFileStatus(self._path)
+        written_ts = own.getModificationTime() if own.isFile() else 0
+        return summary.getFileCount(), summary.getLength(), written_ts
+
+    def entries(self) -> list[tuple[str, bool]]:
+        """Each name in this folder, and whether it is a folder; none if this one is missing."""
+        listed = self._files.listStatus(self._path) if self.exists() else []
+        return sorted((entry.getPath().getName(), entry.isDirectory()) for entry in listed)
+
     def names(self) -> list[str]:
-        """What lies directly in this folder; nothing if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        return [name for name, _ in self.entries()]
+
+    def hidden_files(self) -> list[str]:
+        """The paths below this folder that Spark's readers skip, less checksums and empty files.
+
+        Patterns find them level by level, so the other files never reach Python.
+        """
+        root = self._files.makeQualified(self._path).toString()
+        level, found = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root), set()
+        while self._matching(f"{level}/*"):
+            for entry in self._matching(f"{level}/[_.]*"):
+                files = self._files.listFiles(entry.getPath(), True)
+                while files.hasNext():
+                    if (file := files.next()).getLen():
+                        found.add(file.getPath().toString().removeprefix(f"{root}/"))
+            level += "/*"
+        return sorted(path for path in found if not re.search(r"(^|/)\.[^/]*\.crc$", path))
+
+    def set_written_ts(self, ts: int) -> None:
+        self._files.setTimes(self._path, ts, -1)
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
@@ -96,11 +125,24 @@ class Location:
     @contextmanager
     def scratch(self, name: str) -> Iterator["Location"]:
         """A new folder in this one. It is removed afterwards, unless the work in it fails."""
-        folder = self / f"{name}-{uuid.uuid4().hex}"
-        folder.make_folder()
+        folder = OwnFolder(self, name)
         yield folder
-        self._files.delete(folder._path, True)
+        folder.remove()
 
     def move_to(self, target: "Location") -> None:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
+
+    def _matching(self, pattern: str):
+        return self._files.globStatus(self.spark._jvm.org.apache.hadoop.fs.Path(pattern)) or []
+
+
+class OwnFolder(Location):
+    """A folder that this object has just made under a new name, and so may also remove."""
+
+    def __init__(self, parent: Location, name: str):
+        super().__init__(parent.spark, f"{parent.path}/{name}-{uuid.uuid4().hex}")
+        self.make_folder()
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
