@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.functions.columns import once
+from streamlens.functions.columns import let, once
 from streamlens.functions.numbers import json_number, matches, plain_decimal
+from streamlens.sources.odd_json import leading_object, unquoted
 
 OK = "ok"
 
@@ -35,10 +36,14 @@ def parse_wire_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     ``bad_key``, ``bad_value`` or ``bad_ts``. A faulty line has null fields, or fails the query if
     ``strict``.
     """
-    line, parts, event = F.col("line"), F.col("_parts"), F.col("_event")
+    line, parts, found, event = map(F.col, ("line", "_parts", "_object", "_event"))
     brace = F.instr(line, "{")
-    unusual_object = F.when(parts.isNull() & (brace > 0), _with_plain_faults(F.substr(line, brace)))
-    fields = F.when(parts.isNull(), _parsed_fields(F.col("_object"))).otherwise(_cut_fields(parts))
+    unusual_object = F.when(parts.isNull() & (brace > 0), F.substr(line, brace))
+    fields = (
+        F.when(parts.isNotNull(), _cut_fields(parts))
+        .when(_is_doubtful(line, found), _checked_fields(unusual_object))
+        .otherwise(_parsed_fields(found))
+    )
     fault = (
         F.when(~event["readable"], "no_object")
         .when(event["geo"].isNull(), "bad_key")
@@ -72,13 +77,10 @@ def wire_line() -> Column:
     )
 
 
-def _with_plain_faults(text: Column) -> Column:
-    """Make obvious the two faults that Spark's JSON parser would otherwise smooth over."""
-    foreign_hex_digit = r"(?<!\\)((?:\\\\)*+\\u[0-9a-fA-F]{0,3})[^\x00-\x7f]"
-    minus_zero_time = r'"ts"\s*+:\s*+-0(?![0-9])'
-    for fault, obvious in ((foreign_hex_digit, "$1?"), (minus_zero_time, '"ts":-1')):
-        text = F.regexp_replace(text, fault, obvious)
-    return text
+def _is_doubtful(line: Column, found: Column) -> Column:
+    """Spark refuses some valid objects, reads ``-0`` as 0, and accepts foreign hex digits."""
+    foreign_hex_digit = line.rlike(r"\\u[0-9a-fA-F]{0,3}[^\x00-\x7f]")
+    return found["malformed"].isNotNull() | (found["ts"] == "0") | foreign_hex_digit
 
 
 def _cut_fields(parts: Column) -> Column:
@@ -91,10 +93,22 @@ def _cut_fields(parts: Column) -> Column:
 
 
 def _parsed_fields(found: Column) -> Column:
-    key, ts = found["key"], found["ts"]
+    geo = F.when(F.schema_of_variant(found["key"]) == "STRING", found["key"].cast("string"))
+    return _fields(found.isNotNull(), geo, found["value"], found["ts"])
+
+
+def _checked_fields(text: Column) -> Column:
+    def fields(tokens: Column) -> Column:
+        value, ts = (F.coalesce(unquoted(tokens[name]), tokens[name]) for name in ("value", "ts"))
+        return _fields(tokens.isNotNull(), unquoted(tokens["key"]), value, ts)
+
+    return let(leading_object(text, ["key", "value", "ts"]), fields)
+
+
+def _fields(readable: Column, geo: Column, value: Column, ts: Column) -> Column:
     return F.struct(
-        (found.isNotNull() & found["malformed"].isNull()).alias("readable"),
-        F.when(F.schema_of_variant(key) == "STRING", key.cast("string")).alias("geo"),
-        json_number(found["value"]).alias("price"),
+        readable.alias("readable"),
+        geo.alias("geo"),
+        json_number(value).alias("price"),
         F.when(matches(ts, _TIME), ts.try_cast("long")).alias("ts"),
     )
