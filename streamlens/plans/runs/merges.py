@@ -5,11 +5,23 @@ from pyspark.sql import functions as F
 
 from streamlens.catalog import job
 from streamlens.functions.numbers import floor_div
-from streamlens.sinks.tables import IDS_PER_PARTITION, MergedTable, read_partitioned, replacing
-from streamlens.sources.results import FIELD_TYPES, parse_result_lines
+from streamlens.sinks.tables import (
+    IDS_PER_PARTITION,
+    MergedTable,
+    read_partitioned,
+    replace_by_nothing,
+    replacing,
+)
+from streamlens.sources.results import (
+    FIELD_TYPES,
+    PAIR_CSV,
+    RESULT_LAYOUTS,
+    Layout,
+    parse_result_lines,
+)
 from streamlens.sources.series import METRICS, newest_copies, parse_series_lines
-from streamlens.sources.tables import read_table
-from streamlens.storage import Location, new_folder
+from streamlens.sources.tables import Table, read_table
+from streamlens.storage import Location, materialize, new_folder
 
 _LINE_SCHEMA = {"run_id": "long", "file_path": "string", "line_no": "long"}
 _RESULT_SCHEMA = {**_LINE_SCHEMA, "layout": "string", **FIELD_TYPES}
@@ -28,37 +40,49 @@ _EXACT_CSV = {
 }
 
 
-def merge_results(lines: DataFrame, folder: str) -> DataFrame:
+def merge_results(
+    lines: DataFrame, folder: str, layouts: tuple[Layout, ...] = RESULT_LAYOUTS
+) -> DataFrame:
     """Write the results among ``lines`` to one CSV data set per run, and return all stored results.
 
-    A run's data set in ``results`` replaces its earlier one. Committed lines that fit no layout
-    are appended to the log ``unreadable``.
+    A run's data set in ``results`` replaces its earlier one, and so do its committed lines that
+    fit none of the ``layouts``, in the table ``unreadable``.
     """
-    location = Location(lines.sparkSession, folder)
-    parsed = parse_result_lines(lines)
-    is_result = F.col("layout").isNotNull()
-    unreadable = parsed.where(~is_result).select(*_LINE_SCHEMA, "line", F.now().alias("merged_at"))
-    unreadable.write.mode("append").parquet((location / "unreadable").path)
-
-    # A run is replaced only if it gets a row. A blank row does that for runs left without results.
-    results = parsed.where(is_result).select(*_RESULT_SCHEMA)
-    blanks = (
-        _read_results(location / "results")
-        .select("run_id")
-        .join(lines.select("run_id").distinct(), "run_id", "left_semi")
-        .distinct()
-        .join(results.select("run_id").distinct(), "run_id", "left_anti")
-    )
-    rows = results.unionByName(blanks, allowMissingColumns=True).hint("rebalance", "run_id")
-    replacing(rows, "run_id").options(**_EXACT_CSV).csv((location / "results").path)
+    spark = lines.sparkSession
+    location, is_result = Location(spark, folder), F.col("layout").isNotNull()
+
+    def replace_runs(rows: DataFrame, name: str, format: str, **options) -> None:
+        table = location / name
+        if table.exists():
+            stored = read_partitioned(table, format, rows.schema.toNullable().toDDL(), **options)
+            emptied = _run_ids(stored).intersect(_run_ids(lines)).subtract(_run_ids(rows))
+            replace_by_nothing(materialize(emptied), table, rows, format)
+        replacing(rows.hint("rebalance", "run_id"), "run_id").save(table.path, format, **options)
+
+    with location.scratch("parsed") as staged:
+        parsed = parse_result_lines(lines, layouts)
+        slim = parsed.withColumn("line", F.when(~is_result, F.col("line")))
+        slim.write.parquet(staged.path, "append")
+        rows = spark.read.schema(slim.schema).parquet(staged.path)
+        replace_runs(rows.where(~is_result).select(*_LINE_SCHEMA, "line"), "unreadable", "parquet")
+        replace_runs(rows.where(is_result).select(*_RESULT_SCHEMA), "results", "csv", **_EXACT_CSV)
     return _read_results(location / "results")
 
 
 @job
-def merge_result_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Gather each run's output files, in any of three layouts, into one typed CSV data set."""
-    lines = read_table(spark, data_dir, "result_lines")
-    return merge_results(lines, folder or new_folder(spark, "merged-results"))
+def merge_result_files(
+    spark: SparkSession, data_dir: str, folder: str | None = None, with_pairs: bool = False
+) -> DataFrame:
+    """Gather each run's output files, in any of three layouts, into one typed CSV data set.
+
+    ``with_pairs`` adds a fourth layout, the ``latency_ms,max_ts`` lines of the incremental join.
+    Raw files and folders that belong to no run are listed in ``strays.txt``.
+    """
+    table, folder = Table(spark, data_dir, "result_lines"), folder or new_folder(spark, "merged")
+    merged = merge_results(table.read(), folder, RESULT_LAYOUTS + (PAIR_CSV,) * with_pairs)
+    strays = "".join(f"{name}\n" for name in table.strays())
+    (Location(spark, folder) / "strays.txt").write_text(strays)
+    return merged
 
 
 def merge_series(lines: DataFrame, folder: str) -> DataFrame:
@@ -85,6 +109,10 @@ def merge_stat_files(spark: SparkSession, data_dir: str, folder: str | None = No
     return merge_series(lines, folder or new_folder(spark, "metrics"))
 
 
+def _run_ids(rows: DataFrame) -> DataFrame:
+    return rows.select("run_id").distinct()
+
+
 def _read_results(location: Location) -> DataFrame:
     schema = ", ".join(f"{name} {kind}" for name, kind in _RESULT_SCHEMA.items())
     stored = read_partitioned(location, "csv", schema, **_EXACT_CSV)
@@ -93,5 +121,4 @@ def _read_results(location: Location) -> DataFrame:
         "file_path": F.coalesce("file_path", F.lit("")),
         "geo": F.coalesce("geo", F.when(F.col("event_count").isNotNull(), "")),
     }
-    results = stored.where(F.col("layout").isNotNull())
-    return results.withColumns(empty_texts).select(*_RESULT_SCHEMA)
+    return stored.withColumns(empty_texts).select(*_RESULT_SCHEMA)

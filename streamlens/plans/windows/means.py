@@ -46,25 +46,13 @@ def backfill(
     """
     location = Location(events.sparkSession, folder)
     table = MergedTable(location, _BACKFILL_SCHEMA, hour_of("window_start"))
-    table.recover()
     in_span = F.lit(True)
     if span:
         in_span = F.col("window_start").between(span[0], span[1] - 1)
         events = events.where(F.col("ingest_ts").between(span[0], span[1] + windows.length_ms))
     fresh = replayed_means(events, windows, ["geo"]).where(in_span)
-    # An hour is replaced only if it gets a row. A blank row does that for hours without events.
-    blanks = (
-        table.read()
-        .where(in_span)
-        .groupBy(table.partition)
-        .agg(F.min("window_start").alias("window_start"))
-        .select("window_start")
-    )
-    table.merge(
-        fresh.unionByName(blanks, allowMissingColumns=True),
-        lambda stored, new: stored.where(~in_span).unionByName(new),
-    )
-    return table.read().where(F.col("event_count").isNotNull())
+    table.merge(fresh, DataFrame.unionByName, outdated=in_span)
+    return table.read()
 
 
 @job

@@ -1,6 +1,8 @@
 """Plain Parquet tables that are appended to, merged into, or replaced partition by partition."""
 
+import re
 from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -9,11 +11,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from streamlens.session import defaults, parallelism
-from streamlens.storage import Location
+from streamlens.storage import Location, OwnFolder
 
 # Neighbouring ids are active at about the same time, so a merge touches few such ranges.
 IDS_PER_PARTITION = 4096
+MAX_PARTITIONS = 4096
 WRITERS_PER_PARTITION = 8
+# The newest parts of a condensed table are merged once they are this many times their oldest.
+MERGE_RATIO = 3.5
 
 _VERSION_MARK = "_version-"
 
@@ -24,6 +29,17 @@ def replacing(rows: DataFrame, *partitions: str) -> DataFrameWriter:
     return writer.partitionBy(*partitions)
 
 
+def replace_by_nothing(emptied: DataFrame, table: Location, like: DataFrame, format: str) -> None:
+    """Do for partitions without rows what :func:`replacing` does for the others.
+
+    ``emptied`` has their values in the partition column, and ``like`` has the table's columns.
+    """
+    (column,) = emptied.columns
+    nothing = small_table(table.spark, [], like.drop(column).schema)
+    for (value,) in emptied.toLocalIterator():
+        nothing.write.save((table / f"{column}={value}").path, format, "overwrite")
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
     """A few tuples as a DataFrame that lives in the query plan and needs no Python worker."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -59,84 +75,152 @@ class BatchTable:
         return read_partitioned(self.location, "parquet", self.schema).drop("batch")
 
 
+class _Part(NamedTuple):
+    first_batch: int
+    last_batch: int
+    folder: Location
+
+
+class CondensedTable:
+    """A table that equals ``condense`` of all the micro-batches that were added to it.
+
+    Each batch is condensed and stored as a part, and a read condenses the parts, so ``condense``
+    must be able to merge its own results. Small parts are merged once they outweigh the one before
+    them. A row is thus rewritten only logarithmically often, and few parts are ever in use.
+    """
+
+    def __init__(
+        self,
+        location: Location,
+        schema: StructType | str,
+        condense: Callable[[DataFrame], DataFrame],
+    ):
+        self.location, self.schema, self.condense = location, schema, condense
+        self._written: dict[str, OwnFolder] = {}
+
+    def read(self) -> DataFrame:
+        parts = self._parts()
+        return self.condense(self._rows(parts)) if len(parts) > 1 else self._rows(parts)
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Take in a micro-batch. One that was added before changes nothing."""
+        parts = self._parts()
+        if parts and batch_id <= parts[-1].last_batch:
+            return
+        parts.append(self._write(rows, batch_id, batch_id))
+        sizes = [part.folder.size() for part in parts]
+        for place, size in enumerate(sizes[:-1]):
+            if sum(sizes[place:]) >= MERGE_RATIO * size:
+                self._write(self._rows(parts[place:]), parts[place].first_batch, batch_id)
+                # Parts from before a restart stay, since someone may still be reading them.
+                for path in self._written.keys() & {part.folder.path for part in parts[place:]}:
+                    self._written.pop(path).remove()
+                return
+
+    def _parts(self) -> list[_Part]:
+        """The complete parts that no larger one has replaced, oldest first."""
+        names = (re.match(r"batches-(\d+)-(\d+)-.*", name) for name in self.location.names())
+        found = [_Part(int(m[1]), int(m[2]), self.location / m[0]) for m in names if m]
+        parts: list[_Part] = []
+        for part in sorted(found, key=lambda part: (part.first_batch, -part.last_batch)):
+            if (not parts or part.first_batch > parts[-1].last_batch) and part.folder.is_complete():
+                parts.append(part)
+        return parts
+
+    def _rows(self, parts: list[_Part]) -> DataFrame:
+        spark, paths = self.location.spark, [part.folder.path for part in parts]
+        if not parts:
+            return small_table(spark, [], self.schema)
+        return spark.read.schema(self.schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame, first_batch: int, last_batch: int) -> _Part:
+        folder = OwnFolder(self.location, f"batches-{first_batch}-{last_batch}")
+        self.condense(rows).write.parquet(folder.path, "append")
+        folder.mark_complete()
+        self._written[folder.path] = folder
+        return _Part(first_batch, last_batch, folder)
+
+
 class MergedTable:
-    """A partitioned table in ``rows`` that changes are merged into, partition by partition.
+    """A plain partitioned table in ``rows`` that loads are merged into, partition by partition.
 
     A merge is first staged beside the table and then copied in. One that was cut off is finished
-    by the next merge, so stored rows are never lost. There must be one writer at a time.
+    by the next merge, so stored rows are never lost. There must be one writer at a time. Values of
+    ``partition`` that lie far apart may share a folder, of which there are ``MAX_PARTITIONS``.
     """
 
     def __init__(self, location: Location, schema: str, partition: Column):
         self.location = location
         self.schema = schema
-        self.partition = partition.cast("long")
+        self.partition = F.pmod(partition.cast("long"), F.lit(MAX_PARTITIONS))
         self._rows = location / "rows"
 
     def read(self) -> DataFrame:
         return self._partitions().drop("bucket")
 
-    def touched_by(self, changes: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``changes`` fall into."""
-        self.recover()
-        # One value per folder, which Spark lists in this process anyway.
-        buckets = [row[0] for row in changes.select(self.partition).distinct().collect()]
-        return self._partitions().where(F.col("bucket").isin(buckets)).drop("bucket")
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows that change no stored one, without rewriting anything."""
-        self._bucketed(rows).write.parquet(self._rows.path, "append", "bucket")
-
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         version: int | None = None,
+        outdated: Column | None = None,
     ) -> None:
         """Replace the partitions that ``changes`` touch by ``combine(their rows, changes)``.
 
-        The first ``changes`` are stored as they are. Streams pass their batch id as ``version``;
-        a version that was merged before changes nothing.
+        Stored rows that are ``outdated`` go first, wherever they lie. The first ``changes`` are
+        stored as they are. A ``version`` that was merged before changes nothing.
         """
         self.recover()
         current = self._version()
         version = current + 1 if version is None else version
+        outdated = F.lit(False) if outdated is None else outdated
         if current < 0:
-            self._publish(changes, version)
+            self._copy_in(changes)
+            self._set_version(version)
         elif version > current:
             with self.location.scratch(f"staged-{version}") as staged:
-                changes = self._stored(changes, staged / "changes")
-                merged = combine(self.touched_by(changes), changes)
-                merged = self._stored(merged, staged / "merged")
+                changes.write.parquet((staged / "changes").path)
+                changes = read_partitioned(staged / "changes", "parquet", self.schema)
+                affected = changes.unionByName(self.read().where(outdated))
+                touched = affected.select(self.partition).distinct().collect()
+                stored = self._partitions().where(F.col("bucket").isin([row[0] for row in touched]))
+                merged = combine(stored.where(~outdated).drop("bucket"), changes)
+                merged.write.parquet((staged / "merged").path)
+                buckets = small_table(self.location.spark, touched, "bucket long")
+                buckets.write.parquet((staged / "buckets").path)
                 staged.mark_complete()
-                self._publish(merged, version)
+                self._publish(staged, version)
 
     def recover(self) -> None:
         """Finish a merge that was cut off while it was being copied in."""
         version = self._version() + 1
         for name in self.location.names():
-            staged = self.location / name
-            if name.startswith(f"staged-{version}-") and staged.is_complete():
-                self._publish(read_partitioned(staged / "merged", "parquet", self.schema), version)
+            if name.startswith(f"staged-{version}-") and (self.location / name).is_complete():
+                self._publish(self.location / name, version)
 
     def _partitions(self) -> DataFrame:
         return read_partitioned(self._rows, "parquet", f"{self.schema}, bucket long")
 
-    def _stored(self, rows: DataFrame, folder: Location) -> DataFrame:
-        rows.write.parquet(folder.path)
-        return read_partitioned(folder, "parquet", self.schema)
+    def _publish(self, staged: Location, version: int) -> None:
+        rows = read_partitioned(staged / "merged", "parquet", self.schema)
+        touched = read_partitioned(staged / "buckets", "parquet", "bucket long")
+        self._copy_in(rows)
+        emptied = touched.subtract(rows.select(self.partition).distinct())
+        replace_by_nothing(emptied, self._rows, rows, "parquet")
+        self._set_version(version)
 
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
+    def _copy_in(self, rows: DataFrame) -> None:
         """Give each partition a few writers; Spark adds more to those that are large."""
         writer = F.pmod(F.xxhash64(*rows.columns), F.lit(WRITERS_PER_PARTITION))
         placed = rows.withColumns({"bucket": self.partition, "_writer": writer})
-        return placed.hint("rebalance", "bucket", "_writer").drop("_writer")
+        spread = placed.hint("rebalance", "bucket", "_writer").drop("_writer")
+        replacing(spread, "bucket").parquet(self._rows.path)
 
     def _version(self) -> int:
         marks = [name for name in self.location.names() if name.startswith(_VERSION_MARK)]
         return max((int(name.removeprefix(_VERSION_MARK)) for name in marks), default=-1)
 
-    def _publish(self, rows: DataFrame, version: int) -> None:
-        replacing(self._bucketed(rows), "bucket").parquet(self._rows.path)
+    def _set_version(self, version: int) -> None:
         previous, mark = self._version(), self.location / f"{_VERSION_MARK}{version}"
         if previous < 0:
             mark.write_text()

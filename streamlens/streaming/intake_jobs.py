@@ -3,16 +3,16 @@
 import logging
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlens.catalog import job
-from streamlens.operators.running import before, with_running
+from streamlens.functions.numbers import floor_div
 from streamlens.sinks.tables import BatchTable, replacing
+from streamlens.sources.files import ORIGIN, with_line_ids
 from streamlens.sources.wire import OK, parse_wire_lines
-from streamlens.streaming.closed_windows import publish
-from streamlens.streaming.replay import Replay
-from streamlens.streaming.runs import Run, TimedRun
+from streamlens.streaming.runs import Run
+from streamlens.streaming.table_jobs import keep_table
 
 SESSION_GAP_MS = 8000
 
@@ -34,7 +34,7 @@ def drain_job(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 @job
 def intake_sessions_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each endpoint's stretches of uninterrupted delivery, and the stalls between them."""
-    return run_sessions(Replay.of_table(spark, data_dir, "wire_lines", **options))
+    return run_sessions(Run.of_table(spark, data_dir, "wire_lines", **options))
 
 
 def run_parser(run: Run, strict: bool = False) -> DataFrame:
@@ -49,11 +49,12 @@ def run_parser(run: Run, strict: bool = False) -> DataFrame:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table = F.when(is_valid, "events").otherwise("quarantine")
-        routed = batch.withColumns({"table": table, "batch": F.lit(batch_id)})
+        routed = with_line_ids(batch).withColumns({"table": table, "batch": F.lit(batch_id)})
         replacing(routed, "table", "batch").parquet(output.path)
 
     run.consume(parsed, write)
-    return run.spark.read.schema(parsed.schema).parquet(output.path).drop("line", "table", "batch")
+    stored = run.spark.read.schema(parsed.drop(*ORIGIN).schema).parquet(output.path)
+    return stored.drop("line", "table", "batch")
 
 
 def run_drain(run: Run) -> DataFrame:
@@ -87,24 +88,30 @@ def run_drain(run: Run) -> DataFrame:
     )
 
 
-def run_sessions(run: TimedRun, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Publish a session once its endpoint has been silent for more than ``gap_ms``.
+def run_sessions(run: Run, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Keep a table of sessions: arrivals that each follow the last by at most ``gap_ms``.
 
-    Returns the published sessions, each with the ``stall_ms`` since the endpoint's previous one.
+    No session is ever final, as a row read late may extend it or join it with the next. Returns
+    the sessions, each with the ``stall_ms`` since the endpoint's previous one.
     """
     run.fix_settings(gap_ms)
-    closed = (
-        run.watermarked(run.rows.select("endpoint_id", "ingest_ts"))
-        .groupBy("endpoint_id", F.session_window("arrival", f"{gap_ms} milliseconds"))
-        .agg(
-            F.min("ingest_ts").alias("first_ts"),
-            F.max("ingest_ts").alias("last_ts"),
-            F.count("*").alias("line_count"),
+    in_order = Window.partitionBy("endpoint_id").orderBy("first_ts")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    stall = F.col("first_ts") - F.max("last_ts").over(earlier)
+    span = [
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("line_count").alias("line_count"),
+    ]
+
+    def connect(stretches: DataFrame) -> DataFrame:
+        # What starts within one gap is one session, so even the busiest endpoint leaves few rows.
+        slots = stretches.groupBy("endpoint_id", floor_div("first_ts", gap_ms)).agg(*span)
+        numbered = slots.withColumn("stall", stall).withColumn(
+            "session", F.count_if(F.col("stall") > gap_ms).over(in_order)
         )
-        .drop("session_window")
-    )
-    sessions = with_running(
-        publish(run, closed), ["endpoint_id"], "first_ts", stalled_at=before(F.max, "last_ts")
-    )
-    stall = F.col("first_ts") - F.col("stalled_at")
-    return sessions.withColumn("stall_ms", stall).drop("stalled_at")
+        return numbered.groupBy("endpoint_id", "session").agg(*span).drop("session")
+
+    times = (F.col("ingest_ts").alias(name) for name in ("first_ts", "last_ts"))
+    arrivals = run.rows.select("endpoint_id", *times, F.lit(1).alias("line_count"))
+    return keep_table(run, arrivals, connect).withColumn("stall_ms", stall)

@@ -1,30 +1,26 @@
 """Streams that keep a stored table up to date, however late a row comes.
 
 No watermark could ever free these jobs' state, so they keep none in Spark. Each micro-batch is
-condensed on its own and merged into the partitions of the table that it touches.
+condensed on its own and added to the table, at a cost that follows the batch and not the table.
 """
 
 from collections.abc import Callable
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.catalog import job
 from streamlens.functions.aggregates import ordered_pair, second_of_pair
-from streamlens.functions.clock import hour_of
-from streamlens.functions.numbers import finite_or_null, floor_div
+from streamlens.functions.numbers import finite_or_null
 from streamlens.operators.traffic import movements, sum_movements
 from streamlens.operators.windows import STANDARD_WINDOWS, SlidingWindows
-from streamlens.sinks.tables import IDS_PER_PARTITION, MergedTable
+from streamlens.sinks.tables import CondensedTable
 from streamlens.sources.results import results_of
 from streamlens.sources.tables import complete
 from streamlens.streaming.runs import Run
 
 ALLOWED_LATENESS_MS = 10_000
 
-SEQS_PER_PARTITION = 1_000_000
-
 
 @job
 def throughput_per_second(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -56,30 +52,20 @@ def result_monitor_stream(spark: SparkSession, data_dir: str, **options) -> Data
     return run_result_monitor(Run.of_table(spark, data_dir, "result_lines", **options))
 
 
-def keep_table(
-    run: Run, rows: DataFrame, condense: Callable[[DataFrame], DataFrame], partition: Column
-) -> DataFrame:
+def keep_table(run: Run, rows: DataFrame, condense: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Keep ``table`` in the run's folder equal to ``condense(all rows so far)``, and return it.
 
     ``condense`` must return the columns that it takes, so that it can merge its own results.
     """
-    table = _table(run, condense(rows), partition)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(condense(batch), lambda old, new: condense(old.unionByName(new)), batch_id)
-
-    run.consume(rows, merge)
+    table = CondensedTable(run.folder / "table", condense(rows).schema, condense)
+    run.consume(rows, table.add)
     return table.read()
 
 
 def run_throughput(run: Run) -> DataFrame:
     """Count ``created`` and ``sent`` per endpoint and second; late rows correct stored seconds."""
-    return keep_table(
-        run,
-        movements(run.rows, "endpoint_id"),
-        lambda rows: sum_movements(rows, "endpoint_id"),
-        floor_div("epoch_sec", 3600),
-    )
+    moved = movements(run.rows, "endpoint_id")
+    return keep_table(run, moved, lambda rows: sum_movements(rows, "endpoint_id"))
 
 
 def run_event_time_means(
@@ -105,7 +91,7 @@ def run_event_time_means(
         sums = (F.sum(name).alias(name) for name in ("event_count", "price_sum", "late_count"))
         return rows.groupBy("window_start", "geo").agg(*sums, F.max("max_ts").alias("max_ts"))
 
-    return keep_table(run, contributions, add_up, hour_of("window_start")).select(
+    return keep_table(run, contributions, add_up).select(
         "window_start",
         "geo",
         "event_count",
@@ -125,38 +111,18 @@ def run_latest_events(run: Run) -> DataFrame:
         return picked.select("endpoint_id", "geo", "event.*").select(*columns)
 
     events = _clean_prices(run.rows).dropna(subset=["geo", "ts"]).select(*columns)
-    return keep_table(run, events, newest, floor_div("endpoint_id", IDS_PER_PARTITION))
+    return keep_table(run, events, newest)
 
 
 def run_dedup(run: Run) -> DataFrame:
-    """Keep the copy with the least ``(ingest_ts, event_id)`` per endpoint and ``seq``.
-
-    Unseen events are appended. A partition is rewritten only in the rare case that an earlier copy
-    of one of its events turns up.
-    """
+    """Keep the copy with the least ``(ingest_ts, event_id)`` per endpoint and ``seq``."""
     sent, copy = ["endpoint_id", "seq"], ["event_id", "geo", "price", "ts", "ingest_ts"]
-    events = _clean_prices(run.rows).select(*sent, *copy)
-    table = _table(run, events, floor_div("seq", SEQS_PER_PARTITION))
 
-    def first_copies(*parts: DataFrame) -> DataFrame:
+    def first_copies(rows: DataFrame) -> DataFrame:
         event = F.min(F.struct("ingest_ts", "event_id", "geo", "price", "ts")).alias("event")
-        picked = reduce(DataFrame.unionByName, parts).groupBy(*sent).agg(event)
-        return picked.select(*sent, *(f"event.{name}" for name in copy))
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        if batch_id == 0:
-            table.merge(first_copies(batch), first_copies)
-            return
-        new, rank = run.stage(first_copies(batch)), F.struct("ingest_ts", "event_id")
-        stored = table.touched_by(new).select(*sent, rank.alias("stored"))
-        compared = run.stage(new.join(stored, sent, "left"), "compared")
-        earlier = compared.where(rank < F.col("stored")).drop("stored")
-        if not earlier.isEmpty():
-            table.merge(earlier, first_copies)
-        table.append(compared.where(F.col("stored").isNull()).drop("stored"))
-
-    run.consume(events, store)
-    return table.read()
+        return rows.groupBy(*sent).agg(event).select(*sent, *(f"event.{name}" for name in copy))
+
+    return keep_table(run, _clean_prices(run.rows).select(*sent, *copy), first_copies)
 
 
 def run_result_monitor(run: Run) -> DataFrame:
@@ -176,7 +142,7 @@ def run_result_monitor(run: Run) -> DataFrame:
             *(F.max(name).alias(name) for name in ("max_ms", "last_emit_ts", "last_result")),
         )
 
-    return keep_table(run, results, add_up, floor_div("run_id", IDS_PER_PARTITION)).select(
+    return keep_table(run, results, add_up).select(
         "run_id",
         "result_count",
         (F.col("latency_sum") / F.col("result_count")).alias("mean_ms"),
@@ -186,9 +152,5 @@ def run_result_monitor(run: Run) -> DataFrame:
     )
 
 
-def _table(run: Run, like: DataFrame, partition: Column) -> MergedTable:
-    return MergedTable(run.folder / "table", like.schema.toNullable().toDDL(), partition)
-
-
 def _clean_prices(events: DataFrame) -> DataFrame:
     return events.withColumn("price", finite_or_null("price"))

@@ -75,6 +75,10 @@ def test_backfill_replaces_its_span_and_nothing_else(spark, awkward_lab, tmp_pat
     new = rows_of(backfill(corrected, str(tmp_path / "other")))
     expected = [row for row in old if row[0] < span[0]] + [row for row in new if row[0] >= span[0]]
     assert_same_rows(backfill(corrected, str(tmp_path / "table"), span), expected)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "table" / "rows")).drop("bucket"), expected)
+
+    backfill(corrected.limit(0), str(tmp_path / "table"))
+    assert spark.read.parquet(str(tmp_path / "table" / "rows")).isEmpty()
 
 
 def test_merging_a_run_again_replaces_only_that_run(spark, tmp_path):
@@ -83,8 +87,10 @@ def test_merging_a_run_again_replaces_only_that_run(spark, tmp_path):
         merged = merge_results(small_table(spark, rows, SCHEMAS["result_lines"]), str(tmp_path))
         return merged.select("run_id", "file_path", "latency_ms")
 
-    merge((1, "(10,0,0)"), (1, "(11,0,0)"), (2, "(20,0,0)"), (3, "(30,0,0)"))
-    assert_same_rows(merge((1, "(12,0,0)"), (3, "(30,")), [(1, "", 12), (2, "", 20)])
+    merge((1, "(10,0,0)"), (1, "(11,"), (2, "(20,0,0)"), (3, "(30,0,0)"))
+    for _ in range(2):
+        assert_same_rows(merge((1, "(12,0,0)"), (3, "(30,")), [(1, "", 12), (2, "", 20)])
+    assert spark.read.csv(str(tmp_path / "results"), header=True).count() == 2
     assert not any("(" in line for line in text_lines(tmp_path / "results"))
     unreadable = spark.read.parquet(str(tmp_path / "unreadable"))
     assert_same_rows(unreadable.select("run_id", "line"), [(3, "(30,")])

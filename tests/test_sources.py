@@ -14,14 +14,16 @@ from pyspark.errors import PySparkException
 from streamlens.functions.numbers import plain_decimal
 from streamlens.plans.load.formats import scan_binary_records
 from streamlens.plans.runs.merges import merge_result_files, merge_stat_files
+from streamlens.plans.runs.outputs import result_output_audit
 from streamlens.session import defaults
 from streamlens.sinks.tables import small_table
 from streamlens.sources.latencies import latencies_of
 from streamlens.sources.tables import read_table
 from streamlens.sources.wire import parse_wire_lines, valid_events, wire_line
+from streamlens.streaming.intake_jobs import parse_events
 from streamlens.streaming.mean_jobs import binary_window_job
 from streamlens.streaming.table_jobs import result_monitor_stream
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, write_tables
 
 NUMBER = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 
@@ -71,6 +73,33 @@ def test_damaged_wire_lines_parse_as_strict_json(spark):
     assert_same_rows(parsed, [(line, *parse_plainly(line)) for line in lines], tolerance=0)
 
 
+@pytest.mark.parametrize(
+    ("members", "status"),
+    [
+        ('"key":{"a":1,"a":2},"value":1,"ts":2', "bad_key"),
+        (f'"key":"QX","value":1,"ts":2,"deep":{"[" * 1100}{"]" * 1100}', "ok"),
+        (f'"key":"QX","value":1,"ts":2,"deep":{"[" * 1100}{"]" * 1099}}}', "no_object"),
+        (f'"long":{"7" * 1200},"k\\u0065y":"Q\\u0058","value":1.{"0" * 1200},"ts":"2"', "ok"),
+        ('"key":"QX","value":1,"t\\u0073":-0', "bad_ts"),
+    ],
+    ids=["repeated name", "deep", "deep and unbalanced", "long numbers", "minus zero"],
+)
+def test_lines_beyond_sparks_own_parser_get_their_true_status(spark, members, status):
+    lines = small_table(spark, [(f"pad {{{members}}} pad",)], "line string")
+    fields = ("QX", 1.0, 2) if status == "ok" else (None, None, None)
+    assert_same_rows(parse_wire_lines(lines).drop("line"), [(status, *fields)])
+
+
+def test_raw_wire_lines_get_the_same_ids_in_a_stream_as_in_a_table(spark, tmp_path):
+    lines = "".join(f'{{"key":"QX","value":"1","ts":"{n}"}}\n' for n in range(2000))
+    write_files(tmp_path, {"wire_lines/1/a": lines, "wire_lines/1/b": lines})
+    with defaults(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
+        parsed = parse_events(spark, str(tmp_path)).select("line_id", "ts")
+    stored = valid_events(read_table(spark, str(tmp_path), "wire_lines"))
+    assert_same_rows(parsed, stored.select("line_id", "ts"))
+    assert parsed.select("line_id").dropna().distinct().count() == 4000
+
+
 def test_strict_mode_fails_on_a_bad_line_only(spark):
     good = '{"key":"QX","value":"1","ts":"2"}'
     assert valid_events(small_table(spark, [(good,)], "line string"), strict=True).count() == 1
@@ -134,6 +163,35 @@ def test_result_folders_are_merged_without_uncommitted_files(spark, tmp_path):
     )
 
 
+def test_files_that_spark_would_hide_are_merged_and_audited(spark, tmp_path):
+    files = {
+        "7/out/part-0": "(1,2,3)\n",
+        "7/out/_part-0-0.pending": "cut\r\n(4,5,6)",
+        "7/out/_temporary/0/part-1": "(9,9,9)\n(9,9,9)\n",
+        "7/out/_SUCCESS": "",
+        "8/.late [1]/part-0": "(7,8,9)\n",
+        "notes/readme": "(9,9,9)\n",
+        "9": "(9,9,9)\n",
+    }
+    write_files(tmp_path / "result_lines", files)
+    lab = write_tables(tmp_path, bench_runs=[])
+    audit = result_output_audit(spark, lab)
+    assert_same_rows(audit.select(audit.columns[:5]), [(7, 2, 2, 2, 1), (8, 1, 0, 1, 0)])
+    merged = merge_result_files(spark, lab, str(tmp_path / "merged"))
+    assert_same_rows(
+        merged.select("file_path", "line_no", "latency_ms"),
+        [("out/part-0", 1, 1), ("out/_part-0-0.pending", 2, 4), (".late [1]/part-0", 1, 7)],
+    )
+    assert (tmp_path / "merged" / "strays.txt").read_text() == "9\nnotes\n"
+
+
+def test_two_field_lines_are_results_on_request_only(spark, tmp_path):
+    write_files(tmp_path, {"result_lines/1/part-0": "250,1000\n(1,2,3)\n"})
+    for with_pairs, layouts in ((False, ["join"]), (True, ["join", "join_csv"])):
+        merged = merge_result_files(spark, str(tmp_path), with_pairs=with_pairs)
+        assert_same_rows(merged.select("layout"), zip(layouts))
+
+
 def test_series_folders_name_run_host_and_metric(spark, tmp_path):
     write_files(tmp_path, {"stat_lines/7/a.invalid/sent.csv": "second,count\n5,8\n5,9\n"})
     assert_same_rows(merge_stat_files(spark, str(tmp_path)), [(7, "a.invalid", 5, None, 9, None)])
