@@ -77,18 +77,19 @@ def settle_legs(
     """
     side_no = F.array_position(F.lit(list(rule.sides)), F.col("side")).cast("int") - 1
     numbered = usable_legs(legs, rule).withColumn("side_no", side_no)
-    total = numbered.count()
+    sizes = numbered.groupBy(*rule.ids).count()
+    total, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
     if block_legs is None:
         share = total // (4 * parallelism(legs.sparkSession))
         block_legs = min(max(share, MIN_BLOCK_LEGS), MAX_BLOCK_LEGS)
 
     ids, blocks = list(rule.ids), total // block_legs + 1
     tasks = min(blocks, task_count(legs, total))
-    large = materialize(numbered.groupBy(*ids).count().where(F.col("count") > block_legs))
     hashed = numbered.withColumn("block", F.pmod(F.xxhash64(*ids), F.lit(blocks)))
-    if large.isEmpty():
+    if largest <= block_legs:
         settled = _settle_blocks(hashed, rule, tasks)
     else:
+        large = materialize(sizes.where(F.col("count") > block_legs))
         settled = _settle_blocks(hashed.join(large, ids, "left_anti"), rule, tasks).unionByName(
             _settle_large_ids(numbered.join(large, ids, "left_semi"), rule, tasks, block_legs)
         )

@@ -6,14 +6,14 @@ from streamlens.catalog import job
 from streamlens.sources.binary import decode_records
 from streamlens.sources.tables import read_complete_events, read_table
 from streamlens.sources.wire import wire_line
-from streamlens.storage import new_folder
+from streamlens.storage import materialize, new_folder
 
 
 @job
 def encode_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Render the complete events as wire lines, and write them to ``lines`` for a replay."""
     events = read_complete_events(spark, data_dir)
-    lines = events.select("event_id", "endpoint_id", wire_line().alias("line"))
+    lines = materialize(events.select("event_id", "endpoint_id", wire_line().alias("line")))
     lines.select("line").write.text(f"{folder or new_folder(spark, 'encoded')}/lines")
     return lines
 
