@@ -19,14 +19,14 @@ def task_count(rows: DataFrame, output_rows: int) -> int:
     return max(parallelism(rows.sparkSession), output_rows // ROWS_PER_TASK)
 
 
-def number_copies(rows: DataFrame, count: str, index: str) -> DataFrame:
+def number_copies(rows: DataFrame, count: str, index: str, size: int | None = None) -> DataFrame:
     """Repeat each row ``count`` times, numbering the copies from 0 in ``index``.
 
     Large counts are cut into pieces that are shuffled before they are expanded, so one row may
-    stand for any share of the output. ``rows`` is read twice: once for the output's size.
+    stand for any share of the output. Without the output's rough ``size``, ``rows`` is read twice.
     """
     rows = rows.where(F.col(count) > 0)
-    total = rows.agg(F.sum(count)).first()[0] or 0
+    total = size or rows.agg(F.sum(count)).first()[0] or 0
     tasks = task_count(rows, total)
     piece = max(total // (tasks * PIECES_PER_TASK), 1)
     first, last = F.col("_first"), F.col(count).cast("long") - 1

@@ -1,20 +1,36 @@
 """Quantiles of whole numbers per group, exact or from a sketch."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.functions.aggregates import weighted_mean
 from streamlens.functions.columns import ColumnLike, as_column
-from streamlens.functions.numbers import ceil_div, int_div
 from streamlens.operators.running import overall, so_far, with_running
 
 STANDARD_PERCENTS = (5, 25, 50, 75, 95)
+STANDARD_QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
+TAIL_QUANTILES = (*STANDARD_QUANTILES, 0.99, 0.999)
 
+Percent = int | Decimal
 
-def percent_name(percent: int) -> str:
-    return f"p{percent:02d}"
+_MAX_DECIMALS = 18
+
+
+def as_percents(quantiles: Sequence[float]) -> list[Decimal]:
+    """Distinct quantiles in ascending order, as the exact percents that their digits spell."""
+    is_valid = (type(each) in (int, float) and 0 < each <= 1 for each in quantiles)
+    if not quantiles or not all(is_valid):
+        raise ValueError(f"quantiles must be numbers above 0 and up to 1, not {quantiles!r}")
+    return sorted({Decimal(str(each)) * 100 for each in quantiles})
+
+
+def percent_name(percent: Percent) -> str:
+    """The column of a percentile: ``p05``, or ``p99_9`` for 99.9."""
+    whole, point, decimals = f"{Decimal(percent).normalize():f}".partition(".")
+    return f"p{whole:0>2}{point and '_'}{decimals}"
 
 
 def value_counts(rows: DataFrame, by: Sequence[str], value: ColumnLike) -> DataFrame:
@@ -22,17 +38,20 @@ def value_counts(rows: DataFrame, by: Sequence[str], value: ColumnLike) -> DataF
     return rows.groupBy(*by, as_column(value).alias("value")).agg(F.count("*").alias("weight"))
 
 
-def value_at_percent(percent: int, seen: str, total: str) -> Column:
+def value_at_percent(percent: Percent, seen: str, total: str) -> Column:
     """Aggregate: the least ``value`` at which the weight ``seen`` is ``percent`` of ``total``."""
-    rank = int_div(total, 100) * percent + ceil_div(F.col(total) % 100 * percent, 100)
-    return F.min(F.when(F.col(seen) >= rank, F.col("value")))
+    part, whole = round(Decimal(percent) / 100, _MAX_DECIMALS).as_integer_ratio()
+    reached, needed = (F.col(name).cast("decimal(19,0)") for name in (seen, total))
+    return F.min(F.when(reached * whole >= needed * part, F.col("value")))
 
 
-def exact_summary(histogram: DataFrame, by: Sequence[str], percents: Sequence[int]) -> DataFrame:
+def exact_summary(
+    histogram: DataFrame, by: Sequence[str], percents: Sequence[Percent], *extra: Column
+) -> DataFrame:
     """Per group: ``value_count``, ``min_ms``, ``mean_ms``, ``max_ms`` and ``p05`` and the like.
 
     Of ``n`` values, ``pK`` is the one at position ``ceil(K * n / 100)``. No task holds all values
-    of a group, as Spark's own exact percentile would.
+    of a group, as Spark's own exact percentile would. ``extra`` holds further aggregates.
     """
     ranked = with_running(
         histogram, by, "value", seen=so_far(F.sum, "weight"), total=overall(F.sum, "weight")
@@ -43,16 +62,27 @@ def exact_summary(histogram: DataFrame, by: Sequence[str], percents: Sequence[in
         weighted_mean("value", "weight").alias("mean_ms"),
         F.max("value").alias("max_ms"),
         *(value_at_percent(each, "seen", "total").alias(percent_name(each)) for each in percents),
+        *extra,
     )
 
 
+def quantile_rows(percents: Sequence[Percent]) -> Column:
+    """Turn the columns ``p05`` and the like into rows of ``quantile`` and ``latency_ms``."""
+
+    def row(percent: Percent) -> Column:
+        quantile = F.lit(float(Decimal(percent) / 100)).alias("quantile")
+        return F.struct(quantile, F.col(percent_name(percent)).alias("latency_ms"))
+
+    return F.inline(F.array(*map(row, percents)))
+
+
 def estimated_quantiles(
-    value: ColumnLike, rank_error: float, percents: Sequence[int] = STANDARD_PERCENTS
+    value: ColumnLike, rank_error: float, percents: Sequence[Percent] = STANDARD_PERCENTS
 ) -> list[Column]:
     """Aggregates ``p05`` and the like from one mergeable sketch, for tables and streams.
 
     Each estimate is a value of the group whose rank is off by at most ``rank_error`` of its size.
     """
-    shares = [percent / 100 for percent in percents]
+    shares = [float(percent / 100) for percent in percents]
     sketch = F.percentile_approx(as_column(value), shares, int(1 / rank_error))
     return [sketch[place].alias(percent_name(each)) for place, each in enumerate(percents)]

@@ -14,7 +14,6 @@ from streamlens.functions.numbers import floor_to, int_div
 from streamlens.operators.fanout import number_copies
 from streamlens.operators.running import after, so_far, with_running
 from streamlens.operators.windows import SlidingWindows
-from streamlens.storage import materialize
 
 # Up to this many windows per pane, copying panes into windows is the cheapest plan.
 MAX_COPIES_PER_PANE = 16
@@ -67,6 +66,13 @@ def window_means(
         .groupBy(*keys, windows.pane(time).alias("pane"))
         .agg(*merged_totals())
     )
+    return means_of_panes(panes, windows, keys, tie)
+
+
+def means_of_panes(
+    panes: DataFrame, windows: SlidingWindows, keys: Sequence[str], tie: str = "ingest_ts"
+) -> DataFrame:
+    """The same from one row of totals per ``pane`` and ``keys``."""
     if windows.overlap == 1:
         return panes.select(F.col("pane").alias("window_start"), *keys, *mean_columns(tie))
     if windows.overlap <= MAX_COPIES_PER_PANE:
@@ -127,12 +133,14 @@ def with_latency(results: DataFrame, emit_time: Column) -> DataFrame:
     return results.withColumn("latency_ms", emit_time - F.col("max_ts"))
 
 
-def fill_silent_windows(means: DataFrame, slide_ms: int, final_end: int) -> DataFrame:
+def fill_silent_windows(
+    means: DataFrame, arrivals: DataFrame, slide_ms: int, final_end: int, size: int
+) -> DataFrame:
     """Report every geo at every slide from its first window to the one that ends at ``final_end``.
 
-    ``means`` holds ``window_end, geo, avg_price, event_count, max_ts, last_arrival`` and is read
-    several times. In the result ``max_ts`` never expires, a silent geo has no mean and a count of
-    0, and ``ingest_ts`` is the latest arrival of any geo in the window's last slide, or 0.
+    ``means`` holds ``window_end, geo, avg_price, event_count, max_ts`` and is read twice. In the
+    result, of roughly ``size`` rows, ``max_ts`` never expires and a silent geo has no mean and a
+    count of 0. ``ingest_ts`` is what ``arrivals`` has for the ``window_end``, or 0.
     """
     end = F.col("window_end")
     slides = int_div(F.coalesce("next_end", F.lit(final_end + slide_ms)) - end, slide_ms)
@@ -144,16 +152,11 @@ def fill_silent_windows(means: DataFrame, slide_ms: int, final_end: int) -> Data
         next_end=after(F.min, end),
     ).withColumn("slides", slides)
     active = F.col("slide") == 0
-    filled = number_copies(materialize(stretches), "slides", "slide").select(
+    filled = number_copies(stretches, "slides", "slide", size).select(
         (end + F.col("slide") * slide_ms).alias("window_end"),
         "geo",
         F.when(active, F.col("avg_price")).alias("avg_price"),
         F.when(active, F.col("event_count")).otherwise(0).alias("event_count"),
         F.col("newest_ever").alias("max_ts"),
     )
-    arrivals = (
-        means.where(F.col("last_arrival") >= end - slide_ms)
-        .groupBy("window_end")
-        .agg(F.max("last_arrival").alias("ingest_ts"))
-    )
     return filled.join(arrivals, "window_end", "left").fillna({"ingest_ts": 0})

@@ -1,6 +1,7 @@
 """Summaries of stored latency feeds, which hold one whole number per line."""
 
 from bisect import bisect_left, bisect_right
+from collections.abc import Sequence
 from functools import reduce
 from itertools import accumulate
 from math import isqrt, sqrt
@@ -11,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.catalog import job
-from streamlens.operators.quantiles import estimated_quantiles, value_counts
+from streamlens.operators.quantiles import (
+    STANDARD_QUANTILES,
+    as_percents,
+    estimated_quantiles,
+    value_counts,
+)
 from streamlens.sources.latencies import latencies_of, parse_latency_lines
 from streamlens.sources.tables import read_table
 from streamlens.storage import materialize
@@ -27,23 +33,25 @@ _CLIPPED_SCHEMA = """
     max_ms long"""
 
 
-def feed_quantiles(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """Each run's counts of good and bad lines, and estimates of the five standard quantiles."""
+def feed_quantiles(
+    lines: DataFrame, strict: bool = False, quantiles: Sequence[float] = STANDARD_QUANTILES
+) -> DataFrame:
+    """Each run's counts of good and bad lines, and estimates of its ``quantiles``."""
     return (
         parse_latency_lines(lines, strict)
         .groupBy("run_id")
         .agg(
             F.count("latency_ms").alias("value_count"),
             F.count_if(F.col("latency_ms").isNull()).alias("bad_lines"),
-            *estimated_quantiles("latency_ms", RANK_ERROR),
+            *estimated_quantiles("latency_ms", RANK_ERROR, as_percents(quantiles)),
         )
     )
 
 
 @job
-def latency_file_quantiles(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The five standard latency quantiles of each run's feed."""
-    return feed_quantiles(read_table(spark, data_dir, "latency_lines"), strict)
+def latency_file_quantiles(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The latency quantiles of each run's feed, by default the five standard ones."""
+    return feed_quantiles(read_table(spark, data_dir, "latency_lines"), **options)
 
 
 def clip_outliers(latencies: DataFrame, max_values: int = MAX_VALUES_PER_TASK) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.functions.clock import hour_label
+from streamlens.session import parallelism
 from streamlens.sinks.tables import replacing
 from streamlens.sources.results import Layout
 
@@ -18,15 +19,20 @@ class TextSink:
 
     With ``max_file_bytes`` a new file starts before one would grow beyond that size. If ``hourly``,
     the batch folders lie in ``hour=...`` folders. These go by a result's ``ingest_ts`` rather than
-    by the wall clock, so that a retried batch lands in the same place.
+    by the wall clock, so that a retried batch lands in the same place. With ``per_interval`` each
+    tumbling window is a batch, and gets the folder ``batch_start=...`` however the input was cut.
     """
 
     layout: Layout
     max_file_bytes: int | None = None
     hourly: bool = False
+    per_interval: bool = False
 
     def write(self, results: DataFrame, folder: str, batch_id: int) -> None:
         partitions = {"batch": F.lit(batch_id)}
+        if self.per_interval:
+            partitions = {"batch_start": F.col("window_start")}
+            results = results.repartition(parallelism(results.sparkSession), "window_start")
         if self.hourly:
             partitions = {"hour": hour_label("ingest_ts"), **partitions}
         columns = {"line": self.layout.line(), **partitions}
@@ -42,6 +48,10 @@ def batch_folders(layout: Layout) -> TextSink:
     return TextSink(layout)
 
 
+def interval_folders(layout: Layout) -> TextSink:
+    return TextSink(layout, per_interval=True)
+
+
 def rotating_files(layout: Layout, max_file_bytes: int = DEFAULT_FILE_BYTES) -> TextSink:
     return TextSink(layout, max_file_bytes)
 

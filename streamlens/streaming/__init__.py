@@ -5,8 +5,8 @@ The jobs of ``(spark, data_dir)`` apply them to the lab's tables, and take these
 
 * ``folder``: where the run keeps its output and checkpoint; name it again to resume.
 * ``batch_bytes``: about how much input a micro-batch takes.
-* ``max_steps`` (replays): pause after this many chunks or reads.
-* ``trigger_ms`` (other runs): keep watching the table for new files.
-* ``live`` (window jobs on wire lines): follow the table on the wall clock instead of replaying it.
+* ``max_steps`` (replays): pause after this many micro-batches.
+* ``trigger_ms``: the time between micro-batches; all but replays then keep watching for new files.
+* ``live`` (window jobs): follow the table on the wall clock instead of replaying it.
 * ``strict`` (jobs that parse lines or match legs): fail on an invalid line or a conflicting leg.
 """

@@ -1,6 +1,10 @@
-"""What all window jobs share: aggregate until a window ends, then publish its results once."""
+"""What all window jobs share: aggregate until a window ends, then publish its results once.
+
+Windows are on arrival time, so an old event is never late: it shows up as latency.
+"""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,35 +14,62 @@ from streamlens.sinks.tables import BatchTable
 from streamlens.sinks.text import TextSink
 from streamlens.sources.wire import valid_events
 from streamlens.streaming.replay import Replay
-from streamlens.streaming.runs import Live, TimedRun
+from streamlens.streaming.runs import END_OF_TIME, Live, TimedRun, latest
+
+
+def timed_run(
+    spark: SparkSession, data_dir: str, name: str, live: bool = False, **options
+) -> TimedRun:
+    """A replay of a table, or with ``live`` a run that follows it on the wall clock."""
+    return (Live if live else Replay).of_table(spark, data_dir, name, **options)
+
+
+def narrow_events(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """The valid events of wire lines, with just the columns that window workloads read."""
+    return valid_events(lines, strict).select("endpoint_id", "ingest_ts", "geo", "price", "ts")
 
 
 def wire_events(
-    spark: SparkSession, data_dir: str, strict: bool = False, live: bool = False, **options
+    spark: SparkSession, data_dir: str, strict: bool = False, **options
 ) -> tuple[TimedRun, DataFrame]:
     """A run over all endpoints' wire lines, and the stream of their valid events."""
-    run = (Live if live else Replay).of_table(spark, data_dir, "wire_lines", **options)
-    return run, valid_events(run.rows, strict)
+    parse = partial(narrow_events, strict=strict)
+    run = timed_run(spark, data_dir, "wire_lines", project=parse, **options)
+    return run, run.rows
 
 
-def closed_windows(
+def publish_windows(
     run: TimedRun,
     rows: DataFrame,
     windows: SlidingWindows,
     keys: Sequence[str],
-    aggregates: Sequence[Column],
+    totals: Sequence[Column],
+    finish: Callable[[DataFrame, Column, int], DataFrame],
+    sink: TextSink | None = None,
 ) -> DataFrame:
-    """A stream of ``window_start, window_end, keys, aggregates`` for each window as it ends.
+    """Total ``rows`` per pane and ``keys``, and publish the windows as they end.
 
-    Windows are on arrival time, so an old event is never late: it shows up as latency.
+    Spark's own sliding aggregation would first copy each row into every window that holds it.
+    Here the work per row is the same however long the window is. ``totals`` must merge their own
+    results, because each micro-batch adds to the panes of open windows that the last one wrote.
+    ``finish`` gets the panes, a test of whether ``window_start`` has just ended, and the batch id.
     """
-    run.fix_settings(windows, *keys)
-    grouped = run.watermarked(rows).groupBy(windows.over("arrival"), *keys).agg(*aggregates)
-    return grouped.select(
-        F.unix_millis("window.start").alias("window_start"),
-        F.unix_millis("window.end").alias("window_end"),
-        *grouped.columns[1:],
-    )
+    pane, fronts = F.col("pane"), {-1: -END_OF_TIME}
+
+    def step(batch: DataFrame, batch_id: int) -> DataFrame:
+        def add_up(parts: DataFrame) -> DataFrame:
+            return parts.groupBy("pane", "is_tick", *keys).agg(*totals)
+
+        fresh = batch.withColumn("pane", windows.pane("ingest_ts"))
+        earlier = run.carried_into(batch_id, like=add_up(fresh))
+        then = (fronts.pop(batch_id - 1, None) or latest(earlier, "pane")) - run.disorder_ms
+        still_open = earlier.where(pane + windows.length_ms > then)
+        panes = run.carry_over(add_up(still_open.union(fresh.select(earlier.columns))), batch_id)
+        fronts[batch_id] = latest(panes, "pane")
+        has_ended = windows.end().between(then + 1, fronts[batch_id] - run.disorder_ms)
+        return finish(panes.where(~F.col("is_tick")).drop("is_tick"), has_ended, batch_id)
+
+    return publish(run, run.with_ticks(rows), step, sink)
 
 
 def publish(
@@ -56,7 +87,7 @@ def publish(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         results = table.append(finish(batch, batch_id), batch_id)
-        if sink and not results.isEmpty():
+        if sink:
             sink.write(results, (run.folder / "text").path, batch_id)
 
     run.consume(stream, write)

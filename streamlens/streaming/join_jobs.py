@@ -8,7 +8,7 @@ of the windows that have ended and hands the cells of open windows on to the nex
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.catalog import job
@@ -19,8 +19,8 @@ from streamlens.operators.windows import STANDARD_WINDOWS, SlidingWindows
 from streamlens.sinks.text import TextSink, batch_folders, rolling_files, rotating_files
 from streamlens.sources.results import PAIR_CSV, PAIR_TUPLE
 from streamlens.sources.tables import read_table
-from streamlens.streaming.closed_windows import publish, wire_events
-from streamlens.streaming.runs import TimedRun, latest
+from streamlens.streaming.closed_windows import publish_windows, wire_events
+from streamlens.streaming.runs import TimedRun
 
 
 @job
@@ -106,19 +106,12 @@ def _publish_pairs(
 ) -> DataFrame:
     """Count equal ``events`` per pane, and publish ``pair_up`` of the cells of ended windows."""
 
-    def step(batch: DataFrame, batch_id: int) -> DataFrame:
-        fresh = batch.withColumns(
-            {"pane": windows.pane("ingest_ts"), "events": F.lit(1).cast("long")}
-        ).drop("ingest_ts")
-        waiting = run.carried_into(batch_id, like=fresh)
-        alike = fresh.unionByName(waiting).groupBy(*fresh.drop("events").columns)
-        cells = run.stage(alike.agg(F.sum("events").alias("events")))
-        then, now = (latest(rows, "pane") - run.disorder_ms for rows in (waiting, cells))
-        run.carry_over(cells.where(F.col("pane") + windows.length_ms > now), batch_id)
-        windowed = windows.assign(cells.where(~F.col("is_tick")), "pane")
-        return pair_up(windowed.where((windows.end() > then) & (windows.end() <= now)))
-
-    return publish(run, run.with_ticks(events), step, sink)
+    def finish(cells: DataFrame, has_ended: Column, _: int) -> DataFrame:
+        return pair_up(windows.assign(cells, "pane").where(has_ended))
+
+    traits, count = events.drop("ingest_ts").columns, F.sum("events").alias("events")
+    rows = events.withColumn("events", F.lit(1))
+    return publish_windows(run, rows, windows, traits, [count], finish, sink)
 
 
 def _both_sides(spark: SparkSession, data_dir: str, **options) -> tuple[TimedRun, DataFrame]:

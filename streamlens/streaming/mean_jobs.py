@@ -1,14 +1,15 @@
 """Sliding mean prices over streams: per key, over all keys, and with silent keys reported."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.catalog import job
+from streamlens.functions.numbers import floor_to
 from streamlens.operators.window_means import (
     fill_silent_windows,
-    mean_columns,
+    means_of_panes,
     merge_means,
     merged_totals,
     with_latency,
@@ -16,13 +17,18 @@ from streamlens.operators.window_means import (
 )
 from streamlens.operators.windows import STANDARD_WINDOWS, SlidingWindows
 from streamlens.sinks.tables import BatchTable, small_table
-from streamlens.sinks.text import TextSink, batch_folders, rolling_files, rotating_files
+from streamlens.sinks.text import (
+    TextSink,
+    batch_folders,
+    interval_folders,
+    rolling_files,
+    rotating_files,
+)
 from streamlens.sources.binary import decode_records
 from streamlens.sources.results import MEAN_CSV, MEAN_TUPLE
 from streamlens.sources.tables import complete
-from streamlens.streaming.closed_windows import closed_windows, publish, wire_events
-from streamlens.streaming.replay import Replay
-from streamlens.streaming.runs import TimedRun, latest
+from streamlens.streaming.closed_windows import publish_windows, timed_run, wire_events
+from streamlens.streaming.runs import END_OF_TIME, TimedRun, latest
 
 BATCH_MS = 2000
 
@@ -44,7 +50,8 @@ def keyed_window_job(spark: SparkSession, data_dir: str, **options) -> DataFrame
 def keyed_batch_job(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Mean price per geo in each two-second batch of arrivals, without sliding windows."""
     run, events = wire_events(spark, data_dir, **options)
-    means = run_keyed_means(run, events, SlidingWindows.tumbling(BATCH_MS))
+    batches = SlidingWindows.tumbling(BATCH_MS)
+    means = run_keyed_means(run, events, batches, interval_folders(MEAN_TUPLE))
     return means.withColumnRenamed("window_start", "batch_start").drop("window_end")
 
 
@@ -63,17 +70,25 @@ def incremental_window_job(spark: SparkSession, data_dir: str, **options) -> Dat
 @job
 def binary_window_job(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The keyed sliding mean, fed by captures of the binary wire format."""
-    run = Replay.of_table(spark, data_dir, "binary_captures", **options)
-    records = decode_records(run.rows).where(F.col("ts").isNotNull())
-    means = run_keyed_means(run, records.withColumnRenamed("geo_index", "geo"))
+
+    def decode(captures: DataFrame) -> DataFrame:
+        records = decode_records(captures).where(F.col("ts").isNotNull())
+        return _measures(records.withColumnRenamed("geo_index", "geo"))
+
+    run = timed_run(spark, data_dir, "binary_captures", project=decode, **options)
+    means = run_keyed_means(run, run.rows)
     return means.withColumnRenamed("geo", "geo_index").drop("window_end")
 
 
 @job
 def window_rollup_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Keyed and global sliding means from one stream of typed events; returns the global ones."""
-    run = Replay.of_table(spark, data_dir, "ad_events", **options)
-    return run_rollup(run, complete(run.rows))
+
+    def usable(events: DataFrame) -> DataFrame:
+        return _measures(complete(events))
+
+    run = timed_run(spark, data_dir, "ad_events", project=usable, **options)
+    return run_rollup(run, run.rows)
 
 
 def run_keyed_means(
@@ -87,7 +102,7 @@ def run_keyed_means(
     def finish(batch: DataFrame, _: int) -> DataFrame:
         return _emitted(run, batch)
 
-    return publish(run, _closed_means(run, events, windows, ["geo"]), finish, sink)
+    return _publish_means(run, events, windows, ["geo"], finish, sink)
 
 
 def run_global_means(
@@ -101,7 +116,7 @@ def run_global_means(
     def finish(batch: DataFrame, _: int) -> DataFrame:
         return _emitted(run, batch.withColumn("geo", F.lit(ALL_GEOS)))
 
-    return publish(run, _closed_means(run, events, windows, []), finish, sink).drop("geo")
+    return _publish_means(run, events, windows, [], finish, sink).drop("geo")
 
 
 def run_incremental_means(
@@ -112,25 +127,37 @@ def run_incremental_means(
 ) -> DataFrame:
     """Publish every geo seen so far at every slide; see :func:`fill_silent_windows`.
 
-    Spark's state holds only open windows. Each micro-batch hands one row per known geo on to the
-    next, dated at the last published slide, from which that batch continues.
+    Each micro-batch reduces the means of the one before to a row per known geo, dated at the last
+    published slide, and continues from there.
     """
-    totals = [*merged_totals(), F.max("ingest_ts").alias("last_arrival")]
-    closed = closed_windows(run, with_totals(_measures(events)), windows, ["geo"], totals)
-    stream = closed.select("window_end", "geo", *mean_columns(), "last_arrival").drop("ingest_ts")
-
-    def fill(batch: DataFrame, batch_id: int) -> DataFrame:
-        known = run.carried_into(batch_id, like=batch.select("geo", "max_ts", "window_end"))
-        means = run.stage(batch.unionByName(known, allowMissingColumns=True))
-        then, now = (latest(rows, "window_end") for rows in (known, means))
-        geos = means.groupBy("geo").agg(F.max("max_ts").alias("max_ts"))
-        run.carry_over(geos.withColumn("window_end", F.lit(now).cast("long")), batch_id)
-        if now == then:
+    run.fix_settings(windows, "incremental")
+    slide, end = windows.slide_ms, F.col("window_end")
+
+    def fill(panes: DataFrame, has_ended: Column, batch_id: int) -> DataFrame:
+        ended = _ended_means(panes, windows, ["geo"], has_ended).drop("window_start", "ingest_ts")
+        earlier = run.carried_into(batch_id, like=ended, name="means")
+        then = latest(earlier, "window_end") if batch_id else -END_OF_TIME
+        known = earlier.groupBy("geo").agg(F.max("max_ts").alias("max_ts"))
+        dated = known.withColumn("window_end", F.lit(then))
+        continued = ended.unionByName(dated, allowMissingColumns=True)
+        means = run.carry_over(continued, batch_id, "means")
+        extent = F.min(end), F.max(end), F.approx_count_distinct("geo", rsd=0.2)
+        first, now, n_geos = means.agg(*extent).first()
+        if now in (None, then):
             return small_table(run.spark, [], _INCREMENTAL_SCHEMA)
-        filled = fill_silent_windows(means, windows.slide_ms, now)
-        return _emitted(run, filled.where(F.col("window_end") > then))
 
-    return publish(run, stream, fill, sink)
+        # The first window that holds a pane has it in its last slide.
+        first_end = floor_to(F.col("pane") - windows.length_ms, slide) + slide + windows.length_ms
+        arrivals = panes.groupBy(first_end.alias("window_end")).agg(
+            F.max("last_arrival").alias("ingest_ts")
+        )
+        size = n_geos * ((now - first) // slide + 1)
+        filled = fill_silent_windows(means, arrivals, slide, now, size)
+        return _emitted(run, filled.where(end > then))
+
+    rows = with_totals(_measures(events)).withColumn("last_arrival", F.col("ingest_ts"))
+    totals = [*merged_totals(), F.max("last_arrival").alias("last_arrival")]
+    return publish_windows(run, rows, windows, ["geo"], totals, fill, sink)
 
 
 def run_rollup(
@@ -160,18 +187,34 @@ def run_rollup(
             "max_ts",
         )
 
-    return publish(run, _closed_means(run, events, windows, ["geo"]), roll_up)
+    return _publish_means(run, events, windows, ["geo"], roll_up)
 
 
 def _measures(events: DataFrame) -> DataFrame:
     return events.select("geo", "price", "ts", "ingest_ts")
 
 
-def _closed_means(
-    run: TimedRun, events: DataFrame, windows: SlidingWindows, keys: Sequence[str]
+def _publish_means(
+    run: TimedRun,
+    events: DataFrame,
+    windows: SlidingWindows,
+    keys: Sequence[str],
+    finish: Callable[[DataFrame, int], DataFrame],
+    sink: TextSink | None = None,
+) -> DataFrame:
+    def roll(panes: DataFrame, has_ended: Column, batch_id: int) -> DataFrame:
+        return finish(_ended_means(panes, windows, keys, has_ended), batch_id)
+
+    run.fix_settings(windows, *keys)
+    rows = with_totals(_measures(events))
+    return publish_windows(run, rows, windows, keys, merged_totals(), roll, sink)
+
+
+def _ended_means(
+    panes: DataFrame, windows: SlidingWindows, keys: Sequence[str], has_ended: Column
 ) -> DataFrame:
-    totals = closed_windows(run, with_totals(_measures(events)), windows, keys, merged_totals())
-    return totals.select("window_start", "window_end", *keys, *mean_columns())
+    means = means_of_panes(panes, windows, keys).where(has_ended)
+    return means.select("window_start", windows.end().alias("window_end"), *means.columns[1:])
 
 
 def _emitted(run: TimedRun, results: DataFrame) -> DataFrame:

@@ -1,46 +1,148 @@
-"""Live quantiles of latencies and delivery delays. A window's state is one small sketch."""
+"""Quantiles of latencies and delivery delays on streams, at any levels."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.catalog import job
-from streamlens.operators.quantiles import estimated_quantiles
+from streamlens.operators.quantiles import (
+    STANDARD_QUANTILES,
+    TAIL_QUANTILES,
+    as_percents,
+    estimated_quantiles,
+    exact_summary,
+    percent_name,
+    quantile_rows,
+)
 from streamlens.operators.windows import STANDARD_WINDOWS, SlidingWindows
+from streamlens.sinks.tables import CondensedTable
 from streamlens.sources.latencies import latencies_of
-from streamlens.streaming.closed_windows import closed_windows, publish
-from streamlens.streaming.replay import Replay
-from streamlens.streaming.runs import TimedRun
+from streamlens.streaming.closed_windows import publish, publish_windows, timed_run
+from streamlens.streaming.runs import Run, TimedRun
 
 SPAN_MS = 2000
 RANK_ERROR = 0.001
 
+_RUNNING_SCHEMA = """
+    run_id long, quantile double, value_count long, last_ingest_ts long, latency_ms long"""
+
 
 @job
 def latency_feed_quantiles(
-    spark: SparkSession, data_dir: str, strict: bool = False, **options
+    spark: SparkSession,
+    data_dir: str,
+    strict: bool = False,
+    quantiles: Sequence[float] = STANDARD_QUANTILES,
+    **options,
 ) -> DataFrame:
-    """The five standard quantiles of each run's latency feed, for every two-second span."""
-    return run_feed_quantiles(Replay.of_table(spark, data_dir, "latency_lines", **options), strict)
+    """The quantiles of each run's latency feed, for every two-second span."""
+    parse = partial(latencies_of, strict=strict)
+    run = timed_run(spark, data_dir, "latency_lines", project=parse, **options)
+    return run_feed_quantiles(run, run.rows, quantiles)
 
 
 @job
-def sliding_delay_quantiles(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The five standard quantiles of the delay from creation to arrival, per sliding window."""
-    return run_delay_quantiles(Replay.of_table(spark, data_dir, "ad_events", **options))
-
-
-def run_feed_quantiles(run: TimedRun, strict: bool = False, span_ms: int = SPAN_MS) -> DataFrame:
-    """Publish the quantiles of a stream of latency lines, per ``run_id`` and span."""
-    measures = [F.count("*").alias("value_count"), *estimated_quantiles("latency_ms", RANK_ERROR)]
-    spans = SlidingWindows.tumbling(span_ms)
-    closed = closed_windows(run, latencies_of(run.rows, strict), spans, ["run_id"], measures)
-    span_start = F.col("window_start").alias("span_start")
-    return publish(run, closed.select("run_id", span_start, *closed.columns[-len(measures) :]))
-
-
-def run_delay_quantiles(run: TimedRun, windows: SlidingWindows = STANDARD_WINDOWS) -> DataFrame:
-    """Publish the quantiles of ``ingest_ts - ts`` of a stream of typed events, per window."""
-    delay = (F.col("ingest_ts") - F.col("ts")).alias("delay")
-    delays = run.rows.where(F.col("ts").isNotNull()).select("ingest_ts", delay)
-    measures = [F.count("*").alias("event_count"), *estimated_quantiles("delay", RANK_ERROR)]
-    return publish(run, closed_windows(run, delays, windows, [], measures).drop("window_end"))
+def sliding_delay_quantiles(
+    spark: SparkSession, data_dir: str, quantiles: Sequence[float] = STANDARD_QUANTILES, **options
+) -> DataFrame:
+    """The quantiles of the delay from creation to arrival, per sliding window."""
+
+    def times(events: DataFrame) -> DataFrame:
+        return events.select("ts", "ingest_ts")
+
+    run = timed_run(spark, data_dir, "ad_events", project=times, **options)
+    return run_delay_quantiles(run, quantiles=quantiles)
+
+
+@job
+def running_quantiles_stream(
+    spark: SparkSession, data_dir: str, quantiles: Sequence[float] = TAIL_QUANTILES, **options
+) -> DataFrame:
+    """Each run's latency quantiles since its start, kept current while its feed grows."""
+    run = Run.of_table(spark, data_dir, "latency_lines", **options)
+    return run_running_quantiles(run, latencies_of(run.rows), quantiles)
+
+
+def run_feed_quantiles(
+    run: TimedRun,
+    latencies: DataFrame,
+    quantiles: Sequence[float] = STANDARD_QUANTILES,
+    span_ms: int = SPAN_MS,
+) -> DataFrame:
+    """Publish quantiles of ``latency_ms`` per ``run_id`` and span. A span's state is one sketch."""
+    percents, spans = as_percents(quantiles), SlidingWindows.tumbling(span_ms)
+    run.fix_settings(spans, percents)
+    estimates = estimated_quantiles("latency_ms", RANK_ERROR, percents)
+    closed = (
+        run.watermarked(latencies)
+        .groupBy("run_id", spans.over("arrival"))
+        .agg(F.count("*").alias("value_count"), *estimates)
+    )
+    span_start = F.unix_millis("window.start").alias("span_start")
+    return publish(run, closed.select("run_id", span_start, *closed.columns[2:]))
+
+
+def run_delay_quantiles(
+    run: TimedRun,
+    windows: SlidingWindows = STANDARD_WINDOWS,
+    quantiles: Sequence[float] = STANDARD_QUANTILES,
+) -> DataFrame:
+    """Publish exact quantiles of ``ingest_ts - ts`` per window, from a histogram of each pane."""
+    percents, weight = as_percents(quantiles), F.sum("weight").alias("weight")
+    run.fix_settings(windows, percents)
+    delay = (F.col("ingest_ts") - F.col("ts")).alias("value")
+    delays = run.rows.dropna(subset="ts").select("ingest_ts", delay, F.lit(1).alias("weight"))
+
+    def summarize(panes: DataFrame, has_ended: Column, _: int) -> DataFrame:
+        ended = windows.assign(panes, "pane").where(has_ended)
+        histogram = ended.groupBy("window_start", "value").agg(weight)
+        return exact_summary(histogram, ["window_start"], percents).select(
+            "window_start", F.col("value_count").alias("event_count"), *map(percent_name, percents)
+        )
+
+    return publish_windows(run, delays, windows, ["value"], [weight], summarize)
+
+
+def run_running_quantiles(
+    run: Run, latencies: DataFrame, quantiles: Sequence[float] = TAIL_QUANTILES
+) -> DataFrame:
+    """Keep exact quantiles per ``run_id`` in ``table``, and return them.
+
+    The table ``histogram`` counts each run's distinct latencies, so no line is read twice. A
+    micro-batch ranks the histograms of only those runs that it has lines of.
+    """
+    percents = as_percents(quantiles)
+    run.fix_settings(percents)
+    last_arrival = F.max("last_ingest_ts").alias("last_ingest_ts")
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        counts = rows.groupBy("run_id", "value").agg(F.sum("weight").alias("weight"), last_arrival)
+        return counts.sortWithinPartitions("run_id")
+
+    def newest(rows: DataFrame) -> DataFrame:
+        state = F.max(F.struct("value_count", "last_ingest_ts", "latency_ms")).alias("state")
+        return rows.groupBy("run_id", "quantile").agg(state).select("run_id", "quantile", "state.*")
+
+    values = latencies.select(
+        "run_id",
+        F.col("latency_ms").alias("value"),
+        F.lit(1).alias("weight"),
+        F.col("ingest_ts").alias("last_ingest_ts"),
+    )
+    histogram = CondensedTable(run.folder / "histogram", add_up(values).schema, add_up)
+    table = CondensedTable(run.folder / "table", _RUNNING_SCHEMA, newest)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        counts = run.stage(add_up(batch))
+        histogram.add(counts, batch_id)
+        in_range = F.col("run_id").between(*counts.agg(F.min("run_id"), F.max("run_id")).first())
+        fed = counts.select("run_id").distinct()
+        touched = histogram.read().where(in_range).join(fed, "run_id", "left_semi")
+        summary = exact_summary(touched, ["run_id"], percents, last_arrival)
+        rows = summary.select("run_id", "value_count", "last_ingest_ts", quantile_rows(percents))
+        table.add(rows, batch_id)
+
+    run.consume(values, update)
+    return table.read()

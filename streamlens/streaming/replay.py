@@ -4,134 +4,198 @@ Windows can end only once all of their rows have been read, so the order of read
 
 * A recording that fits one micro-batch is read at once.
 * One whose files were written roughly in order of arrival is read in place, oldest file first.
-  The watermark is held back by exactly the disorder measured among the files.
-* Any other is first sorted into chunks of consecutive arrival times, which are played in turn.
+  Windows are held open by exactly the disorder measured among the files.
+* Of any other, just what the job needs is sorted into a copy, which any number of runs can play.
 
 Either way no row is late, and the job's state holds a few micro-batches, not the recording.
 """
 
 import math
-from collections.abc import Iterator
 from functools import cached_property
-from itertools import islice
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from streamlens.functions.clock import replay_emit_time
+from streamlens.functions.clock import SECOND_MS, replay_emit_time
 from streamlens.operators.running import so_far, with_running
 from streamlens.session import parallelism
+from streamlens.sources.files import file_stream
 from streamlens.sources.tables import Table
-from streamlens.storage import materialize
+from streamlens.storage import Location, materialize
 from streamlens.streaming.runs import (
     BATCH_BYTES_PER_CORE,
     END_OF_TIME,
     BatchHandler,
+    Projection,
     TimedRun,
     claim_folder,
     default_batch_bytes,
+    keep_unchanged,
 )
 
 # A recording is read in place if its disorder spans at most this many micro-batches.
 MAX_DISORDER_BATCHES = 2
 
-_FEW_BYTES_PER_CORE = 1024 * 1024
 
+class Recording:
+    """A finished ``table`` as a stream in order of arrival. ``folder`` keeps what that takes.
 
-class Replay(TimedRun):
-    """Plays ``recording``. With ``max_steps`` it pauses after that many chunks or reads."""
+    ``project`` parses, filters and narrows the rows, keeping ``ingest_ts``. With ``min_batches``
+    even a small table is spread over that many micro-batches. Once a recording is opened in a
+    folder, its table must stay as it is: rows added later would be behind windows that have ended.
+    """
 
     def __init__(
         self,
-        recording: Table,
-        folder: str | None = None,
+        table: Table,
+        folder: Location,
+        project: Projection = lambda rows: rows,
         batch_bytes: int | None = None,
-        max_steps: int | None = None,
+        min_batches: int = 1,
     ):
-        home = claim_folder(recording.spark, folder)
-        self.spark, self.recording, self.max_steps = recording.spark, recording, max_steps
-        self._size = recording.location.size()
-        self._batch_bytes = batch_bytes or default_batch_bytes(self.spark)
-        self._batches = math.ceil(self._size / self._batch_bytes)
-        self._in_place, self._waiting, self._played, self._ends = (
-            home / "replay" / name for name in ("in-place", "waiting", "played", "ends")
-        )
-        # The way of reading is chosen once, and remembered by which of these folders exists.
-        if self._batches > 1 and not (home / "replay").exists():
+        self.spark, self._table, self._folder, self._project = table.spark, table, folder, project
+        self._in_place, self._sorted = folder / "in-place", folder / "sorted"
+        size = table.location.size()
+        self.batch_bytes = max(1, min(size, batch_bytes or default_batch_bytes(self.spark, size)))
+        self._batches = max(min_batches, math.ceil(size / self.batch_bytes))
+        files = max(size / BATCH_BYTES_PER_CORE, parallelism(self.spark))
+        self._files_per_batch = math.ceil(files / self._batches)
+
+        # The way of reading is chosen once, and remembered by which of the two folders exists.
+        if not folder.exists() and (min_batches > 1 or table.has_hidden_files()):
+            self._sorted.make_folder()
+        elif not folder.exists() and self._batches > 1:
             disorder, span = self._disorder_and_span
             is_orderly = disorder < span * min(MAX_DISORDER_BATCHES / self._batches, 0.5)
-            (self._in_place if is_orderly else self._played).make_folder()
-        super().__init__(self._stream(), home.path)
-
-    @classmethod
-    def of_table(cls, spark: SparkSession, data_dir: str, name: str, **options) -> "Replay":
-        return cls(Table(spark, data_dir, name), **options)
+            (self._in_place if is_orderly else self._sorted).make_folder()
+        self.check_unchanged()
+        if self._sorted.exists() and not self._sorted.is_complete():
+            self._write_sorted_copy()
 
     @property
+    def is_read_at_once(self) -> bool:
+        return not (self._in_place.exists() or self._sorted.exists())
+
+    @cached_property
     def disorder_ms(self) -> int:
         return self._disorder_and_span[0] if self._in_place.exists() else 0
 
-    def emit_time(self, window_end: Column) -> Column:
-        return replay_emit_time(window_end)
+    def stream(self) -> DataFrame:
+        if self._sorted.exists():
+            reader = file_stream(self.spark, maxFilesPerTrigger=self._files_per_batch)
+            columns = self._projected(self._table.read()).schema
+            return reader.schema(columns).parquet(self._sorted.path)
+        limit = {} if self.is_read_at_once else {"maxBytesPerTrigger": self.batch_bytes}
+        return self._projected(self._table.stream(**limit))
 
-    def consume(self, rows: DataFrame, handle: BatchHandler) -> None:
-        for _ in islice(self._release_input(), self.max_steps):
-            super().consume(rows, handle)
-
-    def _stream(self) -> DataFrame:
-        if self._in_place.exists():
-            return self.recording.stream(maxBytesPerTrigger=self._batch_bytes)
-        if self._played.exists():
-            chunks = self.spark.readStream.schema(self.recording.schema)
-            return chunks.parquet(self._played.path, recursiveFileLookup=True)
-        cores, rows = parallelism(self.spark), self.recording.stream()
-        # Spark would read a tiny recording in a task or two, and leave the other cores idle.
-        return rows.repartition(cores) if self._size < _FEW_BYTES_PER_CORE * cores else rows
+    def check_unchanged(self) -> None:
+        source = self._table.location
+        complaint = f"{source.path} has changed since its replay began; replay it in a new folder"
+        keep_unchanged(self._folder / "fingerprint", source.fingerprint(), complaint)
 
-    def _ticks(self) -> DataFrame:
-        self._ends.make_folder()
-        ticks = self.spark.readStream.text(self._ends.path)
-        return ticks.select(F.col("value").cast("long").alias("ingest_ts"))
+    def _projected(self, rows: DataFrame) -> DataFrame:
+        return self._project(rows.select(*self._table.schema.names))
 
     @cached_property
     def _disorder_and_span(self) -> tuple[int, int]:
         """How far a row can be behind one read before it, and how long the recording is."""
-        written = self.recording.written_ts().alias("written_ts")
         files = (
-            self.recording.read()
-            .groupBy(written)
+            self._table.read()
+            .groupBy(self._table.written_ts().alias("written_ts"))
             .agg(F.min("ingest_ts").alias("first"), F.max("ingest_ts").alias("last"))
         )
         fronts = with_running(materialize(files), [], "written_ts", front=so_far(F.max, "last"))
         disorder, span = F.max(F.col("front") - F.col("first")), F.max("last") - F.min("first")
         return fronts.agg(F.zeroifnull(disorder), F.zeroifnull(span)).first()
 
-    def _release_input(self) -> Iterator[None]:
-        """Show the stream its input step by step, pausing after each; the last step ends time."""
-        if self._in_place.exists():
-            yield
-        chunks = self._unplayed_chunks() if self._played.exists() else []
-        for name in chunks:
-            (self._waiting / name).move_to(self._played / name)
-            if name != chunks[-1]:
-                yield
-        # A restarted stream ends windows only when it gets input, so each attempt sends a new tick.
-        (self._ends / f"{len(self._ends.names())}.txt").write_text(str(END_OF_TIME))
-        yield
-
-    def _unplayed_chunks(self) -> list[str]:
-        if not self._waiting.is_complete():
-            self._sort_into_chunks()
-            self._waiting.mark_complete()
-        names = [name for name in self._waiting.names() if name.startswith("chunk=")]
-        return sorted(names, key=lambda name: int(name.removeprefix("chunk=")))
-
-    def _sort_into_chunks(self) -> None:
-        rows = self.recording.read()
-        files = max(self._size / BATCH_BYTES_PER_CORE, parallelism(self.spark))
-        files_each = math.ceil(files / self._batches)
-        # The hash splits even a millisecond in which very many rows arrived.
-        order = ["ingest_ts", F.xxhash64(*rows.columns)]
-        ranges = rows.repartitionByRange(self._batches * files_each, *order)
-        chunked = ranges.withColumn("chunk", F.floor(F.spark_partition_id() / files_each))
-        chunked.write.parquet(self._waiting.path, "overwrite", "chunk")
+    def _write_sorted_copy(self) -> None:
+        """Streams read the oldest file first, so the files are dated in the order of their rows."""
+        undated = self._folder / "undated"
+        if not undated.is_complete():
+            rows = self._projected(self._table.read())
+            # The hash splits even a millisecond in which very many rows arrived.
+            order = ["ingest_ts", F.xxhash64(*rows.columns)]
+            ranges = rows.repartitionByRange(self._batches * self._files_per_batch, *order)
+            ranges.write.option("maxRecordsPerFile", 0).parquet(undated.path, "overwrite")
+            undated.mark_complete()
+        names = (name for name in undated.names() if name.startswith("part-"))
+        for number, name in sorted((int(name.split("-")[1]), name) for name in names):
+            # Object stores ignore the date, but date a file anew when it is moved.
+            (undated / name).set_written_ts((number + 1) * SECOND_MS)
+            (undated / name).move_to(self._sorted / name)
+        self._sorted.mark_complete()
+
+
+class Replay(TimedRun):
+    """Plays ``recording``, with at least ``trigger_ms`` between micro-batches if that is given.
+
+    With ``max_steps`` it pauses after that many micro-batches.
+    """
+
+    def __init__(
+        self,
+        recording: Recording,
+        folder: str | None = None,
+        max_steps: int | None = None,
+        trigger_ms: int | None = None,
+    ):
+        super().__init__(recording.stream(), folder, trigger_ms, recording.batch_bytes)
+        self.recording, self.max_steps = recording, max_steps
+        self._ends = self.folder / "ends"
+
+    @classmethod
+    def of_table(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        name: str,
+        project: Projection = lambda rows: rows,
+        batch_bytes: int | None = None,
+        folder: str | None = None,
+        **options,
+    ) -> "Replay":
+        home = claim_folder(spark, folder)
+        recording = Recording(Table(spark, data_dir, name), home / "replay", project, batch_bytes)
+        return cls(recording, home.path, **options)
+
+    @property
+    def disorder_ms(self) -> int:
+        return self.recording.disorder_ms
+
+    def emit_time(self, window_end: Column) -> Column:
+        return replay_emit_time(window_end)
+
+    def consume(self, rows: DataFrame, handle: BatchHandler) -> None:
+        steps_left = math.inf if self.max_steps is None else self.max_steps
+
+        def step(batch: DataFrame, batch_id: int) -> None:
+            nonlocal steps_left
+            steps_left -= 1
+            if steps_left < 0:
+                # Spark then leaves this batch uncommitted, and offers it again after a restart.
+                raise InterruptedError("the replay pauses before this batch")
+            handle(batch, batch_id)
+
+        try:
+            if not self.recording.is_read_at_once:
+                super().consume(rows, step)
+            # A restarted stream ends windows only when it gets input, so each attempt sends a tick.
+            (self._ends / f"{len(self._ends.names())}.txt").write_text(str(END_OF_TIME))
+            super().consume(rows, step)
+        except StreamingQueryException:
+            if steps_left >= 0:
+                raise
+        self.recording.check_unchanged()
+
+    def _wait(self, query: StreamingQuery) -> None:
+        if self.trigger_ms is None:
+            query.awaitTermination()
+        else:
+            query.processAllAvailable()
+
+    def _ticks(self) -> DataFrame:
+        self._ends.make_folder()
+        ticks = file_stream(self.spark).text(self._ends.path)
+        return ticks.select(F.col("value").cast("long").alias("ingest_ts"))

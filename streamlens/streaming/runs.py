@@ -24,12 +24,15 @@ from streamlens.sources.tables import Table
 from streamlens.storage import Location, new_folder
 
 BatchHandler = Callable[[DataFrame, int], None]
+Projection = Callable[[DataFrame], DataFrame]
 StopRule = Callable[[list[StreamingQueryProgress]], bool]
 
 # Later than any arrival. A replay's last tick carries it, which ends all windows.
 END_OF_TIME = 10**15
 
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+# However few cores a cluster starts with, a stored table takes no more micro-batches than this.
+MAX_DEFAULT_BATCHES = 500
 
 _POLL_SECONDS = 0.1
 _RUN_MARK = "_streamlens_run"
@@ -40,18 +43,27 @@ _STREAM_SETTINGS = {
     ),
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
 class Run:
-    """Consumes the stream ``rows``: what is there now, or for ever if ``trigger_ms`` is given."""
+    """Consumes the stream ``rows``: what is there now, or for ever if ``trigger_ms`` is given.
 
-    def __init__(self, rows: DataFrame, folder: str | None = None, trigger_ms: int | None = None):
+    ``batch_bytes``, the input of a micro-batch, decides how many partitions its state gets.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        folder: str | None = None,
+        trigger_ms: int | None = None,
+        batch_bytes: int = 0,
+    ):
         self.rows = rows
         self.spark = rows.sparkSession
         self.folder = claim_folder(self.spark, folder)
         self.trigger_ms = trigger_ms
+        self._partitions = max(parallelism(self.spark), batch_bytes // BATCH_BYTES_PER_CORE)
 
     @classmethod
     def of_table(
@@ -59,12 +71,16 @@ class Run:
         spark: SparkSession,
         data_dir: str,
         name: str,
+        project: Projection = lambda rows: rows,
         batch_bytes: int | None = None,
         **options,
     ) -> "Run":
-        """A run over those files of a table that it has not seen before."""
-        limit = batch_bytes or default_batch_bytes(spark)
-        return cls(Table(spark, data_dir, name).stream(maxBytesPerTrigger=limit), **options)
+        """A run over ``project`` of those files of a table that it has not seen before."""
+        table = Table(spark, data_dir, name)
+        size = table.location.size()
+        limit = batch_bytes or default_batch_bytes(spark, size)
+        rows = project(table.stream(maxBytesPerTrigger=limit))
+        return cls(rows, batch_bytes=min(size, limit), **options)
 
     def consume(self, rows: DataFrame, handle: BatchHandler) -> None:
         """Hand each micro-batch of ``rows``, a stream derived from this run's, to ``handle``."""
@@ -76,11 +92,8 @@ class Run:
 
     def fix_settings(self, *settings: object) -> None:
         """Refuse to resume with other ``settings``: saved state would silently change meaning."""
-        marks = self.folder / "settings"
-        mark = sha256(repr(settings).encode()).hexdigest()
-        if marks.names() not in ([], [mark]):
-            raise ValueError(f"the run in {self.folder.path} began with other settings")
-        (marks / mark).write_text()
+        complaint = f"the run in {self.folder.path} began with other settings"
+        keep_unchanged(self.folder / "settings", settings, complaint)
 
     def stage(self, batch: DataFrame, name: str = "staged") -> DataFrame:
         """Write a micro-batch out so that it can be read several times and planned by its size."""
@@ -88,15 +101,15 @@ class Run:
         batch.write.mode("overwrite").parquet(folder)
         return self.spark.read.schema(batch.schema).parquet(folder)
 
-    def carry_over(self, rows: DataFrame, batch_id: int) -> None:
-        """Leave ``rows`` for the next micro-batch. Two folders alternate, so a retry is safe."""
-        self.stage(rows, f"carried-{batch_id % 2}")
+    def carry_over(self, rows: DataFrame, batch_id: int, name: str = "carried") -> DataFrame:
+        """Stage ``rows`` for the next batch too. Two folders alternate, so a retry is safe."""
+        return self.stage(rows, f"{name}-{batch_id % 2}")
 
-    def carried_into(self, batch_id: int, like: DataFrame) -> DataFrame:
+    def carried_into(self, batch_id: int, like: DataFrame, name: str = "carried") -> DataFrame:
         """The rows that the previous micro-batch left, which have the columns of ``like``."""
         if batch_id == 0:
             return small_table(self.spark, [], like.schema)
-        folder = self.folder / "work" / f"carried-{(batch_id - 1) % 2}"
+        folder = self.folder / "work" / f"{name}-{(batch_id - 1) % 2}"
         return self.spark.read.schema(like.schema).parquet(folder.path)
 
     def _wait(self, query: StreamingQuery) -> None:
@@ -108,7 +121,7 @@ class Run:
             writer.trigger(availableNow=True)
         else:
             writer.trigger(processingTime=f"{self.trigger_ms} milliseconds")
-        state_partitions = {"spark.sql.shuffle.partitions": str(parallelism(self.spark))}
+        state_partitions = {"spark.sql.shuffle.partitions": str(self._partitions)}
         with defaults(self.spark, _STREAM_SETTINGS | state_partitions):
             return writer.start(checkpointLocation=(self.folder / "checkpoint").path)
 
@@ -161,8 +174,10 @@ class Live(TimedRun):
         folder: str | None = None,
         trigger_ms: int = 1000,
         stop: StopRule | None = None,
+        batch_bytes: int = 0,
     ):
-        super().__init__(rows.withColumn("ingest_ts", batch_clock()), folder, trigger_ms)
+        stamped = rows.withColumn("ingest_ts", batch_clock())
+        super().__init__(stamped, folder, trigger_ms, batch_bytes)
         self.stop = stop
         self.progress: list[StreamingQueryProgress] = []
 
@@ -181,6 +196,10 @@ class Live(TimedRun):
         return beats.load(rowsPerBatch=1, numPartitions=1).select(batch_clock().alias("ingest_ts"))
 
 
+def began_ms(batch: StreamingQueryProgress) -> float:
+    return datetime.fromisoformat(batch.timestamp).timestamp() * 1000
+
+
 def after_batches(count: int) -> StopRule:
     """Stop a live run once it has finished ``count`` micro-batches in all."""
     return lambda progress: bool(progress) and progress[-1].batchId + 1 >= count
@@ -190,9 +209,6 @@ def after_silence(silence_ms: int) -> StopRule:
     """Stop a live run once it has handled a pause in its input of at least ``silence_ms``."""
     last_input_ms = 0.0
 
-    def began_ms(batch: StreamingQueryProgress) -> float:
-        return datetime.fromisoformat(batch.timestamp).timestamp() * 1000
-
     def is_over(progress: list[StreamingQueryProgress]) -> bool:
         nonlocal last_input_ms
         if len(progress) < 2:
@@ -221,5 +237,14 @@ def claim_folder(spark: SparkSession, folder: str | None) -> Location:
     return home
 
 
-def default_batch_bytes(spark: SparkSession) -> int:
-    return BATCH_BYTES_PER_CORE * parallelism(spark)
+def keep_unchanged(marks: Location, value: object, complaint: str) -> None:
+    """Remember ``value`` in the folder ``marks``, and fail if that remembers another."""
+    mark = sha256(repr(value).encode()).hexdigest()
+    if not (earlier := marks.names()):
+        (marks / mark).write_text()
+    elif earlier != [mark]:
+        raise ValueError(complaint)
+
+
+def default_batch_bytes(spark: SparkSession, table_bytes: int) -> int:
+    return max(BATCH_BYTES_PER_CORE * parallelism(spark), table_bytes // MAX_DEFAULT_BATCHES)

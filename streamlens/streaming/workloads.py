@@ -15,12 +15,13 @@ from streamlens.sinks.text import (
     DEFAULT_FILE_BYTES,
     TextSink,
     batch_folders,
+    interval_folders,
     rolling_files,
     rotating_files,
 )
 from streamlens.sources.results import MEAN_CSV, MEAN_TUPLE, PAIR_CSV, PAIR_TUPLE, Layout
-from streamlens.sources.tables import read_table
-from streamlens.sources.wire import valid_events
+from streamlens.sources.tables import Table, read_table
+from streamlens.streaming.closed_windows import narrow_events
 from streamlens.streaming.intake_jobs import run_drain
 from streamlens.streaming.join_jobs import run_incremental_join, run_windowed_join
 from streamlens.streaming.mean_jobs import (
@@ -29,8 +30,8 @@ from streamlens.streaming.mean_jobs import (
     run_incremental_means,
     run_keyed_means,
 )
-from streamlens.streaming.replay import Replay
-from streamlens.streaming.runs import TimedRun, claim_folder
+from streamlens.streaming.replay import Recording, Replay
+from streamlens.streaming.runs import Run, TimedRun, claim_folder
 
 KEYED = "KeyedWindowedAggregation"
 GLOBAL = "GlobalWindowedAggregation"
@@ -67,6 +68,7 @@ class Workload:
     filter_factor: int | None = None
     style: str = MICROBATCH
     max_file_kb: int = DEFAULT_FILE_BYTES // 1024
+    flush_ms: int | None = None
     strict: bool = False
 
     def __post_init__(self):
@@ -74,6 +76,9 @@ class Workload:
             raise ValueError(f"the use case {self.usecase!r} is none of {', '.join(USECASES)}")
         if self.style not in STYLES:
             raise ValueError(f"the style {self.style!r} is none of {', '.join(STYLES)}")
+        for setting in ("max_file_kb", "flush_ms"):
+            if getattr(self, setting) is not None and self._needed(setting) < 0:
+                raise ValueError(f"{setting} must not be negative")
         if self.usecase != DRAIN:
             self.windows()
         if self.usecase == JOIN and self.style != TOPOLOGY:
@@ -85,7 +90,7 @@ class Workload:
         return cls(**{f.name: config[f.name] for f in fields(cls) if f.name in config})
 
     def windows(self) -> SlidingWindows:
-        if self.usecase == KEYED and self.style == MICROBATCH and not self._needed("use_window"):
+        if self._is_per_batch():
             return SlidingWindows.tumbling(self._needed("batch_ms"))
         return SlidingWindows(self._needed("window_ms"), self._needed("slide_ms"))
 
@@ -94,15 +99,17 @@ class Workload:
         return Thinning(self._needed("filter_factor"), clock)
 
     def trigger_ms(self) -> int:
-        """How often a live run starts a micro-batch."""
+        """How often a live run starts a micro-batch, and so flushes its results."""
+        if self.flush_ms and (self.style != MICROBATCH or not self.batch_ms):
+            return self.flush_ms
         return self.batch_ms if self.batch_ms and self.batch_ms > 0 else BATCH_MS
 
     def execute(self, run: TimedRun, endpoints: DataFrame) -> DataFrame:
-        """Run over the wire lines of ``run`` and return the results that were written."""
+        """Run over the wire lines or parsed events of ``run``, and return what was written."""
         if self.usecase == DRAIN:
             return run_drain(run).limit(0)
-        events, windows = valid_events(run.rows, self.strict), self.windows()
-        file_bytes = self.max_file_kb * 1024
+        events = narrow_events(run.rows, self.strict) if "line" in run.rows.columns else run.rows
+        windows, file_bytes = self.windows(), self.max_file_kb * 1024
         if self.usecase == GLOBAL:
             return run_global_means(run, events, windows, rolling_files(MEAN_TUPLE, file_bytes))
         if self.usecase == KEYED and self.style == TOPOLOGY:
@@ -117,7 +124,10 @@ class Workload:
     def _tuple_sink(self, layout: Layout) -> TextSink:
         if self.style == CONTINUOUS:
             return rolling_files(layout, self.max_file_kb * 1024)
-        return batch_folders(layout)
+        return interval_folders(layout) if self._is_per_batch() else batch_folders(layout)
+
+    def _is_per_batch(self) -> bool:
+        return self.usecase == KEYED and self.style == MICROBATCH and not self._needed("use_window")
 
     def _needed(self, setting: str) -> int | bool:
         value = getattr(self, setting)
@@ -128,21 +138,32 @@ class Workload:
 
 @job
 def configured_jobs(
-    spark: SparkSession, data_dir: str, folder: str | None = None, **options
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    batch_bytes: int | None = None,
+    **options,
 ) -> DataFrame:
     """Run every usable row of ``job_configs`` over the wire lines and report what each wrote.
 
     All configurations are checked before any input is read. Each accepted one runs in its own
-    folder ``config=<id>``. The table ``report`` also says why the others were rejected.
+    folder ``config=<id>``. If the recording has to be sorted, that is done once for all of them.
+    The table ``report`` also says why the others were rejected.
     """
     home = claim_folder(spark, folder)
     accepted, rejected = check_configs(read_table(spark, data_dir, "job_configs"))
     endpoints = read_table(spark, data_dir, "endpoints")
+    if any(workload.usecase != DRAIN for workload in accepted.values()):
+        table = Table(spark, data_dir, "wire_lines")
+        recording = Recording(table, home / "replay", narrow_events, batch_bytes)
 
     def execute(config_id: int) -> tuple:
-        own = home / f"config={config_id}"
-        run = Replay.of_table(spark, data_dir, "wire_lines", folder=own.path, **options)
-        return config_id, "ok", accepted[config_id].execute(run, endpoints).count(), None
+        workload, own = accepted[config_id], (home / f"config={config_id}").path
+        if workload.usecase == DRAIN:
+            run = Run.of_table(spark, data_dir, "wire_lines", batch_bytes=batch_bytes, folder=own)
+        else:
+            run = Replay(recording, own, **options)
+        return config_id, "ok", workload.execute(run, endpoints).count(), None
 
     with ThreadPoolExecutor(CONCURRENT_WORKLOADS) as pool:
         lines = list(pool.map(execute, accepted))

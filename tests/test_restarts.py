@@ -2,27 +2,30 @@
 
 import os
 import random
+import time
 from itertools import count
-from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from streamlens.catalog import all_jobs
 from streamlens.session import defaults
-from streamlens.sinks.tables import BatchTable, MergedTable
+from streamlens.sinks.tables import BatchTable, CondensedTable
 from streamlens.sinks.text import TextSink
 from tests.awkward_lab import BORDER_MS, awkward_tables
 from tests.support import (
     assert_matches_definition,
     assert_same_rows,
     defined,
+    share_of,
     text_lines,
     write_rows,
     write_tables,
 )
 
 JOBS = all_jobs()
+MONTH_SECONDS = 30 * 86_400
 
 REPLAYS = {
     "keyed_window_job": "wire_lines",
@@ -32,7 +35,6 @@ REPLAYS = {
     "windowed_join_job": "wire_lines",
     "windowed_join_rolling_job": "wire_lines",
     "incremental_join_job": "wire_lines",
-    "intake_sessions_stream": "wire_lines",
     "configured_jobs": "wire_lines",
     "binary_window_job": "binary_captures",
     "window_rollup_stream": "ad_events",
@@ -41,6 +43,8 @@ REPLAYS = {
 FOLLOWERS = {
     "parse_events": "wire_lines",
     "drain_job": "wire_lines",
+    "intake_sessions_stream": "wire_lines",
+    "running_quantiles_stream": "latency_lines",
     "throughput_per_second": "ad_events",
     "event_time_window_stream": "ad_events",
     "latest_event_upsert": "ad_events",
@@ -54,10 +58,6 @@ SIDE_TABLES = {
 }
 
 
-def share_of(lab: str, table: str, pieces: int) -> int:
-    return Path(lab, f"{table}.parquet").stat().st_size // pieces + 1
-
-
 def crash_after(monkeypatch, owner: type, method: str, call: int) -> None:
     """Make ``method`` fail once, after it has done its work for the ``call``-th time."""
     original, calls = getattr(owner, method), []
@@ -93,7 +93,7 @@ def test_paused_replay_resumes(spark, awkward_lab, tmp_path, ahead, request, nam
 
 @pytest.mark.parametrize(
     "name",
-    ["incremental_window_job", "windowed_join_job", "intake_sessions_stream", "single_join_stream"],
+    ["incremental_window_job", "windowed_join_job", "keyed_window_job", "single_join_stream"],
 )
 def test_roughly_ordered_files_are_replayed_in_place(spark, tmp_path, ahead, request, name):
     def check(name):
@@ -110,24 +110,28 @@ def test_roughly_ordered_files_are_replayed_in_place(spark, tmp_path, ahead, req
 
         third = sum(each.stat().st_size for each in file.parent.iterdir()) // 3
         options = {"folder": str(lab / "run"), "batch_bytes": third}
-        early = JOBS[name](spark, str(lab), max_steps=1, **options).count()
+        JOBS[name](spark, str(lab), folder=str(lab / "whole"), batch_bytes=third)
+        steps = len(list((lab / "whole" / "checkpoint" / "commits").glob("[0-9]*")))
+        early = JOBS[name](spark, str(lab), max_steps=steps - 1, **options).count()
         final = JOBS[name](spark, str(lab), **options)
         assert_matches_definition(final, lab, name)
         assert final.count() / 2 < early < final.count()
-        assert not (lab / "run" / "replay" / "played").exists()
+        assert not (lab / "run" / "replay" / "sorted").exists()
 
     ahead(request.node, check)
 
 
 @pytest.mark.parametrize("name", FOLLOWERS)
-def test_each_new_file_counts_once(spark, tmp_path, ahead, request, name):
+def test_each_new_file_counts_once_however_old(spark, tmp_path, ahead, request, name):
     def check(name):
         table, lab = FOLLOWERS[name], tmp_path / name
         rows = awkward_tables()[table]
         random.Random(name).shuffle(rows)
         for files in ([0, 1], [2], []):
             for number in files:
-                write_rows(lab / f"{table}.parquet" / f"{number}.parquet", table, rows[number::3])
+                file = lab / f"{table}.parquet" / f"{number}.parquet"
+                write_rows(file, table, rows[number::3])
+                os.utime(file, (time.time() - number * MONTH_SECONDS,) * 2)
             result = JOBS[name](spark, str(lab), folder=str(lab / "run"), batch_bytes=1)
             assert_matches_definition(result, lab, name)
 
@@ -155,28 +159,74 @@ def test_replay_survives_a_crash(spark, awkward_lab, tmp_path, monkeypatch, name
 
 
 @pytest.mark.parametrize(
-    ("name", "method", "call"),
-    [("throughput_per_second", "merge", 2), ("resend_dedup_stream", "append", 1)],
+    ("name", "method"), [("throughput_per_second", "add"), ("resend_dedup_stream", "_write")]
 )
-def test_repeated_batch_changes_nothing(spark, tmp_path, monkeypatch, name, method, call):
+def test_repeated_batch_changes_nothing(spark, tmp_path, monkeypatch, name, method):
     rows = awkward_tables()["ad_events"]
     for half in range(2):
         write_rows(tmp_path / "ad_events.parquet" / f"{half}.parquet", "ad_events", rows[half::2])
     options = {"folder": str(tmp_path / "run"), "batch_bytes": 1}
-    crash_after(monkeypatch, MergedTable, method, call)
+    crash_after(monkeypatch, CondensedTable, method, call=2)
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         JOBS[name](spark, str(tmp_path), **options)
 
     assert_matches_definition(JOBS[name](spark, str(tmp_path), **options), tmp_path, name)
 
 
+def test_late_line_joins_two_sessions(spark, tmp_path):
+    def sessions(file, *arrivals):
+        rows = [(0, 1, arrival, None) for arrival in arrivals]
+        write_rows(tmp_path / "wire_lines.parquet" / file, "wire_lines", rows)
+        return JOBS["intake_sessions_stream"](spark, str(tmp_path), folder=str(tmp_path / "run"))
+
+    assert_same_rows(sessions("a", 0, 12_000), [(1, 0, 0, 1, None), (1, 12_000, 12_000, 1, 12_000)])
+    joined = [(1, 0, 12_000, 3, None), (1, 100_000, 100_000, 1, 88_000)]
+    assert_same_rows(sessions("b", 6000, 100_000), joined)
+
+
+@pytest.mark.parametrize("batch_bytes", [None, 1000])
+def test_replay_refuses_a_recording_that_has_grown(spark, tmp_path, batch_bytes):
+    def replay(file):
+        line = '{"key":"QX","value":"1","ts":"2"}'
+        write_rows(tmp_path / "wire_lines.parquet" / file, "wire_lines", [(0, 1, 5, line)])
+        options = {"folder": str(tmp_path / "run"), "batch_bytes": batch_bytes}
+        return JOBS["keyed_batch_job"](spark, str(tmp_path), **options)
+
+    assert replay("a").count() == 1
+    with pytest.raises(ValueError, match="has changed since its replay began"):
+        replay("b")
+
+
+@pytest.mark.parametrize("name", ["resend_dedup_stream", "throughput_per_second"])
+def test_upserts_cost_what_their_batches_bring(spark, data_root, tmp_path, monkeypatch, name):
+    events = pq.read_table(data_root / "sf0.01" / "ad_events.parquet").sort_by("ingest_ts")
+    (tmp_path / "ad_events.parquet").mkdir()
+    size = len(events) // 12 + 1
+    for number in range(12):
+        file = tmp_path / "ad_events.parquet" / f"{number}.parquet"
+        pq.write_table(events.slice(number * size, size), file)
+
+    write, rows_read = CondensedTable._write, []
+
+    def counted(table, rows, *batches):
+        rows_read.append(rows.count())
+        return write(table, rows, *batches)
+
+    monkeypatch.setattr(CondensedTable, "_write", counted)
+    result = JOBS[name](spark, str(tmp_path), folder=str(tmp_path / "run"), batch_bytes=1)
+    assert_matches_definition(result, tmp_path, name)
+    assert len(rows_read) > 12 and sum(rows_read) < 2.5 * 12 * rows_read[0]
+    assert len(list((tmp_path / "run" / "table").glob("batches-*"))) < 6
+
+
 def test_replay_stopped_just_before_its_last_windows_still_ends_them(spark, awkward_lab, tmp_path):
     # Without this batch the run looks like one that died right after taking in its last input.
     with defaults(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        JOBS["global_window_job"](spark, awkward_lab, folder=str(tmp_path))
+        assert JOBS["latency_feed_quantiles"](spark, awkward_lab, folder=str(tmp_path)).isEmpty()
+    uninterrupted = JOBS["latency_feed_quantiles"](spark, awkward_lab)
     for _ in range(2):
-        resumed = JOBS["global_window_job"](spark, awkward_lab, folder=str(tmp_path))
-        assert_matches_definition(resumed, awkward_lab, "global_window_job")
+        resumed = JOBS["latency_feed_quantiles"](spark, awkward_lab, folder=str(tmp_path))
+        assert_same_rows(resumed, uninterrupted)
 
 
 @pytest.mark.parametrize(

@@ -36,8 +36,9 @@ def replay(spark, tmp_path):
             for endpoint, events in enumerate(endpoints)
             for geo, price, ts, arrival in events
         ]
-        lab = write_tables(tmp_path, wire_lines=lines)
-        run, events = wire_events(spark, lab, folder=str(tmp_path / "run"))
+        if not (tmp_path / "run").exists():
+            write_tables(tmp_path, wire_lines=lines)
+        run, events = wire_events(spark, str(tmp_path), folder=str(tmp_path / "run"))
         return run, events.withColumn("is_left", events.endpoint_id == 0)
 
     return start
