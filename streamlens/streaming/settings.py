@@ -1,5 +1,6 @@
-"""The settings file of a live measuring run: which workload, from which sources, to where."""
+"""The settings file of a measuring run: which workload, from which sources, to where."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from streamlens.sources.live import line_stream, union_sources
 from streamlens.streaming.runs import Live, StopRule
-from streamlens.streaming.workloads import Workload
+from streamlens.streaming.workloads import CONTINUOUS, MICROBATCH, TOPOLOGY, Workload
 
 # The keys that labs' settings files use, and the workload's setting that each one gives.
 WORKLOAD_KEYS = {
@@ -20,23 +21,53 @@ WORKLOAD_KEYS = {
     "spark.window.use": "use_window",
     "join.filter.factor": "filter_factor",
     "output.batchsize.kb": "max_file_kb",
+    "flush.rate": "flush_ms",
     "datasource.strict": "strict",
 }
+# The key of the output folder for each style, and of the file system that a bare path lies on.
+OUTPUT_KEYS = {MICROBATCH: "spark.output", CONTINUOUS: "flink.output", TOPOLOGY: "storm.output"}
+FILE_SYSTEM_KEY = "output.hdfs.url"
+SOURCE_KEYS = ("datasourcesocket.hosts", "datasourcesocket.ports", "datasource.folders")
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class LiveSettings:
-    """``sources`` holds each source's address with its position, which decides its join side."""
+class RunSettings:
+    """A workload, its ``output`` folder if one is named, and the keys that were ``ignored``."""
 
     workload: Workload
-    sources: tuple[tuple[str, int], ...]
     output: str | None
+    ignored: tuple[str, ...]
 
     @classmethod
-    def of(cls, settings: Mapping) -> "LiveSettings":
-        """Check a file's settings. Every port of every host is a source, and so is every folder."""
+    def of(cls, settings: Mapping) -> "RunSettings":
+        """Check a file's settings, and log a warning that names the keys without effect.
+
+        The output folder is that of the workload's style, or else the first other one.
+        """
         known = WORKLOAD_KEYS.keys() & settings.keys()
-        given = {WORKLOAD_KEYS[key]: _typed(settings[key]) for key in known}
+        workload = Workload(**{WORKLOAD_KEYS[key]: _typed(settings[key]) for key in known})
+        keys = OUTPUT_KEYS[workload.style], *OUTPUT_KEYS.values()
+        output = next((str(settings[key]) for key in keys if settings.get(key)), None)
+        if output and ":" not in output and settings.get(FILE_SYSTEM_KEY):
+            output = f"{settings[FILE_SYSTEM_KEY].removesuffix('/')}/{output.removeprefix('/')}"
+        unknown = settings.keys() - {*WORKLOAD_KEYS, *keys, FILE_SYSTEM_KEY, *SOURCE_KEYS}
+        if ignored := tuple(sorted(map(str, unknown))):
+            log.warning("these settings are unknown and have no effect: %s", ", ".join(ignored))
+        return cls(workload, output, ignored)
+
+
+@dataclass(frozen=True)
+class LiveSettings(RunSettings):
+    """``sources`` holds each source's address with its position, which decides its join side."""
+
+    sources: tuple[tuple[str, int], ...]
+
+    @classmethod
+    def of(cls, settings: Mapping) -> "LiveSettings":
+        """Every port of every host is a source, and so is every folder."""
+        run = RunSettings.of(settings)
         sockets = [
             (f"tcp://{host}:{port}", position)
             for host in settings.get("datasourcesocket.hosts", [])
@@ -45,7 +76,7 @@ class LiveSettings:
         folders = [(path, at) for at, path in enumerate(settings.get("datasource.folders", []))]
         if not sockets + folders:
             raise ValueError("the settings name neither hosts and ports nor folders to read")
-        return cls(Workload(**given), (*sockets, *folders), settings.get("spark.output"))
+        return cls(run.workload, run.output, run.ignored, (*sockets, *folders))
 
     def execute(self, spark: SparkSession, stop: StopRule | None = None) -> DataFrame:
         addresses, positions = zip(*self.sources)

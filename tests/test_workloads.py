@@ -5,11 +5,25 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from streamlens.operators.windows import SlidingWindows
+from streamlens.plans.runs.feeds import latency_file_quantiles
 from streamlens.plans.runs.merges import merge_result_files
+from streamlens.plans.windows.means import replayed_means
 from streamlens.sources.tables import read_table
+from streamlens.sources.wire import valid_events
+from streamlens.streaming.closed_windows import wire_events
+from streamlens.streaming.join_evaluation import evaluate_join_run, join_run_evaluation
+from streamlens.streaming.mean_jobs import keyed_batch_job, run_keyed_means
 from streamlens.streaming.replay import Replay
 from streamlens.streaming.workloads import JOIN, KEYED, Workload, configured_jobs
-from tests.support import assert_matches_definition, assert_same_rows, text_lines, write_tables
+from tests.support import (
+    assert_matches_definition,
+    assert_same_rows,
+    defined,
+    share_of,
+    text_lines,
+    write_tables,
+)
 
 
 @pytest.mark.parametrize(
@@ -51,3 +65,55 @@ def test_rejected_configurations_say_why_and_read_no_input(spark, tmp_path):
     first, second = sorted(spark.read.parquet(str(tmp_path / "run" / "report")).collect())
     assert "filter factor (0)" in first.reason
     assert "'Sort'" in second.reason
+
+
+def test_all_configurations_play_one_narrow_sorted_copy(spark, awkward_lab, tmp_path):
+    configured_jobs(spark, awkward_lab, str(tmp_path), share_of(awkward_lab, "wire_lines", 2))
+    (copy,) = tmp_path.rglob("sorted")
+    assert "line" not in spark.read.parquet(str(copy)).columns
+
+
+@pytest.mark.parametrize("pieces", [1, 3])
+def test_each_interval_gets_a_folder_however_the_input_is_cut(spark, awkward_lab, tmp_path, pieces):
+    options = {"folder": str(tmp_path), "batch_bytes": share_of(awkward_lab, "wire_lines", pieces)}
+    results = keyed_batch_job(spark, awkward_lab, **options).groupBy("batch_start").count()
+    folders = (tmp_path / "text").glob("batch*")
+    assert {folder.name: len(text_lines(folder)) for folder in folders} == {
+        f"batch_start={start}": count for start, count in results.collect()
+    }
+
+
+@pytest.mark.parametrize("windows", [SlidingWindows(5000, 2000), SlidingWindows(60_000, 700)])
+def test_streams_keep_panes_and_not_a_copy_per_window(spark, awkward_lab, tmp_path, windows):
+    options = {"folder": str(tmp_path), "batch_bytes": share_of(awkward_lab, "wire_lines", 3)}
+    means = run_keyed_means(*wire_events(spark, awkward_lab, **options), windows)
+    events = valid_events(read_table(spark, awkward_lab, "wire_lines"))
+    assert_same_rows(means, replayed_means(events, windows, ["geo"]).drop("engine_ms"))
+    assert spark.read.parquet(str(tmp_path / "work" / "carried-0")).count() <= events.count()
+
+
+def test_join_run_follows_its_settings_and_can_be_evaluated_again(spark, awkward_lab, tmp_path):
+    settings = {"storm.output": str(tmp_path), "output.batchsize.kb": 1, "flush.rate": 100}
+    report = join_run_evaluation(spark, awkward_lab, settings)
+    assert_matches_definition(report, awkward_lab, "join_run_evaluation")
+    assert max(file.stat().st_size for file in (tmp_path / "text").rglob("part-*")) <= 1024
+
+    # An uncommitted and a cut-off file, both made up.
+    (tmp_path / "text" / "_temporary").mkdir()
+    (tmp_path / "text" / "_temporary" / "part-0").write_text("999999999999,1\n")
+    (tmp_path / "text" / "cut").write_text("999999999999,\n")
+    latencies = defined(awkward_lab, "incremental_join_job")["latency_ms"].to_pylist()
+    assert_same_rows(
+        evaluate_join_run(spark, str(tmp_path), [1, 1e-9]),
+        [(1.0, len(latencies), max(latencies)), (1e-9, len(latencies), min(latencies))],
+    )
+    assert spark.read.parquet(str(tmp_path / "merged" / "unreadable")).count() == 1
+
+
+def test_quantiles_are_of_the_callers_choice(spark, tmp_path):
+    lab = write_tables(tmp_path, latency_lines=[(1, 0, str(n)) for n in range(1, 1001)])
+    (row,) = latency_file_quantiles(spark, lab, quantiles=[0.999, 0.07]).collect()
+    assert (row.p07, row.p99_9) == (70, 999)
+    for faulty in ([], [0], [1.5], [float("nan")], ["0.5"]):
+        with pytest.raises(ValueError, match="above 0 and up to 1"):
+            join_run_evaluation(spark, lab, quantiles=faulty)
