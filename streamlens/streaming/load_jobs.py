@@ -1,23 +1,31 @@
 """Whole measuring runs, on generated load or on the wall clock."""
 
+import math
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from streamlens.catalog import job
+from streamlens.functions.clock import batch_clock
 from streamlens.operators.quantiles import STANDARD_PERCENTS, exact_summary, value_counts
 from streamlens.plans.load.events import with_content
 from streamlens.plans.load.keys import KeyList
 from streamlens.plans.load.pacing import paced_times
 from streamlens.sinks.tables import small_table
-from streamlens.sources.tables import read_table
+from streamlens.sources.tables import Table, read_table
 from streamlens.sources.wire import wire_line
+from streamlens.streaming.closed_windows import narrow_events
 from streamlens.streaming.endless_load import EndlessLoad
 from streamlens.streaming.mean_jobs import keyed_window_job
-from streamlens.streaming.runs import Live, after_batches, after_silence, claim_folder
+from streamlens.streaming.replay import Recording
+from streamlens.streaming.runs import Live, after_silence, began_ms, claim_folder
 from streamlens.streaming.workloads import KEYED, Workload
 
 LIVE_WORKLOAD = Workload(KEYED, window_ms=2000, slide_ms=1000, batch_ms=1000, use_window=True)
-PROBE_BATCHES = 7
+WARM_UP_BATCHES = 4
+MEASURED_WINDOWS = 4
 
 
 @job
@@ -42,16 +50,30 @@ def generated_load_job(
 
 @job
 def live_clock_job(
-    spark: SparkSession, data_dir: str, workload: Workload = LIVE_WORKLOAD, **options
+    spark: SparkSession,
+    data_dir: str,
+    workload: Workload = LIVE_WORKLOAD,
+    windows: int = MEASURED_WINDOWS,
+    folder: str | None = None,
+    batch_bytes: int | None = None,
+    **options,
 ) -> DataFrame:
-    """Run a window workload on the wall clock until the wire lines are used up.
+    """Feed all wire lines to a window workload on the wall clock, and measure its results' latency.
 
-    ``latency_ms`` counts from the events' recorded creation. ``engine_ms`` counts from their
-    arrival in this run, and is the latency that this cluster adds.
+    The lines come in their recorded order, spread over at least the length of ``windows`` windows.
+    Each event keeps its recorded delay, so it counts as created that long before it arrives now.
+    ``latency_ms`` counts from then, and ``engine_ms`` from the arrival.
     """
-    last_window_ended = after_silence(workload.windows().length_ms)
-    pace = {"trigger_ms": workload.trigger_ms(), "stop": last_window_ended}
-    run = Live.of_table(spark, data_dir, "wire_lines", **(pace | options))
+    home, length_ms = claim_folder(spark, folder), workload.windows().length_ms
+    triggers = math.ceil(windows * length_ms / workload.trigger_ms())
+    parse = partial(narrow_events, strict=workload.strict)
+    table = Table(spark, data_dir, "wire_lines")
+    recording = Recording(table, home / "replay", parse, batch_bytes, min_batches=triggers)
+    delay = F.greatest(F.col("ingest_ts") - F.col("ts"), F.lit(0))
+    events = recording.stream().withColumn("ts", batch_clock() - delay)
+
+    pace = {"trigger_ms": workload.trigger_ms(), "stop": after_silence(length_ms)}
+    run = Live(events, home.path, batch_bytes=recording.batch_bytes, **(pace | options))
     results = workload.execute(run, read_table(spark, data_dir, "endpoints"))
     emit_ts = F.col("max_ts") + F.col("latency_ms")
     return results.withColumns({"emit_ts": emit_ts, "engine_ms": emit_ts - F.col("ingest_ts")})
@@ -62,22 +84,34 @@ def live_latency_probe(
     spark: SparkSession,
     data_dir: str,
     rate: int | None = None,
-    batches: int = PROBE_BATCHES,
+    windows: int = MEASURED_WINDOWS,
     workload: Workload = LIVE_WORKLOAD,
     folder: str | None = None,
 ) -> DataFrame:
     """This cluster's latency quantiles from creation to result, under live generated load.
 
     ``rate`` is in events per second, by default what all endpoints together are set to send.
+    After a warm-up the run lasts as long as ``windows`` windows, and only the windows that begin
+    in that time count. ``measured_from`` is when it began.
     """
-    load = EndlessLoad.read(spark, data_dir)
-    rate = rate or load.planned_rate
+    load, length_ms = EndlessLoad.read(spark, data_dir), workload.windows().length_ms
+    rate, warm_ts = rate or load.planned_rate, None
+
+    def is_over(progress: list[StreamingQueryProgress]) -> bool:
+        nonlocal warm_ts
+        if len(progress) <= WARM_UP_BATCHES:
+            return False
+        warm_ts = warm_ts or round(began_ms(progress[WARM_UP_BATCHES]))
+        return began_ms(progress[-1]) >= warm_ts + windows * length_ms + workload.windows().slide_ms
+
     results = small_table(spark, [], "latency_ms long")
     if load.size and rate:
-        lines = load.lines_per_second(rate)
-        run = Live(lines, folder, workload.trigger_ms(), after_batches(batches))
+        run = Live(load.lines_per_second(rate), folder, workload.trigger_ms(), is_over)
         results = workload.execute(run, load.endpoints)
-    by = ["offered_rate"]
-    offered = results.withColumn("offered_rate", F.lit(rate).cast("long"))
-    summary = exact_summary(value_counts(offered, by, "latency_ms"), by, STANDARD_PERCENTS)
+        has_start = "window_start" in results.columns
+        start = F.col("window_start") if has_start else F.col("window_end") - length_ms
+        results = results.where(start >= warm_ts)
+    facts = {"offered_rate": F.lit(rate).cast("long"), "measured_from": F.lit(warm_ts).cast("long")}
+    histogram = value_counts(results.withColumns(facts), list(facts), "latency_ms")
+    summary = exact_summary(histogram, list(facts), STANDARD_PERCENTS)
     return summary.withColumnRenamed("value_count", "result_count")

@@ -1,5 +1,6 @@
 """Runs on the wall clock, the search for the highest rate, and the command line."""
 
+import random
 import time
 
 import pytest
@@ -9,10 +10,21 @@ from pyspark.errors import StreamingQueryException
 from streamlens.catalog import all_jobs
 from streamlens.cli import main
 from streamlens.sources.live import line_stream
+from streamlens.sources.tables import read_table
+from streamlens.streaming.endless_load import EndlessLoad
 from streamlens.streaming.load_jobs import live_clock_job, live_latency_probe
-from streamlens.streaming.rate_search import live_rate_search, search
-from streamlens.streaming.settings import LiveSettings
-from tests.support import assert_matches_definition, defined, text_lines
+from streamlens.streaming.quantile_jobs import latency_feed_quantiles
+from streamlens.streaming.rate_search import live_rate_search, search, trial_batches, utilization
+from streamlens.streaming.runs import after_silence
+from streamlens.streaming.settings import LiveSettings, RunSettings
+from streamlens.streaming.workloads import GLOBAL, Workload, check_configs
+from tests.support import (
+    assert_matches_definition,
+    assert_same_rows,
+    defined,
+    text_lines,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -29,6 +41,22 @@ def test_live_run_stamps_the_wall_clock_and_loses_no_event(spark, awkward_lab):
     for row in results:
         assert began <= row.ingest_ts < row.window_end <= row.emit_ts <= time.time() * 1000
         assert row.engine_ms == row.emit_ts - row.ingest_ts
+    assert len({row.ingest_ts for row in results}) >= 4
+
+
+def test_live_latency_counts_the_recorded_delay_but_not_the_recordings_age(spark, tmp_path):
+    lines = [(n, 1, 1000 * n + 300, f'{{"key":"QX","value":1,"ts":{1000 * n}}}') for n in range(99)]
+    lab = write_tables(tmp_path, wire_lines=lines, endpoints=[])
+    results = live_clock_job(spark, lab, windows=1).collect()
+    assert {row.latency_ms - row.engine_ms for row in results} == {300}
+
+
+def test_live_feed_gets_the_quantiles_that_are_asked_for(spark, tmp_path):
+    (tmp_path / "latency_lines" / "7").mkdir(parents=True)
+    (tmp_path / "latency_lines" / "7" / "feed").write_text("".join(f"{n}\n" for n in range(1, 101)))
+    options = {"live": True, "stop": after_silence(2000), "trigger_ms": 500}
+    spans = latency_feed_quantiles(spark, str(tmp_path), quantiles=[0.5, 1], **options)
+    assert_same_rows(spans.select("run_id", "value_count", "p50", "p100"), [(7, 100, 50, 100)])
 
 
 def test_live_run_keeps_its_open_windows_over_a_restart(spark, awkward_lab, tmp_path):
@@ -43,7 +71,10 @@ def test_probe_measures_latencies_that_fit_its_own_duration(spark, small_lab, tm
     began = time.time()
     (summary,) = live_latency_probe(spark, small_lab, rate=500, folder=str(tmp_path)).collect()
     assert summary.offered_rate == 500
-    assert summary.result_count >= 100
+    written = spark.read.parquet(str(tmp_path / "results"))
+    measured = written.where(f"window_start >= {summary.measured_from}")
+    assert 100 <= summary.result_count == measured.count() < written.count()
+    assert measured.select("window_start").distinct().count() >= 7
     assert 0 < summary.min_ms <= summary.p50 <= summary.max_ms < (time.time() - began) * 1000
 
 
@@ -59,12 +90,62 @@ def test_search_gives_up_when_no_rate_is_sustained():
     assert [trial.offered_rate for trial in search(lambda rate: 2.0, 16, 20)] == [16, 4, 1]
 
 
-def test_rate_search_reports_its_trials(spark, small_lab):
-    trials = live_rate_search(spark, small_lab, config_id=4, max_trials=2, batches=1).collect()
-    assert [trial.trial_no for trial in trials] == [1, 2]
-    assert (trials[1].offered_rate > trials[0].offered_rate) == trials[0].sustained
-    sustained = [trial.offered_rate for trial in trials if trial.sustained]
-    assert trials[0].best_rate == max(sustained, default=None)
+@pytest.mark.parametrize("seed", range(20))
+def test_search_ends_by_its_precision_despite_noise(seed):
+    draw = random.Random(seed)
+    trials = search(lambda rate: (0.5 + rate / 10**6) * draw.uniform(0.85, 1.15), 1000)
+    best = max(trial.offered_rate for trial in trials if trial.utilization <= 1)
+    failed = min(trial.offered_rate for trial in trials if trial.utilization > 1)
+    assert 330_000 < best < failed <= 1.1 * best < 750_000
+    assert len(trials) < 15
+
+
+def test_rate_search_settles_every_usable_configuration(spark, small_lab, monkeypatch):
+    def known_capacity(workload, load, batches, rate):
+        return rate / (1000 * workload.trigger_ms())
+
+    monkeypatch.setattr("streamlens.streaming.rate_search.utilization", known_capacity)
+    trials = live_rate_search(spark, small_lab).collect()
+    workloads, _ = check_configs(read_table(spark, small_lab, "job_configs"))
+    assert {trial.config_id for trial in trials} == workloads.keys()
+    for trial in trials:
+        workload = workloads[trial.config_id]
+        assert trial.best_rate <= 1000 * workload.trigger_ms() < trial.lowest_failed_rate
+        assert trial.settled and trial.lowest_failed_rate <= 1.1 * trial.best_rate
+        assert trial.trial_ms > (workload.window_ms or 0)
+
+
+def test_trial_offers_its_rate_for_longer_than_a_window(spark, small_lab, tmp_path, monkeypatch):
+    monkeypatch.setattr("streamlens.streaming.runs.new_folder", lambda *_: str(tmp_path))
+    workload = Workload(GLOBAL, window_ms=3000, slide_ms=1000, batch_ms=1000)
+    load, began = EndlessLoad.read(spark, small_lab), time.time()
+    used = utilization(workload, load, trial_batches(workload, windows=1), rate=700)
+    assert 0 < 3 * used < time.time() - began
+    counts = spark.read.parquet(str(tmp_path / "results")).select("window_end", "event_count")
+    assert_same_rows(counts, [(1000, 700), (2000, 1400), (3000, 2100), (4000, 2100)])
+
+
+def test_rate_search_that_is_cut_short_says_so(spark, small_lab):
+    (trial,) = live_rate_search(spark, small_lab, config_id=4, max_trials=1).collect()
+    assert not trial.settled
+    assert trial.offered_rate == (trial.best_rate if trial.sustained else trial.lowest_failed_rate)
+
+
+def test_settings_give_output_and_flush_interval_and_name_unknown_keys(caplog):
+    given = {
+        "benchmarking.usecase": "DummyConsumer",
+        "benchmarking.style": "topology",
+        "flink.output": "/other",
+        "storm.output": "/runs/1",
+        "output.hdfs.url": "hdfs://a.invalid:9000/",
+        "flush.rate": "250",
+        "slidingwindow.lenght": 8000,
+    }
+    settings = RunSettings.of(given)
+    assert settings.output == "hdfs://a.invalid:9000/runs/1"
+    assert settings.workload.trigger_ms() == 250
+    assert settings.ignored == ("slidingwindow.lenght",) and "slidingwindow.lenght" in caplog.text
+    assert RunSettings.of(given | {"benchmarking.style": "microbatch"}).output.endswith("/other")
 
 
 def test_settings_name_every_port_of_every_host():
