@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 
 from streamlens.catalog import job
 from streamlens.functions.aggregates import sum_if
+from streamlens.functions.clock import SECOND_MS
+from streamlens.functions.numbers import floor_to
+from streamlens.operators.lookup import look_up
 from streamlens.operators.running import before, with_running
 from streamlens.operators.window_means import merge_means
 from streamlens.sources.results import is_committed, read_results, results_of
+from streamlens.sources.series import read_samples
 from streamlens.sources.tables import read_table
 from streamlens.storage import materialize
 
@@ -65,6 +69,38 @@ def result_output_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def uncovered_slides(samples: DataFrame, results: DataFrame, runs: DataFrame) -> DataFrame:
+    """The slides within each run in which events were sent, but no result's newest event arrived.
+
+    Only slides with a sample are ever built, so a long or open-ended run costs no more than its
+    samples. Runs that drain their input write nothing by design, and are left out.
+    """
+    sliding = runs.where((F.col("slide_ms") >= 1) & (F.col("usecase") != "DummyConsumer"))
+    settings = sliding.select("run_id", "engine", "slide_ms", "start_ts", "end_ts")
+    start, end = F.col("slide_start"), F.col("slide_start") + F.col("slide_ms")
+    sent = (
+        look_up(samples.where(F.col("metric") == "sent"), settings, "run_id", spread_by="epoch_sec")
+        .withColumn("slide_start", floor_to(F.col("epoch_sec") * SECOND_MS, "slide_ms"))
+        .where((start >= F.col("start_ts")) & (end <= F.coalesce("end_ts", end)))
+        .groupBy("run_id", "engine", "slide_start", end.alias("slide_end"))
+        .agg(F.sum("amount").alias("sent_count"))
+        .where(F.col("sent_count") > 0)
+    )
+    covered = (
+        look_up(results.select("run_id", "ingest_ts"), settings, "run_id", spread_by="ingest_ts")
+        .select("run_id", floor_to("ingest_ts", "slide_ms").alias("slide_start"))
+        .distinct()
+    )
+    return sent.join(covered, ["run_id", "slide_start"], "left_anti").select(*sent.columns)
+
+
+@job
+def missed_slides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each run, the slides for which the engine wrote no result although events were sent."""
+    runs = read_table(spark, data_dir, "bench_runs")
+    return uncovered_slides(read_samples(spark, data_dir), read_results(spark, data_dir), runs)
+
+
 def roll_up_means(results: DataFrame) -> DataFrame:
     """One count-weighted mean per run and geo (grain ``geo``) and one per run (grain ``run``)."""
     means = results.where(F.col("avg_price").isNotNull() & (F.col("event_count") > 0))
