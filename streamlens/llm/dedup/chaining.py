@@ -51,7 +51,7 @@ def chain_scores(matches: list[Match]) -> list[tuple[float, int]]:
     document, and the tree is ranked by the source. Since the gap cost is linear, it splits into a
     part of each match, and the best predecessor is a prefix maximum.
     """
-    places = sorted({place for match in matches for place in (match.source_start, match.source_end)})
+    places = sorted({place for each in matches for place in (each.source_start, each.source_end)})
     ranks = {place: rank for rank, place in enumerate(places)}
     ends = [(match.end, False, number) for number, match in enumerate(matches)]
     starts = [(match.start, True, number) for number, match in enumerate(matches)]

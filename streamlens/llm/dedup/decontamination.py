@@ -101,7 +101,7 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
-    """Per alignment the item's ``places`` that it covers, and counts of how it fills their slots."""
+    """Per alignment the item's ``places`` that it covers, and how it fills their slots."""
 
     def token(shape: Column, step: Column) -> Column:
         return F.struct(

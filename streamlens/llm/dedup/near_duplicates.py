@@ -50,8 +50,9 @@ def near_duplicate_groups(
         candidates = store(nodes.join(involved, "node"))
         sets = store(_full_sets(texts, candidates, shingle_words))
 
-        pivots = members.groupBy("bucket").agg(F.min(F.struct("doc_id", "node")).node.alias("pivot"))
-        followers = store(members.join(measured(store(pivots)), "bucket").where("node != pivot"))
+        earliest = F.min(F.struct("doc_id", "node"))
+        pivots = store(members.groupBy("bucket").agg(earliest.node.alias("pivot")))
+        followers = store(members.join(measured(pivots), "bucket").where("node != pivot"))
         first_links = confirmed_links(_pivot_tiles(followers, candidates), sets, similarity)
         components = connected_components(first_links, store)
 
@@ -68,10 +69,8 @@ def drop_near_duplicates(documents: DataFrame, **settings) -> DataFrame:
     It is the one with the smallest ``doc_id``. Of rows with the same id and text, one stays.
     """
     groups = near_duplicate_groups(documents, **settings)
-    surplus = stored(
-        groups.groupBy("doc_id", "text_hash", "is_leader").count().where("count > 1 OR NOT is_leader"),
-        "near-duplicates",
-    )
+    counted = groups.groupBy("doc_id", "text_hash", "is_leader").count()
+    surplus = stored(counted.where("count > 1 OR NOT is_leader"), "near-duplicates")
     unique, repeated = without(documents, surplus), surplus.where("is_leader")
     if repeated.isEmpty():
         return unique

@@ -1,8 +1,8 @@
 """Reducing texts to templates in which numbers, names and units are typed slots.
 
-"Tom walks 3 miles" and "Maria walks twelve km" both become "<name> walks <number> <unit>". A token's
-type depends on nothing but itself and the token before, so a passage has the same template
-wherever it is quoted. Punctuation and the case of other words play no part.
+"Tom walks 3 miles" and "Maria walks twelve km" both become "<name> walks <number> <unit>".
+A token's type depends on nothing but itself and the token before, so a passage has the same
+template wherever it is quoted. Punctuation and the case of other words play no part.
 """
 
 from pyspark.sql import Column, DataFrame

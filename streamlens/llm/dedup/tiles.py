@@ -62,7 +62,8 @@ def _screen(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa
                 partners.setdefault(one, []).append(other)
                 partners.setdefault(other, [])
                 size += 1
-            rows += [{"tile": tile, "node": node, "partners": own} for node, own in partners.items()]
+            for node, own in partners.items():
+                rows.append({"tile": tile, "node": node, "partners": own})
             if size >= _PARTNERS_PER_BATCH:
                 yield pa.RecordBatch.from_pylist(rows, schema)
                 rows, size = [], 0
@@ -125,7 +126,8 @@ def _spanning_links(members: pa.StructArray, similarity: Fraction) -> Iterator[t
             continue
         own, theirs = sets[place], np.concatenate([sets[other] for other in others])
         is_shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-        shared = np.add.reduceat(is_shared, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+        starts = np.cumsum(sizes[others]) - sizes[others]
+        shared = np.add.reduceat(is_shared, starts, dtype=np.int64)
         united = len(own) + sizes[others] - shared
         for other in others[shared * similarity.denominator >= united * similarity.numerator]:
             if labels[other] != labels[place]:

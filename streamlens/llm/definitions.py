@@ -38,7 +38,7 @@ WITH texts AS (
 ), repeated_windows AS (
     SELECT doc_id, place
     FROM texts, unnest(generate_series(1, len(words) - 2)) AS places(place)
-    QUALIFY count(*) OVER (PARTITION BY doc_id, words[place], words[place + 1], words[place + 2]) > 1
+    QUALIFY count(*) OVER (PARTITION BY doc_id, words[place : place + 2]) > 1
 ), repeats AS (
     SELECT doc_id, count(DISTINCT place + step) AS n
     FROM repeated_windows, range(3) AS steps(step)

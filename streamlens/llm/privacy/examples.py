@@ -22,7 +22,8 @@ _FORMS = {
     ],
     "ip": [
         "(|||from |IP |host |address )<{byte}.{byte}.{byte}.{byte}>",
-        "(|from |IP |address )<{hex4}:{hex4}(:|:{hex4}:|:{hex4}:{hex4}:{hex4}:{hex4}:{hex4}):{hex4}>",
+        "(|from |IP |address )"
+        "<{hex4}:{hex4}(:|:{hex4}:|:{hex4}:{hex4}:{hex4}:{hex4}:{hex4}):{hex4}>",
     ],
     "card": [
         "(|||card |Visa |number: )<(################|#### #### #### ####|####-####-####-####)>",
@@ -54,10 +55,12 @@ _FORMS = {
     ],
 }
 _LOOK_ALIKES = [
-    "(|{Word} |License, )(version|Version|release|section|Figure|{WORD}|{WORD}-{WORD}) (#|#.#|#.##.#)",
+    "(|{Word} |License, )"
+    "(version|Version|release|section|Figure|{WORD}|{WORD}-{WORD}) (#|#.#|#.##.#)",
     "(|on |since )(20##-0#-1#|1#.0#.19##|#/1#/20##|1#:##|1#:##:##|19##-20##|March 1#, 20##|19##)",
     "(|for |about )($#,###.##|##.## EUR|##%|###,###,###|#.#####|{house}|## ## ##|#### ####)",
-    "(order|invoice|ISBN|serial|item|id|) (########|################|978-#-###-#####-#|{WORD}-####)",
+    "(order|invoice|ISBN|serial|item|id|) "
+    "(########|################|978-#-###-#####-#|{WORD}-####)",
     "(commit|sha|checksum|build|revision) {hex}",
     "({Word} {house}|{house} {Word}|{house} {Word} {Word}|{word}#|{WORD}##|@{word}|v#.#.#|#x#)",
     "(3##.{byte}.{byte}.4##|{byte}.{byte}.{byte}|http://{host}/{word}/###|{word}(#, ##))",
@@ -105,7 +108,8 @@ def invented_examples(count: int, seed: int = 0) -> Iterator[Example]:
         text, spans = _filler(random), []
         for _ in range(random.choice([1, 1, 1, 2])):
             kind = random.choice(list(_FORMS)) if random.random() < 0.6 else None
-            before, _, rest = _fill(random.choice(_FORMS.get(kind, _LOOK_ALIKES)), random).partition("<")
+            form = random.choice(_FORMS.get(kind, _LOOK_ALIKES))
+            before, _, rest = _fill(form, random).partition("<")
             entity, _, after = rest.partition(">")
             if kind == "card":
                 endings = (entity[:-1] + digit for digit in string.digits)

@@ -51,7 +51,7 @@ PATTERNS: dict[str, tuple[regex.Pattern, Callable[[str], bool]]] = {
 
 
 def pattern_spans(text: str) -> list[Span]:
-    """Per kind the leftmost matches that do not overlap. One that fails its test is just dropped."""
+    """Per kind the leftmost matches that do not overlap. One that fails its test is dropped."""
     return [
         Span(kind, *match.span())
         for kind, (pattern, is_valid) in PATTERNS.items()

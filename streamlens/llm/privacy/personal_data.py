@@ -18,7 +18,9 @@ from streamlens.llm.texts import map_texts
 KINDS = (*PATTERNS, "name", "address", "account", "secret")
 INVENTED_EXAMPLES = 3000
 
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}
+)
 
 
 @cache

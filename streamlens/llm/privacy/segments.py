@@ -110,8 +110,8 @@ def _features(text: str, tokens: list[_Token], first: int, after: int) -> list[s
     shape = _TOKENS.sub(lambda match: _shape(match[0]), span)
     layout = _TOKENS.sub(lambda match: _shape(match[0], with_length=True), span)
     classes = "".join(sorted(set(shape)))
-    before = [token.text.lower() for token in tokens[max(0, first - 4) : first] if token.text.isalpha()]
-    cue, earlier_cue = [*reversed(before), "", ""][:2]
+    before = [token.text.lower() for token in tokens[max(0, first - 4) : first]]
+    cue, earlier_cue = [*filter(str.isalpha, reversed(before)), "", ""][:2]
     left, right = _edge(text[max(0, start - 2) : start][::-1]), _edge(text[end : end + 2])
     facts = {
         **dict.fromkeys(pattern_kinds(span), True),
@@ -154,7 +154,8 @@ def _edge(outwards: str) -> str:
     kind = _shape(far) if far.isalnum() or far in "()[]" else ""
     if near.isspace():
         return f"space {kind}"
-    return f"glued {_shape(near)}{kind}" if near.isalnum() or far.isalnum() or near == "+" else "sign"
+    is_glued = near.isalnum() or far.isalnum() or near == "+"
+    return f"glued {_shape(near)}{kind}" if is_glued else "sign"
 
 
 def _is_iban(text: str) -> bool:

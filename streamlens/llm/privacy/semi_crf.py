@@ -22,7 +22,7 @@ Example = tuple[str, Sequence[Span]]
 
 
 class Lattice:
-    """Borders as nodes. The arcs are the segments, then an unlabelled step between each two borders."""
+    """Borders as nodes. The arcs are the segments, then an unlabelled step to each next border."""
 
     def __init__(self, token_ranges: Sequence[Sequence[int]]):
         borders, ends = np.unique(token_ranges, return_inverse=True)
@@ -47,7 +47,8 @@ class Lattice:
             totals = entering[self.tails[into]] + scores[into]
             best = totals.argmax(axis=0)
             onwards = totals[best, labels][:, None] + transitions
-            arcs[node], previous[node], entering[node] = into[best], onwards.argmax(0), onwards.max(0)
+            arcs[node], previous[node] = into[best], onwards.argmax(axis=0)
+            entering[node] = onwards.max(axis=0)
         path, node, label = [], self.n_nodes - 1, _OUTSIDE
         while node:
             label = previous[node, label]
@@ -57,9 +58,12 @@ class Lattice:
             node = self.tails[arc]
         return path[::-1]
 
-    def marginals(self, scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def marginals(
+        self, scores: np.ndarray, transitions: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The probability of every labelled arc, and the expected count of every transition."""
-        entering, ended, leaving, remaining = np.full((4, self.n_nodes, len(transitions)), _IMPOSSIBLE)
+        tables = np.full((4, self.n_nodes, len(transitions)), _IMPOSSIBLE)
+        entering, ended, leaving, remaining = tables
         ended[0, _OUTSIDE] = leaving[-1, _OUTSIDE] = 0
         for node, into in enumerate(self._grouped(self.heads)):
             if len(into):

@@ -3,8 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from streamlens.functions.columns import ColumnLike, as_column
-from streamlens.llm.frames import let
+from streamlens.functions.columns import ColumnLike, as_column, let
 
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WORDS = 3

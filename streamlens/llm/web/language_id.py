@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.llm.frames import Store, let, measured, scratch_tables, stored, text_hash, without
+from streamlens.functions.columns import let
+from streamlens.llm.frames import Store, measured, scratch_tables, stored, text_hash, without
 from streamlens.llm.web.language_model import LanguageModel
 from streamlens.llm.web.markup import declared_language, main_text
 from streamlens.llm.web.urls import host_of
@@ -45,6 +46,9 @@ SUFFIXES = {
     "zh": ["cn", "tw"],
 }
 
+# A host's last two labels, or three where a country's registry has a level of its own.
+_DOMAIN = r"(?<![^.])[^.]++\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[a-z]++)\z"
+
 
 def page_evidence(pages: DataFrame) -> DataFrame:
     """The input of :func:`identify_languages` for ``page_id``, ``url`` and ``html``."""
@@ -131,9 +135,10 @@ def _with_posterior(rows: DataFrame, languages: list[str], store: Store) -> Data
         groups = table.where(F.col(key).isNotNull()).groupBy(key)
         return store(groups.agg(total(F.col(chances)).alias(f"by_{key}")))
 
-    domain = r"(?<![^.])[^.]++\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[a-z]++)\z"
-    hosts = summed(known, "host", "own").withColumn("domain", F.regexp_substr("host", F.lit(domain)))
-    hosts = hosts.withColumn("suffix", F.substring_index("domain", ".", -1))
+    domain = F.regexp_substr("host", F.lit(_DOMAIN))
+    hosts = summed(known, "host", "own").withColumns(
+        {"domain": domain, "suffix": F.substring_index(domain, ".", -1)}
+    )
     suffix_prior = _smoothed("by_suffix", "by_domain", _national_prior(languages, shares))
     priors = store(
         hosts.join(measured(summed(hosts, "domain", "by_host")), "domain", "left")
@@ -146,7 +151,8 @@ def _with_posterior(rows: DataFrame, languages: list[str], store: Store) -> Data
         other = (1 - TRUE_DECLARATIONS) / len(languages)
         assumed = F.when(language == declared, TRUE_DECLARATIONS).otherwise(other)
         alike = F.greatest(F.col("by_declared")[place] - own[place], F.lit(0.0))
-        chance = (alike + PRIOR_TEXTS * assumed) / (F.lit(declaring)[place] - own[place] + PRIOR_TEXTS)
+        others = F.lit(declaring)[place] - own[place]
+        chance = (alike + PRIOR_TEXTS * assumed) / (others + PRIOR_TEXTS)
         return F.when(declared.isNull(), 1.0).otherwise(chance)
 
     declaration = F.transform(F.lit(languages), declaration_chance)
@@ -161,9 +167,11 @@ def _with_posterior(rows: DataFrame, languages: list[str], store: Store) -> Data
 
 def _national_prior(languages: list[str], shares: list[float]) -> Column:
     """The corpus's shares, with most of the weight moved to the language of a country's suffix."""
-    is_national = [F.col("suffix").isin(SUFFIXES.get(language, [])) for language in languages]
     extra = NATIONAL_TEXTS / (1 - NATIONAL_TEXTS)
-    weights = (F.when(own, share + extra).otherwise(share) for own, share in zip(is_national, shares))
+    weights = (
+        F.when(F.col("suffix").isin(SUFFIXES.get(language, [])), share + extra).otherwise(share)
+        for language, share in zip(languages, shares)
+    )
     return _normalised(F.array(*weights))
 
 

@@ -65,8 +65,8 @@ def fit_language_model(labelled: DataFrame, max_languages: int = 200) -> Languag
             np.add.at(counts, np.repeat(numbers * BUCKETS, buckets.sizes()) + buckets.values, 1)
         yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    texts = labelled.where(F.col("lang").isin(languages))
-    partial = texts.select("lang", whole_text("text").alias("text")).mapInArrow(count, "cell long, n long")
+    texts = labelled.select("lang", whole_text("text").alias("text"))
+    partial = texts.where(F.col("lang").isin(languages)).mapInArrow(count, "cell long, n long")
     totals = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((len(languages), BUCKETS), np.float32)
     counts.ravel()[totals["cell"].to_numpy()] = totals["n"].to_numpy()

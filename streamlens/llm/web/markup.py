@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.columns import ColumnLike
 
+_REFRESH_TARGET = r"""(?i)url\s*=\s*['"]?([^'"]*)"""
+
 
 def main_text(html: ColumnLike) -> Column:
     """The text without tags, entities, scripts, menus and footers; enough to tell its language."""
@@ -29,7 +31,7 @@ def alias_references(html: ColumnLike) -> Column:
 
     def target(tag: Column) -> Column:
         is_canonical = _attribute(tag, "rel").rlike(r"(?i)(?<!\S)canonical(?!\S)")
-        refreshed = F.regexp_extract(_attribute(tag, "content"), r"""(?i)url\s*=\s*['"]?([^'"]*)""", 1)
+        refreshed = F.regexp_extract(_attribute(tag, "content"), _REFRESH_TARGET, 1)
         written = F.when(tag.ilike("<link%") & is_canonical, _attribute(tag, "href")).when(
             tag.ilike("<meta%") & _attribute(tag, "http-equiv").ilike("refresh"), refreshed
         )
@@ -40,7 +42,8 @@ def alias_references(html: ColumnLike) -> Column:
 
 def _without(html: ColumnLike, elements: str) -> Column:
     """Comments and the named elements go; one that is never closed goes to the end."""
-    return F.regexp_replace(html, rf"(?is)<(?:!--.*?(?:-->|\z)|({elements})\b.*?(?:</\1\s*>|\z))", " ")
+    hidden = rf"(?is)<(?:!--.*?(?:-->|\z)|({elements})\b.*?(?:</\1\s*>|\z))"
+    return F.regexp_replace(html, hidden, " ")
 
 
 def _tags(html: ColumnLike, names: str) -> Column:

@@ -16,7 +16,9 @@ from streamlens.llm.web.urls import ascii_lower, host_of, path_of, resolve, reso
 ALLOW, BLOCK = "allow", "block"
 
 
-def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
+) -> DataFrame:
     """Judge every row of ``pages`` (``page_id``, ``url``, ``html``) by ``rules``.
 
     A rule has a ``verdict``, ``allow`` or ``block``, and fits its ``host`` and all subdomains where
@@ -31,38 +33,38 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     host or verdict is ignored, and a null path fits every path.
     """
     with scratch_tables(pages.sparkSession, "url-filter") as store:
-        crawled = store(pages.select("page_id", "url", alias_references("html").alias("references")))
+        references = alias_references("html").alias("references")
+        crawled = store(pages.select("page_id", "url", references))
         links = crawled.select("url", F.explode("references").alias("reference")).select(
             "url", resolve(F.col("url"), F.col("reference")).alias("target")
         )
-        if redirects is not None:
-            links = links.union(redirects.select("url", "target"))
-        links = store(links)
+        links = store(links if redirects is None else links.union(redirects.select(links.columns)))
         edges = links.select(resource_of("url").alias("left"), resource_of("target").alias("right"))
-        classes = measured(connected_components(edges, store))
-
-        linked = links.select(F.explode(F.array("url", "target")).alias("url")).distinct()
-        mentions = store(
-            crawled.select("page_id", "url", F.lit(True).alias("is_page"))
-            .unionByName(linked, allowMissingColumns=True)
-            .withColumns({"host": host_of("url"), "path": path_of("url"), "node": resource_of("url")})
-            .drop("url")
-        )
         judged = store(
-            _with_best_rule(mentions, rules, store)
-            .join(classes, "node", "left")
+            _with_best_rule(store(_mentions(crawled, links)), rules, store)
+            .join(measured(connected_components(edges, store)), "node", "left")
             .withColumn("alias_class", F.coalesce("component", "node"))
         )
-        blocked = measured(store(_blocked_classes(judged)))
         inherited = F.when(F.col("rule").isNull(), F.col("blocked_alias"))
-        verdict = F.when(inherited.isNotNull(), BLOCK).otherwise(F.coalesce("verdict", F.lit(ALLOW)))
-        verdicts = judged.where("is_page").join(blocked, "alias_class", "left")
-        return stored(
-            verdicts.withColumns({"verdict": verdict, "blocked_alias": inherited}).select(
-                "page_id", "host", "path", "rule", "verdict", "alias_class", "blocked_alias"
-            ),
-            "url-verdicts",
+        verdict = F.coalesce("verdict", F.when(inherited.isNull(), ALLOW).otherwise(BLOCK))
+        verdicts = (
+            judged.where("is_page")
+            .join(measured(store(_blocked_classes(judged))), "alias_class", "left")
+            .withColumns({"verdict": verdict, "blocked_alias": inherited})
+            .select("page_id", "host", "path", "rule", "verdict", "alias_class", "blocked_alias")
         )
+        return stored(verdicts, "url-verdicts")
+
+
+def _mentions(crawled: DataFrame, links: DataFrame) -> DataFrame:
+    """The parts of every page's URL, and of every URL at either end of a link."""
+    linked = links.select(F.explode(F.array("url", "target")).alias("url")).distinct()
+    return (
+        crawled.select("page_id", "url", F.lit(True).alias("is_page"))
+        .unionByName(linked, allowMissingColumns=True)
+        .withColumns({"host": host_of("url"), "path": path_of("url"), "node": resource_of("url")})
+        .drop("url")
+    )
 
 
 def _with_best_rule(urls: DataFrame, rules: DataFrame, store: Store) -> DataFrame:

@@ -8,7 +8,14 @@ from streamlens.llm import queries
 from streamlens.llm.dedup.decontamination import contamination, drop_contaminated
 from streamlens.llm.dedup.templates import NAME, NUMBER, UNIT, with_template
 from streamlens.sinks.tables import small_table
-from tests.llm.corpora import corpus_query, odd_texts, prose, stored_texts, texts_table, with_clashes
+from tests.llm.corpora import (
+    corpus_query,
+    odd_texts,
+    prose,
+    stored_texts,
+    texts_table,
+    with_clashes,
+)
 from tests.support import assert_same_rows
 
 QUESTION = (
@@ -24,8 +31,8 @@ def benchmark_table(spark, *rows):
 
 
 def test_slots_are_typed(spark):
-    text = small_table(spark, [("If Zoë walks 1,250.5 km, or two miles, miles matter",)], "text string")
-    (row,) = with_template(text).collect()
+    text = "If Zoë walks 1,250.5 km, or two miles, miles matter"
+    (row,) = with_template(small_table(spark, [(text,)], "text string")).collect()
     slots = [(value, shape) for value, shape in zip(row["values"], row.shapes) if shape > 0]
     assert slots == [
         ("zoë", NAME),
@@ -47,7 +54,7 @@ def test_other_parameters_are_caught_if_they_are_consistent(spark, monkeypatch,
         ITEM.lower().replace(" ", "\n "): literal,
         ITEM.replace("the mill", "the old mill"): literal,
         TABLE_ITEM: literal,
-        fill("Ravi", 7.5, "pounds", "three", "pounds", "Mei", "Ravi", "Mei", "Mei", "Ravi"): refilled,
+        fill("Ravi", 7.5, "tons", "three", "tons", "Mei", "Ravi", "Mei", "Mei", "Ravi"): refilled,
         fill("Ann", 4, "g", 12, "g", "Tom", "Ann", "Tom", "Tom", "Ann"): refilled,
         fill("Ravi", 7, "pounds", 3, "miles", "Mei", "Omar", "Lea", "Kai", "Ida"): clean,
         fill("Ravi", 7, "pounds", 3, "pounds", "Ravi", "Ravi", "Ravi", "Ravi", "Ravi"): clean,

@@ -11,7 +11,12 @@ import pytest
 from streamlens.llm import queries
 from streamlens.llm.privacy.examples import invented_examples
 from streamlens.llm.privacy.patterns import pattern_spans
-from streamlens.llm.privacy.personal_data import default_model, fit_span_model, personal_spans, redact
+from streamlens.llm.privacy.personal_data import (
+    default_model,
+    fit_span_model,
+    personal_spans,
+    redact,
+)
 from streamlens.llm.privacy.semi_crf import Lattice
 from streamlens.sinks.tables import small_table
 from tests.llm.corpora import odd_texts, prose, stored_texts, texts_table
@@ -45,7 +50,8 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
 
 def test_patterns_match_as_their_plain_forms_do():
     draw = random.Random(7)
-    parts = [*"a_é🌐 .-+@()01٣", "a@b.c", "1.2.3.4", ".256", "0007", "4111 1111 1111 1111", "+1 5550"]
+    parts = [*"a_é🌐 .-+@()01٣", "a@b.c", "1.2.3.4", ".256", "0007", "+1 5550"]
+    parts += ["4111 1111 1111 1111"]
     for _ in range(20_000):
         text = "".join(draw.choices(parts, k=draw.randrange(12)))
         assert pattern_spans(text) == plain_spans(text), text
@@ -78,7 +84,8 @@ def test_dynamic_programming_agrees_with_listing_all_labellings(seed):
 
 
 def test_model_finds_borders_and_kinds_in_sentences_it_has_not_seen():
-    pairs = [(set(default_model().spans(text)), set(own)) for text, own in invented_examples(800, 1)]
+    unseen = invented_examples(800, seed=1)
+    pairs = [(set(default_model().spans(text)), set(spans)) for text, spans in unseen]
     n_right = sum(len(found & true) for found, true in pairs)
     assert n_right > 0.97 * sum(len(found) for found, _ in pairs)
     assert n_right > 0.97 * sum(len(true) for _, true in pairs)
@@ -87,7 +94,7 @@ def test_model_finds_borders_and_kinds_in_sentences_it_has_not_seen():
 def test_written_sentences_are_masked_and_look_alikes_are_not(spark):
     masked = {
         "Please ring Dr. Okafor on (202) 555-0143.": "Please ring Dr. [NAME] on [PHONE].",
-        "It went to Maria Lindqvist at 14 Alder Street today": "It went to [NAME] at [ADDRESS] today",
+        "Sent to Maria Lindqvist at 14 Alder Street today": "Sent to [NAME] at [ADDRESS] today",
         "Write to jo.b [at] example [dot] org or jo@example.org": "Write to [EMAIL] or [EMAIL]",
         "🌐 from 2001:db8::8a2e:7334 and 192.0.2.44.": "🌐 from [IP] and [IP].",
         "+1 (202) 555-0188 4111111111111111": "[PHONE] [CARD]",

@@ -1,4 +1,4 @@
-"""Quality rules against their definition and their guarantee, and the classifier on held-out labels."""
+"""Quality rules against their definition and guarantee, and the classifier on held-out labels."""
 
 import math
 import random
@@ -34,7 +34,8 @@ def test_measures_match_their_definition(spark, small_lab, tmp_path):
     texts += [text for _, text in odd_texts(2000)]
     for lab in (small_lab, write_corpus(tmp_path, documents=enumerate(texts))):
         expected = corpus_query(lab, definitions.TEXT_MEASURES)
-        assert_same_rows(queries.quality_verdicts(spark, lab).select(expected.column_names), expected)
+        verdicts = queries.quality_verdicts(spark, lab)
+        assert_same_rows(verdicts.select(expected.column_names), expected)
 
 
 def test_binomial_tail_is_exact(spark):
@@ -52,7 +53,8 @@ def test_certified_cutoffs_keep_the_true_risk_in_all_strata(spark):
     # Usable scores are uniform on 0..499 above a floor, and junk overlaps their upper 40 %.
     draw, floors = random.Random(4), {f"s{number}": 10 * number for number in range(40)}
     scores = {1: range(500), 0: range(300, 600)}
-    cases = [(name, label) for name in floors for label in (0, 1) * 1200] + [("few", 0), ("few", 1)] * 30
+    cases = [(name, label) for name in floors for label in (0, 1) * 1200]
+    cases += [("few", 0), ("few", 1)] * 30
     rows = [
         (number, name, label, floors.get(name, 0) + draw.choice(scores[label]))
         for number, (name, label) in enumerate(cases)
@@ -139,10 +141,12 @@ def test_held_out_labels_are_never_learned_from(spark, tmp_path):
 
 
 def test_training_ignores_row_order_and_odd_rows_get_scores(spark):
-    rows = odd_texts() + [(n, prose(n, 30).upper() if n % 2 else prose(n, 30)) for n in range(10, 60)]
+    rows = odd_texts()
+    rows += [(n, prose(n, 30).upper() if n % 2 else prose(n, 30)) for n in range(10, 60)]
     labels = [(doc_id, 1 - doc_id % 2) for doc_id in range(70)] + [(None, 1), (3, None), (4, 0)]
+    label_table = small_table(spark, labels, LABELS)
     first, second = (
-        fit_quality_network(texts_table(spark, own), small_table(spark, labels, LABELS), 40, steps=60)
+        fit_quality_network(texts_table(spark, own), label_table, max_documents=40, steps=60)
         for own in (rows, rows[::-1])
     )
     assert all((one == other).all() for one, other in zip(first, second))

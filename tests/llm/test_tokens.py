@@ -30,6 +30,7 @@ from tests.support import assert_same_rows
 
 FRAGMENTS = [*"ab'sltrevmd 19.,!_\t\n\r\x0b\x1c\x7f\0éß日🌐", "  ", "'ll", "the", "<|endoftext|>"]
 FRAGMENTS += map(chr, (0x85, 0xA0, 0x301, 0x661, 0x1680, 0x2003, 0x2028, 0x205F, 0x3000))
+BORDER_BYTES = b"a\x80\x8f\x90\x9f\xa0\xbf\xc1\xc3\xe0\xe6\xed\xf0\xf4\xff"
 
 
 def plain_encoder(ranks: dict[bytes, int]):
@@ -86,7 +87,7 @@ def test_lookahead_does_not_grow_with_a_piece():
 
 
 @settings(max_examples=1000, database=None, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x8f\x90\x9f\xa0\xbf\xc1\xc3\xe0\xe6\xed\xf0\xf4\xff"))))
+@given(st.lists(st.lists(st.sampled_from(BORDER_BYTES))))
 def test_utf8_stream_agrees_with_decoding_at_once(blocks):
     stream, blocks = Utf8Stream(), list(map(bytes, blocks))
     text = "".join(map(stream.feed, blocks)) + stream.finish()

@@ -19,7 +19,14 @@ from streamlens.llm.web.markup import alias_references
 from streamlens.llm.web.url_filter import filter_urls
 from streamlens.llm.web.urls import resolve
 from streamlens.sinks.tables import small_table
-from tests.llm.corpora import corpus_query, odd_texts, prose, texts_table, with_clashes, write_corpus
+from tests.llm.corpora import (
+    corpus_query,
+    odd_texts,
+    prose,
+    texts_table,
+    with_clashes,
+    write_corpus,
+)
 from tests.support import assert_same_rows
 
 RULES = "verdict string, host string, path string"
@@ -43,8 +50,8 @@ def two_languages(spark):
 
 
 def test_references_resolve_as_in_the_standard_library(spark):
-    references = "g ./g g/ /g //h/x ?y g?y#s . .. ../ ../g ../../../g /./g g/../h http://o/p".split()
-    rows = [(base, each) for base in ("https://a/b/c/d?q", "http://a") for each in references]
+    references = "g ./g g/ /g //h/x ?y g?y#s . .. ../ ../g ../../../g /./g g/../h http://o/p"
+    rows = [(base, each) for base in ("https://a/b/c/d?q", "http://a") for each in references.split()]
     table = small_table(spark, rows, "base string, reference string")
     resolved = table.withColumn("url", resolve(F.col("base"), F.col("reference")))
     assert_same_rows(resolved, [(*row, urljoin(*row)) for row in rows])
@@ -143,7 +150,8 @@ def test_context_decides_only_what_the_text_leaves_open(
 
 def test_languages_of_documents_that_the_model_has_not_seen(spark, data_root):
     documents = read_corpus_table(spark, str(data_root / "sf0.01"), "documents")
-    model, unseen = fit_language_model(documents.where("doc_id < 500")), documents.where("doc_id >= 500")
+    model = fit_language_model(documents.where("doc_id < 500"))
+    unseen = documents.where("doc_id >= 500")
     found = identify_languages(document_evidence(unseen), model, ["doc_id"]).join(unseen, "doc_id")
     assert found.where("kept AND language = lang").count() >= 495
 
