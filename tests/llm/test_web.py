@@ -51,7 +51,8 @@ def two_languages(spark):
 
 def test_references_resolve_as_in_the_standard_library(spark):
     references = "g ./g g/ /g //h/x ?y g?y#s . .. ../ ../g ../../../g /./g g/../h http://o/p"
-    rows = [(base, each) for base in ("https://a/b/c/d?q", "http://a") for each in references.split()]
+    bases = "https://a/b/c/d?q", "http://a"
+    rows = [(base, each) for base in bases for each in references.split()]
     table = small_table(spark, rows, "base string, reference string")
     resolved = table.withColumn("url", resolve(F.col("base"), F.col("reference")))
     assert_same_rows(resolved, [(*row, urljoin(*row)) for row in rows])
