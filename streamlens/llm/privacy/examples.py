@@ -61,6 +61,7 @@ _LOOK_ALIKES = [
     "(|for |about )($#,###.##|##.## EUR|##%|###,###,###|#.#####|{house}|## ## ##|#### ####)",
     "(order|invoice|ISBN|serial|item|id|) "
     "(########|################|978-#-###-#####-#|{WORD}-####)",
+    "(0x{hex4}|0x##|0o###|#e##|#.#e-#|###{word}|##th|{hex4}|{Word} ####|{Word} ###)",
     "(commit|sha|checksum|build|revision) {hex}",
     "({Word} {house}|{house} {Word}|{house} {Word} {Word}|{word}#|{WORD}##|@{word}|v#.#.#|#x#)",
     "(3##.{byte}.{byte}.4##|{byte}.{byte}.{byte}|http://{host}/{word}/###|{word}(#, ##))",

@@ -7,6 +7,7 @@ passed over at the speed of a pattern search.
 
 import ipaddress
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import regex
@@ -60,14 +61,32 @@ class _Token(NamedTuple):
     end: int
 
 
+class _Form(NamedTuple):
+    """What a token, or a segment, looks like. Forms add up as their texts do."""
+
+    shape: str
+    layout: str
+    n_digits: int
+    has_street_word: bool
+
+    def before(self, gap: str, rest: "_Form") -> "_Form":
+        return _Form(
+            self.shape + gap + rest.shape,
+            self.layout + gap + rest.layout,
+            self.n_digits + rest.n_digits,
+            self.has_street_word or rest.has_street_word,
+        )
+
+
 def neighbourhoods(text: str) -> Iterator[Iterator[Segment]]:
-    """For each stretch around anchors its segments, in the order of their ends."""
+    """For each stretch of a line around anchors its segments, in the order of their ends."""
     reach, anchors = MAX_CHARACTERS + _CONTEXT_CHARACTERS, []
     for match in _ANCHORS.finditer(text):
-        if anchors and match.end() - anchors[-1] > 2 * reach:
+        place = match.end() - 1
+        if anchors and (place - anchors[-1] > 2 * reach or "\n" in text[anchors[-1] : place]):
             yield _segments(text, anchors, reach)
             anchors = []
-        anchors.append(match.end() - 1)
+        anchors.append(place)
     if anchors:
         yield _segments(text, anchors, reach)
 
@@ -75,6 +94,9 @@ def neighbourhoods(text: str) -> Iterator[Iterator[Segment]]:
 def _segments(text: str, anchors: list[int], reach: int) -> Iterator[Segment]:
     matches = _TOKENS.finditer(text, max(0, anchors[0] - reach), anchors[-1] + reach)
     tokens = [_Token(match[0], *match.span()) for match in matches]
+    remembered = lru_cache(2 * MAX_TOKENS)
+    form_at = remembered(lambda place: _form(tokens[place].text))
+    opening_at = remembered(lambda place: _opening(text, tokens, place))
     earliest, anchored, passed = 0, -1, 0
     for last, token in enumerate(tokens):
         if last and _is_barrier(text, tokens[last - 1], token):
@@ -83,14 +105,18 @@ def _segments(text: str, anchors: list[int], reach: int) -> Iterator[Segment]:
             anchored, passed = last, passed + 1
         if anchored < earliest or not token.text.isalnum():
             continue
-        n_words = 1
+        form, right = form_at(last), _edge(text[token.end : token.end + 2])
+        closing = [f"ends {token.text if token.text.isalpha() else form.shape}", f"right {right}"]
         for first in range(last, max(earliest, last - MAX_TOKENS + 1) - 1, -1):
             head = tokens[first]
-            n_words += first < last and head.end < tokens[first + 1].start
-            if n_words > MAX_WORDS or token.end - head.start > MAX_CHARACTERS:
+            if first < last:
+                form = form_at(first).before(text[head.end : tokens[first + 1].start], form)
+            if form.shape.count(" ") >= MAX_WORDS or token.end - head.start > MAX_CHARACTERS:
                 break
             if first <= anchored and (head.text.isalnum() or head.text in "+("):
-                features = _features(text, tokens, first, last + 1)
+                cue, left, opening = opening_at(first)
+                features = _features(text[head.start : token.end], head.text, form, cue)
+                features += [*opening, *closing, f"stands alone {'glued' not in left + right}"]
                 yield Segment(first, last + 1, head.start, token.end, features)
 
 
@@ -103,46 +129,55 @@ def _is_barrier(text: str, before: _Token, after: _Token) -> bool:
     return is_ordinary and before.text not in "])" and after.text not in "[("
 
 
-def _features(text: str, tokens: list[_Token], first: int, after: int) -> list[str]:
-    start, end = tokens[first].start, tokens[after - 1].end
-    span, words = text[start:end], [token.text for token in tokens[first:after]]
-    digits, size = digits_of(span), min(len(span) // 4, 8)
-    shape = _TOKENS.sub(lambda match: _shape(match[0]), span)
-    layout = _TOKENS.sub(lambda match: _shape(match[0], with_length=True), span)
-    classes = "".join(sorted(set(shape)))
-    before = [token.text.lower() for token in tokens[max(0, first - 4) : first]]
-    cue, earlier_cue = [*filter(str.isalpha, reversed(before)), "", ""][:2]
-    left, right = _edge(text[max(0, start - 2) : start][::-1]), _edge(text[end : end + 2])
-    facts = {
-        **dict.fromkeys(pattern_kinds(span), True),
-        "luhn": 13 <= len(digits) <= 19 and set(shape) <= set("9 -") and passes_luhn(digits),
-        "iban": _is_iban(span.replace(" ", "")),
-        "ipv6": span.count(":") >= 2 and _is_address(span),
-        "spelled at": ("[at]" in span or "(at)" in span) and ("." in span or "dot" in words),
-        f"given name {shape}": words[0] in GIVEN_NAMES,
-        f"street {shape}": any(word.lower().endswith(tuple(STREET_WORDS)) for word in words),
-    }
-    return [
+def _features(span: str, first_token: str, form: _Form, cue: str) -> list[str]:
+    """What holds of a segment as a whole: its form, its size, and the checks that it passes."""
+    shape, n_digits, classes = form.shape, form.n_digits, "".join(sorted(set(form.shape)))
+    features = [
         "bias",
         f"shape {shape}",
-        f"layout {layout}",
-        f"classes {classes} size {size}",
-        f"classes {classes} digits {min(len(digits), 24)}",
-        f"starts {words[0][:4] if words[0][0].isalpha() else shape[0]}",
-        f"ends {words[-1] if words[-1].isalpha() else shape[-1]}",
-        f"left {left}",
-        f"right {right}",
-        f"stands alone {'glued' not in left + right}",
-        f"cue {cue}",
+        f"layout {form.layout}",
+        f"classes {classes} size {min(len(span) // 4, 8)}",
+        f"classes {classes} digits {min(n_digits, 24)}",
         f"cue {cue} classes {classes}",
-        f"earlier cue {earlier_cue}",
-        *(name for name, holds in facts.items() if holds),
     ]
+    if shape == "9.9.9.9" or "@" in classes or shape[0] == "+":
+        features += pattern_kinds(span)
+    if 13 <= n_digits <= 19 and classes.strip(" -") == "9" and passes_luhn(digits_of(span)):
+        features += ["luhn", f"luhn {form.layout}"]
+    if shape[0] == "x" and _is_iban(span.replace(" ", "")):
+        features.append("iban")
+    if shape.count(":") >= 2 and _is_address(span):
+        features.append("ipv6")
+    if ("[at]" in span or "(at)" in span) and ("." in span or "dot" in span):
+        features.append("spelled at")
+    if shape[0] == "A" and first_token in GIVEN_NAMES:
+        features.append(f"given name {shape}")
+    if form.has_street_word:
+        features.append(f"street {shape}")
+    return features
+
+
+def _opening(text: str, tokens: list[_Token], first: int) -> tuple[str, str, list[str]]:
+    """For segments that start at a token: the word before, the left edge, and their features."""
+    head = tokens[first]
+    before = [token.text.lower() for token in tokens[max(0, first - 4) : first]]
+    cue, earlier_cue = [*filter(str.isalpha, reversed(before)), "", ""][:2]
+    left = _edge(text[max(0, head.start - 2) : head.start][::-1])
+    starts = head.text[:4] if head.text[0].isalpha() else _shape(head.text)
+    features = [f"starts {starts}", f"left {left}", f"cue {cue}", f"earlier cue {earlier_cue}"]
+    return cue, left, features
+
+
+def _form(token: str) -> _Form:
+    shape = _shape(token)
+    layout = f"<{len(token)}>" if shape == "9" else shape
+    is_street = token.isalpha() and token.lower().endswith(tuple(STREET_WORDS))
+    return _Form(shape, layout, len(digits_of(token)), is_street)
 
 
-def _shape(token: str, with_length: bool = False) -> str:
+def _shape(token: str) -> str:
     if token.isdigit():
-        return f"<{len(token)}>" if with_length else "9"
+        return "9"
     if token.isalpha():
         return "a" if token.islower() else "A" if token.istitle() else "U"
     return "x" if token.isalnum() else token
