@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from streamlens.llm.frames import Store, measured
 from streamlens.llm.texts import Ragged, slices, utf8, window_hashes
 
+CODE_BYTES = 4
+
 
 def overlooked_repeats(
     coded: DataFrame, suspects: DataFrame, passages: DataFrame, width: int, store: Store
@@ -29,10 +31,14 @@ def overlooked_repeats(
         return rows.mapInArrow(lambda batches: _windows(batches, width), columns)
 
     ranges, document = F.collect_set(F.struct("start", "end")), ["doc_id", "text_hash"]
-    marked = coded.join(suspects.groupBy("doc_id").agg(ranges.alias("suspect")), "doc_id").join(
-        passages.groupBy(*document).agg(ranges.alias("covered")), document, "left"
+    long_enough = suspects.where(F.col("end") - F.col("start") >= width)
+    marks = store(
+        coded.select(*document, (F.octet_length("codes") / CODE_BYTES).alias("n_words"))
+        .join(long_enough.groupBy("doc_id").agg(ranges.alias("suspect")), "doc_id")
+        .join(passages.groupBy(*document).agg(ranges.alias("covered")), document, "left")
+        .where("exists(covered, range -> range.end - range.start = n_words) IS NOT TRUE")
     )
-    unsettled = store(windows(marked))
+    unsettled = store(windows(coded.join(measured(marks), document)))
     wanted = measured(store(unsettled.select("window").distinct()))
     first_holders = store(
         windows(coded)
@@ -63,7 +69,7 @@ def _windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
     for batch in batches:
         for part in (batch[rows] for rows in slices(utf8(batch["codes"]).offsets)):
             data, offsets = utf8(part["codes"])
-            words = Ragged(data.view(np.uint32).astype(np.uint64), offsets // 4)
+            words = Ragged(data.view(np.uint32).astype(np.uint64), offsets // CODE_BYTES)
             hashes = window_hashes(words, width)
             owners = hashes.owners()
             starts = np.arange(len(owners)) - hashes.offsets[owners]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from streamlens.llm.dedup.alignment import Passage, align
 from streamlens.llm.dedup.chaining import Match, chains
-from streamlens.llm.dedup.exact_windows import overlooked_repeats
+from streamlens.llm.dedup.exact_windows import CODE_BYTES, overlooked_repeats
 from streamlens.llm.frames import (
     Store,
     let,
@@ -39,7 +39,6 @@ from streamlens.llm.texts import (
     window_hashes,
 )
 
-_CODE_BYTES = 4
 _RANGES = ("start", "end", "source_start", "source_end", "seeds_start", "seeds_end")
 _CHAIN_COLUMNS = ("doc_id", "source_doc_id", *_RANGES)
 _PASSAGE_COLUMNS = ("doc_id", "text_hash", "source_doc_id", *Passage._fields)
@@ -76,7 +75,7 @@ def repeated_passages(
 
     Words lie between ASCII white space and are compared with A to Z lower-cased. ``start`` and
     ``end`` count words from 0, end exclusive, as do ``source_start`` and ``source_end`` in
-    ``source_doc_id``. ``edits`` turn one into the other. Passages within another are left out.
+    ``source_doc_id``. ``edits`` turn one into the other. Passages that others cover are left out.
     Every literal repeat is covered; an edited one needs two seeds that its edits have spared.
 
     The first holder of a passage gets no row, nor do repeats inside one document, or texts that
@@ -93,7 +92,7 @@ def repeated_passages(
                 f"{_longs(_CHAIN_COLUMNS)}, matches binary",
             )
         )
-        coded = store(_word_codes(chained, texts, store))
+        coded = _word_codes(chained, texts, store)
         aligned = store(
             _with_excerpts(chained, coded).mapInArrow(
                 lambda batches: _align_batches(batches, settings), _longs(_PASSAGE_COLUMNS)
@@ -104,7 +103,7 @@ def repeated_passages(
             {"start": F.col("seeds_start") - slack, "end": F.col("seeds_end") + slack}
         )
         exact = overlooked_repeats(coded, suspects, aligned, settings.min_words, store)
-        return stored(_outermost(aligned.union(exact)), "repeated-passages")
+        return stored(_outermost(aligned.union(exact), settings.min_words), "repeated-passages")
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -260,15 +259,17 @@ def _word_codes(chained: DataFrame, texts: DataFrame, store: Store) -> DataFrame
         return Ragged(hashes.astype(np.uint32), offsets).to_binary()
 
     ids = chained.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id")).distinct()
-    needed = texts.join(measured(store(ids)), "doc_id", "left_semi").distinct()
-    return needed.withColumn("codes", map_texts("text", codes, "binary")).drop("text")
+    needed = texts.join(measured(store(ids)), "doc_id", "left_semi")
+    coded = store(needed.withColumn("codes", map_texts("text", codes, "binary")).drop("text"))
+    is_unique = coded.groupBy("doc_id", "text_hash").count().where("count > 1").isEmpty()
+    return coded if is_unique else store(coded.distinct())
 
 
 def _with_excerpts(chained: DataFrame, coded: DataFrame) -> DataFrame:
     """Add the codes in each chain's two ranges. Only those travel on, not whole documents."""
 
     def excerpt(start: str, end: str) -> Column:
-        first, last = (F.col(name).cast("int") * _CODE_BYTES for name in (start, end))
+        first, last = (F.col(name).cast("int") * CODE_BYTES for name in (start, end))
         return F.substring("codes", first + 1, last - first)
 
     sources = coded.select(F.col("doc_id").alias("source_doc_id"), "codes")
@@ -302,12 +303,20 @@ def _align_batches(
             yield pa.record_batch(list(zip(*rows)), list(_PASSAGE_COLUMNS))
 
 
-def _outermost(passages: DataFrame) -> DataFrame:
+def _outermost(passages: DataFrame, min_words: int) -> DataFrame:
+    """Leave out the passages within another, and those between two that start within a length.
+
+    Periodic text matches at every shift, and would otherwise get a passage for each word.
+    """
+    document = Window.partitionBy("doc_id", "text_hash")
     order = "start", F.desc("end"), "edits", "source_doc_id", "source_start", "source_end"
-    earlier = (
-        Window.partitionBy("doc_id", "text_hash")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, -1)
+    earlier = document.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    stretch, in_order = F.floor(F.col("start") / min_words), document.orderBy("start")
+    is_between = F.lag(stretch).over(in_order) == F.lead(stretch).over(in_order)
+    return (
+        passages.withColumn("reached", F.zeroifnull(F.max("end").over(earlier)))
+        .where(F.col("end") > F.col("reached"))
+        .withColumn("is_between", F.coalesce(is_between, F.lit(False)))
+        .where(~F.col("is_between"))
+        .select(*passages.columns)
     )
-    reached = passages.withColumn("reached", F.zeroifnull(F.max("end").over(earlier)))
-    return reached.where(F.col("end") > F.col("reached")).drop("reached")

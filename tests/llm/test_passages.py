@@ -20,7 +20,8 @@ def levenshtein(one: list, other: list) -> int:
     for word in one:
         previous, row = row, [row[0] + 1]
         for place, theirs in enumerate(other):
-            row.append(min(row[-1] + 1, previous[place + 1] + 1, previous[place] + (word != theirs)))
+            replaced = previous[place] + (word != theirs)
+            row.append(min(row[-1] + 1, previous[place + 1] + 1, replaced))
     return row[-1]
 
 
@@ -106,6 +107,12 @@ def test_a_passage_of_many_documents_links_each_to_the_first(spark, monkeypatch)
     assert_same_rows(passages, [(number, 0, 30, 90, 30, 90, 0) for number in range(1, 600)])
 
 
+def test_periodic_text_gets_few_passages(spark):
+    passages = repeated_passages(texts_table(spark, [(1, "la " * 55), (2, "la " * 5000)])).collect()
+    assert {place for row in passages for place in range(row.start, row.end)} == set(range(5000))
+    assert len(passages) <= 200
+
+
 def test_removal_cuts_the_later_copies_and_leaves_odd_rows(spark):
     passage, chant = prose("twice", 80), "la " * 30_000
     untouched = [*odd_texts(), (None, passage), (20, prose("own", 60) * 3), (21, chant)]
