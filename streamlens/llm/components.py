@@ -1,47 +1,50 @@
 """Connected components by randomised contraction, in DataFrame operations only.
 
-In each step every node moves to the first of its neighbours and itself, and the edges move along.
-A fresh random order per step removes a constant share of the nodes, so even a long chain needs
-only logarithmically many steps, and each works on a smaller graph than the one before.
+In each step every node moves to the first of its neighbours and itself, and on from there, and the
+edges move along. A fresh random order per step removes a constant share of the nodes, so even a
+long chain needs only logarithmically many steps, each on a smaller graph than the one before.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.llm.frames import Store, measured
+from streamlens.llm.frames import Store, join_hint, measured
+
+# How many further moves a node follows within one step. In a random order few paths are longer.
+JUMPS = 3
 
 
 def connected_components(edges: DataFrame, store: Store) -> DataFrame:
-    """``node`` and ``component``, the smallest node that it reaches, for edges ``left, right``.
+    """Each ``node`` of the edges ``left, right`` with its ``component``, named by one of its nodes.
 
-    Nodes are numbers or strings. Edges may repeat; loops and edges with a null end are ignored,
-    and a node that has no other edge gets no row. Every step is written with ``store``.
+    Nodes are numbers, strings or binaries, and the same edges always give the same names. Edges may
+    repeat. Loops and edges with a null end are ignored. Every step is written with ``store``.
     """
-    edges = store(_proper(edges))
-    steps: list[DataFrame] = []
-    while not steps or not edges.isEmpty():
-        steps.append(store(_moves(edges, len(steps))))
-        moves = measured(steps[-1])
-        edges = store(_proper(_moved(_moved(edges, "left", moves), "right", moves)))
-
-    roots = steps.pop()
-    for moves in reversed(steps):
-        roots = store(_moved(moves, "target", measured(roots)))
-    smallest = store(roots.groupBy("target").agg(F.min("node").alias("component")))
-    return store(roots.join(measured(smallest), "target").select("node", "component"))
-
-
-def _proper(edges: DataFrame) -> DataFrame:
-    ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
-    return edges.where(F.col("left") != F.col("right")).select(*ends).distinct()
-
-
-def _moves(edges: DataFrame, step: int) -> DataFrame:
-    """Each ``node`` with its ``target``. The first step goes by value, which ends most stars."""
+    is_proper = F.col("left") != F.col("right")
+    edges, steps = store(edges.where(is_proper)), []
+    while not edges.isEmpty():
+        moves = first_moves = store(_first_moves(edges, len(steps)))
+        onwards = measured(first_moves)
+        for _ in range(JUMPS):
+            moves = _moved(moves, "component", onwards)
+        moves = store(moves)
+        steps.append((moves, hint := join_hint(moves)))
+        for end in ("left", "right"):
+            edges = _moved(edges, end, moves.hint(hint))
+        edges = store(edges.where(is_proper))
+
+    roots = later = edges.toDF("node", "component")
+    for moves, hint in reversed(steps):
+        roots = _moved(moves, "component", later)
+        later = roots.hint(hint)
+    return store(roots)
+
+
+def _first_moves(edges: DataFrame, step: int) -> DataFrame:
     ends = F.array("left", "right")
     neighbours = edges.withColumn("node", F.explode(ends)).withColumn("other", F.explode(ends))
-    first = F.min_by("other", F.xxhash64(F.lit(step), "other")) if step else F.min("other")
-    return neighbours.groupBy("node").agg(first.alias("target"))
+    first = F.min_by("other", F.xxhash64(F.lit(step), "other"))
+    return neighbours.groupBy("node").agg(first.alias("component"))
 
 
 def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:

@@ -19,8 +19,8 @@ from streamlens.llm.frames import Store, measured, only, scratch_tables, stored,
 from streamlens.llm.texts import Ragged, hashed_words, map_texts, window_hashes
 
 # One side of a tile holds about this many sets, and fewer if they have more shingles than this.
-BLOCK_SETS = 512
-ORDINARY_SHINGLES = 2048
+BLOCK_SETS = 256
+ORDINARY_SHINGLES = 4096
 
 
 def near_duplicate_groups(
@@ -153,7 +153,7 @@ def _pivot_tiles(followers: DataFrame, candidates: DataFrame) -> DataFrame:
         .distinct()
         .join(alone.toDF("pivot", "left"), "pivot")
         .join(alone.toDF("node", "right"), "node")
-        .select(F.xxhash64("pivot", "node").alias("tile"), F.lit(0).alias("band"), "left", "right")
+        .select(F.concat("pivot", "node").alias("tile"), F.lit(0).alias("band"), "left", "right")
     )
 
 
@@ -200,7 +200,7 @@ def _remaining_tiles(
     )
     others = blocks.select("bucket", F.col("block").alias("other"), F.col("members").alias("right"))
     return outer.join(others.hint("merge"), ["bucket", "other"]).select(
-        F.xxhash64("bucket", "block", "other").alias("tile"),
+        F.concat_ws(" ", "bucket", "block", "other").cast("binary").alias("tile"),
         "band",
         F.col("members").alias("left"),
         "right",

@@ -8,6 +8,7 @@ leave the task.
 
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ from streamlens.llm.dedup.hyperminhash import jaccard, may_reach
 from streamlens.llm.texts import objects, utf8
 
 _PAIRS_AT_ONCE = 4096
-_PARTNERS_PER_BATCH = 200_000
+_PAIRS_PER_BATCH = 50_000
 
 
 class _Sketches(NamedTuple):
@@ -40,9 +41,9 @@ def confirmed_links(tiles: DataFrame, sets: DataFrame, similarity: float) -> Dat
     exact = Fraction(str(similarity))
     suspects = tiles.mapInArrow(
         lambda batches: _screen(batches, similarity),
-        "tile long, node binary, partners array<binary>",
+        "tile binary, node binary, place int, partners array<int>",
     )
-    members = F.collect_list(F.struct("node", "partners", "shingles")).alias("members")
+    members = F.collect_list(F.struct("node", "place", "partners", "shingles")).alias("members")
     return (
         suspects.join(sets.hint("merge"), "node")
         .groupBy("tile")
@@ -52,22 +53,23 @@ def confirmed_links(tiles: DataFrame, sets: DataFrame, similarity: float) -> Dat
 
 
 def _screen(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"tile": pa.int64(), "node": pa.binary(), "partners": pa.list_(pa.binary())})
-    rows, size = [], 0
+    """A row for each set in a likely pair: its ``place`` in the tile, and those of its partners."""
+    names = ["tile", "node", "place", "partners"]
+    rows, n_pairs = [], 0
     for batch in batches:
         sides = _sketch_lists(batch["left"]), _sketch_lists(batch["right"])
-        for tile, band, left, right in zip(batch["tile"].tolist(), batch["band"].tolist(), *sides):
-            partners: dict[bytes, list[bytes]] = {}
-            for one, other in _likely_pairs(left, right, band, similarity):
-                partners.setdefault(one, []).append(other)
-                partners.setdefault(other, [])
-                size += 1
-            for node, own in partners.items():
-                rows.append({"tile": tile, "node": node, "partners": own})
-            if size >= _PARTNERS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(rows, schema)
-                rows, size = [], 0
-    yield pa.RecordBatch.from_pylist(rows, schema)
+        for tile, band, left, right in zip(objects(batch["tile"]), batch["band"].tolist(), *sides):
+            ones, others = _likely_pairs(left, right, band, similarity).astype(np.int32)
+            others += 0 if left.nodes[0] == right.nodes[0] else len(left.nodes)
+            nodes, places = np.concatenate([left.nodes, right.nodes]), np.union1d(ones, others)
+            partners = np.split(others, np.searchsorted(ones, places[1:]))
+            rows += zip(repeat(tile), nodes[places], places, partners)
+            n_pairs += len(ones)
+            if n_pairs >= _PAIRS_PER_BATCH:
+                yield pa.record_batch(list(zip(*rows)), names)
+                rows, n_pairs = [], 0
+    if rows:
+        yield pa.record_batch(list(zip(*rows)), names)
 
 
 def _sketch_lists(lists: pa.ListArray) -> Iterator[_Sketches]:
@@ -84,22 +86,19 @@ def _sketch_lists(lists: pa.ListArray) -> Iterator[_Sketches]:
         yield _Sketches(*(column[start:end] for column in columns))
 
 
-def _likely_pairs(
-    left: _Sketches, right: _Sketches, band: int, similarity: float
-) -> Iterator[tuple[bytes, bytes]]:
+def _likely_pairs(left: _Sketches, right: _Sketches, band: int, similarity: float) -> np.ndarray:
+    """Two rows: the pairs' places on the left, ascending, and their places on the right."""
     is_open = left.groups[:, None] != right.groups
     if left.nodes[0] == right.nodes[0]:
         is_open = np.triu(is_open)
-    for earlier in range(band):
-        is_open &= left.bands[:, earlier, None] != right.bands[:, earlier]
-        if not is_open.any():
-            return
-    pairs = np.argwhere(is_open)
+    pairs = np.argwhere(is_open & (left.bands[:, None, :band] != right.bands[:, :band]).all(axis=2))
+    is_likely = np.zeros(len(pairs), bool)
     for start in range(0, len(pairs), _PAIRS_AT_ONCE):
         ones, others = pairs[start : start + _PAIRS_AT_ONCE].T
         sketches = left.registers[ones], right.registers[others]
-        likely = may_reach(similarity, *jaccard(*sketches, left.sizes[ones], right.sizes[others]))
-        yield from zip(left.nodes[ones[likely]], right.nodes[others[likely]])
+        estimates = jaccard(*sketches, left.sizes[ones], right.sizes[others])
+        is_likely[start : start + _PAIRS_AT_ONCE] = may_reach(similarity, *estimates)
+    return pairs[is_likely].T
 
 
 def _confirm(batches: Iterator[pa.RecordBatch], similarity: Fraction) -> Iterator[pa.RecordBatch]:
@@ -115,21 +114,22 @@ def _confirm(batches: Iterator[pa.RecordBatch], similarity: Fraction) -> Iterato
 
 def _spanning_links(members: pa.StructArray, similarity: Fraction) -> Iterator[tuple[bytes, bytes]]:
     nodes = objects(members.field("node"))
-    places = {node: place for place, node in enumerate(nodes)}
+    places = members.field("place").to_numpy()
+    by_place = np.argsort(places)
     sets = [own.view(np.uint64) for own in utf8(members.field("shingles")).lists()]
     sizes = np.array([len(own) for own in sets])
     labels = np.arange(len(nodes))
-    for place, partners in enumerate(members.field("partners")):
-        others = np.array([places[node] for node in objects(partners.values)], np.int64)
-        others = others[labels[others] != labels[place]]
+    for one, partners in enumerate(members.field("partners")):
+        others = by_place[np.searchsorted(places, partners.values.to_numpy(), sorter=by_place)]
+        others = others[labels[others] != labels[one]]
         if not len(others):
             continue
-        own, theirs = sets[place], np.concatenate([sets[other] for other in others])
+        own, theirs = sets[one], np.concatenate([sets[other] for other in others])
         is_shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
         starts = np.cumsum(sizes[others]) - sizes[others]
         shared = np.add.reduceat(is_shared, starts, dtype=np.int64)
         united = len(own) + sizes[others] - shared
         for other in others[shared * similarity.denominator >= united * similarity.numerator]:
-            if labels[other] != labels[place]:
-                labels[labels == labels[other]] = labels[place]
-                yield nodes[place], nodes[other]
+            if labels[other] != labels[one]:
+                labels[labels == labels[other]] = labels[one]
+                yield nodes[one], nodes[other]

@@ -43,8 +43,12 @@ def measured(table: DataFrame) -> DataFrame:
     A larger one is joined by sorting. Neither side then brings a partitioning along, so adaptive
     execution is free to split the partition of a hot key.
     """
+    return table.hint(join_hint(table))
+
+
+def join_hint(table: DataFrame) -> str:
     size = table.agg(F.sum(sum(map(_bytes, table.schema.fields)))).first()[0] or 0
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table.hint("merge")
+    return "broadcast" if size <= MAX_BROADCAST_BYTES else "merge"
 
 
 def _bytes(field: StructField) -> Column:

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from streamlens.llm import definitions, queries
 from streamlens.llm.components import connected_components
@@ -57,9 +58,10 @@ def test_long_chains_and_hubs_become_components(spark):
     hub = [(999, node) for node in range(500, 700)]
     edges = small_table(spark, [*chain, *hub, *hub, (7, 7), (8, None)], "left long, right long")
     with scratch_tables(spark, "test") as store:
+        members = connected_components(edges, store).groupBy("component")
         assert_same_rows(
-            connected_components(edges, store),
-            [(node, 100) for node in range(100, 401)] + [(n, 500) for n in (*range(500, 700), 999)],
+            members.agg(F.sort_array(F.collect_list("node"))).drop("component"),
+            [([*range(100, 401)],), ([*range(500, 700), 999],)],
         )
 
 
