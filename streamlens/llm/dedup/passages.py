@@ -10,6 +10,7 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +18,12 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamlens.functions.columns import let
 from streamlens.llm.dedup.alignment import Passage, align
 from streamlens.llm.dedup.chaining import Match, chains
 from streamlens.llm.dedup.exact_windows import CODE_BYTES, overlooked_repeats
 from streamlens.llm.frames import (
     Store,
-    let,
     measured,
     same_document,
     scratch_tables,
@@ -32,8 +33,8 @@ from streamlens.llm.frames import (
 from streamlens.llm.texts import (
     Ragged,
     hashed_words,
+    map_text_rows,
     map_texts,
-    text_slices,
     utf8,
     whole_text,
     window_hashes,
@@ -139,8 +140,9 @@ def _longs(names: tuple[str, ...]) -> str:
 
 def _anchors(texts: DataFrame, settings: PassageSettings, store: Store) -> DataFrame:
     """Per document, its seeds that an earlier one holds: their places in both, in text order."""
-    seeds = texts.mapInArrow(
-        lambda batches: (_seeds(part, settings) for part in text_slices(batches)),
+    seeds = map_text_rows(
+        texts,
+        lambda parts: (_seeds(part, settings) for part in parts),
         "seed long, doc_id long, place int, is_first boolean",
     )
     sources = store(
@@ -297,8 +299,8 @@ def _align_batches(
             # Another text under the same id may be too short for the chain.
             if chain[-1].end <= len(words) and chain[-1].source_end <= len(source):
                 origin = start, start, source_start, source_start, 0
-                for passage in align(words, source, chain, settings.min_words, settings.min_identity):
-                    rows.append((*ids, *map(sum, zip(origin, passage))))
+                found = align(words, source, chain, settings.min_words, settings.min_identity)
+                rows += [(*ids, *map(add, origin, passage)) for passage in found]
         if rows:
             yield pa.record_batch(list(zip(*rows)), list(_PASSAGE_COLUMNS))
 

@@ -1,13 +1,14 @@
 """Handing texts to NumPy in slices of bounded size, and cutting them into hashed words."""
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise, starmap
 from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.columns import ColumnLike, as_column
@@ -15,8 +16,10 @@ from streamlens.functions.columns import ColumnLike, as_column
 # The working memory of a task is a small multiple of this, or of its longest text.
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+Batches = Iterator[pa.RecordBatch]
 Tool = TypeVar("Tool")
 
 
@@ -38,8 +41,7 @@ class Ragged(NamedTuple):
         return np.repeat(np.arange(len(self.offsets) - 1), self.sizes())
 
     def lists(self) -> list[np.ndarray]:
-        bounds = self.offsets.tolist()
-        return [self.values[start:end] for start, end in zip(bounds, bounds[1:])]
+        return [self.values[start:end] for start, end in pairwise(self.offsets.tolist())]
 
     def to_lists(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
@@ -69,21 +71,24 @@ def objects(values: pa.Array) -> list:
 
 
 def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive ranges of lists that hold at most ``limit`` values, or else a single list."""
-    start = 0
-    while start < len(offsets) - 1:
-        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
-        yield slice(start, end)
-        start = end
+    """Cut lists into equal ranges of about ``limit`` values. A longer list is not cut."""
+    count = max(1, round((offsets[-1] - offsets[0]) / limit))
+    inner = np.searchsorted(offsets, np.linspace(offsets[0], offsets[-1], count + 1)[1:-1])
+    return starmap(slice, pairwise(sorted({0, *inner.tolist(), len(offsets) - 1})))
 
 
-def text_slices(
-    batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """Cut batches by the size of their column ``text``."""
-    for batch in batches:
-        for rows in slices(utf8(batch["text"]).offsets, limit):
-            yield batch[rows]
+def map_text_rows(
+    rows: DataFrame, function: Callable[[Batches], Batches], columns: str, limit: int = SLICE_BYTES
+) -> DataFrame:
+    """``mapInArrow`` whose batches are cut by the size of their column ``text``."""
+
+    def parts(batches: Batches) -> Batches:
+        for batch in batches:
+            yield from (batch[part] for part in slices(utf8(batch["text"]).offsets, limit))
+            pa.default_memory_pool().release_unused()
+
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: function(parts(batches)), columns)
 
 
 def map_texts(
@@ -98,7 +103,9 @@ def map_texts(
         for texts in batches:
             for rows in slices(utf8(texts).offsets, limit):
                 yield function(texts[rows])
+            pa.default_memory_pool().release_unused()
 
+    _prefer_small_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)(whole_text(text))
 
 
@@ -149,3 +156,9 @@ def window_hashes(words: Ragged, width: int) -> Ragged:
     is_window[words.offsets[:-1][words.sizes() > 0]] = True
     counts = np.maximum(words.sizes() - width + 1, words.sizes() > 0)
     return Ragged.of_sizes(hashes[is_window], counts)
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have Spark send Python only a few slices at a time."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 8 * SLICE_BYTES)

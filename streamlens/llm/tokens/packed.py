@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from streamlens.llm.frames import scratch_tables, text_hash
-from streamlens.llm.texts import Ragged, objects, per_worker, slices, text_slices, whole_text
+from streamlens.llm.texts import Ragged, map_text_rows, objects, per_worker, slices, whole_text
 from streamlens.llm.tokens.shard import ShardReader, ShardWriter, bits_for
 from streamlens.llm.tokens.word_cache import SLICE_BYTES, WordCache
 from streamlens.operators.running import before, with_running
@@ -52,10 +52,9 @@ def write_packed(
     target.make_folder()
     address = target.uri()
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = FileSystem.from_uri(address)
         partition = TaskContext.get().partitionId()
-        parts = text_slices(batches, SLICE_BYTES)
         for number, first in enumerate(parts):
             name = f"ids-{partition:06}-{number:04}-{uuid.uuid4().hex}.bin"
             with files.open_output_stream(f"{path}/{name}") as file:
@@ -79,7 +78,7 @@ def write_packed(
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     listing = "partition long, number long, file string, n_documents long, n_ids long"
     with scratch_tables(spark, "shards") as store:
-        shards = store(ordered.mapInArrow(write, listing))
+        shards = store(map_text_rows(ordered, write, listing, min(SLICE_BYTES, shard_ids)))
         placed = with_running(shards, [], "partition", ["number"], start=before(F.sum, "n_ids"))
         manifest = placed.withColumn("start", F.zeroifnull("start")).drop("partition", "number")
         manifest.write.parquet(f"{target.path}/manifest")

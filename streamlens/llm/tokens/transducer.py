@@ -11,10 +11,11 @@ not on the length of the input. States and transitions are built when the input
 from array import array
 
 # The built part is forgotten beyond this many transitions, which bounds its memory.
-MAX_TRANSITIONS = 300_000
+MAX_TRANSITIONS = 200_000
 
-# The tokens that have ended but are not emitted yet, and the bytes read of the next one.
-Reading = tuple[tuple[bytes, ...], bytes]
+# The bytes that are read but not emitted, and for each of them the size of the token that would
+# end there. Following those sizes back from any place gives the reading that breaks at that place.
+Pending = tuple[bytes, tuple[int, ...]]
 
 _START = 0
 _END_OF_PIECE = 256
@@ -27,7 +28,7 @@ class MergeTransducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
-        self._beginnings = {token[:end] for token in ranks for end in range(1, len(token))}
+        self._beginnings = {token[:end] for token in ranks for end in range(len(token))}
         self._forget()
 
     def encode(self, piece: bytes) -> bytes:
@@ -36,7 +37,7 @@ class MergeTransducer:
         A piece that is a token stands for itself, even if no merges lead to it.
         """
         if piece in self._ranks:
-            return self._ids((piece,))
+            return array("i", [self._ranks[piece]]).tobytes()
         state, output = _START, []
         for symbol in (*piece, _END_OF_PIECE):
             state, ids = self._transitions.get(state + symbol) or self._build(state, symbol)
@@ -45,63 +46,63 @@ class MergeTransducer:
 
     def lookahead(self) -> int:
         """The most bytes that any state built so far has read without emitting them."""
-        return max(len(b"".join(ended) + begun) for (ended, begun), *_ in self._states)
+        return max(map(len, self._states))
 
     def _forget(self) -> None:
-        self._states: dict[tuple[Reading, ...], int] = {}
-        self._readings: list[tuple[Reading, ...]] = []
+        self._states: dict[bytes, int] = {}
+        self._pending: list[Pending] = []
         self._transitions: dict[int, tuple[int, bytes]] = {}
-        self._stable: dict[tuple[bytes, ...], bool] = {}
-        self._state((((), b""),))
+        self._last_of_two: dict[bytes, int] = {}
+        self._state(b"", ())
 
-    def _state(self, readings: tuple[Reading, ...]) -> int:
+    def _state(self, data: bytes, sizes: tuple[int, ...]) -> int:
         """States are numbered so that a state plus a symbol names a transition."""
-        state = self._states.setdefault(readings, len(self._states) * _SYMBOLS)
-        if len(self._readings) < len(self._states):
-            self._readings.append(readings)
-        return state
+        if data not in self._states:
+            self._states[data] = len(self._pending) * _SYMBOLS
+            self._pending.append((data, sizes))
+        return self._states[data]
 
     def _build(self, state: int, symbol: int) -> tuple[int, bytes]:
-        readings = self._readings[state // _SYMBOLS]
+        data, sizes = self._pending[state // _SYMBOLS]
         if len(self._transitions) >= MAX_TRANSITIONS:
             self._forget()
-            state = self._state(readings)
-        if symbol == _END_OF_PIECE:
-            target, certain = _START, readings[-1][0]
-        else:
-            following, certain = self._read(readings, bytes([symbol])), []
-            while len(first := {ended[:1] for ended, _ in following}) == 1 and () not in first:
-                certain += first.pop()
-                following = [(ended[1:], begun) for ended, begun in following]
-            target = self._state(tuple(following))
-        transition = self._transitions[state + symbol] = target, self._ids(certain)
+            state = self._state(data, sizes)
+        breaks = {len(data)}
+        if symbol != _END_OF_PIECE:
+            data += bytes([symbol])
+            sizes += (self._last_token_size(data, sizes),)
+            breaks = {place for place in range(len(data) + 1) if data[place:] in self._beginnings}
+        # What lies before the last break that all open readings share is certain.
+        while len(breaks) > 1:
+            breaks.remove(place := max(breaks))
+            breaks.add(place - sizes[place - 1])
+        certain = place = breaks.pop()
+        ids = array("i")
+        while place:
+            ids.insert(0, self._ranks[data[place - sizes[place - 1] : place]])
+            place -= sizes[place - 1]
+        transition = self._state(data[certain:], sizes[certain:]), ids.tobytes()
+        self._transitions[state + symbol] = transition
         return transition
 
-    def _read(self, readings: tuple[Reading, ...], byte: bytes) -> list[Reading]:
-        """The readings after one more byte. Exactly one of them ends a token; it comes last."""
-        longer = [(ended, begun + byte) for ended, begun in readings]
-        complete = next(
-            (*ended, token)
-            for ended, token in longer
-            if token in self._ranks and self._is_stable((*ended[-1:], token))
+    def _last_token_size(self, data: bytes, sizes: tuple[int, ...]) -> int:
+        """Exactly one of the tokens that end with ``data`` fits the token before it."""
+        return next(
+            len(data) - place
+            for place, before in enumerate((0, *sizes))
+            if data[place:] in self._ranks
+            and self._size_of_last(data[place - before :]) == len(data) - place
         )
-        return [*(reading for reading in longer if reading[1] in self._beginnings), (complete, b"")]
-
-    def _is_stable(self, tokens: tuple[bytes, ...]) -> bool:
-        """Whether the merges turn the bytes of one or two tokens into these very tokens."""
-        if tokens not in self._stable:
-            self._stable[tokens] = tokens == self._merged(b"".join(tokens))
-        return self._stable[tokens]
-
-    def _merged(self, data: bytes) -> tuple[bytes, ...]:
-        parts = [data[place : place + 1] for place in range(len(data))]
-        while len(parts) > 1:
-            ranks = [self._ranks.get(a + b, _NO_MERGE) for a, b in zip(parts, parts[1:])]
-            if (best := min(ranks)) == _NO_MERGE:
-                break
-            place = ranks.index(best)
-            parts[place] += parts.pop(place + 1)
-        return tuple(parts)
-
-    def _ids(self, tokens) -> bytes:
-        return array("i", [self._ranks[token] for token in tokens]).tobytes()
+
+    def _size_of_last(self, data: bytes) -> int:
+        """The size of the last token that the merges make of ``data``; 0 if they make over two."""
+        if data not in self._last_of_two:
+            parts = [data[place : place + 1] for place in range(len(data))]
+            while len(parts) > 1:
+                ranks = [self._ranks.get(a + b, _NO_MERGE) for a, b in zip(parts, parts[1:])]
+                if (best := min(ranks)) == _NO_MERGE:
+                    break
+                place = ranks.index(best)
+                parts[place] += parts.pop(place + 1)
+            self._last_of_two[data] = len(parts[-1]) if len(parts) <= 2 else 0
+        return self._last_of_two[data]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.functions.columns import ColumnLike
-from streamlens.llm.texts import Ragged, map_texts, text_slices, utf8, whole_text
+from streamlens.llm.texts import Ragged, map_text_rows, map_texts, utf8, whole_text
 
 BUCKET_BITS = 16
 BUCKETS = 1 << BUCKET_BITS
@@ -57,16 +57,16 @@ def fit_language_model(labelled: DataFrame, max_languages: int = 200) -> Languag
     ranked = frequent.orderBy(F.desc("count"), "lang").limit(max_languages)
     languages = sorted(row.lang for row in ranked.collect())
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(languages) * BUCKETS, np.int64)
-        for part in text_slices(batches):
+        for part in parts:
             buckets = _trigrams(part["text"])
             numbers = pc.index_in(part["lang"], pa.array(languages)).to_numpy()
             np.add.at(counts, np.repeat(numbers * BUCKETS, buckets.sizes()) + buckets.values, 1)
         yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     texts = labelled.select("lang", whole_text("text").alias("text"))
-    partial = texts.where(F.col("lang").isin(languages)).mapInArrow(count, "cell long, n long")
+    partial = map_text_rows(texts.where(F.col("lang").isin(languages)), count, "cell long, n long")
     totals = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((len(languages), BUCKETS), np.float32)
     counts.ravel()[totals["cell"].to_numpy()] = totals["n"].to_numpy()
