@@ -40,12 +40,9 @@ def overlooked_repeats(
     )
     unsettled = store(windows(coded.join(measured(marks), document)))
     wanted = measured(store(unsettled.select("window").distinct()))
-    first_holders = store(
-        windows(coded)
-        .join(wanted, "window")
-        .groupBy("window")
-        .agg(F.min(F.struct("doc_id", "start")).alias("source"))
-    )
+    # Stored first, because Spark would not split a hot key that is next grouped by.
+    holders = store(windows(coded).join(wanted, "window")).groupBy("window")
+    first_holders = store(holders.agg(F.min(F.struct("doc_id", "start")).alias("source")))
     hits = (
         unsettled.join(measured(first_holders), "window")
         .where(F.col("source.doc_id") < F.col("doc_id"))

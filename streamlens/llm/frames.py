@@ -93,8 +93,3 @@ def without(documents: DataFrame, findings: DataFrame) -> DataFrame:
     """The documents, with all their columns, that stored ``findings`` do not name."""
     named = measured(findings.select("doc_id", "text_hash"))
     return documents.join(named, same_document(documents, named), "left_anti")
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even where ``body`` reads it in a loop."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
