@@ -8,6 +8,7 @@ repeated tasks change nothing. The folder must be on a file system that PyArrow
 import json
 import os
 import uuid
+from array import array
 from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
@@ -23,13 +24,14 @@ from tokenizers import Tokenizer
 from streamlens.llm.frames import scratch_tables, text_hash
 from streamlens.llm.texts import Ragged, map_text_rows, objects, per_worker, slices, whole_text
 from streamlens.llm.tokens.shard import ShardReader, ShardWriter, bits_for
-from streamlens.llm.tokens.word_cache import SLICE_BYTES, WordCache
+from streamlens.llm.tokens.word_cache import WordCache
 from streamlens.operators.running import before, with_running
 from streamlens.storage import Location
 
 SHARD_IDS = 1 << 27
 
 _ENCODED_AT_ONCE = 512
+_SLICE_BYTES = 4 << 20
 
 
 def write_packed(
@@ -78,7 +80,7 @@ def write_packed(
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     listing = "partition long, number long, file string, n_documents long, n_ids long"
     with scratch_tables(spark, "shards") as store:
-        shards = store(map_text_rows(ordered, write, listing, min(SLICE_BYTES, shard_ids)))
+        shards = store(map_text_rows(ordered, write, listing, min(_SLICE_BYTES, shard_ids)))
         placed = with_running(shards, [], "partition", ["number"], start=before(F.sum, "n_ids"))
         manifest = placed.withColumn("start", F.zeroifnull("start")).drop("partition", "number")
         manifest.write.parquet(f"{target.path}/manifest")
@@ -141,15 +143,13 @@ def _encoder(definition: str, by_words: bool) -> Callable[[pa.Array], Ragged]:
     tokenizer.no_padding()
 
     def encode(texts: list[str]) -> Ragged:
-        lists = [
-            encoded.ids
-            for start in range(0, len(texts), _ENCODED_AT_ONCE)
-            for encoded in tokenizer.encode_batch_fast(
-                texts[start : start + _ENCODED_AT_ONCE], add_special_tokens=False
-            )
-        ]
-        ids = np.fromiter(chain.from_iterable(lists), np.int32)
-        return Ragged.of_sizes(ids, np.fromiter(map(len, lists), np.int64))
+        ids, ends = array("i"), array("q", [0])
+        for start in range(0, len(texts), _ENCODED_AT_ONCE):
+            some = texts[start : start + _ENCODED_AT_ONCE]
+            for encoded in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoded.ids)
+                ends.append(len(ids))
+        return Ragged(np.asarray(ids), np.asarray(ends))
 
     if by_words:
         return WordCache(lambda words: encode(words).to_binary())
