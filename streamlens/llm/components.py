@@ -1,8 +1,9 @@
 """Connected components by randomised contraction, in DataFrame operations only.
 
-In each step every node moves to the first of its neighbours and itself, and on from there, and the
-edges move along. A fresh random order per step removes a constant share of the nodes, so even a
-long chain needs only logarithmically many steps, each on a smaller graph than the one before.
+In each step every node points to the first of its neighbours in a fresh random order. Following
+the pointers soon ends in two nodes that point to each other, and all that end there are merged, a
+whole star at once. So even a long chain needs only logarithmically many steps, each on a smaller
+graph than the one before.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from streamlens.llm.frames import Store, join_hint, measured
 
-# How many further moves a node follows within one step. In a random order few paths are longer.
+# How many further pointers a node follows within one step. In a random order few paths are longer.
 JUMPS = 3
 
 
@@ -23,11 +24,7 @@ def connected_components(edges: DataFrame, store: Store) -> DataFrame:
     is_proper = F.col("left") != F.col("right")
     edges, steps = store(edges.where(is_proper)), []
     while not edges.isEmpty():
-        moves = first_moves = store(_first_moves(edges, len(steps)))
-        onwards = measured(first_moves)
-        for _ in range(JUMPS):
-            moves = _moved(moves, "component", onwards)
-        moves = store(moves)
+        moves = store(_moves(store(_pointers(edges, len(steps)))))
         steps.append((moves, hint := join_hint(moves)))
         for end in ("left", "right"):
             edges = _moved(edges, end, moves.hint(hint))
@@ -40,11 +37,18 @@ def connected_components(edges: DataFrame, store: Store) -> DataFrame:
     return store(roots)
 
 
-def _first_moves(edges: DataFrame, step: int) -> DataFrame:
-    ends = F.array("left", "right")
-    neighbours = edges.withColumn("node", F.explode(ends)).withColumn("other", F.explode(ends))
+def _pointers(edges: DataFrame, step: int) -> DataFrame:
+    both_ways = edges.select(F.stack(F.lit(2), "left", "right", "right", "left"))
     first = F.min_by("other", F.xxhash64(F.lit(step), "other"))
-    return neighbours.groupBy("node").agg(first.alias("component"))
+    return both_ways.toDF("node", "other").groupBy("node").agg(first.alias("reached"))
+
+
+def _moves(pointers: DataFrame) -> DataFrame:
+    """Each ``node`` with the lesser of the last two nodes on its way, as its ``component``."""
+    ways, onwards = pointers, measured(pointers)
+    for _ in range(JUMPS):
+        ways = _moved(ways.withColumn("before", F.col("reached")), "reached", onwards)
+    return ways.select("node", F.least("before", "reached").alias("component"))
 
 
 def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
