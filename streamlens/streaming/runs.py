@@ -11,6 +11,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from datetime import datetime
 from hashlib import sha256
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,8 @@ BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 # However few cores a cluster starts with, a stored table takes no more micro-batches than this.
 MAX_DEFAULT_BATCHES = 500
 
-_POLL_SECONDS = 0.1
+POLL_SECONDS = 0.1
+
 _RUN_MARK = "_streamlens_run"
 _STATE = "spark.sql.streaming.stateStore"
 _STREAM_SETTINGS = {
@@ -43,6 +45,8 @@ _STREAM_SETTINGS = {
     ),
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
+    # Panes are few bytes but fan out into windows and pairs, so they should not all go to one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 
@@ -129,7 +133,7 @@ class Run:
 class TimedRun(Run, ABC):
     """A run in which no ``ingest_ts`` is more than ``disorder_ms`` behind an earlier batch's.
 
-    Spark moves a watermark only when rows arrive. *Ticks*, rows that hold nothing but a time, keep
+    Time moves on only when rows arrive. *Ticks*, rows that hold nothing but a time, keep
     it moving when the input is silent or has ended.
     """
 
@@ -179,16 +183,27 @@ class Live(TimedRun):
         stamped = rows.withColumn("ingest_ts", batch_clock())
         super().__init__(stamped, folder, trigger_ms, batch_bytes)
         self.stop = stop
-        self.progress: list[StreamingQueryProgress] = []
+        self._handling, self._is_stopping = Lock(), False
 
     def emit_time(self, window_end: Column) -> Column:
         return row_clock()
 
+    def consume(self, rows: DataFrame, handle: BatchHandler) -> None:
+        def unless_stopping(batch: DataFrame, batch_id: int) -> None:
+            with self._handling:
+                if self._is_stopping:
+                    raise InterruptedError("the run stops before this batch")
+                handle(batch, batch_id)
+
+        super().consume(rows, unless_stopping)
+
     def _wait(self, query: StreamingQuery) -> None:
-        while self.stop and not query.awaitTermination(_POLL_SECONDS):
-            self.progress = query.recentProgress
-            if self.stop(self.progress):
-                return
+        """A batch in hand is finished first, so that nothing goes on writing after the run."""
+        while self.stop and not query.awaitTermination(POLL_SECONDS):
+            if self.stop(query.recentProgress):
+                self._is_stopping = True
+                with self._handling:
+                    return
         query.awaitTermination()
 
     def _ticks(self) -> DataFrame:
