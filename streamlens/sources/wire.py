@@ -1,5 +1,7 @@
 """The text wire format, one event per line: ``{"key":"QX","value":"412","ts":"1709409600250"}``."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,14 +38,7 @@ def parse_wire_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     ``bad_key``, ``bad_value`` or ``bad_ts``. A faulty line has null fields, or fails the query if
     ``strict``.
     """
-    line, parts, found, event = map(F.col, ("line", "_parts", "_object", "_event"))
-    brace = F.instr(line, "{")
-    unusual_object = F.when(parts.isNull() & (brace > 0), F.substr(line, brace))
-    fields = (
-        F.when(parts.isNotNull(), _cut_fields(parts))
-        .when(_is_doubtful(line, found), _checked_fields(unusual_object))
-        .otherwise(_parsed_fields(found))
-    )
+    line, event = F.col("line"), F.col("_event")
     fault = (
         F.when(~event["readable"], "no_object")
         .when(event["geo"].isNull(), "bad_key")
@@ -53,8 +48,8 @@ def parse_wire_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     failure = F.raise_error(F.format_string("invalid wire line (%s): %s", fault, line))
     return (
         lines.withColumn("_parts", F.when(line.rlike(_USUAL_LINE), F.split(line, '"')))
-        .withColumn("_object", F.from_json(unusual_object, _OBJECT_SCHEMA, _STRICT_JSON))
-        .withColumn("_event", once(fields))
+        .withColumn("_object", F.from_json(_unusual_object(), _OBJECT_SCHEMA, _STRICT_JSON))
+        .withColumn("_event", once(_event_fields()))
         .withColumn("status", F.when(fault.isNull(), OK).otherwise(failure if strict else fault))
         .withColumns({name: F.when(fault.isNull(), event[name]) for name in ("geo", "price", "ts")})
         .drop("_parts", "_object", "_event")
@@ -77,6 +72,22 @@ def wire_line() -> Column:
     )
 
 
+def _unusual_object() -> Column:
+    brace = F.instr("line", "{")
+    return F.when(F.col("_parts").isNull() & (brace > 0), F.substr("line", brace))
+
+
+@cache
+def _event_fields() -> Column:
+    """Built once, since Python takes a quarter of a second to put this expression together."""
+    parts, found = F.col("_parts"), F.col("_object")
+    return (
+        F.when(parts.isNotNull(), _cut_fields(parts))
+        .when(_is_doubtful(F.col("line"), found), _checked_fields(_unusual_object()))
+        .otherwise(_parsed_fields(found))
+    )
+
+
 def _is_doubtful(line: Column, found: Column) -> Column:
     """Spark refuses some valid objects, reads ``-0`` as 0, and accepts foreign hex digits."""
     foreign_hex_digit = line.rlike(r"\\u[0-9a-fA-F]{0,3}[^\x00-\x7f]")

@@ -43,11 +43,9 @@ def text_lines(folder: Path) -> list[str]:
 def query(data_dir: str | Path, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of ``data_dir``."""
     database = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return pa.table(database.sql(sql))
 
 
