@@ -89,6 +89,17 @@ def test_passages_are_found_through_replacements_insertions_and_deletions(spark)
     )
 
 
+def test_most_short_passages_survive_random_edits(spark):
+    draw, rows = random.Random(8), []
+    for number in range(0, 800, 2):
+        passage, n_edits = prose(number, 80), 4 if number < 400 else 8
+        copy = edited(passage, draw.sample(range(80), n_edits), number)
+        rows += [around(number, passage), around(number + 1, copy)]
+    found = {row.doc_id for row in repeated_passages(texts_table(spark, rows)).collect()}
+    lightly_edited = sum(doc_id < 400 for doc_id in found)
+    assert lightly_edited >= 198 and len(found) - lightly_edited >= 190
+
+
 def test_earlier_holders_of_its_parts_do_not_hide_a_passage(spark):
     rows, expected = [], []
     for case in range(0, 400, 10):
