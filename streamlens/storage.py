@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -71,12 +72,15 @@ class Location:
         """Bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def fingerprint(self) -> tuple[int, ...]:
-        """Changes if this file is rewritten, or files below this folder come, go or grow."""
-        summary = self._files.getContentSummary(self._path)
+    def fingerprint(self) -> tuple:
+        """Changes if this file or one below this folder is rewritten, or such files come or go."""
         own = self._files.getFileStatus(self._path)
-        written_ts = own.getModificationTime() if own.isFile() else 0
-        return summary.getFileCount(), summary.getLength(), written_ts
+        if own.isFile():
+            return 1, own.getLen(), own.getModificationTime()
+        files = self.spark.read.load(self._as_pattern(), "binaryFile", recursiveFileLookup=True)
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        hidden = ((path, (self / path).fingerprint()) for path in self.hidden_files())
+        return *files.agg(F.count("*"), digest).first(), *hidden
 
     def entries(self) -> list[tuple[str, bool]]:
         """Each name in this folder, and whether it is a folder; none if this one is missing."""
@@ -92,7 +96,7 @@ class Location:
         Patterns find them level by level, so the other files never reach Python.
         """
         root = self._files.makeQualified(self._path).toString()
-        level, found = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root), set()
+        level, found = self._as_pattern(), set()
         while self._matching(f"{level}/*"):
             for entry in self._matching(f"{level}/[_.]*"):
                 files = self._files.listFiles(entry.getPath(), True)
@@ -133,6 +137,11 @@ class Location:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def _as_pattern(self) -> str:
+        """A pattern that matches only this path."""
+        full_path = self._files.makeQualified(self._path).toString()
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", full_path)
+
     def _matching(self, pattern: str):
         return self._files.globStatus(self.spark._jvm.org.apache.hadoop.fs.Path(pattern)) or []
 

@@ -1,5 +1,6 @@
 """Where jobs put what they write, and what they leave of the session's settings."""
 
+import os
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -37,6 +38,22 @@ def test_scratch_removes_nothing_but_itself(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["staged"]
 
 
+@pytest.mark.parametrize("name", ["part-0", "_part-0"])
+def test_a_fingerprint_notices_files_of_equal_size(spark, tmp_path, name):
+    file = tmp_path / "lines[1]" / "7" / name
+    file.parent.mkdir(parents=True)
+    folder = Location(spark, str(tmp_path / "lines[1]"))
+    seen = [folder.fingerprint()]
+    for second, text in enumerate(["one", "two"], 1):
+        file.write_text(text)
+        os.utime(file, (second, second))
+        seen.append(folder.fingerprint())
+    file.rename(file.with_suffix(".txt"))
+    seen.append(folder.fingerprint())
+    assert len(set(seen)) == 4
+    assert folder.fingerprint() == seen[-1]
+
+
 def test_defaults_yield_to_the_user_and_are_taken_back(spark):
     chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
     before = spark.conf.get(chosen)
