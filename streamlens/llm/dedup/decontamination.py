@@ -14,6 +14,7 @@ from streamlens.llm.frames import (
     measured,
     same_document,
     scratch_tables,
+    sparse_join,
     stored,
     text_hash,
     without,
@@ -44,10 +45,10 @@ def benchmark_matches(
     be told from chance. Repeated rows count once. A null id is an id like any other.
     """
     with scratch_tables(documents.sparkSession, "benchmark-windows") as store:
-        item_windows = measured(store(_item_windows(benchmark, window)))
+        item_windows = store(_item_windows(benchmark, window))
         texts = documents.select("doc_id", text_hash(), "text")
         windows = template_windows(with_template(texts), window).drop("shapes")
-        alignments = _alignments(windows.join(item_windows, "key"))
+        alignments = _alignments(sparse_join(windows, item_windows, "key"))
 
         is_quotation = F.col("n_changed") <= F.ceil(MAX_SLIPS * F.col("n_slots"))
         is_consistent = F.col("n_conflicts") <= (1 - min_consistency) * F.col("n_values")

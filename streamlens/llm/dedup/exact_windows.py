@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlens.llm.frames import Store, measured
+from streamlens.llm.frames import Store, measured, sparse_join
 from streamlens.llm.texts import Ragged, slices, utf8, window_hashes
 
 CODE_BYTES = 4
@@ -39,9 +39,9 @@ def overlooked_repeats(
         .where("exists(covered, range -> range.end - range.start = n_words) IS NOT TRUE")
     )
     unsettled = store(windows(coded.join(measured(marks), document)))
-    wanted = measured(store(unsettled.select("window").distinct()))
+    wanted = store(unsettled.select("window").distinct())
     # Stored first, because Spark would not split a hot key that is next grouped by.
-    holders = store(windows(coded).join(wanted, "window")).groupBy("window")
+    holders = store(sparse_join(windows(coded), wanted, "window")).groupBy("window")
     first_holders = store(holders.agg(F.min(F.struct("doc_id", "start")).alias("source")))
     hits = (
         unsettled.join(measured(first_holders), "window")

@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 from streamlens.llm.components import connected_components
 from streamlens.llm.dedup.hyperminhash import Banding, sketch
 from streamlens.llm.dedup.tiles import confirmed_links
-from streamlens.llm.frames import Store, measured, only, scratch_tables, stored, text_hash, without
+from streamlens.llm.frames import (
+    Store,
+    measured,
+    only,
+    scratch_tables,
+    sparse_join,
+    stored,
+    text_hash,
+    without,
+)
 from streamlens.llm.texts import Ragged, hashed_words, map_texts, window_hashes
 
 # One side of a tile holds about this many sets, and fewer if they have more shingles than this.
@@ -128,7 +137,7 @@ def _bucket_members(nodes: DataFrame, store: Store) -> DataFrame:
         "node", "leader.doc_id", "n_shingles", F.posexplode("bands").alias("band", "bucket")
     )
     shared = store(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
-    return entries.join(measured(shared), "bucket")
+    return sparse_join(entries, shared, "bucket")
 
 
 def _full_sets(texts: DataFrame, candidates: DataFrame, shingle_words: int) -> DataFrame:

@@ -27,6 +27,7 @@ from streamlens.llm.frames import (
     measured,
     same_document,
     scratch_tables,
+    sparse_join,
     stored,
     text_hash,
 )
@@ -159,7 +160,7 @@ def _anchors(texts: DataFrame, settings: PassageSettings, store: Store) -> DataF
     span = F.max("place") - F.min("place") + settings.seed_words
     anchors = F.sort_array(F.collect_set(F.struct("place", "source", "source_place")))
     return (
-        seeds.join(measured(sources), "seed")
+        sparse_join(seeds, sources, "seed")
         .where(F.col("doc_id") > F.col("source"))
         .groupBy("doc_id")
         .agg(anchors.alias("anchors"), span.alias("span"))
@@ -261,7 +262,7 @@ def _word_codes(chained: DataFrame, texts: DataFrame, store: Store) -> DataFrame
         return Ragged(hashes.astype(np.uint32), offsets).to_binary()
 
     ids = chained.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id")).distinct()
-    needed = texts.join(measured(store(ids)), "doc_id", "left_semi")
+    needed = sparse_join(texts, store(ids), "doc_id", how="left_semi")
     coded = store(needed.withColumn("codes", map_texts("text", codes, "binary")).drop("text"))
     is_unique = coded.groupBy("doc_id", "text_hash").count().where("count > 1").isEmpty()
     return coded if is_unique else store(coded.distinct())

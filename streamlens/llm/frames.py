@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, NumericType, StringType, StructField
 
 from streamlens.functions.columns import ColumnLike
+from streamlens.llm.key_filter import USEFUL_KEYS, KeyFilter
 from streamlens.storage import Location, new_folder, shared_folder
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
@@ -51,6 +52,22 @@ def join_hint(table: DataFrame) -> str:
     return "broadcast" if size <= MAX_BROADCAST_BYTES else "merge"
 
 
+def sparse_join(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """An inner or semi join with a stored ``table`` in which most ``rows`` have no partner.
+
+    If the table is too large to broadcast, a filter of its ``keys`` keeps nearly all of those rows
+    out of the shuffle. The keys must have the same types on both sides.
+    """
+    hint, hashed = join_hint(table), F.xxhash64(*keys)
+    if _is_worth_filtering(table, hint):
+        rows = KeyFilter(table, hashed).possible(rows, F.xxhash64(*(rows[key] for key in keys)))
+    return rows.join(table.hint(hint), list(keys), how)
+
+
+def _is_worth_filtering(table: DataFrame, hint: str) -> bool:
+    return hint != "broadcast" and table.count() <= USEFUL_KEYS
+
+
 def _bytes(field: StructField) -> Column:
     if isinstance(field.dataType, (NumericType, BooleanType)):
         return F.lit(_FIELD_BYTES)
@@ -85,11 +102,30 @@ def same_document(documents: DataFrame, findings: DataFrame) -> Column:
 
 def only(documents: DataFrame, findings: DataFrame) -> DataFrame:
     """The documents, with all their columns, that stored ``findings`` name."""
-    named = measured(findings.select("doc_id", "text_hash"))
+    named, texts = _named(findings)
+    if texts:
+        documents = texts.possible(documents, F.xxhash64(documents["text"]))
     return documents.join(named, same_document(documents, named), "left_semi")
 
 
 def without(documents: DataFrame, findings: DataFrame) -> DataFrame:
-    """The documents, with all their columns, that stored ``findings`` do not name."""
-    named = measured(findings.select("doc_id", "text_hash"))
-    return documents.join(named, same_document(documents, named), "left_anti")
+    """The documents, with all their columns, that stored ``findings`` do not name.
+
+    If the findings are too many to broadcast, the documents are read twice so that only those with
+    a suspect text are shuffled.
+    """
+    named, texts = _named(findings)
+    if not texts:
+        return documents.join(named, same_document(documents, named), "left_anti")
+    hashed = F.xxhash64(documents["text"])
+    suspects = texts.possible(documents, hashed)
+    cleared = suspects.join(named, same_document(suspects, named), "left_anti")
+    return texts.ruled_out(documents, hashed).union(cleared)
+
+
+def _named(findings: DataFrame) -> tuple[DataFrame, KeyFilter | None]:
+    """The findings' documents, ready to be joined, and a filter of their texts if one helps."""
+    named = findings.select("doc_id", "text_hash")
+    hint = join_hint(named)
+    texts = KeyFilter(named, F.col("text_hash")) if _is_worth_filtering(named, hint) else None
+    return named.hint(hint), texts
