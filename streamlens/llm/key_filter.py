@@ -1,7 +1,7 @@
 """A split-block Bloom filter (Putze, Sanders and Singler, 2007) as a table of bounded size.
 
 A key's hash picks one row of the table and sets one bit in each of its words. However many keys
-there are, the table has at most ``BLOCKS`` rows, about 45 MB as a hash table, so it may always be
+there are, the table has at most ``BLOCKS`` rows, about 70 MB as a hash table, so it may always be
 broadcast. Rows that it rules out need not be shuffled to learn that they have no partner.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 BLOCK_BITS = 19
 BLOCKS = 1 << BLOCK_BITS
-# Other keys pass with a chance of about 1% at 25 million keys, and of over a third beyond this many.
+# About 1% of other keys pass a filter of 25 million keys, and over a third one of this many.
 USEFUL_KEYS = 128 * BLOCKS
 
 _WORDS = [f"word_{number}" for number in range(7)]
