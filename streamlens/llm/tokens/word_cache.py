@@ -19,9 +19,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Larger slices than usual, since a slice looks up each of its distinct words.
 SLICE_BYTES = 2 << 20
 CACHE_BYTES = 48 << 20
+CACHE_CHUNKS = 1024
 
 # In UTF-8, white space beyond ASCII has one of these as its last byte but one.
 _IN_WIDE_SPACES = (0x80, 0x81, 0x9A, 0xC2)
+_ENTRIES = pa.schema({"word": pa.string(), "ids": pa.binary()})
 
 
 class WordCache:
@@ -29,9 +31,7 @@ class WordCache:
 
     def __init__(self, encode: Callable[[list[str]], pa.Array]):
         self._encode = encode
-        self._known = pa.record_batch(
-            {"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())}
-        )
+        self._known = _ENTRIES.empty_table()
 
     def __call__(self, texts: pa.Array) -> Ragged:
         data, offsets = utf8(texts)
@@ -43,17 +43,24 @@ class WordCache:
         return Ragged(ids.view(np.int32), bounds[np.searchsorted(cuts, offsets)] // 4)
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words. The cache starts anew whenever it has outgrown its size."""
-        if self._known.nbytes > CACHE_BYTES:
-            self._known = self._known.take(pa.array([], pa.int32()))
-        places = pc.index_in(self._known["word"], words).fill_null(-1).to_numpy()
-        entries = np.full(len(words), -1)
-        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
-        if len(new := words.filter(entries < 0)):
-            entries[entries < 0] = len(self._known) + np.arange(len(new))
-            added = pa.record_batch({"word": new, "ids": self._encode(objects(new))})
-            self._known = pa.concat_batches([self._known, added])
-        return self._known["ids"].take(entries)
+        """The ids of distinct words.
+
+        The cache grows by chunks, so it is never copied, and starts anew once it is too large.
+        """
+        known = self._known
+        if known.get_total_buffer_size() > CACHE_BYTES or known["ids"].num_chunks > CACHE_CHUNKS:
+            known = self._known = _ENTRIES.empty_table()
+        places = pc.index_in(known["word"], words)
+        found = places.drop_null().to_numpy()
+        is_new = np.ones(len(words), bool)
+        is_new[found] = False
+        ids = known["ids"].filter(places.is_valid()).chunks
+        if len(new := words.filter(is_new)):
+            ids.append(self._encode(objects(new)))
+            self._known = pa.concat_tables([known, pa.table([new, ids[-1]], schema=_ENTRIES)])
+        entries = np.empty(len(words), np.int64)
+        entries[np.concatenate([found, np.flatnonzero(is_new)])] = np.arange(len(words))
+        return pa.chunked_array(ids, pa.binary()).combine_chunks().take(entries)
 
 
 def _sure_cuts(data: np.ndarray) -> np.ndarray:
