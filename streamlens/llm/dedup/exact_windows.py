@@ -73,7 +73,7 @@ def _windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
             chosen = np.flatnonzero(words.sizes()[owners] >= width)
             if "suspect" in part.column_names:
                 places = words.offsets[owners[chosen]] + starts[chosen]
-                suspect, covered = (_counted(part[name], words) for name in ("suspect", "covered"))
+                suspect, covered = (counted(part[name], words) for name in ("suspect", "covered"))
                 is_open = covered[places + width] - covered[places] < width
                 chosen = chosen[is_open & (suspect[places + width] - suspect[places] == width)]
             named = {name: part[name].take(owners[chosen]) for name in ("doc_id", "text_hash")}
@@ -81,7 +81,7 @@ def _windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
             yield pa.record_batch({"window": window, **named, "start": starts[chosen]})
 
 
-def _counted(ranges: pa.ListArray, words: Ragged) -> np.ndarray:
+def counted(ranges: pa.ListArray, words: Ragged) -> np.ndarray:
     """For each place among all words, how many words before it lie in a range of their text."""
     owners = np.repeat(np.arange(len(ranges)), ranges.value_lengths().fill_null(0))
     changes = np.zeros(len(words.values) + 2, np.int32)

@@ -3,12 +3,14 @@
 Seeds are minimisers of word k-mers. Every occurrence of a seed is joined with the first document
 that holds it, never with all the others, so a passage that a million documents share makes a
 million matches. The matches of a document are chained per source, and the words around the chains
-are fetched and aligned. A last, exact look at the edges makes sure that no literal repeat is lost.
+are fetched and aligned. An exact look at the edges makes sure that no literal repeat is lost. Where
+shared seeds still stay uncovered, their first holders may have only parts of an edited passage, so
+its source is looked up by both its ends.
 """
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from operator import add
 
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.columns import let
 from streamlens.llm.dedup.alignment import Passage, align
+from streamlens.llm.dedup.brackets import shared_brackets
 from streamlens.llm.dedup.chaining import Match, chains
 from streamlens.llm.dedup.exact_windows import CODE_BYTES, overlooked_repeats
 from streamlens.llm.frames import (
@@ -79,6 +82,7 @@ def repeated_passages(
     ``end`` count words from 0, end exclusive, as do ``source_start`` and ``source_end`` in
     ``source_doc_id``. ``edits`` turn one into the other. Passages that others cover are left out.
     Every literal repeat is covered; an edited one needs two seeds that its edits have spared.
+    Earlier holders of its parts hide it only if they also hold its two ends as far apart.
 
     The first holder of a passage gets no row, nor do repeats inside one document, or texts that
     are null or shorter than a passage. Rows without an id take no part. Repeated rows count once,
@@ -88,24 +92,33 @@ def repeated_passages(
         F.col("doc_id").cast("long"), text_hash(), whole_text("text").alias("text")
     )
     with scratch_tables(documents.sparkSession, "passages") as store:
-        chained = store(
-            _anchors(texts.drop("text_hash"), settings, store).mapInArrow(
-                lambda batches: _chain_batches(batches, settings),
-                f"{_longs(_CHAIN_COLUMNS)}, matches binary",
-            )
-        )
-        coded = _word_codes(chained, texts, store)
-        aligned = store(
-            _with_excerpts(chained, coded).mapInArrow(
-                lambda batches: _align_batches(batches, settings), _longs(_PASSAGE_COLUMNS)
+
+        def as_chains(rows: DataFrame, convert: Callable) -> DataFrame:
+            columns = f"{_longs(_CHAIN_COLUMNS)}, matches binary"
+            return store(rows.mapInArrow(lambda batches: convert(batches, settings), columns))
+
+        def as_passages(rows: DataFrame) -> DataFrame:
+            return store(
+                _with_excerpts(rows, coded).mapInArrow(
+                    lambda batches: _align_batches(batches, settings), _longs(_PASSAGE_COLUMNS)
+                )
             )
-        )
+
+        linked = as_chains(_anchors(texts.drop("text_hash"), settings, store), _chain_batches)
+        coded = _word_codes(linked, texts, store)
+        chained = linked.where(F.octet_length("matches") > 0)
+        aligned = as_passages(chained)
         slack = settings.seed_window - 1
         suspects = chained.withColumns(
             {"start": F.col("seeds_start") - slack, "end": F.col("seeds_end") + slack}
         )
         exact = overlooked_repeats(coded, suspects, aligned, settings.min_words, store)
-        return stored(_outermost(aligned.union(exact), settings.min_words), "repeated-passages")
+        found = aligned.union(store(exact))
+        seeded = linked.selectExpr("doc_id", "seeds_start AS start", "seeds_end AS `end`")
+        sizes = settings.seed_words, settings.min_words, settings.min_identity
+        brackets = shared_brackets(coded, seeded, found, *sizes, store)
+        hidden = as_passages(as_chains(brackets, _bracket_batches))
+        return stored(_outermost(found.union(hidden), settings.min_words), "repeated-passages")
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -214,7 +227,9 @@ def _promising_chains(
     A chain qualifies by its own span. Earlier documents that hold parts of a passage draw its
     seeds away from the one that holds all of it. So in a stretch of nothing but shared seeds every
     source gets a chance, with its best chain there, and the very best may cover the stretch.
+    A chain that spans enough only with other sources' seeds nearby is given without its matches.
     """
+    places = [place for place, _, _ in anchors]
     stretches: list[list[int]] = []
     matches: dict[int, list[Match]] = defaultdict(list)
     reach = settings.seed_window - settings.seed_words
@@ -252,6 +267,28 @@ def _promising_chains(
             relative = np.array(chain, np.int32) - np.array([*origin, 0], np.int32)
             ranges = origin[0], tail.end + after, origin[1], tail.source_end + after
             yield source, *ranges, start, end, relative.tobytes()
+        else:
+            first = places[bisect_left(places, start - settings.min_words)]
+            last = places[bisect_right(places, end + settings.min_words) - 1]
+            if 2 * (last + settings.seed_words - first) >= settings.sure_span:
+                yield source, start, end, head.source_start, tail.source_end, start, end, b""
+
+
+def _bracket_batches(
+    batches: Iterator[pa.RecordBatch], settings: PassageSettings
+) -> Iterator[pa.RecordBatch]:
+    """Each bracket as a chain of its two runs."""
+    width, margin = settings.seed_words, settings.min_words
+    for batch in batches:
+        rows = []
+        for *ids, start, end, source_start, source_end in zip(*batch.to_pydict().values()):
+            origin = max(0, start - margin), max(0, source_start - margin)
+            chain = (start, source_start, width), (end - width, source_end - width, width)
+            relative = np.array(chain, np.int32) - np.array([*origin, 0], np.int32)
+            ranges = origin[0], end + margin, origin[1], source_end + margin
+            rows.append((*ids, *ranges, start, end, relative.tobytes()))
+        if rows:
+            yield pa.record_batch(list(zip(*rows)), [*_CHAIN_COLUMNS, "matches"])
 
 
 def _word_codes(chained: DataFrame, texts: DataFrame, store: Store) -> DataFrame:

@@ -108,9 +108,35 @@ def test_earlier_holders_of_its_parts_do_not_hide_a_passage(spark):
         rows += [around(case + number, " ".join(part)) for number, part in enumerate(parts)]
         rows += [around(case + number, " ".join(words)) for number in (5, 6)]
         expected.append((case + 6, case + 5, 30, 30 + len(words), 30, 30 + len(words), 0))
+        rows.append(around(case + 7, edited(" ".join(words), [25], case)))
+        expected.append((case + 7, case + 5, 30, 30 + len(words), 30, 30 + len(words), 1))
     assert_same_rows(repeated_passages(texts_table(spark, rows)).select(RANGES), expected)
 
 
+def test_edited_copies_are_found_behind_any_number_of_partial_holders(spark):
+    rows, expected = [], []
+    for case in range(0, 2000, 200):
+        words = prose(case, 70).split()
+        scraps = [words[start : start + 10] for start in range(0, 65, 5)]
+        parts = [words[:45], words[25:]] * 40 if case % 400 else scraps * 3
+        rows += [around(case + number, " ".join(part)) for number, part in enumerate(parts)]
+        rows.append(around(case + 100, " ".join(words)))
+        for doc_id, middle in enumerate([["x1"], ["x2"], [], ["x3", words[35]]], case + 101):
+            copy = [*words[:35], *middle, *words[36:]]
+            rows.append(around(doc_id, " ".join(copy)))
+            expected.append((doc_id, case + 100, 30, 30 + len(copy), 30, 100, 1))
+    assert_same_rows(repeated_passages(texts_table(spark, rows)).select(RANGES), expected)
+
+
+def test_a_source_may_itself_consist_of_repeats(spark):
+    words = prose("joined", 120).split()
+    parts = [words[:60], words[60:], words[45:75], words]
+    rows = [around(number, " ".join(part)) for number, part in enumerate(parts)]
+    rows.append(around(4, edited(" ".join(words[25:95]), [35])))
+    passages = repeated_passages(texts_table(spark, rows)).where("doc_id = 4")
+    assert_same_rows(passages.select(RANGES), [(4, 3, 30, 100, 55, 125, 1)])
+
+
 def test_a_passage_of_many_documents_links_each_to_the_first(spark, monkeypatch):
     monkeypatch.setattr("streamlens.llm.frames.MAX_BROADCAST_BYTES", -1)
     rows = [around(number, prose("licence", 60)) for number in range(600)]
