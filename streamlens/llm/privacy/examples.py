@@ -38,6 +38,9 @@ _FORMS = {
         "(||by |from |Dear |Contact )<{given} {Word}(||-{Word})>",
         "{title}(.|) <({Word}|{Word}|{given} {Word}|{Word} {Word})>",
         "(My name is|her name is|Name:) <({Word} {Word}|{given} {Word}|{given})>",
+        "(Dear|Contact|contact|Hello|Hi|Regards,|Sincerely,) <{person}>",
+        "(written|signed) by <{person}>",
+        "(Dear|Contact|{title}|{title}.|My name is|Name:) <{person}>",
     ],
     "address": [
         "(|at |lives at |to )<{house} {Word}(|| {Word}) (Street|Road|Avenue|Lane|Drive|Boulevard)>",
@@ -65,7 +68,10 @@ _LOOK_ALIKES = [
     "(commit|sha|checksum|build|revision) {hex}",
     "({Word} {house}|{house} {Word}|{house} {Word} {Word}|{word}#|{WORD}##|@{word}|v#.#.#|#x#)",
     "(3##.{byte}.{byte}.4##|{byte}.{byte}.{byte}|http://{host}/{word}/###|{word}(#, ##))",
+    "(|The |the |in |by |from |is ){Word} {Word}(|| {Word})",
+    "(Dear (Customer|Sir|Team|Valued Customer)|Contact (Us|Details|Customer Service)|Hello World)",
 ]
+_PERSON = "{Word} (||||||{Word} |{initial}. |van |de la ){Word}(||||-{Word})"
 _FILLERS = "({word}|{word}|{word}|{word}|{Word}|{WORD}|the|and|of|in|to|is|at|de|la|und)"
 _SIGNS = ["", "", "", "", "", "", "", ".", ".", ",", ",", ";", "!!", "?", "...", " -", " |", "**"]
 
@@ -90,6 +96,8 @@ _FIELDS = {
     "Word": lambda random: _word(random).title(),
     "WORD": lambda random: _word(random).upper(),
     "given": lambda random: random.choice(GIVEN_NAMES),
+    "person": lambda random: _fill(_PERSON, random),
+    "initial": _drawn(string.ascii_uppercase, 1, 1),
     "title": lambda random: random.choice(TITLES),
     "host": lambda random: _fill("(||{word}.|{word}#.|{word}-){word}.(com|org|net|co.uk)", random),
     "byte": lambda random: str(random.randrange(256)),

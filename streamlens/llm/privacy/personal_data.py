@@ -1,5 +1,6 @@
 """Finding and masking personal data, as column functions that shuffle nothing."""
 
+from collections.abc import Iterator
 from functools import cache
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from streamlens.llm.privacy.examples import invented_examples
 from streamlens.llm.privacy.patterns import PATTERNS, Span, pattern_spans
 from streamlens.llm.privacy.segments import ANCHOR
 from streamlens.llm.privacy.semi_crf import SpanModel, train
-from streamlens.llm.texts import map_texts
+from streamlens.llm.texts import map_texts, objects
 
 KINDS = (*PATTERNS, "name", "address", "account", "secret")
 INVENTED_EXAMPLES = 3000
@@ -50,7 +51,7 @@ def personal_spans(text: ColumnLike, model: SpanModel) -> Column:
     """
 
     def find(texts: pa.Array) -> pa.Array:
-        spans = [_spans(own, model) if own else [] for own in _anchored(texts)]
+        spans = [_spans(own, has_anchor, model) for own, has_anchor in _searched(texts)]
         return pa.array(spans, pa.list_(_SPAN))
 
     fields = "kind: string, start: long, end: long, by_pattern: boolean"
@@ -64,23 +65,24 @@ def redact(text: ColumnLike, model: SpanModel) -> Column:
     """
 
     def mask(texts: pa.Array) -> pa.Array:
-        masked = [own and _masked(own, _spans(own, model)) for own in _anchored(texts)]
+        found = ((own, _spans(own, has_anchor, model)) for own, has_anchor in _searched(texts))
+        masked = [_masked(own, spans) if spans else None for own, spans in found]
         return pa.array(masked, pa.string())
 
     return F.coalesce(map_texts(text, mask, "string"), as_column(text))
 
 
-def _anchored(texts: pa.Array) -> list[str | None]:
-    """The texts that have an anchor, which every pattern needs too, and None for the others."""
-    has_anchor = pc.match_substring_regex(texts, ANCHOR).to_pylist()
-    return [text.as_py() if found else None for text, found in zip(texts, has_anchor)]
+def _searched(texts: pa.Array) -> Iterator[tuple[str, bool]]:
+    """Every text, and whether it has an anchor, which every pattern needs too."""
+    return zip(objects(texts), pc.match_substring_regex(texts, ANCHOR).to_pylist())
 
 
-def _spans(text: str, model: SpanModel) -> list[tuple[str, int, int, bool]]:
-    matched, is_covered = pattern_spans(text), bytearray(len(text))
+def _spans(text: str, has_anchor: bool, model: SpanModel) -> list[tuple[str, int, int, bool]]:
+    matched, is_covered = pattern_spans(text) if has_anchor else [], bytearray(len(text))
     for _, start, end in matched:
         is_covered[start:end] = b"\1" * (end - start)
-    added = [span for span in model.spans(text) if not all(is_covered[span.start : span.end])]
+    labelled = model.spans(text, has_anchor)
+    added = [span for span in labelled if not all(is_covered[span.start : span.end])]
     spans = [(*span, True) for span in matched] + [(*span, False) for span in added]
     return sorted(spans, key=lambda span: (KINDS.index(span[0]), *span[1:]))
 

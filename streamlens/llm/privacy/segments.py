@@ -1,8 +1,8 @@
 """The segments of a text that could be personal data, and the features of each as a whole.
 
-An entity is bounded in length, stays on one line, and contains an anchor: a digit, an at sign, or
-the word after a cue such as a title. Text far from any anchor thus has only one labelling, and is
-passed over at the speed of a pattern search.
+An entity is bounded in length and stays on one line. The segments here contain an anchor: a digit,
+an at sign, or the value after a word such as "password". Runs of capitalised words need no anchor,
+and are described in :mod:`streamlens.llm.privacy.names`.
 """
 
 import ipaddress
@@ -17,6 +17,7 @@ from streamlens.llm.privacy.patterns import digits_of, passes_luhn, pattern_kind
 MAX_TOKENS = 20
 MAX_WORDS = 8
 MAX_CHARACTERS = 100
+CONTEXT_CHARACTERS = 40
 
 # Forms of address, common first names, and words for kinds of streets.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Madame Monsieur Sr Sra".split()
@@ -35,23 +36,20 @@ ANCHOR = "|".join(
     [
         r"[0-9@]",
         r"[\[(]at[\])]",
-        rf"\b(?:(?:{'|'.join(TITLES)})\.?|{'|'.join(GIVEN_NAMES)}|[Nn]ame(?: is|:)) \p{{Lu}}",
         r"""(?i:password|token|secret|key)["']? ?[:=] ?["']?[A-Za-z0-9]""",
     ]
 )
 
-_CONTEXT_CHARACTERS = 40
 _ANCHORS = regex.compile(ANCHOR)
 _TOKENS = regex.compile(r"[\p{L}\p{N}]+|\S")
 
 
 class Segment(NamedTuple):
-    """The tokens from ``first`` up to ``after``, which span the places ``start`` to ``end``."""
+    """The places ``start`` to ``end``. A segment that follows at once starts at ``after``."""
 
-    first: int
-    after: int
     start: int
     end: int
+    after: int
     features: list[str]
 
 
@@ -78,17 +76,21 @@ class _Form(NamedTuple):
         )
 
 
-def neighbourhoods(text: str) -> Iterator[Iterator[Segment]]:
-    """For each stretch of a line around anchors its segments, in the order of their ends."""
-    reach, anchors = MAX_CHARACTERS + _CONTEXT_CHARACTERS, []
+def segment(text: str, start: int, end: int, features: list[str]) -> Segment:
+    return Segment(start, end, end + text.startswith(" ", end), features)
+
+
+def anchored_segments(text: str) -> Iterator[Segment]:
+    """The segments that contain an anchor, in the order of their ends."""
+    reach, anchors = MAX_CHARACTERS + CONTEXT_CHARACTERS, []
     for match in _ANCHORS.finditer(text):
         place = match.end() - 1
         if anchors and (place - anchors[-1] > 2 * reach or "\n" in text[anchors[-1] : place]):
-            yield _segments(text, anchors, reach)
+            yield from _segments(text, anchors, reach)
             anchors = []
         anchors.append(place)
     if anchors:
-        yield _segments(text, anchors, reach)
+        yield from _segments(text, anchors, reach)
 
 
 def _segments(text: str, anchors: list[int], reach: int) -> Iterator[Segment]:
@@ -117,7 +119,7 @@ def _segments(text: str, anchors: list[int], reach: int) -> Iterator[Segment]:
                 cue, left, opening = opening_at(first)
                 features = _features(text[head.start : token.end], head.text, form, cue)
                 features += [*opening, *closing, f"stands alone {'glued' not in left + right}"]
-                yield Segment(first, last + 1, head.start, token.end, features)
+                yield segment(text, head.start, token.end, features)
 
 
 def _is_barrier(text: str, before: _Token, after: _Token) -> bool:

@@ -5,17 +5,20 @@ segments' feature weights and of the weights between neighbouring labels. Dynami
 the segments' borders chooses borders and kinds together.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, islice, repeat
 from typing import NamedTuple
 
 import numpy as np
 
+from streamlens.llm.privacy.names import capitalised_segments
 from streamlens.llm.privacy.patterns import Span
-from streamlens.llm.privacy.segments import neighbourhoods
+from streamlens.llm.privacy.segments import Segment, anchored_segments
 
 _OUTSIDE = 0
 _IMPOSSIBLE = -1e9
 _LEARNING_RATE = 0.5
+_SCORED_AT_ONCE = 4096
 _log_sum = np.logaddexp.reduce
 
 Example = tuple[str, Sequence[Span]]
@@ -103,24 +106,51 @@ class SpanModel(NamedTuple):
     weights: np.ndarray
     transitions: np.ndarray
 
-    def spans(self, text: str) -> list[Span]:
-        """The entities of the most likely labelling of a whole text."""
-        found = []
-        for segments in neighbourhoods(text):
-            rows = ((segment[:4], self._score(segment.features)) for segment in segments)
-            scored = np.fromiter(rows, [("places", int, 4), ("scores", "f4", len(self.kinds))])
-            if len(scored):
-                lattice = Lattice(scored["places"][:, :2])
-                path = lattice.best_path(lattice.arc_scores(scored["scores"]), self.transitions)
-                found += [
-                    Span(self.kinds[label - 1], *scored["places"][arc, 2:].tolist())
-                    for arc, label in path
-                ]
-        return found
-
-    def _score(self, features: list[str]) -> np.ndarray:
-        known = [self.feature_ids[name] for name in features if name in self.feature_ids]
-        return self.weights.take(known, axis=0).sum(axis=0)
+    def spans(self, text: str, has_anchor: bool = True) -> list[Span]:
+        """The entities of the most likely labelling of a whole text.
+
+        A caller who knows that the text has no anchor can save the search for one.
+        """
+        segments, kept, scores = candidates(text, has_anchor), [], []
+        while chunk := list(islice(segments, _SCORED_AT_ONCE)):
+            scored = self._scores(chunk)
+            for number in np.flatnonzero((scored >= self._least_scores()).any(axis=1)):
+                kept.append(chunk[number][:3])
+                scores.append(scored[number].tolist())
+        if not kept:
+            return []
+        lattice = Lattice([(start, after) for start, _, after in kept])
+        path = lattice.best_path(lattice.arc_scores(np.array(scores)), self.transitions)
+        return [Span(self.kinds[label - 1], *kept[arc][:2]) for arc, label in path]
+
+    def _scores(self, segments: list[Segment]) -> np.ndarray:
+        features = [segment.features for segment in segments]
+        ids = np.fromiter(map(self.feature_ids.get, chain.from_iterable(features), repeat(-1)), int)
+        weights, is_known = np.zeros((len(ids), len(self.kinds))), ids >= 0
+        weights[is_known] = self.weights.take(ids[is_known], axis=0)
+        return np.add.reduceat(weights, np.cumsum([0, *map(len, features[:-1])]))
+
+    def _least_scores(self) -> np.ndarray:
+        """Per kind the score below which a segment is better left out, whatever its neighbours."""
+        entering = self.transitions[:, 1:] - self.transitions[:, _OUTSIDE, None]
+        leaving = self.transitions[1:] - self.transitions[_OUTSIDE]
+        return -entering.max(axis=0) - leaving.max(axis=1)
+
+
+def candidates(text: str, has_anchor: bool = True) -> Iterator[Segment]:
+    """The segments that a labelling chooses from."""
+    return chain(capitalised_segments(text), anchored_segments(text) if has_anchor else ())
+
+
+def _neighbourhoods(text: str) -> list[list[Segment]]:
+    """The candidates in groups that do not touch, and are thus labelled independently."""
+    groups, reached = [], -1
+    for segment in sorted(candidates(text)):
+        if segment.start > reached:
+            groups.append([])
+        groups[-1].append(segment)
+        reached = max(reached, segment.after)
+    return groups
 
 
 def train(examples: Iterable[Example], kinds: Sequence[str], epochs: int = 2) -> SpanModel:
@@ -129,7 +159,7 @@ def train(examples: Iterable[Example], kinds: Sequence[str], epochs: int = 2) ->
     cases = []
     for text, spans in examples:
         labels = {(span.start, span.end): 1 + kinds.index(span.kind) for span in spans}
-        for segments in filter(None, map(list, neighbourhoods(text))):
+        for segments in _neighbourhoods(text):
             owners, ids = np.transpose(
                 [
                     (number, feature_ids.setdefault(name, len(feature_ids)))
@@ -137,8 +167,8 @@ def train(examples: Iterable[Example], kinds: Sequence[str], epochs: int = 2) ->
                     for name in segment.features
                 ]
             )
-            path = {n: labels[own[2:4]] for n, own in enumerate(segments) if own[2:4] in labels}
-            cases.append((Lattice([segment[:2] for segment in segments]), owners, ids, path))
+            path = {n: labels[own[:2]] for n, own in enumerate(segments) if own[:2] in labels}
+            cases.append((Lattice([(own.start, own.after) for own in segments]), owners, ids, path))
 
     n_labels = 1 + len(kinds)
     weights, transitions = np.zeros((len(feature_ids), len(kinds))), np.zeros((n_labels, n_labels))

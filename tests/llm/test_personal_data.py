@@ -10,14 +10,15 @@ import pytest
 
 from streamlens.llm import queries
 from streamlens.llm.privacy.examples import invented_examples
-from streamlens.llm.privacy.patterns import pattern_spans
+from streamlens.llm.privacy.patterns import Span, pattern_spans
 from streamlens.llm.privacy.personal_data import (
     default_model,
     fit_span_model,
     personal_spans,
     redact,
 )
-from streamlens.llm.privacy.semi_crf import Lattice
+from streamlens.llm.privacy.segments import GIVEN_NAMES
+from streamlens.llm.privacy.semi_crf import Lattice, SpanModel, train
 from streamlens.sinks.tables import small_table
 from tests.llm.corpora import odd_texts, prose, stored_texts, texts_table
 from tests.support import assert_same_rows
@@ -91,6 +92,42 @@ def test_model_finds_borders_and_kinds_in_sentences_it_has_not_seen():
     assert n_right > 0.97 * sum(len(true) for _, true in pairs)
 
 
+def test_names_need_no_listed_first_name():
+    firsts = "Kevin Wei Ngozi Åsa Tariq Yuki Siobhán Dmitri Anne-Sophie Thandiwe".split()
+    lasts = ["Okafor", "Zhang", "O'Neil", "McAdam", "van der Berg", "J. Nowak", "Díaz Ruiz"]
+    assert not set(firsts) & set(GIVEN_NAMES)
+    found = [
+        default_model().spans(f"{cue}{name}{rest}") == [("name", len(cue), len(cue + name))]
+        for name in (f"{first} {last}" for first in firsts for last in lasts)
+        for cue, rest in [("Dear ", ", thanks"), ("Contact ", " today"), ("as written by ", ".")]
+    ]
+    assert sum(found) > 0.97 * len(found)
+
+
+def test_names_are_masked_in_texts_without_digits(spark):
+    table = texts_table(spark, enumerate(["Dear Kevin Okafor", "Contact Wei Zhang", "Contact Us"]))
+    assert_same_rows(
+        table.select("doc_id", redact("text", default_model())),
+        list(enumerate(["Dear [NAME]", "Contact [NAME]", "Contact Us"])),
+    )
+
+
+def test_training_learns_names_after_cues_of_its_own():
+    examples = []
+    for name in (prose(number, 2).title() for number in range(40)):
+        examples.append((f"the patient {name} came", [Span("name", 12, 12 + len(name))]))
+        examples.append((f"the ward {name} shut", []))
+    model = train(examples, ["name"])
+    assert model.spans("in ward Blue Wing the patient Wei Zhang slept") == [("name", 30, 39)]
+
+
+def test_leaving_out_hopeless_segments_changes_no_labelling(monkeypatch):
+    texts = [text for text, _ in invented_examples(300, seed=2)]
+    pruned = list(map(default_model().spans, texts))
+    monkeypatch.setattr(SpanModel, "_least_scores", lambda model: -np.inf)
+    assert list(map(default_model().spans, texts)) == pruned
+
+
 def test_written_sentences_are_masked_and_look_alikes_are_not(spark):
     masked = {
         "Please ring Dr. Okafor on (202) 555-0143.": "Please ring Dr. [NAME] on [PHONE].",
