@@ -3,6 +3,7 @@
 The windows of all documents' templates are hash-joined with those of the items. Windows that
 match at the same offset form an alignment. It counts only if it fills the slots consistently:
 what is one value in the item is one value in the document, and different names stay different.
+Windows that are mostly slots match with other values only at an offset that ordinary ones anchor.
 Everything runs in DataFrame operations, and only matching windows are aggregated.
 """
 
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 
 from streamlens.llm.dedup.templates import NAME, template_windows, with_template
 from streamlens.llm.frames import (
+    Store,
     measured,
+    only,
     same_document,
     scratch_tables,
     sparse_join,
@@ -47,8 +50,16 @@ def benchmark_matches(
     with scratch_tables(documents.sparkSession, "benchmark-windows") as store:
         item_windows = store(_item_windows(benchmark, window))
         texts = documents.select("doc_id", text_hash(), "text")
-        windows = template_windows(with_template(texts), window).drop("shapes")
-        alignments = _alignments(sparse_join(windows, item_windows, "key"))
+        windows = template_windows(with_template(texts), window).drop("shapes", "is_literal")
+        hits = sparse_join(windows, item_windows, "key")
+        slot_windows = item_windows.where("is_literal")
+        if slot_windows.isEmpty():
+            alignments = _alignments(hits)
+        else:
+            hits = store(hits)
+            refilled = _refilled_hits(texts, hits, slot_windows, window, store)
+            # An alignment still counts without its extension if that is inconsistent.
+            alignments = _alignments(hits).union(_alignments(hits.unionByName(refilled)))
 
         is_quotation = F.col("n_changed") <= F.ceil(MAX_SLIPS * F.col("n_slots"))
         is_consistent = F.col("n_conflicts") <= (1 - min_consistency) * F.col("n_values")
@@ -101,6 +112,23 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     return windows.withColumnsRenamed({"place": "item_place", "values": "item_values"})
 
 
+def _refilled_hits(
+    texts: DataFrame, hits: DataFrame, slot_windows: DataFrame, window: int, store: Store
+) -> DataFrame:
+    """The ``slot_windows`` whose shapes a text has at the offset of an ordinary hit."""
+    offset = (F.col("place") - F.col("item_place")).alias("offset")
+    anchored = store(hits.where(~F.col("is_literal")).select(*_PAIR, offset).distinct())
+    key = F.xxhash64("doc_id", "text_hash", "place", "shapes").alias("key")
+    expected = store(
+        anchored.join(measured(slot_windows.drop("item_id")), ["item_hash", "item_tokens"])
+        .withColumn("place", F.col("item_place") + F.col("offset"))
+        .withColumn("key", key)
+        .drop("offset")
+    )
+    windows = template_windows(with_template(only(texts, expected)), window)
+    return sparse_join(windows.select(key, "values"), expected, "key")
+
+
 def _alignments(hits: DataFrame) -> DataFrame:
     """Per alignment the item's ``places`` that it covers, and how it fills their slots."""
 

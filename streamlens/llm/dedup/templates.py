@@ -80,18 +80,19 @@ def template_windows(templates: DataFrame, width: int) -> DataFrame:
     """Every ``width`` tokens in a row: their ``place``, ``values``, ``shapes`` and hashed ``key``.
 
     A window that is mostly slots would fit any list of names or numbers, so it is hashed with its
-    values and matches only literally.
+    values and marked ``is_literal``.
     """
     place, steps = F.col("place"), range(width)
     shapes = [F.col("shapes")[place + step] for step in steps]
     values = [F.col("values")[place + step] for step in steps]
     n_slots = sum((shape > 0).cast("int") for shape in shapes)
-    last = F.size("shapes") - width
+    is_literal, last = 2 * n_slots > width, F.size("shapes") - width
     return templates.withColumn(
         "place", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
     ).withColumns(
         {
-            "key": F.when(2 * n_slots > width, F.xxhash64(*values)).otherwise(F.xxhash64(*shapes)),
+            "key": F.when(is_literal, F.xxhash64(*values)).otherwise(F.xxhash64(*shapes)),
+            "is_literal": is_literal,
             "values": F.array(*values),
             "shapes": F.array(*shapes),
         }

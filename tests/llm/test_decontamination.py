@@ -70,6 +70,24 @@ def test_other_parameters_are_caught_if_they_are_consistent(spark, monkeypatch,
     )
 
 
+def test_long_lists_of_other_numbers_count_after_the_same_words(spark):
+    mean = "What is the mean of {}, {}, {}, {}, {}, {}, {} and {}?".format
+    total = "Add up the points that the home side scored in its games: {} {} {} {} {} {}".format
+    benchmark = benchmark_table(
+        spark, (1, mean(12, 15, 19, 22, 30, 41, 44, 50)), (None, total(1, 2, 3, 4, 4, 4))
+    )
+    rows = [
+        (1, f"{prose(1, 40)} {mean(*range(61, 69))}"),
+        (None, mean(*range(8))),
+        (2, "What is the mean of 1, 2, 3 or so? Pick from 1, 2, 3, 4, 5, 6, 7 and 8"),
+        (3, total(5, 6, 7, 8, 9, 10)),
+    ]
+    assert_same_rows(
+        contamination(texts_table(spark, rows), benchmark).select("doc_id", "coverage"),
+        [(1, 1.0), (None, 1.0), (2, None), (3, 15 / 18)],
+    )
+
+
 def test_every_quoted_item_is_found_and_no_other_document(spark, data_root):
     def words(text: str) -> str:
         return f" {' '.join(re.findall(r'[^\W_]+', text.lower()))} "
