@@ -47,15 +47,14 @@ class LanguageModel(NamedTuple):
         return map_texts(text, score, "struct<n_trigrams: long, log_odds: array<double>>")
 
 
-def fit_language_model(labelled: DataFrame, max_languages: int = 200) -> LanguageModel:
+def fit_language_model(labelled: DataFrame) -> LanguageModel:
     """Count the trigrams of every whole ``text`` that has a ``lang``.
 
-    The model's size is fixed by the ``max_languages`` most frequent labels, not by the texts.
+    Every label becomes a language and adds 256 KB to the model, however many texts it has.
     Counts are smoothed towards uniform by the rate at which new trigrams appeared (Witten-Bell).
     """
-    frequent = labelled.where(F.col("lang").isNotNull()).select("lang").groupBy("lang").count()
-    ranked = frequent.orderBy(F.desc("count"), "lang").limit(max_languages)
-    languages = sorted(row.lang for row in ranked.collect())
+    labels = labelled.where(F.col("lang").isNotNull()).select("lang").distinct()
+    languages = sorted(row.lang for row in labels.collect())
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(languages) * BUCKETS, np.int64)

@@ -176,3 +176,13 @@ def test_filter_keeps_the_wanted_languages_with_all_columns(spark, two_languages
     no_languages = fit_language_model(table.withColumn("lang", F.lit(None).cast("string")))
     with_letters = [row for row in rows if any(map(str.isalpha, row[1] or ""))]
     assert_same_rows(keep_languages(table, no_languages).select("doc_id", "text"), with_letters)
+
+
+def test_the_rarest_of_many_languages_is_known_too(spark):
+    rows = [(f"l{n:03}", prose(n, 20, "abcdef")) for n in range(210)] * 2
+    rows.append(("rare", prose("rare", 300, "uvwxyz")))
+    model = fit_language_model(small_table(spark, rows, "lang string, text string"))
+    assert model.languages == sorted({lang for lang, _ in rows})
+    unseen = texts_table(spark, [(1, prose("unseen", 30, "uvwxyz"))])
+    (odds,) = unseen.select(model.evidence("text")["log_odds"]).first()
+    assert model.languages[odds.index(max(odds))] == "rare"
