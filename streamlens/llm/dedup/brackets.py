@@ -6,21 +6,30 @@ part has no bracket of the passage, so any number of those draw nothing away. Ar
 seeds that are still uncovered every run is looked at, not just the minimisers.
 """
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.llm.dedup.exact_windows import CODE_BYTES, counted
 from streamlens.llm.frames import Store, measured, sparse_join
-from streamlens.llm.texts import Ragged, slices, utf8, window_hashes
+from streamlens.llm.texts import Ragged, mix, slices, utf8, window_hashes
+
+# A key filter of this many runs still rules out 99% of the others. More are looked up in several
+# passes, each of which shuffles only its share.
+RUNS_PER_PASS = 25_000_000
+MAX_PASSES = 8
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _RUN_COLUMNS = """
     run long, doc_id long, text_hash long, place int, before int, after int,
     is_open boolean, is_edge boolean, uncovered_before int, uncovered_through int"""
+_BRACKET_COLUMNS = "doc_id long, bracket long, length int, start int, unsettled array<int>"
+_BRACKETS_AT_ONCE = 1 << 17
 
 
 def shared_brackets(
@@ -39,21 +48,28 @@ def shared_brackets(
     and ``seeded`` the ranges ``start, end`` of their shared seeds.
     """
 
-    def runs(rows: DataFrame, only_open: bool) -> DataFrame:
-        return rows.mapInArrow(
-            lambda batches: _runs(batches, run_words, min_words, only_open), _RUN_COLUMNS
+    def runs(only_open: bool, share: tuple[int, int] = (0, 1)) -> DataFrame:
+        return marked.mapInArrow(
+            lambda batches: _runs(batches, run_words, min_words, only_open, share), _RUN_COLUMNS
         )
 
+    def held_in_pass(number: int) -> DataFrame:
+        own = wanted.where(F.pmod("run", F.lit(passes)) == number)
+        return store(sparse_join(runs(False, (number, passes)), own, "run", how="left_semi"))
+
     def varies(name: str) -> Column:
         return F.min(name) != F.max(name)
 
     ranges = F.collect_set(F.struct("start", "end"))
-    seeds = store(seeded.groupBy("doc_id").agg(ranges.alias("seeded")))
-    covered = store(passages.groupBy(*_DOCUMENT).agg(ranges.alias("covered")))
-    marked = coded.join(measured(seeds), "doc_id", "left")
-    marked = marked.join(measured(covered), _DOCUMENT, "left")
-    wanted = store(runs(marked, True).select("run").distinct())
-    held = store(sparse_join(runs(marked, False), wanted, "run", how="left_semi"))
+    marks = store(
+        coded.select(*_DOCUMENT)
+        .join(seeded.groupBy("doc_id").agg(ranges.alias("seeded")), "doc_id", "left")
+        .join(passages.groupBy(*_DOCUMENT).agg(ranges.alias("covered")), _DOCUMENT, "left")
+    )
+    marked = coded.join(measured(marks), _DOCUMENT)
+    wanted = store(runs(True).select("run").distinct())
+    passes = min(math.ceil(wanted.count() / RUNS_PER_PASS), MAX_PASSES) or 1
+    held = reduce(DataFrame.union, map(held_in_pass, range(passes)))
     partings = store(
         held.groupBy("run")
         .agg(
@@ -64,59 +80,119 @@ def shared_brackets(
         .where("repeats AND (opens OR closes)")
         .drop("repeats")
     )
-    # A passage with no closing run within twice its least length goes on literally for as long.
-    lengths = int(min_identity * min_words), 2 * min_words
-    brackets = store(_brackets(sparse_join(held, partings, "run"), run_words, *lengths))
-    unsettled = brackets.where(F.col("is_unsettled") & (F.col("length") >= min_words))
+    sizes = run_words, min_words, min_identity
+    found = sparse_join(held, partings, "run").drop("before", "after", "is_edge")
+    in_order = found.repartition(*_DOCUMENT).sortWithinPartitions(*_DOCUMENT, "place")
+    brackets = store(in_order.mapInArrow(lambda rows: _brackets(rows, *sizes), _BRACKET_COLUMNS))
     first_holders = store(
-        brackets.groupBy("bracket", F.col("length").alias("source_length")).agg(
-            F.min("doc_id").alias("source_doc_id"),
-            F.min(F.struct("doc_id", "start"))["start"].alias("source_start"),
-        )
+        brackets.groupBy("bracket", "length")
+        .agg(F.min(F.struct("doc_id", "start", "length")).alias("holder"))
+        .groupBy("bracket")
+        .agg(F.collect_list("holder").alias("holders"), F.min("holder.doc_id").alias("earliest"))
     )
-    difference = F.abs(F.col("length") - F.col("source_length"))
-    nearest = F.min(F.struct(difference, "source_doc_id", "source_start", "source_length"))
+    length = F.col("length")
+
+    def offer(holder: Column) -> Column:
+        difference = F.abs(length - holder["length"])
+        fits = (holder["doc_id"] < F.col("doc_id")) & (length - difference >= min_identity * length)
+        return F.when(fits, F.struct(difference.alias("difference"), holder.alias("holder")))
+
     return (
-        unsettled.join(measured(first_holders), "bracket")
-        .where(F.col("source_doc_id") < F.col("doc_id"))
-        .where(F.col("length") - difference >= min_identity * F.col("length"))
-        .groupBy("doc_id", "bracket", "start", "length")
-        .agg(nearest.alias("nearest"))
+        brackets.where(F.size("unsettled") > 0)
+        .join(measured(first_holders), "bracket")
+        .where(F.col("earliest") < F.col("doc_id"))
+        .withColumn("nearest", F.array_min(F.transform("holders", offer))["holder"])
+        .where(F.col("nearest").isNotNull())
+        .withColumn("start", F.explode("unsettled"))
         .select(
             "doc_id",
-            "nearest.source_doc_id",
+            F.col("nearest.doc_id").alias("source_doc_id"),
             "start",
-            (F.col("start") + F.col("length")).alias("end"),
-            "nearest.source_start",
-            (F.col("nearest.source_start") + F.col("nearest.source_length")).alias("source_end"),
+            (F.col("start") + length).alias("end"),
+            F.col("nearest.start").alias("source_start"),
+            (F.col("nearest.start") + F.col("nearest.length")).alias("source_end"),
         )
     )
 
 
-def _brackets(partings: DataFrame, run_words: int, shortest: int, longest: int) -> DataFrame:
-    """Every opening run with every closing run that makes a length between the two bounds."""
-    in_order = Window.partitionBy(*_DOCUMENT).orderBy("place")
-    ahead = in_order.rangeBetween(max(shortest - run_words, run_words), longest - run_words)
-    closing = F.when(F.col("closes"), F.struct("run", "place", "is_open", "uncovered_through"))
-    has_uncovered = F.col("last.uncovered_through") > F.col("uncovered_before")
-    return (
-        partings.withColumn("closings", F.collect_list(closing).over(ahead))
-        .where("opens")
-        .withColumn("last", F.explode("closings"))
-        .select(
-            "doc_id",
-            F.xxhash64("run", "last.run").alias("bracket"),
-            F.col("place").alias("start"),
-            (F.col("last.place") + run_words - F.col("place")).alias("length"),
-            (F.col("is_open") & F.col("last.is_open") & has_uncovered).alias("is_unsettled"),
-        )
+def _brackets(
+    batches: Iterator[pa.RecordBatch], run_words: int, min_words: int, min_identity: float
+) -> Iterator[pa.RecordBatch]:
+    """Every opening run with every closing run that makes about a passage's length.
+
+    Periodic text has the same bracket at every shift. Equal brackets of a document therefore share
+    a row, with their first ``start`` and the starts of those that are ``unsettled``.
+    """
+    # A passage with no closing run within twice its least length goes on literally for as long.
+    nearest = max(int(min_identity * min_words) - run_words, run_words)
+    furthest = 2 * min_words - run_words
+    for batch in _whole_documents(batches):
+        runs = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.column_names}
+        places = (np.cumsum(_changes(runs["doc_id"], runs["text_hash"])) << 32) + runs["place"]
+        openings, closings = np.flatnonzero(runs["opens"]), np.flatnonzero(runs["closes"])
+        lows = np.searchsorted(places[closings], places[openings] + nearest)
+        counts = np.searchsorted(places[closings], places[openings] + furthest, "right") - lows
+        offsets = np.pad(np.cumsum(counts), (1, 0))
+        for part in slices(offsets, _BRACKETS_AT_ONCE):
+            numbers = np.arange(offsets[part.start], offsets[part.stop])
+            lasts = closings[numbers + np.repeat(lows[part] - offsets[part], counts[part])]
+            firsts = np.repeat(openings[part], counts[part])
+            if len(firsts):
+                yield _distinct(runs, firsts, lasts, run_words, min_words)
+
+
+def _distinct(
+    runs: dict, firsts: np.ndarray, lasts: np.ndarray, run_words: int, min_words: int
+) -> pa.RecordBatch:
+    hashes = runs["run"].view(np.uint64)
+    brackets = mix(mix(np.uint64(0), hashes[firsts]), hashes[lasts]).view(np.int64)
+    lengths = runs["place"][lasts] + run_words - runs["place"][firsts]
+    order = np.lexsort((lengths, brackets))
+    firsts, lasts, brackets, lengths = firsts[order], lasts[order], brackets[order], lengths[order]
+    doc_ids, starts = runs["doc_id"][firsts], runs["place"][firsts]
+    has_uncovered = runs["uncovered_through"][lasts] > runs["uncovered_before"][firsts]
+    is_unsettled = runs["is_open"][firsts] & runs["is_open"][lasts] & has_uncovered
+    is_unsettled &= lengths >= min_words
+    heads = np.flatnonzero(_changes(doc_ids, brackets, lengths))
+    sizes = np.add.reduceat(is_unsettled, heads, dtype=np.int64)
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids[heads],
+            "bracket": brackets[heads],
+            "length": lengths[heads],
+            "start": starts[heads],
+            "unsettled": Ragged.of_sizes(starts[is_unsettled], sizes).to_lists(),
+        }
     )
 
 
+def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by ``doc_id`` anew, between documents."""
+    rest = []
+    for batch in batches:
+        doc_ids = batch["doc_id"].to_numpy()
+        if cut := np.searchsorted(doc_ids, doc_ids[-1]):
+            yield pa.concat_batches([*rest, batch[:cut]])
+            rest = []
+        rest.append(batch[cut:])
+    if rest:
+        yield pa.concat_batches(rest)
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row is the first, or differs from the one before."""
+    differs = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return np.concatenate([[True], differs])
+
+
 def _runs(
-    batches: Iterator[pa.RecordBatch], width: int, reach: int, only_open: bool
+    batches: Iterator[pa.RecordBatch], width: int, reach: int, only_open: bool, share: tuple
 ) -> Iterator[pa.RecordBatch]:
-    """The runs of ``width`` words. Those within ``reach`` of an uncovered seed are open."""
+    """The runs of ``width`` words. Those within ``reach`` of an uncovered seed are open.
+
+    ``share`` is the number of this pass and that of all passes; a run's hash decides its pass.
+    """
+    number, passes = share
     for batch in batches:
         for part in (batch[rows] for rows in slices(utf8(batch["codes"]).offsets)):
             data, offsets = utf8(part["codes"])
@@ -137,6 +213,7 @@ def _runs(
             is_inner = beside[:-2] & beside[2:] & (places > firsts) & (places + width < ends)
 
             chosen = np.flatnonzero((places + width <= ends) & (is_open | (not only_open)))
+            chosen = chosen[hashes.values[chosen].view(np.int64) % passes == number]
             places, firsts, ends = places[chosen], firsts[chosen], ends[chosen]
             codes = np.pad(data.view(np.int32), (0, 1))
             yield pa.record_batch(

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.columns import let
 from streamlens.llm.dedup.alignment import Passage, align
+from streamlens.llm.dedup.bracket_alignment import align_brackets
 from streamlens.llm.dedup.brackets import shared_brackets
 from streamlens.llm.dedup.chaining import Match, chains
 from streamlens.llm.dedup.exact_windows import CODE_BYTES, overlooked_repeats
@@ -43,10 +44,13 @@ from streamlens.llm.texts import (
     whole_text,
     window_hashes,
 )
+from streamlens.session import FREE_SHUFFLES, defaults
 
 _RANGES = ("start", "end", "source_start", "source_end", "seeds_start", "seeds_end")
 _CHAIN_COLUMNS = ("doc_id", "source_doc_id", *_RANGES)
 _PASSAGE_COLUMNS = ("doc_id", "text_hash", "source_doc_id", *Passage._fields)
+# Brackets that start within the same stretch of this many words share their excerpts.
+_BUNDLE_WORDS = 128
 
 
 @dataclass(frozen=True)
@@ -91,23 +95,21 @@ def repeated_passages(
     texts = documents.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), text_hash(), whole_text("text").alias("text")
     )
-    with scratch_tables(documents.sparkSession, "passages") as store:
+    with scratch_tables(documents.sparkSession, "passages") as write:
 
-        def as_chains(rows: DataFrame, convert: Callable) -> DataFrame:
-            columns = f"{_longs(_CHAIN_COLUMNS)}, matches binary"
-            return store(rows.mapInArrow(lambda batches: convert(batches, settings), columns))
+        def store(rows: DataFrame) -> DataFrame:
+            with defaults(rows.sparkSession, FREE_SHUFFLES):
+                return write(rows)
 
-        def as_passages(rows: DataFrame) -> DataFrame:
-            return store(
-                _with_excerpts(rows, coded).mapInArrow(
-                    lambda batches: _align_batches(batches, settings), _longs(_PASSAGE_COLUMNS)
-                )
-            )
+        def as_passages(rows: DataFrame, convert: Callable) -> DataFrame:
+            return store(_with_excerpts(rows, coded).mapInArrow(convert, _longs(_PASSAGE_COLUMNS)))
 
-        linked = as_chains(_anchors(texts.drop("text_hash"), settings, store), _chain_batches)
+        anchors = _anchors(texts.drop("text_hash"), settings, store)
+        columns = f"{_longs(_CHAIN_COLUMNS)}, matches binary"
+        linked = store(anchors.mapInArrow(lambda rows: _chain_batches(rows, settings), columns))
         coded = _word_codes(linked, texts, store)
         chained = linked.where(F.octet_length("matches") > 0)
-        aligned = as_passages(chained)
+        aligned = as_passages(chained, lambda batches: _align_batches(batches, settings))
         slack = settings.seed_window - 1
         suspects = chained.withColumns(
             {"start": F.col("seeds_start") - slack, "end": F.col("seeds_end") + slack}
@@ -117,7 +119,8 @@ def repeated_passages(
         seeded = linked.selectExpr("doc_id", "seeds_start AS start", "seeds_end AS `end`")
         sizes = settings.seed_words, settings.min_words, settings.min_identity
         brackets = shared_brackets(coded, seeded, found, *sizes, store)
-        hidden = as_passages(as_chains(brackets, _bracket_batches))
+        bundles = store(_bundled(brackets, settings.min_words))
+        hidden = as_passages(bundles, lambda batches: align_brackets(batches, *sizes))
         return stored(_outermost(found.union(hidden), settings.min_words), "repeated-passages")
 
 
@@ -274,21 +277,20 @@ def _promising_chains(
                 yield source, start, end, head.source_start, tail.source_end, start, end, b""
 
 
-def _bracket_batches(
-    batches: Iterator[pa.RecordBatch], settings: PassageSettings
-) -> Iterator[pa.RecordBatch]:
-    """Each bracket as a chain of its two runs."""
-    width, margin = settings.seed_words, settings.min_words
-    for batch in batches:
-        rows = []
-        for *ids, start, end, source_start, source_end in zip(*batch.to_pydict().values()):
-            origin = max(0, start - margin), max(0, source_start - margin)
-            chain = (start, source_start, width), (end - width, source_end - width, width)
-            relative = np.array(chain, np.int32) - np.array([*origin, 0], np.int32)
-            ranges = origin[0], end + margin, origin[1], source_end + margin
-            rows.append((*ids, *ranges, start, end, relative.tobytes()))
-        if rows:
-            yield pa.record_batch(list(zip(*rows)), [*_CHAIN_COLUMNS, "matches"])
+def _bundled(brackets: DataFrame, margin: int) -> DataFrame:
+    """One row for ``brackets`` that are neighbours in both texts, with the ranges to fetch."""
+    stretches = (F.floor(F.col(name) / _BUNDLE_WORDS) for name in ("start", "source_start"))
+    return (
+        brackets.groupBy("doc_id", "source_doc_id", F.struct(*stretches).alias("stretches"))
+        .agg(
+            F.greatest(F.min("start") - margin, F.lit(0)).alias("start"),
+            (F.max("end") + margin).alias("end"),
+            F.greatest(F.min("source_start") - margin, F.lit(0)).alias("source_start"),
+            (F.max("source_end") + margin).alias("source_end"),
+            F.collect_list(F.struct(*_RANGES[:4])).alias("brackets"),
+        )
+        .drop("stretches")
+    )
 
 
 def _word_codes(chained: DataFrame, texts: DataFrame, store: Store) -> DataFrame:

@@ -29,8 +29,8 @@ class KeyFilter:
 
     def possible(self, rows: DataFrame, hashed: Column) -> DataFrame:
         """All rows whose hash is in the table, and a few others."""
-        joined = rows.join(self._blocks, self._has_bits(hashed))
-        return joined.drop(*(self._blocks[name] for name in self._blocks.columns))
+        # Spark would move a later semi join, and so its shuffle, ahead of an inner join.
+        return rows.join(self._blocks, self._has_bits(hashed), "left_semi")
 
     def ruled_out(self, rows: DataFrame, hashed: Column) -> DataFrame:
         """The rows that are not :meth:`possible`."""

@@ -14,6 +14,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Otherwise the shuffle files of a finished step stay until the driver happens to collect garbage.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _settings_lock = RLock()
 
 

@@ -44,6 +44,14 @@ def test_a_sparse_join_keeps_every_pair(spark, any_join):
     assert counted(sparse_join(rows, table, "key")) == Counter(pairs)
 
 
+def test_a_sparse_semi_join_filters_before_it_shuffles(spark, monkeypatch, capsys):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
+    table = stored(spark.range(10), "table")
+    sparse_join(spark.range(1000), table, "id", how="left_semi").explain()
+    plan = capsys.readouterr().out
+    assert plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin")
+
+
 def test_findings_divide_the_documents(spark, any_join):
     named = [(number, f"text {number}", 1, "x") for number in range(150)]
     named += [(None, "no id", 1, None), (1000, None, 1, "x"), named[0]]

@@ -3,12 +3,18 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from streamlens.llm import queries
-from streamlens.llm.dedup.alignment import MAX_GAP_EDITS, edit_distance
+from streamlens.llm.dedup.alignment import MAX_GAP_EDITS, align, edit_distance
+from streamlens.llm.dedup.bracket_alignment import align_brackets
+from streamlens.llm.dedup.brackets import shared_brackets
 from streamlens.llm.dedup.chaining import GAP_COST, Match, chain_scores, chains
 from streamlens.llm.dedup.passages import remove_passages, repeated_passages
+from streamlens.llm.frames import stored
+from streamlens.sinks.tables import small_table
 from tests.llm.corpora import edited, odd_texts, prose, stored_texts, texts_table
 from tests.support import assert_same_rows
 
@@ -52,6 +58,51 @@ def test_wavefronts_give_the_edit_distance():
         assert edit_distance(one, other) == min(levenshtein(one, other), MAX_GAP_EDITS + 1)
 
 
+@pytest.mark.parametrize("n_spellings", [2, 3, 1000])
+def test_brackets_are_aligned_together_as_they_are_one_by_one(n_spellings):
+    draw, rows, expected = random.Random(n_spellings), [], []
+    for doc_id in range(300):
+        spellings = draw.choices(range(n_spellings), k=200)
+        longest = draw.choice([1, 1, 40])
+        source = [word for word in spellings for _ in range(draw.randint(1, longest))]
+        words = (source := source[: draw.randint(110, 200)]).copy()
+        for place in draw.sample(range(len(words)), draw.randrange(40)):
+            words[place : place + 1] = draw.choices(range(n_spellings), k=draw.randrange(3))
+        start = draw.randrange(50)
+        end, source_start = start + draw.randint(50, 70), max(0, start - draw.randrange(2))
+        words, source = words[: end + 50], source[: end + 50]
+        ids = {"doc_id": doc_id, "text_hash": 0, "source_doc_id": -1}
+        bracket = dict(zip(RANGES[2:], (start, end, source_start, end)))
+        codes = {"words": np.int32(words).tobytes(), "source_words": np.int32(source).tobytes()}
+        rows.append({**ids, **codes, "start": 0, "source_start": 0, "brackets": [bracket] * 2})
+        if end <= min(len(words), len(source)):
+            chain, reached = [Match(start, source_start, 6), Match(end - 6, end - 6, 6)], 0
+            found = align(words, source, chain, 50, 0.8)
+            for each in sorted(found, key=lambda one: (one.start, -one.end, one.edits, one)):
+                if each.end > reached:
+                    expected.append((*ids.values(), *each))
+                    reached = each.end
+    together = align_brackets([pa.RecordBatch.from_pylist(rows)], 6, 50, 0.8)
+    assert len(expected) > 50
+    assert_same_rows(pa.Table.from_batches(together), expected)
+
+
+@pytest.mark.parametrize("runs_per_pass", [1000, 3])
+def test_periodic_text_does_not_store_a_bracket_for_every_shift(spark, monkeypatch, runs_per_pass):
+    def store(rows):
+        tables.append(stored(rows, "step"))
+        return tables[-1]
+
+    monkeypatch.setattr("streamlens.llm.dedup.brackets.RUNS_PER_PASS", runs_per_pass)
+    tables, texts = [], [[7] * 3000, [7] * 25 + [8] + [7] * 25]
+    codes = [(doc_id, 0, np.int32(words).tobytes()) for doc_id, words in enumerate(texts)]
+    coded = small_table(spark, codes, "doc_id long, text_hash long, codes binary")
+    ranges = small_table(spark, [(1, 0, 0, 51)], "doc_id long, text_hash long, start int, end int")
+    brackets = shared_brackets(coded, ranges, ranges.limit(0), 6, 50, 0.8, store)
+    assert_same_rows(brackets, [(1, 0, 0, 50, 0, 50), (1, 0, 1, 51, 0, 50), (1, 0, 0, 51, 0, 51)])
+    assert max(table.count() for table in tables) <= sum(map(len, texts))
+
+
 def test_every_repeated_window_is_found_and_every_passage_is_real(spark, data_root):
     lab = str(data_root / "sf0.01")
     words = {i: text.encode().lower().split() for i, text in stored_texts(lab).items()}
