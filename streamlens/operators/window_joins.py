@@ -11,9 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.functions.numbers import plain_decimal
+from streamlens.functions.numbers import floor_div, plain_decimal
 from streamlens.operators.lookup import look_up
 from streamlens.operators.running import so_far, with_running
+from streamlens.operators.windows import SlidingWindows
 
 CLOCKS = ("max_ts", "ingest_ts")
 
@@ -73,6 +74,22 @@ def count_pairs(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def cells_in_groups(cells: DataFrame, groups: DataFrame, windows: SlidingWindows) -> DataFrame:
+    """Copy each cell into those of ``groups`` that have its keys and hold its ``pane``.
+
+    ``groups`` has distinct rows of ``window_start`` and keys. Both sides meet by stretches of a
+    window's length, so a cell is shuffled at most once, and before it is copied.
+    """
+    keys, length = groups.drop("window_start").columns, windows.length_ms
+    touched = F.sequence(floor_div("window_start", length), floor_div(windows.end() - 1, length))
+    return (
+        cells.withColumn("_stretch", floor_div("pane", length))
+        .join(groups.withColumn("_stretch", F.explode(touched)), ["_stretch", *keys])
+        .where(windows.holds("pane"))
+        .drop("_stretch")
+    )
+
+
 def groups_with(cells: DataFrame, by: Sequence[str], wanted: Column) -> DataFrame:
     """All cells of the groups that have a ``wanted`` cell; the others need not be sorted."""
     return cells.join(cells.where(wanted).select(*by).distinct(), list(by), "left_semi")

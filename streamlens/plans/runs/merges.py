@@ -23,6 +23,9 @@ from streamlens.sources.series import METRICS, newest_copies, parse_series_lines
 from streamlens.sources.tables import Table, read_table
 from streamlens.storage import Location, materialize, new_folder
 
+# A CSV file with line breaks in its fields is read by one task, so a large run gets many files.
+LINES_PER_FILE = 100_000
+
 _LINE_SCHEMA = {"run_id": "long", "file_path": "string", "line_no": "long"}
 _RESULT_SCHEMA = {**_LINE_SCHEMA, "layout": "string", **FIELD_TYPES}
 _SAMPLE_SCHEMA = """
@@ -57,7 +60,11 @@ def merge_results(
             stored = read_partitioned(table, format, rows.schema.toNullable().toDDL(), **options)
             emptied = _run_ids(stored).intersect(_run_ids(lines)).subtract(_run_ids(rows))
             replace_by_nothing(materialize(emptied), table, rows, format)
-        replacing(rows.hint("rebalance", "run_id"), "run_id").save(table.path, format, **options)
+        # A run's short files stay together. The rest of a long one is dealt out in pieces.
+        stretch = floor_div("line_no", LINES_PER_FILE)
+        pieces = rows.withColumn("_piece", F.when(stretch > 0, F.xxhash64("file_path", stretch)))
+        writer = replacing(pieces.hint("rebalance", "run_id", "_piece").drop("_piece"), "run_id")
+        writer.save(table.path, format, maxRecordsPerFile=LINES_PER_FILE, **options)
 
     with location.scratch("parsed") as staged:
         parsed = parse_result_lines(lines, layouts)

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from streamlens.catalog import job
 from streamlens.operators.fanout import repeat_rows
-from streamlens.operators.window_joins import Thinning, count_pairs, groups_with, with_side
+from streamlens.operators.window_joins import (
+    Thinning,
+    cells_in_groups,
+    count_pairs,
+    groups_with,
+    with_side,
+)
 from streamlens.operators.window_means import with_latency
 from streamlens.operators.windows import STANDARD_WINDOWS, SlidingWindows
 from streamlens.sinks.text import TextSink, batch_folders, rolling_files, rotating_files
@@ -62,8 +68,9 @@ def run_windowed_join(
     run.fix_settings(windows, thinning)
     group, is_kept = ["window_start", "geo"], F.col("kept_arrival").isNotNull()
 
-    def pair_up(cells: DataFrame) -> DataFrame:
-        kept = count_pairs(groups_with(cells, group, is_kept), group).where(is_kept)
+    def pair_up(cells: DataFrame, has_ended: Column) -> DataFrame:
+        ended = windows.assign(cells, "pane").where(has_ended)
+        kept = count_pairs(groups_with(ended, group, is_kept), group).where(is_kept)
         pairs = repeat_rows(run.stage(kept, "pairs"), "pairs")
         named = pairs.select(*group, "max_ts", F.col("kept_arrival").alias("ingest_ts"))
         return with_latency(named, run.emit_time(windows.end()))
@@ -86,9 +93,12 @@ def run_incremental_join(
     run.fix_settings(windows, "incremental")
     group, is_left = ["window_start", "geo", "price"], F.col("is_left")
 
-    def pair_up(cells: DataFrame) -> DataFrame:
-        meeting = cells.where(is_left | (F.col("pane") >= windows.end() - windows.slide_ms))
-        counted = count_pairs(groups_with(meeting, group, ~is_left), group)
+    def pair_up(cells: DataFrame, has_ended: Column) -> DataFrame:
+        is_new = F.col("pane") >= windows.end() - windows.slide_ms
+        rights = windows.assign(cells.where(~is_left), "pane").where(has_ended & is_new)
+        groups = rights.select(*group).distinct()
+        lefts = run.stage(cells_in_groups(cells.where(is_left), groups, windows), "lefts")
+        counted = count_pairs(lefts.unionByName(rights.join(lefts, group, "left_semi")), group)
         pairs = repeat_rows(run.stage(counted, "pairs"), "pairs")
         named = pairs.select(windows.end().alias("window_end"), "geo", "price", "max_ts")
         return with_latency(named, run.emit_time(F.col("window_end")))
@@ -101,13 +111,16 @@ def _publish_pairs(
     run: TimedRun,
     events: DataFrame,
     windows: SlidingWindows,
-    pair_up: Callable[[DataFrame], DataFrame],
+    pair_up: Callable[[DataFrame, Column], DataFrame],
     sink: TextSink,
 ) -> DataFrame:
-    """Count equal ``events`` per pane, and publish ``pair_up`` of the cells of ended windows."""
+    """Count equal ``events`` per pane, and publish what ``pair_up`` makes of these cells.
+
+    It also gets a test of whether ``window_start`` has just ended.
+    """
 
     def finish(cells: DataFrame, has_ended: Column, _: int) -> DataFrame:
-        return pair_up(windows.assign(cells, "pane").where(has_ended))
+        return pair_up(cells, has_ended)
 
     traits, count = events.drop("ingest_ts").columns, F.sum("events").alias("events")
     rows = events.withColumn("events", F.lit(1))

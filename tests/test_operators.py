@@ -12,7 +12,7 @@ from streamlens.operators.fanout import number_copies, tiled_join
 from streamlens.operators.lookup import look_up
 from streamlens.operators.quantiles import exact_summary, value_counts
 from streamlens.operators.running import after, before, overall, so_far, with_running
-from streamlens.operators.window_joins import Thinning, composite_key
+from streamlens.operators.window_joins import Thinning, cells_in_groups, composite_key
 from streamlens.operators.window_means import window_means
 from streamlens.operators.windows import SlidingWindows
 from streamlens.session import defaults, parallelism
@@ -119,3 +119,13 @@ def test_composite_keys_have_a_point_and_no_exponent(spark):
 def test_impossible_settings_are_rejected(kind, settings):
     with pytest.raises(ValueError):
         kind(*settings)
+
+
+@pytest.mark.parametrize("windows", [SlidingWindows(8000, 2000), SlidingWindows(5000, 2000)])
+def test_cells_are_copied_into_just_the_wanted_groups(spark, windows):
+    times = spark.range(-30_000, 30_000, 700)
+    cells = times.select("id", windows.pane("id").alias("pane"), (F.col("id") % 3).alias("geo"))
+    copies, group = windows.assign(cells, "pane"), ["window_start", "geo"]
+    groups = copies.where("id % 11 = 0").select(*group).distinct()
+    expected = copies.join(groups, group, "left_semi")
+    assert_same_rows(cells_in_groups(cells, groups, windows).select(*expected.columns), expected)

@@ -96,6 +96,15 @@ def test_merging_a_run_again_replaces_only_that_run(spark, tmp_path):
     assert_same_rows(unreadable.select("run_id", "line"), [(3, "(30,")])
 
 
+def test_a_long_run_is_merged_into_files_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("streamlens.plans.runs.merges.LINES_PER_FILE", 100)
+    lines = [(0, "part-0", n, f"({n},0,0)") for n in range(1000)]
+    merged = merge_results(small_table(spark, lines, SCHEMAS["result_lines"]), str(tmp_path))
+    assert_same_rows(merged.select("latency_ms"), zip(range(1000)))
+    files = (tmp_path / "results" / "run_id=0").glob("part-*")
+    assert max(len(file.read_text().splitlines()[1:]) for file in files) <= 100
+
+
 def test_series_copies_may_be_loaded_in_any_order(spark, awkward_lab, tmp_path):
     lines = read_table(spark, awkward_lab, "stat_lines")
     for written in (1, 2, 0, 2):
