@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from streamlens.catalog import job
 from streamlens.functions.numbers import floor_div
+from streamlens.session import parallelism
 from streamlens.sinks.tables import (
     IDS_PER_PARTITION,
     MergedTable,
@@ -12,6 +13,7 @@ from streamlens.sinks.tables import (
     replace_by_nothing,
     replacing,
 )
+from streamlens.sinks.text import NO_CHECKSUM_FILES
 from streamlens.sources.results import (
     FIELD_TYPES,
     PAIR_CSV,
@@ -25,6 +27,8 @@ from streamlens.storage import Location, materialize, new_folder
 
 # A CSV file with line breaks in its fields is read by one task, so a large run gets many files.
 LINES_PER_FILE = 100_000
+UNREADABLE_BUCKETS = 256
+CSV_BYTES_PER_TASK = 64 * 1024 * 1024
 
 _LINE_SCHEMA = {"run_id": "long", "file_path": "string", "line_no": "long"}
 _RESULT_SCHEMA = {**_LINE_SCHEMA, "layout": "string", **FIELD_TYPES}
@@ -54,25 +58,14 @@ def merge_results(
     spark = lines.sparkSession
     location, is_result = Location(spark, folder), F.col("layout").isNotNull()
 
-    def replace_runs(rows: DataFrame, name: str, format: str, **options) -> None:
-        table = location / name
-        if table.exists():
-            stored = read_partitioned(table, format, rows.schema.toNullable().toDDL(), **options)
-            emptied = _run_ids(stored).intersect(_run_ids(lines)).subtract(_run_ids(rows))
-            replace_by_nothing(materialize(emptied), table, rows, format)
-        # A run's short files stay together. The rest of a long one is dealt out in pieces.
-        stretch = floor_div("line_no", LINES_PER_FILE)
-        pieces = rows.withColumn("_piece", F.when(stretch > 0, F.xxhash64("file_path", stretch)))
-        writer = replacing(pieces.hint("rebalance", "run_id", "_piece").drop("_piece"), "run_id")
-        writer.save(table.path, format, maxRecordsPerFile=LINES_PER_FILE, **options)
-
     with location.scratch("parsed") as staged:
         parsed = parse_result_lines(lines, layouts)
         slim = parsed.withColumn("line", F.when(~is_result, F.col("line")))
         slim.write.parquet(staged.path, "append")
         rows = spark.read.schema(slim.schema).parquet(staged.path)
-        replace_runs(rows.where(~is_result).select(*_LINE_SCHEMA, "line"), "unreadable", "parquet")
-        replace_runs(rows.where(is_result).select(*_RESULT_SCHEMA), "results", "csv", **_EXACT_CSV)
+        runs = _run_ids(lines)
+        _replace_unreadable(rows.where(~is_result), runs, location / "unreadable")
+        _replace_results(rows.where(is_result), runs, location / "results")
     return _read_results(location / "results")
 
 
@@ -116,6 +109,32 @@ def merge_stat_files(spark: SparkSession, data_dir: str, folder: str | None = No
     return merge_series(lines, folder or new_folder(spark, "metrics"))
 
 
+def _replace_results(results: DataFrame, runs: DataFrame, table: Location) -> None:
+    rows = results.select(*_RESULT_SCHEMA)
+    if table.exists():
+        emptied = _run_ids(_read_results(table)).intersect(runs).subtract(_run_ids(rows))
+        replace_by_nothing(materialize(emptied), table, rows, "csv")
+    # A run's short files stay together. The rest of a long one is dealt out in pieces.
+    stretch = floor_div("line_no", LINES_PER_FILE)
+    pieces = rows.withColumn("_piece", F.when(stretch > 0, F.xxhash64("file_path", stretch)))
+    writer = replacing(pieces.hint("rebalance", "run_id", "_piece").drop("_piece"), "run_id")
+    writer.options(maxRecordsPerFile=LINES_PER_FILE, **NO_CHECKSUM_FILES)
+    writer.save(table.path, "csv", **_EXACT_CSV)
+
+
+def _replace_unreadable(lines: DataFrame, runs: DataFrame, table: Location) -> None:
+    """Most runs have a few such lines, so neighbouring runs share a folder and its files."""
+    bucket = F.pmod(floor_div("run_id", IDS_PER_PARTITION), F.lit(UNREADABLE_BUCKETS))
+    rows = lines.select(*_LINE_SCHEMA, "line", bucket.alias("bucket"))
+    if table.exists():
+        stored = read_partitioned(table, "parquet", rows.schema.toNullable().toDDL())
+        touched = stored.join(runs.select(bucket.alias("bucket")).distinct(), "bucket", "left_semi")
+        rows = rows.unionByName(materialize(touched.join(runs, "run_id", "left_anti")))
+        emptied = touched.select("bucket").subtract(rows.select("bucket").distinct())
+        replace_by_nothing(materialize(emptied), table, rows, "parquet")
+    replacing(rows.hint("rebalance", "bucket"), "bucket").parquet(table.path)
+
+
 def _run_ids(rows: DataFrame) -> DataFrame:
     return rows.select("run_id").distinct()
 
@@ -123,9 +142,19 @@ def _run_ids(rows: DataFrame) -> DataFrame:
 def _read_results(location: Location) -> DataFrame:
     schema = ", ".join(f"{name} {kind}" for name, kind in _RESULT_SCHEMA.items())
     stored = read_partitioned(location, "csv", schema, **_EXACT_CSV)
+    if location.exists():
+        stored = stored.coalesce(_reading_tasks(location))
     # CSV reads an empty text as null.
     empty_texts = {
         "file_path": F.coalesce("file_path", F.lit("")),
         "geo": F.coalesce("geo", F.when(F.col("event_count").isNotNull(), "")),
     }
     return stored.withColumns(empty_texts).select(*_RESULT_SCHEMA)
+
+
+def _reading_tasks(table: Location) -> int:
+    """Enough even if all files were as long as the longest. Spark starts one for each few files."""
+    cores = parallelism(table.spark)
+    files = read_partitioned(table, "binaryFile", None).coalesce(cores)
+    (size,) = files.agg(F.count("*") * F.zeroifnull(F.max("length"))).first()
+    return max(cores, size // CSV_BYTES_PER_TASK)

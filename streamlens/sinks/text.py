@@ -14,7 +14,7 @@ DEFAULT_FILE_BYTES = 128 * 1024 * 1024
 
 # On a mounted disk Hadoop puts a checksum file beside each file. For many small files that takes a
 # third of the time. Other file systems are not affected.
-_NO_CHECKSUM_FILES = {
+NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
@@ -46,7 +46,7 @@ class TextSink:
         lines = results.withColumns(columns).select(*columns)
         writer = replacing(lines, *partitions)
         if self.per_interval:
-            writer.options(**_NO_CHECKSUM_FILES)
+            writer.options(**NO_CHECKSUM_FILES)
         if self.max_file_bytes is not None:
             longest = lines.agg(F.max(F.octet_length("line"))).first()[0] or 0
             writer.option("maxRecordsPerFile", max(self.max_file_bytes // (longest + 1), 1))

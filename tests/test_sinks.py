@@ -105,6 +105,19 @@ def test_a_long_run_is_merged_into_files_of_bounded_size(spark, tmp_path, monkey
     assert max(len(file.read_text().splitlines()[1:]) for file in files) <= 100
 
 
+def test_many_small_runs_take_one_file_each(spark, tmp_path):
+    def merge(runs, *texts):
+        lines = [(run, "", n, line) for run in runs for n, line in enumerate(texts)]
+        merge_results(small_table(spark, lines, SCHEMAS["result_lines"]), str(tmp_path))
+        return spark.read.parquet(str(tmp_path / "unreadable")).select("run_id", "line")
+
+    # The cut-off lines are made up for the test.
+    merge([*range(20), 5000], "(1,0,0)", "(2,")
+    assert len(list(tmp_path.glob("results/*/*"))) == 21
+    assert len(list(tmp_path.glob("unreadable/*/part-*"))) == 2
+    assert_same_rows(merge([0, 5000], "(1,0,0)"), [(run, "(2,") for run in range(1, 20)])
+
+
 def test_series_copies_may_be_loaded_in_any_order(spark, awkward_lab, tmp_path):
     lines = read_table(spark, awkward_lab, "stat_lines")
     for written in (1, 2, 0, 2):
