@@ -90,11 +90,6 @@ def cells_in_groups(cells: DataFrame, groups: DataFrame, windows: SlidingWindows
     )
 
 
-def groups_with(cells: DataFrame, by: Sequence[str], wanted: Column) -> DataFrame:
-    """All cells of the groups that have a ``wanted`` cell; the others need not be sorted."""
-    return cells.join(cells.where(wanted).select(*by).distinct(), list(by), "left_semi")
-
-
 def composite_key() -> Column:
     """``geo`` and ``price`` as one label, such as ``QX10.0``. Joins compare the columns instead."""
     price = F.col("price")

@@ -13,6 +13,7 @@ from streamlens.sources.tables import read_table
 from streamlens.sources.wire import valid_events
 from streamlens.streaming.closed_windows import wire_events
 from streamlens.streaming.join_evaluation import evaluate_join_run, join_run_evaluation
+from streamlens.streaming.join_jobs import windowed_join_job
 from streamlens.streaming.mean_jobs import keyed_batch_job, run_keyed_means
 from streamlens.streaming.replay import Replay
 from streamlens.streaming.workloads import JOIN, KEYED, Workload, configured_jobs
@@ -117,3 +118,21 @@ def test_quantiles_are_of_the_callers_choice(spark, tmp_path):
     for faulty in ([], [0], [1.5], [float("nan")], ["0.5"]):
         with pytest.raises(ValueError, match="above 0 and up to 1"):
             join_run_evaluation(spark, lab, quantiles=faulty)
+
+
+@pytest.mark.parametrize("join_job", [windowed_join_job])
+def test_thinned_joins_do_not_copy_every_event_per_window(spark, tmp_path, monkeypatch, join_job):
+    def counting(windows, rows, time):
+        copies = assign(windows, rows, time)
+        counts.append(copies.count())
+        return copies
+
+    counts, assign = [], SlidingWindows.assign
+    monkeypatch.setattr(SlidingWindows, "assign", counting)
+    lines = [(n, n % 2, n, f'{{"key":"QX","value":1,"ts":{n}}}') for n in range(900, 1100)]
+    # The host is made up.
+    endpoints = [(n, "a.invalid", n, n, *[None] * 10) for n in range(2)]
+    lab = write_tables(tmp_path, wire_lines=lines, endpoints=endpoints)
+    pairs = join_job(spark, lab).select("window_start", "max_ts")
+    assert_same_rows(pairs, [(start, 1000) for start in range(-6000, 1, 2000)] * 50)
+    assert sum(counts) < len(lines)
