@@ -13,7 +13,7 @@ from streamlens.sources.tables import read_table
 from streamlens.sources.wire import valid_events
 from streamlens.streaming.closed_windows import wire_events
 from streamlens.streaming.join_evaluation import evaluate_join_run, join_run_evaluation
-from streamlens.streaming.join_jobs import windowed_join_job
+from streamlens.streaming.join_jobs import windowed_join_job, windowed_join_rolling_job
 from streamlens.streaming.mean_jobs import keyed_batch_job, run_keyed_means
 from streamlens.streaming.replay import Replay
 from streamlens.streaming.workloads import JOIN, KEYED, Workload, configured_jobs
@@ -120,7 +120,7 @@ def test_quantiles_are_of_the_callers_choice(spark, tmp_path):
             join_run_evaluation(spark, lab, quantiles=faulty)
 
 
-@pytest.mark.parametrize("join_job", [windowed_join_job])
+@pytest.mark.parametrize("join_job", [windowed_join_job, windowed_join_rolling_job])
 def test_thinned_joins_do_not_copy_every_event_per_window(spark, tmp_path, monkeypatch, join_job):
     def counting(windows, rows, time):
         copies = assign(windows, rows, time)
