@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _COMPLETE_MARK = "_complete"
 
+_discarded_folder: ContextVar[str | None] = ContextVar("discarded_folder", default=None)
+
 log = logging.getLogger(__name__)
 
 
@@ -35,11 +38,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    folder = f"{shared_folder(spark)}/streamlens/{name}-{uuid.uuid4().hex}"
+    parent = _discarded_folder.get() or f"{shared_folder(spark)}/streamlens"
+    folder = f"{parent}/{name}-{uuid.uuid4().hex}"
     log.info("writing to %s", folder)
     return folder
 
 
+@contextmanager
+def discarding_new_folders(spark: SparkSession, name: str) -> Iterator[None]:
+    """Put each :func:`new_folder` of this block into a scratch folder, which goes when it ends."""
+    with Location(spark, f"{shared_folder(spark)}/streamlens").scratch(name) as folder:
+        token = _discarded_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _discarded_folder.reset(token)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for plans that read them several times."""
     shared_folder(rows.sparkSession)

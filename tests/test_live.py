@@ -2,6 +2,7 @@
 
 import random
 import time
+from collections import defaultdict
 
 import pytest
 import yaml
@@ -11,13 +12,14 @@ from streamlens.catalog import all_jobs
 from streamlens.cli import main
 from streamlens.sources.live import line_stream
 from streamlens.sources.tables import read_table
+from streamlens.storage import shared_folder
 from streamlens.streaming.endless_load import EndlessLoad
 from streamlens.streaming.load_jobs import live_clock_job, live_latency_probe
 from streamlens.streaming.quantile_jobs import latency_feed_quantiles
 from streamlens.streaming.rate_search import live_rate_search, search, trial_batches, utilization
 from streamlens.streaming.runs import after_silence
 from streamlens.streaming.settings import LiveSettings, RunSettings
-from streamlens.streaming.workloads import GLOBAL, Workload, check_configs
+from streamlens.streaming.workloads import GLOBAL, JOIN, Workload, check_configs
 from tests.support import (
     assert_matches_definition,
     assert_same_rows,
@@ -115,6 +117,26 @@ def test_rate_search_settles_every_usable_configuration(spark, small_lab, monkey
         assert trial.trial_ms > (workload.window_ms or 0)
 
 
+def test_a_large_plan_does_not_flood_the_trials(spark, small_lab, monkeypatch):
+    def known_capacity(workload, load, batches, rate):
+        used[workload].append((rate / 200_000) ** 2 if workload.usecase == JOIN else rate / 10**6)
+        return used[workload][-1]
+
+    used, load = defaultdict(list), EndlessLoad.read(spark, small_lab)
+    load.planned = 10**9
+    monkeypatch.setattr(EndlessLoad, "read", lambda *_: load)
+    monkeypatch.setattr("streamlens.streaming.rate_search.utilization", known_capacity)
+    assert all(trial.settled for trial in live_rate_search(spark, small_lab).collect())
+    assert len(used) == 5 and all(1 < max(shares) <= 16 for shares in used.values())
+
+
+def test_a_rate_search_leaves_no_trial_on_disk(spark, small_lab, tmp_path, monkeypatch):
+    shared_folder(spark)
+    monkeypatch.setattr("streamlens.storage.shared_folder", lambda _: str(tmp_path))
+    assert live_rate_search(spark, small_lab, config_id=5, max_trials=1).count() == 1
+    assert list((tmp_path / "streamlens").iterdir()) == []
+
+
 def test_trial_offers_its_rate_for_longer_than_a_window(spark, small_lab, tmp_path, monkeypatch):
     monkeypatch.setattr("streamlens.streaming.runs.new_folder", lambda *_: str(tmp_path))
     workload = Workload(GLOBAL, window_ms=3000, slide_ms=1000, batch_ms=1000)
