@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.llm.dedup.exact_windows import CODE_BYTES, counted
-from streamlens.llm.frames import Store, measured, sparse_join
+from streamlens.llm.frames import Store, measured, sparse_join, step_tables
+from streamlens.llm.key_filter import KeyFilter
 from streamlens.llm.texts import Ragged, mix, slices, utf8, window_hashes
 
 # A key filter of this many runs still rules out 99% of the others. More are looked up in several
-# passes, each of which shuffles only its share.
+# passes, each of which stores and shuffles only its share.
 RUNS_PER_PASS = 25_000_000
 MAX_PASSES = 8
 
@@ -47,41 +48,8 @@ def shared_brackets(
     is nearest, the first such document on a tie. ``coded`` has the word ``codes`` of the documents,
     and ``seeded`` the ranges ``start, end`` of their shared seeds.
     """
-
-    def runs(only_open: bool, share: tuple[int, int] = (0, 1)) -> DataFrame:
-        return marked.mapInArrow(
-            lambda batches: _runs(batches, run_words, min_words, only_open, share), _RUN_COLUMNS
-        )
-
-    def held_in_pass(number: int) -> DataFrame:
-        own = wanted.where(F.pmod("run", F.lit(passes)) == number)
-        return store(sparse_join(runs(False, (number, passes)), own, "run", how="left_semi"))
-
-    def varies(name: str) -> Column:
-        return F.min(name) != F.max(name)
-
-    ranges = F.collect_set(F.struct("start", "end"))
-    marks = store(
-        coded.select(*_DOCUMENT)
-        .join(seeded.groupBy("doc_id").agg(ranges.alias("seeded")), "doc_id", "left")
-        .join(passages.groupBy(*_DOCUMENT).agg(ranges.alias("covered")), _DOCUMENT, "left")
-    )
-    marked = coded.join(measured(marks), _DOCUMENT)
-    wanted = store(runs(True).select("run").distinct())
-    passes = min(math.ceil(wanted.count() / RUNS_PER_PASS), MAX_PASSES) or 1
-    held = reduce(DataFrame.union, map(held_in_pass, range(passes)))
-    partings = store(
-        held.groupBy("run")
-        .agg(
-            (F.min("doc_id") < F.max(F.when(F.col("is_open"), F.col("doc_id")))).alias("repeats"),
-            (varies("before") | F.max("is_edge")).alias("opens"),
-            (varies("after") | F.max("is_edge")).alias("closes"),
-        )
-        .where("repeats AND (opens OR closes)")
-        .drop("repeats")
-    )
     sizes = run_words, min_words, min_identity
-    found = sparse_join(held, partings, "run").drop("before", "after", "is_edge")
+    found = _parting_runs(_marked(coded, seeded, passages), run_words, min_words, store)
     in_order = found.repartition(*_DOCUMENT).sortWithinPartitions(*_DOCUMENT, "place")
     brackets = store(in_order.mapInArrow(lambda rows: _brackets(rows, *sizes), _BRACKET_COLUMNS))
     first_holders = store(
@@ -115,6 +83,75 @@ def shared_brackets(
     )
 
 
+def _marked(coded: DataFrame, seeded: DataFrame, passages: DataFrame) -> DataFrame:
+    """Each document's codes with the ranges that are ``seeded`` and those that are ``covered``."""
+
+    def listed(ranges: DataFrame, keys: list[str], name: str) -> DataFrame:
+        narrow = ranges.select(*(F.col(column).cast("long") for column in (*keys, "start", "end")))
+        united = narrow.mapInArrow(lambda batches: _united(batches, keys), narrow.schema)
+        return united.groupBy(*keys).agg(F.collect_set(F.struct("start", "end")).alias(name))
+
+    marks = (
+        coded.select(*_DOCUMENT)
+        .join(listed(seeded, ["doc_id"], "seeded"), "doc_id", "left")
+        .join(listed(passages, _DOCUMENT, "covered"), _DOCUMENT, "left")
+    )
+    return coded.join(marks.hint("merge"), _DOCUMENT)
+
+
+def _united(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """Make one range of those in a batch that overlap and have equal ``keys``."""
+    for batch in filter(len, batches):
+        batch = batch.sort_by([(name, "ascending") for name in (*keys, "start")])
+        origins = np.cumsum(_changes(*(batch[name].to_numpy() for name in keys))) << 32
+        starts, ends = batch["start"].to_numpy(), batch["end"].to_numpy()
+        reached = np.pad(np.maximum.accumulate(origins + ends)[:-1], (1, 0))
+        heads = np.flatnonzero(origins + starts > reached)
+        firsts = {name: batch[name].take(heads) for name in (*keys, "start")}
+        yield pa.record_batch({**firsts, "end": np.maximum.reduceat(ends, heads)})
+
+
+def _parting_runs(marked: DataFrame, run_words: int, min_words: int, store: Store) -> DataFrame:
+    """Every place of the runs that are open in a later holder and ``opens`` or ``closes`` there.
+
+    The codes are shuffled once, however many passes read them. A pass keeps only what it has found.
+    """
+
+    def runs(only_open: bool, share: tuple[int, int] = (0, 1)) -> DataFrame:
+        return documents.mapInArrow(
+            lambda batches: _runs(batches, run_words, min_words, only_open, share), _RUN_COLUMNS
+        )
+
+    def varies(name: str) -> Column:
+        return F.min(name) != F.max(name)
+
+    def found_in_pass(number: int) -> DataFrame:
+        own = KeyFilter(wanted.where(F.pmod("run", F.lit(passes)) == number), hashed)
+        last_open = F.max(F.when(F.col("is_open"), F.col("doc_id")))
+        with step_tables(spark, "pass") as briefly:
+            # A run that gets through the filter by chance is open nowhere, so it never ``repeats``.
+            held = briefly(own.possible(runs(False, (number, passes)), hashed))
+            partings = briefly(
+                held.groupBy("run")
+                .agg(
+                    (F.min("doc_id") < last_open).alias("repeats"),
+                    (varies("before") | F.max("is_edge")).alias("opens"),
+                    (varies("after") | F.max("is_edge")).alias("closes"),
+                )
+                .where("repeats AND (opens OR closes)")
+                .drop("repeats")
+            )
+            return store(sparse_join(held, partings, "run").drop("before", "after", "is_edge"))
+
+    spark, hashed = marked.sparkSession, F.xxhash64("run")
+    with step_tables(spark, "runs") as for_all_passes:
+        documents = for_all_passes(marked)
+        wanted = for_all_passes(runs(True).select("run"))
+        n_wanted = wanted.agg(F.approx_count_distinct("run")).first()[0]
+        passes = min(math.ceil(n_wanted / RUNS_PER_PASS), MAX_PASSES) or 1
+        return reduce(DataFrame.union, map(found_in_pass, range(passes)))
+
+
 def _brackets(
     batches: Iterator[pa.RecordBatch], run_words: int, min_words: int, min_identity: float
 ) -> Iterator[pa.RecordBatch]:

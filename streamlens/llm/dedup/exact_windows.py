@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.llm.frames import Store, measured, sparse_join
-from streamlens.llm.texts import Ragged, slices, utf8, window_hashes
+from streamlens.llm.texts import Ragged, mix, slices, utf8
 
 CODE_BYTES = 4
 
@@ -67,18 +67,24 @@ def _windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
         for part in (batch[rows] for rows in slices(utf8(batch["codes"]).offsets)):
             data, offsets = utf8(part["codes"])
             words = Ragged(data.view(np.uint32).astype(np.uint64), offsets // CODE_BYTES)
-            hashes = window_hashes(words, width)
-            owners = hashes.owners()
-            starts = np.arange(len(owners)) - hashes.offsets[owners]
-            chosen = np.flatnonzero(words.sizes()[owners] >= width)
+            owners = words.owners()
+            chosen = np.flatnonzero(np.arange(len(owners)) + width <= words.offsets[1:][owners])
             if "suspect" in part.column_names:
-                places = words.offsets[owners[chosen]] + starts[chosen]
                 suspect, covered = (counted(part[name], words) for name in ("suspect", "covered"))
-                is_open = covered[places + width] - covered[places] < width
-                chosen = chosen[is_open & (suspect[places + width] - suspect[places] == width)]
+                is_open = covered[chosen + width] - covered[chosen] < width
+                chosen = chosen[is_open & (suspect[chosen + width] - suspect[chosen] == width)]
             named = {name: part[name].take(owners[chosen]) for name in ("doc_id", "text_hash")}
-            window = hashes.values[chosen].view(np.int64)
-            yield pa.record_batch({"window": window, **named, "start": starts[chosen]})
+            window = _hashes_from(words.values, width)[chosen].view(np.int64)
+            starts = chosen - words.offsets[owners[chosen]]
+            yield pa.record_batch({"window": window, **named, "start": starts})
+
+
+def _hashes_from(codes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` codes from each place on, by doubling the span that is hashed."""
+    hashes, span = mix(codes, np.uint64(1)), 1
+    while step := min(span, width - span):
+        hashes, span = mix(mix(hashes, np.uint64(1)), np.roll(hashes, -step)), span + step
+    return hashes
 
 
 def counted(ranges: pa.ListArray, words: Ragged) -> np.ndarray:

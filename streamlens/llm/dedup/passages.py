@@ -30,8 +30,8 @@ from streamlens.llm.frames import (
     Store,
     measured,
     same_document,
-    scratch_tables,
     sparse_join,
+    step_tables,
     stored,
     text_hash,
 )
@@ -44,7 +44,6 @@ from streamlens.llm.texts import (
     whole_text,
     window_hashes,
 )
-from streamlens.session import FREE_SHUFFLES, defaults
 
 _RANGES = ("start", "end", "source_start", "source_end", "seeds_start", "seeds_end")
 _CHAIN_COLUMNS = ("doc_id", "source_doc_id", *_RANGES)
@@ -95,18 +94,16 @@ def repeated_passages(
     texts = documents.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), text_hash(), whole_text("text").alias("text")
     )
-    with scratch_tables(documents.sparkSession, "passages") as write:
-
-        def store(rows: DataFrame) -> DataFrame:
-            with defaults(rows.sparkSession, FREE_SHUFFLES):
-                return write(rows)
+    spark = documents.sparkSession
+    with step_tables(spark, "passages") as store:
 
         def as_passages(rows: DataFrame, convert: Callable) -> DataFrame:
             return store(_with_excerpts(rows, coded).mapInArrow(convert, _longs(_PASSAGE_COLUMNS)))
 
-        anchors = _anchors(texts.drop("text_hash"), settings, store)
-        columns = f"{_longs(_CHAIN_COLUMNS)}, matches binary"
-        linked = store(anchors.mapInArrow(lambda rows: _chain_batches(rows, settings), columns))
+        with step_tables(spark, "seeds") as briefly:
+            anchors = _anchors(texts.drop("text_hash"), settings, briefly)
+            columns = f"{_longs(_CHAIN_COLUMNS)}, matches binary"
+            linked = store(anchors.mapInArrow(lambda rows: _chain_batches(rows, settings), columns))
         coded = _word_codes(linked, texts, store)
         chained = linked.where(F.octet_length("matches") > 0)
         aligned = as_passages(chained, lambda batches: _align_batches(batches, settings))
@@ -114,12 +111,14 @@ def repeated_passages(
         suspects = chained.withColumns(
             {"start": F.col("seeds_start") - slack, "end": F.col("seeds_end") + slack}
         )
-        exact = overlooked_repeats(coded, suspects, aligned, settings.min_words, store)
-        found = aligned.union(store(exact))
+        with step_tables(spark, "windows") as briefly:
+            exact = overlooked_repeats(coded, suspects, aligned, settings.min_words, briefly)
+            found = aligned.union(store(exact))
         seeded = linked.selectExpr("doc_id", "seeds_start AS start", "seeds_end AS `end`")
         sizes = settings.seed_words, settings.min_words, settings.min_identity
-        brackets = shared_brackets(coded, seeded, found, *sizes, store)
-        bundles = store(_bundled(brackets, settings.min_words))
+        with step_tables(spark, "brackets") as briefly:
+            brackets = shared_brackets(coded, seeded, found, *sizes, briefly)
+            bundles = store(_bundled(brackets, settings.min_words))
         hidden = as_passages(bundles, lambda batches: align_brackets(batches, *sizes))
         return stored(_outermost(found.union(hidden), settings.min_words), "repeated-passages")
 
@@ -308,21 +307,22 @@ def _word_codes(chained: DataFrame, texts: DataFrame, store: Store) -> DataFrame
 
 
 def _with_excerpts(chained: DataFrame, coded: DataFrame) -> DataFrame:
-    """Add the codes in each chain's two ranges. Only those travel on, not whole documents."""
+    """Add the codes in each chain's two ranges. Only those travel on, not whole documents.
 
-    def excerpt(start: str, end: str) -> Column:
-        first, last = (F.col(name).cast("int") * CODE_BYTES for name in (start, end))
-        return F.substring("codes", first + 1, last - first)
+    Both joins take the same columns of ``coded``, so that one shuffle of it serves the two.
+    """
 
-    sources = coded.select(F.col("doc_id").alias("source_doc_id"), "codes")
-    return (
-        chained.join(sources.hint("merge"), "source_doc_id")
-        .withColumn("source_words", excerpt("source_start", "source_end"))
-        .drop("codes")
-        .join(coded.hint("merge"), "doc_id")
-        .withColumn("words", excerpt("start", "end"))
-        .drop("codes")
-    )
+    def with_side(rows: DataFrame, side: str) -> DataFrame:
+        first, last = (F.col(side + name).cast("int") * CODE_BYTES for name in ("start", "end"))
+        holders = coded.toDF(*(f"held_{name}" for name in coded.columns))
+        return (
+            rows.join(holders.hint("merge"), F.col(f"{side}doc_id") == F.col("held_doc_id"))
+            .withColumn(f"{side}words", F.substring("held_codes", first + 1, last - first))
+            .withColumnRenamed("held_text_hash", f"{side}text_hash")
+            .drop("held_doc_id", "held_codes")
+        )
+
+    return with_side(with_side(chained, "source_"), "")
 
 
 def _align_batches(

@@ -10,6 +10,7 @@ from pyspark.sql.types import BinaryType, BooleanType, NumericType, StringType,
 
 from streamlens.functions.columns import ColumnLike
 from streamlens.llm.key_filter import USEFUL_KEYS, KeyFilter
+from streamlens.session import FREE_SHUFFLES, defaults
 from streamlens.storage import Location, new_folder, shared_folder
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
@@ -33,6 +34,18 @@ def scratch_tables(spark: SparkSession, name: str) -> Iterator[Store]:
         yield lambda rows: _written(rows, f"{folder.path}/{next(numbers)}")
 
 
+@contextmanager
+def step_tables(spark: SparkSession, name: str) -> Iterator[Store]:
+    """Like :func:`scratch_tables`, and each table's shuffle files go as soon as it is written."""
+    with scratch_tables(spark, name) as write:
+
+        def store(rows: DataFrame) -> DataFrame:
+            with defaults(spark, FREE_SHUFFLES):
+                return write(rows)
+
+        yield store
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

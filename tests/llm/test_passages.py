@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from streamlens.llm import queries
+from streamlens.llm import frames, queries
 from streamlens.llm.dedup.alignment import MAX_GAP_EDITS, align, edit_distance
 from streamlens.llm.dedup.bracket_alignment import align_brackets
 from streamlens.llm.dedup.brackets import shared_brackets
@@ -15,6 +15,7 @@ from streamlens.llm.dedup.chaining import GAP_COST, Match, chain_scores, chains
 from streamlens.llm.dedup.passages import remove_passages, repeated_passages
 from streamlens.llm.frames import stored
 from streamlens.sinks.tables import small_table
+from streamlens.storage import Location
 from tests.llm.corpora import edited, odd_texts, prose, stored_texts, texts_table
 from tests.support import assert_same_rows
 
@@ -103,6 +104,39 @@ def test_periodic_text_does_not_store_a_bracket_for_every_shift(spark, monkeypat
     assert max(table.count() for table in tables) <= sum(map(len, texts))
 
 
+def test_word_codes_are_shuffled_once_for_any_number_of_passes(spark, monkeypatch, capsys):
+    def explaining(rows, path):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return write(rows, path)
+
+    codes = [(doc_id, 0, np.arange(50, dtype=np.int32).tobytes()) for doc_id in range(2)]
+    coded = stored(small_table(spark, codes, "doc_id long, text_hash long, codes binary"), "codes")
+    ranges = small_table(spark, [(1, 0, 0, 50)], "doc_id long, text_hash long, start int, end int")
+    plans, write = [], frames._written
+    monkeypatch.setattr(frames, "_written", explaining)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr("streamlens.llm.dedup.brackets.RUNS_PER_PASS", 30)
+    found = shared_brackets(coded, ranges, ranges.limit(0), 6, 50, 0.8, lambda r: stored(r, "step"))
+    assert_same_rows(found, [(1, 0, 0, 50, 0, 50)])
+    assert sum("SortMergeJoin" in plan and "codes#" in plan for plan in plans) == 1
+
+
+def test_the_tables_of_a_search_step_go_when_it_ends(spark, monkeypatch):
+    def listing(rows, path):
+        left = (columns for at, columns in tables.items() if Location(spark, at).exists())
+        on_disk.append(set().union(*left))
+        tables[path] = rows.columns
+        return write(rows, path)
+
+    tables, on_disk, write = {}, [], frames._written
+    monkeypatch.setattr(frames, "_written", listing)
+    rows = [around(number, prose("licence", 60)) for number in range(2)]
+    passages = repeated_passages(texts_table(spark, rows)).select(RANGES)
+    assert_same_rows(passages, [(1, 0, 30, 90, 30, 90, 0)])
+    assert {"seed", "window", "run", "bracket"} <= set().union(*on_disk) - on_disk[-1]
+
+
 def test_every_repeated_window_is_found_and_every_passage_is_real(spark, data_root):
     lab = str(data_root / "sf0.01")
     words = {i: text.encode().lower().split() for i, text in stored_texts(lab).items()}
