@@ -25,6 +25,11 @@ def look_up(
     return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a stored ``table`` of numbers and strings, and have joins broadcast a small one."""
+    return F.broadcast(table) if _size(table) <= MAX_BROADCAST_BYTES else table
+
+
 def _size(table: DataFrame) -> int:
     texts = (F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string")
     return table.agg(F.sum(sum(texts, F.lit(_FIELD_BYTES * len(table.columns))))).first()[0] or 0

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.functions.numbers import floor_div, plain_decimal
-from streamlens.operators.lookup import look_up
+from streamlens.operators.lookup import broadcast_if_small, look_up
 from streamlens.operators.running import so_far, with_running
 from streamlens.operators.windows import SlidingWindows
 
@@ -77,10 +77,11 @@ def count_pairs(cells: DataFrame, by: Sequence[str]) -> DataFrame:
 def cells_in_groups(cells: DataFrame, groups: DataFrame, windows: SlidingWindows) -> DataFrame:
     """Copy each cell into those of ``groups`` that have its keys and hold its ``pane``.
 
-    ``groups`` has distinct rows of ``window_start`` and keys. Both sides meet by stretches of a
-    window's length, so a cell is shuffled at most once, and before it is copied.
+    ``groups`` has one row per ``window_start`` and keys, the columns that it shares with ``cells``.
+    Both sides meet by stretches of a window's length, so a cell is shuffled at most once, and
+    before it is copied.
     """
-    keys, length = groups.drop("window_start").columns, windows.length_ms
+    keys, length = [name for name in groups.columns if name in cells.columns], windows.length_ms
     touched = F.sequence(floor_div("window_start", length), floor_div(windows.end() - 1, length))
     return (
         cells.withColumn("_stretch", floor_div("pane", length))
@@ -90,6 +91,21 @@ def cells_in_groups(cells: DataFrame, groups: DataFrame, windows: SlidingWindows
     )
 
 
+def pooled_cells(cells: DataFrame, groups: DataFrame, windows: SlidingWindows) -> DataFrame:
+    """The cells of ``groups`` in which only pairs from ``first_ts`` to ``last_ts`` are wanted.
+
+    A later event is in none of those pairs, and all earlier ones of a side are alike to them. So
+    the later ones are dropped and the earlier ones pooled, before their copies are shuffled.
+    """
+    copies = (
+        cells_in_groups(cells, broadcast_if_small(groups), windows)
+        .where(F.col("ts") <= F.col("last_ts"))
+        .withColumn("ts", F.greatest("ts", F.col("first_ts") - 1))
+        .drop("pane", "first_ts", "last_ts")
+    )
+    return copies.groupBy(*copies.drop("events").columns).agg(F.sum("events").alias("events"))
+
+
 def composite_key() -> Column:
     """``geo`` and ``price`` as one label, such as ``QX10.0``. Joins compare the columns instead."""
     price = F.col("price")

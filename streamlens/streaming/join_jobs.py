@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from streamlens.catalog import job
 from streamlens.operators.fanout import repeat_rows
-from streamlens.operators.window_joins import Thinning, cells_in_groups, count_pairs, with_side
+from streamlens.operators.window_joins import (
+    Thinning,
+    cells_in_groups,
+    count_pairs,
+    pooled_cells,
+    with_side,
+)
 from streamlens.operators.window_means import with_latency
 from streamlens.operators.windows import STANDARD_WINDOWS, SlidingWindows
 from streamlens.sinks.text import TextSink, batch_folders, rolling_files, rotating_files
@@ -64,8 +70,9 @@ def run_windowed_join(
 
     def pair_up(cells: DataFrame, has_ended: Column) -> DataFrame:
         ended = windows.assign(cells.where(is_kept), "pane").where(has_ended)
-        groups = run.stage(ended.select(*group).distinct(), "groups")
-        kept = count_pairs(cells_in_groups(cells, groups, windows), group).where(is_kept)
+        span = F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+        groups = run.stage(ended.groupBy(*group).agg(*span), "groups")
+        kept = count_pairs(pooled_cells(cells, groups, windows), group).where(is_kept)
         pairs = repeat_rows(run.stage(kept, "pairs"), "pairs")
         named = pairs.select(*group, "max_ts", F.col("kept_arrival").alias("ingest_ts"))
         return with_latency(named, run.emit_time(windows.end()))

@@ -5,6 +5,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from streamlens.operators.window_joins import count_pairs
 from streamlens.operators.windows import SlidingWindows
 from streamlens.plans.runs.feeds import latency_file_quantiles
 from streamlens.plans.runs.merges import merge_result_files
@@ -136,3 +137,23 @@ def test_thinned_joins_do_not_copy_every_event_per_window(spark, tmp_path, monke
     pairs = join_job(spark, lab).select("window_start", "max_ts")
     assert_same_rows(pairs, [(start, 1000) for start in range(-6000, 1, 2000)] * 50)
     assert sum(counts) < len(lines)
+
+
+@pytest.mark.parametrize("join_job", [windowed_join_job, windowed_join_rolling_job])
+def test_thinned_joins_pool_the_events_before_a_kept_one(spark, tmp_path, monkeypatch, join_job):
+    def counting(cells, by):
+        counts.append(cells.count())
+        return count_pairs(cells, by)
+
+    counts = []
+    monkeypatch.setattr("streamlens.streaming.join_jobs.count_pairs", counting)
+    times = [(n, n) for n in range(1, 2000)] + [(1000, 1000), (1000, 997), (2500, 997), (2500, 3)]
+    lines = [
+        (n, n % 2, arrival, f'{{"key":"QX","value":1,"ts":{ts}}}')
+        for n, (arrival, ts) in enumerate(times + times[-4:][::-1])
+    ]
+    # The host is made up.
+    endpoints = [(n, "a.invalid", n, n, *[None] * 10) for n in range(2)]
+    lab = write_tables(tmp_path, wire_lines=lines, endpoints=endpoints)
+    assert_matches_definition(join_job(spark, lab), lab, join_job.__name__)
+    assert 0 < sum(counts) < 100
