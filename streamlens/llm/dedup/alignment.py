@@ -15,6 +15,8 @@ MAX_GAP_EDITS = 16
 # An extension gives up once it has fallen this many edits behind its best point.
 DROP_EDITS = 5
 
+_GLANCE_WORDS = 16
+
 Words = list[int]
 
 
@@ -64,6 +66,8 @@ def align(
 
 def edit_distance(words: Words, source: Words) -> int:
     """The fewest insertions, deletions and replacements, or ``MAX_GAP_EDITS + 1`` if more."""
+    if max(abs(len(words) - len(source)), len(set(words).difference(source))) > MAX_GAP_EDITS:
+        return MAX_GAP_EDITS + 1
     for edits, front in zip(range(MAX_GAP_EDITS + 1), _wavefronts(words, source, 0, 0)):
         if front.get(len(source) - len(words)) == len(words):
             return edits
@@ -85,9 +89,32 @@ def _extension(
             best, best_score = (place - start, place + shift - source_start, edits), score
         if score < best_score - DROP_EDITS or place == len(words):
             break
+        if not edits and _is_hopeless(words, source, start, place, place + shift, min_identity):
+            break
     return best
 
 
+def _is_hopeless(
+    words: Words, source: Words, start: int, end: int, source_end: int, min_identity: float
+) -> bool:
+    """Whether the next few words prove that no edits improve a literal extension up to ``end``.
+
+    A word that the source lacks nearby takes an edit, which bounds how far so many edits get.
+    """
+    nearby = set(source[source_end : source_end + 2 * _GLANCE_WORDS])
+    best_score, edits = (end - start) * (1 - min_identity), 0
+    for place in range(end, end + _GLANCE_WORDS):
+        if place < len(words) and words[place] in nearby:
+            continue
+        score = (place - start) * (1 - min_identity) - max(edits, 1)
+        if score > best_score:
+            return False
+        if score < best_score - DROP_EDITS or place == len(words):
+            return True
+        edits += 1
+    return False
+
+
 def _wavefronts(
     words: Words, source: Words, start: int, source_start: int
 ) -> Iterator[dict[int, int]]:

@@ -1,7 +1,7 @@
 """Aligning many brackets at once, each as :func:`alignment.align` does the chain of its two runs.
 
 Periodic text has dozens of brackets for each word. So neighbouring brackets share their excerpts,
-and their wavefronts advance together, as the rows of an array.
+and their wavefronts advance together, as the columns of an array.
 """
 
 from collections.abc import Iterator
@@ -31,7 +31,17 @@ class _Stretches(NamedTuple):
     sizes: np.ndarray
 
     def take(self, chosen: np.ndarray) -> "_Stretches":
-        return _Stretches(self.starts[:, chosen], self.sizes[:, chosen])
+        return _Stretches(*(part.compress(chosen, axis=1) for part in self))
+
+    def distinct(self) -> tuple["_Stretches", np.ndarray]:
+        """The different pairs, and the number of each pair among those."""
+        fields = np.vstack(self)
+        order = np.lexsort(fields)
+        fields = fields.take(order, axis=1)
+        is_new = np.diff(fields, prepend=-1).any(axis=0)
+        numbers = np.empty_like(order)
+        numbers[order] = np.cumsum(is_new) - 1
+        return _Stretches(fields[:2], fields[2:]).take(is_new), numbers
 
 
 class _Words:
@@ -51,7 +61,7 @@ class _Words:
         found = np.zeros(len(ones), np.int32)
         for level, hashes in reversed(list(enumerate(self._hashes))):
             own, theirs = (hashes.take(side + found, mode="clip") for side in (ones, others))
-            found[(own == theirs) & (found + (1 << level) <= most)] += 1 << level
+            found += ((own == theirs) & (found + (1 << level) <= most)) * np.int32(1 << level)
         return found
 
 
@@ -65,7 +75,7 @@ class _Wavefronts:
         self._words, self.edits = words, 0
         self.stretches = _Stretches(*(part.astype(np.int32) for part in stretches))
         self.numbers = np.arange(stretches.starts.shape[1])
-        self.places = np.zeros((len(self.numbers), 1), np.int32)
+        self.places = np.zeros((1, len(self.numbers)), np.int32)
         self.ranks = self.places.astype(np.int64) if ranked else None
         self._slide(self._limits())
 
@@ -73,35 +83,36 @@ class _Wavefronts:
         """Allow one more edit to the pairs that are kept."""
         self.numbers, self.stretches = self.numbers[is_kept], self.stretches.take(is_kept)
         self.edits += 1
-        before, limits = self.places[is_kept], self._limits()
+        before, limits = self.places.compress(is_kept, axis=1), self._limits()
         self.places = np.full(limits.shape, _UNREACHED, np.int32)
         if self.ranks is not None:
-            ranks, self.ranks = self.ranks[is_kept], np.full(limits.shape, _LAST_RANK)
+            ranks = self.ranks.compress(is_kept, axis=1)
             if self.edits % _RENUMBER_EDITS == 0:
-                ranks = ranks.argsort(axis=1).argsort(axis=1)
+                ranks = ranks.argsort(axis=0).argsort(axis=0)
+            ranks, self.ranks = 3 * ranks, np.full(limits.shape, _LAST_RANK)
         for turn, (shift, step) in enumerate(((0, 1), (-1, 1), (1, 0))):
-            moved, reached = np.s_[:, 1 + shift : 2 * self.edits + shift], before + step
+            moved, reached = np.s_[1 + shift : 2 * self.edits + shift], before + step
             fits = (reached >= 0) & (reached <= limits[moved])
-            self.places[moved] = np.maximum(self.places[moved], np.where(fits, reached, _UNREACHED))
+            np.maximum(self.places[moved], reached, out=self.places[moved], where=fits)
             if self.ranks is not None:
-                offered = np.where(fits, 3 * ranks + turn, _LAST_RANK)
-                self.ranks[moved] = np.minimum(self.ranks[moved], offered)
+                np.minimum(self.ranks[moved], ranks + turn, out=self.ranks[moved], where=fits)
         self._slide(limits)
 
     def _shifts(self) -> np.ndarray:
-        return np.arange(-self.edits, self.edits + 1, dtype=np.int32)
+        return np.arange(-self.edits, self.edits + 1, dtype=np.int32)[:, None]
 
     def _limits(self) -> np.ndarray:
-        size, source_size = self.stretches.sizes[:, :, None]
+        size, source_size = self.stretches.sizes
         return np.minimum(size, source_size - self._shifts())
 
     def _slide(self, limits: np.ndarray) -> None:
-        start, source_start = self.stretches.starts[:, :, None]
+        start, source_start = self.stretches.starts
         ones, others = start + self.places, source_start + self._shifts() + self.places
         own, theirs = (self._words.codes.take(side, mode="clip") for side in (ones, others))
-        moving = np.nonzero((own == theirs) & (self.places >= 0) & (self.places < limits))
-        room = limits[moving] - self.places[moving]
-        self.places[moving] += self._words.equal_words(ones[moving], others[moving], room)
+        moving = np.flatnonzero((own == theirs) & (self.places >= 0) & (self.places < limits))
+        places, *sides = (each.take(moving) for each in (self.places, ones, others))
+        room = limits.take(moving) - places
+        self.places.put(moving, places + self._words.equal_words(*sides, room))
 
 
 def align_brackets(
@@ -143,7 +154,8 @@ def _passages(part: pa.RecordBatch, width: int, min_words: int, min_identity: fl
 
     def extended(stretches: _Stretches, is_wanted: np.ndarray) -> np.ndarray:
         found = np.zeros((3, len(owners)), np.int64)
-        found[:, is_wanted] = _extensions(words, stretches.take(is_wanted), min_identity)
+        different, numbers = stretches.take(is_wanted).distinct()
+        found[:, is_wanted] = _extensions(words, different, min_identity)[:, numbers]
         return found
 
     def judged(start, end, edits, before, after) -> tuple[np.ndarray, np.ndarray]:
@@ -172,7 +184,7 @@ def _edit_distances(words: _Words, stretches: _Stretches) -> np.ndarray:
     for edits in count():
         size, source_size = fronts.stretches.sizes
         shift = np.clip(source_size - size, -edits, edits)
-        reached = fronts.places[np.arange(len(size)), edits + shift]
+        reached = fronts.places[edits + shift, np.arange(len(size))]
         is_done = (shift == source_size - size) & (reached == size)
         distances[fronts.numbers[is_done]] = edits
         if edits == MAX_GAP_EDITS or is_done.all():
@@ -186,11 +198,11 @@ def _extensions(words: _Words, stretches: _Stretches, min_identity: float) -> np
     best = np.zeros((3, len(fronts.numbers)), np.int64)
     best_scores = np.full(len(fronts.numbers), -np.inf)
     for edits in count():
-        numbers, place = fronts.numbers, fronts.places.max(axis=1)
+        numbers, place = fronts.numbers, fronts.places.max(axis=0)
         scores = place * (1 - min_identity) - edits
         better = np.flatnonzero(scores > best_scores[numbers])
-        is_furthest = fronts.places[better] == place[better, None]
-        shift = np.where(is_furthest, fronts.ranks[better], _LAST_RANK).argmin(axis=1) - edits
+        is_furthest = fronts.places[:, better] == place[better]
+        shift = np.where(is_furthest, fronts.ranks[:, better], _LAST_RANK).argmin(axis=0) - edits
         best[:, numbers[better]] = place[better], place[better] + shift, np.full_like(shift, edits)
         best_scores[numbers[better]] = scores[better]
         is_behind = scores < best_scores[numbers] - DROP_EDITS

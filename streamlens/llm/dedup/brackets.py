@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.llm.dedup.exact_windows import CODE_BYTES, counted
+from streamlens.llm.dedup.exact_windows import coded_parts, counted, fitting, in_ranges, run_hashes
 from streamlens.llm.frames import Store, measured, sparse_join, step_tables
-from streamlens.llm.key_filter import KeyFilter
-from streamlens.llm.texts import Ragged, mix, slices, utf8, window_hashes
+from streamlens.llm.key_filter import Sieve, key_sieve
+from streamlens.llm.texts import Ragged, mix, slices
 
 # A key filter of this many runs still rules out 99% of the others. More are looked up in several
 # passes, each of which stores and shuffles only its share.
@@ -31,6 +31,7 @@ _RUN_COLUMNS = """
     is_open boolean, is_edge boolean, uncovered_before int, uncovered_through int"""
 _BRACKET_COLUMNS = "doc_id long, bracket long, length int, start int, unsettled array<int>"
 _BRACKETS_AT_ONCE = 1 << 17
+_REMEMBERED_BRACKETS = 1 << 21
 
 
 def shared_brackets(
@@ -51,7 +52,9 @@ def shared_brackets(
     sizes = run_words, min_words, min_identity
     found = _parting_runs(_marked(coded, seeded, passages), run_words, min_words, store)
     in_order = found.repartition(*_DOCUMENT).sortWithinPartitions(*_DOCUMENT, "place")
-    brackets = store(in_order.mapInArrow(lambda rows: _brackets(rows, *sizes), _BRACKET_COLUMNS))
+    brackets = store(
+        in_order.mapInArrow(lambda rows: _needed(_brackets(rows, *sizes)), _BRACKET_COLUMNS)
+    )
     first_holders = store(
         brackets.groupBy("bracket", "length")
         .agg(F.min(F.struct("doc_id", "start", "length")).alias("holder"))
@@ -70,8 +73,8 @@ def shared_brackets(
         .join(measured(first_holders), "bracket")
         .where(F.col("earliest") < F.col("doc_id"))
         .withColumn("nearest", F.array_min(F.transform("holders", offer))["holder"])
-        .where(F.col("nearest").isNotNull())
-        .withColumn("start", F.explode("unsettled"))
+        # A filter on ``nearest`` would move into the join, and have it computed twice.
+        .withColumn("start", F.explode(F.when(F.col("nearest").isNotNull(), F.col("unsettled"))))
         .select(
             "doc_id",
             F.col("nearest.doc_id").alias("source_doc_id"),
@@ -117,20 +120,18 @@ def _parting_runs(marked: DataFrame, run_words: int, min_words: int, store: Stor
     The codes are shuffled once, however many passes read them. A pass keeps only what it has found.
     """
 
-    def runs(only_open: bool, share: tuple[int, int] = (0, 1)) -> DataFrame:
-        return documents.mapInArrow(
-            lambda batches: _runs(batches, run_words, min_words, only_open, share), _RUN_COLUMNS
-        )
+    def runs(sieve: Sieve, share: tuple[int, int]) -> DataFrame:
+        return documents.mapInArrow(lambda rows: _runs(rows, *sizes, sieve, share), _RUN_COLUMNS)
 
     def varies(name: str) -> Column:
         return F.min(name) != F.max(name)
 
     def found_in_pass(number: int) -> DataFrame:
-        own = KeyFilter(wanted.where(F.pmod("run", F.lit(passes)) == number), hashed)
+        own = wanted.where(F.pmod("run", F.lit(passes)) == number)
         last_open = F.max(F.when(F.col("is_open"), F.col("doc_id")))
-        with step_tables(spark, "pass") as briefly:
+        with step_tables(spark, "pass") as briefly, key_sieve(own, "run") as sieve:
             # A run that gets through the filter by chance is open nowhere, so it never ``repeats``.
-            held = briefly(own.possible(runs(False, (number, passes)), hashed))
+            held = briefly(runs(sieve, (number, passes)))
             partings = briefly(
                 held.groupBy("run")
                 .agg(
@@ -143,10 +144,11 @@ def _parting_runs(marked: DataFrame, run_words: int, min_words: int, store: Stor
             )
             return store(sparse_join(held, partings, "run").drop("before", "after", "is_edge"))
 
-    spark, hashed = marked.sparkSession, F.xxhash64("run")
+    spark, sizes = marked.sparkSession, (run_words, min_words)
     with step_tables(spark, "runs") as for_all_passes:
         documents = for_all_passes(marked)
-        wanted = for_all_passes(runs(True).select("run"))
+        later = documents.where(F.col("seeded").isNotNull())
+        wanted = for_all_passes(later.mapInArrow(lambda rows: _open_runs(rows, *sizes), "run long"))
         n_wanted = wanted.agg(F.approx_count_distinct("run")).first()[0]
         passes = min(math.ceil(n_wanted / RUNS_PER_PASS), MAX_PASSES) or 1
         return reduce(DataFrame.union, map(found_in_pass, range(passes)))
@@ -203,6 +205,27 @@ def _distinct(
     )
 
 
+def _needed(
+    batches: Iterator[pa.RecordBatch], n_slots: int = _REMEMBERED_BRACKETS
+) -> Iterator[pa.RecordBatch]:
+    """Leave out the settled brackets that an earlier document is known to have with that length.
+
+    Those neither seek a source nor are one. A task remembers a fixed number of holders; one that it
+    has forgotten only lets a needless row through.
+    """
+    known = np.zeros(n_slots, [("key", np.uint64), ("doc_id", np.int64)])
+    for batch in batches:
+        hashes, lengths = (batch[name].to_numpy() for name in ("bracket", "length"))
+        keys = mix(hashes.view(np.uint64), lengths.astype(np.uint64))
+        own = np.rec.fromarrays([keys, batch["doc_id"].to_numpy()], known.dtype)
+        slots = (keys % np.uint64(len(known))).view(np.int64)
+        is_new = _changes(keys) & (known["key"][slots] != keys)
+        known[slots[is_new]] = own[is_new]
+        holders = known.take(slots)
+        is_first = (holders["key"] != keys) | (holders["doc_id"] >= own["doc_id"])
+        yield batch.filter(is_first | (batch["unsettled"].value_lengths().to_numpy() > 0))
+
+
 def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by ``doc_id`` anew, between documents."""
     rest = []
@@ -222,47 +245,58 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
     return np.concatenate([[True], differs])
 
 
+def _open_runs(
+    batches: Iterator[pa.RecordBatch], width: int, reach: int
+) -> Iterator[pa.RecordBatch]:
+    """The open runs of ``width`` words, which are those within ``reach`` of an uncovered seed."""
+    for part, words in coded_parts(batches):
+        loose = counted(in_ranges(part["seeded"], words) & ~in_ranges(part["covered"], words))
+        beyond, span = np.pad(loose, reach, "edge"), width + 2 * reach
+        places, owners = fitting(np.flatnonzero(beyond[span:] > beyond[:-span]), words, width)
+        texts = words.offsets[owners], words.offsets[owners + 1]
+        places = places[_has_any(loose, places - reach, places + width + reach, *texts)]
+        yield pa.record_batch({"run": run_hashes(words.values, width)[places].view(np.int64)})
+
+
 def _runs(
-    batches: Iterator[pa.RecordBatch], width: int, reach: int, only_open: bool, share: tuple
+    batches: Iterator[pa.RecordBatch], width: int, reach: int, sieve: Sieve, share: tuple
 ) -> Iterator[pa.RecordBatch]:
-    """The runs of ``width`` words. Those within ``reach`` of an uncovered seed are open.
+    """The runs of ``width`` words that pass ``sieve``, open or not.
 
     ``share`` is the number of this pass and that of all passes; a run's hash decides its pass.
     """
     number, passes = share
-    for batch in batches:
-        for part in (batch[rows] for rows in slices(utf8(batch["codes"]).offsets)):
-            data, offsets = utf8(part["codes"])
-            words = Ragged(data.view(np.uint32).astype(np.uint64), offsets // CODE_BYTES)
-            seeded, covered = (
-                np.diff(counted(part[name], words)) > 0 for name in ("seeded", "covered")
-            )
-            loose = np.pad(np.cumsum(seeded & ~covered), (1, 0))
-            uncovered = np.pad(np.cumsum(~covered, dtype=np.int32), (1, 0))
-
-            hashes = window_hashes(words, width)
-            owners = hashes.owners()
-            firsts, ends = words.offsets[owners], words.offsets[owners + 1]
-            places = firsts + np.arange(len(owners)) - hashes.offsets[owners]
-            nearby = np.maximum(places - reach, firsts), np.minimum(places + width + reach, ends)
-            is_open = loose[nearby[1]] > loose[nearby[0]]
-            beside = np.pad(is_open, 1)
-            is_inner = beside[:-2] & beside[2:] & (places > firsts) & (places + width < ends)
-
-            chosen = np.flatnonzero((places + width <= ends) & (is_open | (not only_open)))
-            chosen = chosen[hashes.values[chosen].view(np.int64) % passes == number]
-            places, firsts, ends = places[chosen], firsts[chosen], ends[chosen]
-            codes = np.pad(data.view(np.int32), (0, 1))
-            yield pa.record_batch(
-                {
-                    "run": hashes.values[chosen].view(np.int64),
-                    **{name: part[name].take(owners[chosen]) for name in _DOCUMENT},
-                    "place": (places - firsts).astype(np.int32),
-                    "before": codes[places - 1] * (places > firsts),
-                    "after": codes[places + width] * (places + width < ends),
-                    "is_open": is_open[chosen],
-                    "is_edge": (is_open & ~is_inner)[chosen],
-                    "uncovered_before": uncovered[places] - uncovered[firsts],
-                    "uncovered_through": uncovered[places + width] - uncovered[firsts],
-                }
-            )
+    for part, words in coded_parts(batches):
+        hashes = run_hashes(words.values, width).view(np.int64)
+        places = sieve(hashes)
+        places, owners = fitting(places[hashes[places] % passes == number], words, width)
+        firsts, ends = words.offsets[owners], words.offsets[owners + 1]
+
+        is_uncovered = ~in_ranges(part["covered"], words)
+        loose = counted(in_ranges(part["seeded"], words) & is_uncovered)
+        follows_open, is_open, precedes_open = (
+            _has_any(loose, places + (step - reach), places + (step + width + reach), firsts, ends)
+            for step in (-1, 0, 1)
+        )
+        is_inner = follows_open & precedes_open & (places > firsts) & (places + width < ends)
+        codes, uncovered = np.pad(words.values.astype(np.int32), (0, 1)), counted(is_uncovered)
+        yield pa.record_batch(
+            {
+                "run": hashes[places],
+                **{name: part[name].take(owners) for name in _DOCUMENT},
+                "place": (places - firsts).astype(np.int32),
+                "before": codes[places - 1] * (places > firsts),
+                "after": codes[places + width] * (places + width < ends),
+                "is_open": is_open,
+                "is_edge": is_open & ~is_inner,
+                "uncovered_before": uncovered[places] - uncovered[firsts],
+                "uncovered_through": uncovered[places + width] - uncovered[firsts],
+            }
+        )
+
+
+def _has_any(
+    counts: np.ndarray, starts: np.ndarray, stops: np.ndarray, firsts: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
+    """Whether each range has a counted word within its text, which is ``firsts`` to ``ends``."""
+    return counts[np.minimum(stops, ends)] > counts[np.maximum(starts, firsts)]

@@ -5,17 +5,22 @@ a passage's length that could still be repeats are therefore looked up by their
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlens.llm.frames import Store, measured, sparse_join
+from streamlens.llm.frames import Store, measured
+from streamlens.llm.key_filter import Sieve, key_sieve
 from streamlens.llm.texts import Ragged, mix, slices, utf8
 
 CODE_BYTES = 4
 
+# Hashing goes over the words many times, which is fastest while they fit a core's cache.
+_PART_BYTES = 1 << 18
+
 
 def overlooked_repeats(
     coded: DataFrame, suspects: DataFrame, passages: DataFrame, width: int, store: Store
@@ -26,9 +31,9 @@ def overlooked_repeats(
     ranges ``start, end`` of each ``doc_id`` within which a repeat of ``width`` words must lie.
     """
 
-    def windows(rows: DataFrame) -> DataFrame:
+    def windows(rows: DataFrame, sieve: Sieve | None = None) -> DataFrame:
         columns = "window long, doc_id long, text_hash long, start long"
-        return rows.mapInArrow(lambda batches: _windows(batches, width), columns)
+        return rows.mapInArrow(lambda batches: _windows(batches, width, sieve), columns)
 
     ranges, document = F.collect_set(F.struct("start", "end")), ["doc_id", "text_hash"]
     long_enough = suspects.where(F.col("end") - F.col("start") >= width)
@@ -40,8 +45,9 @@ def overlooked_repeats(
     )
     unsettled = store(windows(coded.join(measured(marks), document)))
     wanted = store(unsettled.select("window").distinct())
-    # Stored first, because Spark would not split a hot key that is next grouped by.
-    holders = store(sparse_join(windows(coded), wanted, "window")).groupBy("window")
+    with key_sieve(wanted, "window") as sieve:
+        # Stored first, because Spark would not split a hot key that is next grouped by.
+        holders = store(windows(coded, sieve).join(measured(wanted), "window")).groupBy("window")
     first_holders = store(holders.agg(F.min(F.struct("doc_id", "start")).alias("source")))
     hits = (
         unsettled.join(measured(first_holders), "window")
@@ -61,22 +67,23 @@ def overlooked_repeats(
     ).select(*passages.columns)
 
 
-def _windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """All windows, or of marked documents those that are all suspect and not all covered."""
-    for batch in batches:
-        for part in (batch[rows] for rows in slices(utf8(batch["codes"]).offsets)):
-            data, offsets = utf8(part["codes"])
-            words = Ragged(data.view(np.uint32).astype(np.uint64), offsets // CODE_BYTES)
-            owners = words.owners()
-            chosen = np.flatnonzero(np.arange(len(owners)) + width <= words.offsets[1:][owners])
-            if "suspect" in part.column_names:
-                suspect, covered = (counted(part[name], words) for name in ("suspect", "covered"))
-                is_open = covered[chosen + width] - covered[chosen] < width
-                chosen = chosen[is_open & (suspect[chosen + width] - suspect[chosen] == width)]
-            named = {name: part[name].take(owners[chosen]) for name in ("doc_id", "text_hash")}
-            window = _hashes_from(words.values, width)[chosen].view(np.int64)
-            starts = chosen - words.offsets[owners[chosen]]
-            yield pa.record_batch({"window": window, **named, "start": starts})
+def _windows(
+    batches: Iterator[pa.RecordBatch], width: int, sieve: Sieve | None
+) -> Iterator[pa.RecordBatch]:
+    """The windows that pass ``sieve``, or else those that are all suspect and not all covered."""
+    for part, words in coded_parts(batches):
+        hashes = _hashes_from(words.values, width).view(np.int64)
+        chosen, owners = fitting(sieve(hashes) if sieve else np.arange(len(hashes)), words, width)
+        if not sieve:
+            suspect, covered = (
+                counted(in_ranges(part[name], words)) for name in ("suspect", "covered")
+            )
+            is_open = covered[chosen + width] - covered[chosen] < width
+            is_open &= suspect[chosen + width] - suspect[chosen] == width
+            chosen, owners = chosen[is_open], owners[is_open]
+        named = {name: part[name].take(owners) for name in ("doc_id", "text_hash")}
+        starts = chosen - words.offsets[owners]
+        yield pa.record_batch({"window": hashes[chosen], **named, "start": starts})
 
 
 def _hashes_from(codes: np.ndarray, width: int) -> np.ndarray:
@@ -87,11 +94,37 @@ def _hashes_from(codes: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
-def counted(ranges: pa.ListArray, words: Ragged) -> np.ndarray:
-    """For each place among all words, how many words before it lie in a range of their text."""
+def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every ``width`` words in a row, whether or not they are of one text."""
+    n_runs = max(len(words) - width + 1, 0)
+    return reduce(mix, (words[step : step + n_runs] for step in range(width)), np.uint64(0))
+
+
+def coded_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
+    """Parts of bounded size, each with the words in its ``codes``."""
+    for batch in batches:
+        for part in (batch[rows] for rows in slices(utf8(batch["codes"]).offsets, _PART_BYTES)):
+            data, offsets = utf8(part["codes"])
+            yield part, Ragged(data.view(np.uint32).astype(np.uint64), offsets // CODE_BYTES)
+
+
+def fitting(places: np.ndarray, words: Ragged, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Those ``places`` from which a text has ``width`` words, and the numbers of their texts."""
+    owners = words.owners()[places]
+    fits = places + width <= words.offsets[1:][owners]
+    return places[fits], owners[fits]
+
+
+def in_ranges(ranges: pa.ListArray, words: Ragged) -> np.ndarray:
+    """Whether each word lies in a range of its text."""
     owners = np.repeat(np.arange(len(ranges)), ranges.value_lengths().fill_null(0))
-    changes = np.zeros(len(words.values) + 2, np.int32)
+    changes = np.zeros(len(words.values) + 1, np.int32)
     for edges, change in zip(ranges.flatten().flatten(), (1, -1)):
         places = words.offsets[owners] + np.clip(edges.to_numpy(), 0, words.sizes()[owners])
-        np.add.at(changes, places + 1, change)
-    return np.cumsum(np.cumsum(changes) > 0)
+        np.add.at(changes, places, change)
+    return np.cumsum(changes[:-1], dtype=np.int32) > 0
+
+
+def counted(is_marked: np.ndarray) -> np.ndarray:
+    """For each place up to the end, how many words before it are marked."""
+    return np.pad(np.cumsum(is_marked, dtype=np.int32), (1, 0))

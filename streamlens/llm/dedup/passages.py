@@ -16,7 +16,6 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ from streamlens.llm.dedup.alignment import Passage, align
 from streamlens.llm.dedup.bracket_alignment import align_brackets
 from streamlens.llm.dedup.brackets import shared_brackets
 from streamlens.llm.dedup.chaining import Match, chains
-from streamlens.llm.dedup.exact_windows import CODE_BYTES, overlooked_repeats
+from streamlens.llm.dedup.exact_windows import CODE_BYTES, overlooked_repeats, run_hashes
 from streamlens.llm.frames import (
     Store,
     measured,
@@ -35,14 +34,15 @@ from streamlens.llm.frames import (
     stored,
     text_hash,
 )
+from streamlens.llm.key_filter import Sieve, key_sieve
 from streamlens.llm.texts import (
     Ragged,
     hashed_words,
     map_text_rows,
     map_texts,
+    slices,
     utf8,
     whole_text,
-    window_hashes,
 )
 
 _RANGES = ("start", "end", "source_start", "source_end", "seeds_start", "seeds_end")
@@ -50,6 +50,7 @@ _CHAIN_COLUMNS = ("doc_id", "source_doc_id", *_RANGES)
 _PASSAGE_COLUMNS = ("doc_id", "text_hash", "source_doc_id", *Passage._fields)
 # Brackets that start within the same stretch of this many words share their excerpts.
 _BUNDLE_WORDS = 128
+_SEED_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -100,10 +101,7 @@ def repeated_passages(
         def as_passages(rows: DataFrame, convert: Callable) -> DataFrame:
             return store(_with_excerpts(rows, coded).mapInArrow(convert, _longs(_PASSAGE_COLUMNS)))
 
-        with step_tables(spark, "seeds") as briefly:
-            anchors = _anchors(texts.drop("text_hash"), settings, briefly)
-            columns = f"{_longs(_CHAIN_COLUMNS)}, matches binary"
-            linked = store(anchors.mapInArrow(lambda rows: _chain_batches(rows, settings), columns))
+        linked = _linked(texts.drop("text_hash"), settings, store)
         coded = _word_codes(linked, texts, store)
         chained = linked.where(F.octet_length("matches") > 0)
         aligned = as_passages(chained, lambda batches: _align_batches(batches, settings))
@@ -154,15 +152,37 @@ def _longs(names: tuple[str, ...]) -> str:
     return ", ".join(f"`{name}` long" for name in names)
 
 
-def _anchors(texts: DataFrame, settings: PassageSettings, store: Store) -> DataFrame:
+def _linked(texts: DataFrame, settings: PassageSettings, store: Store) -> DataFrame:
+    """The chains of seeds that each document shares with earlier ones. Texts are seeded once."""
+    with step_tables(texts.sparkSession, "seeds") as briefly:
+        packed = briefly(_packed_seeds(texts, settings))
+        sources = briefly(_sources(packed))
+        with key_sieve(sources, "seed") as sieve:
+            anchors = _anchors(packed, sources, sieve, settings)
+            columns = f"{_longs(_CHAIN_COLUMNS)}, matches binary"
+            return store(anchors.mapInArrow(lambda rows: _chain_batches(rows, settings), columns))
+
+
+def _anchors(
+    packed: DataFrame, sources: DataFrame, sieve: Sieve, settings: PassageSettings
+) -> DataFrame:
     """Per document, its seeds that an earlier one holds: their places in both, in text order."""
-    seeds = map_text_rows(
-        texts,
-        lambda parts: (_seeds(part, settings) for part in parts),
-        "seed long, doc_id long, place int, is_first boolean",
+    span = F.max("place") - F.min("place") + settings.seed_words
+    anchors = F.sort_array(F.collect_set(F.struct("place", "source", "source_place")))
+    return (
+        _seed_rows(packed, lambda seeds: sieve(seeds.values))
+        .join(measured(sources), "seed")
+        .where(F.col("doc_id") > F.col("source"))
+        .groupBy("doc_id")
+        .agg(anchors.alias("anchors"), span.alias("span"))
+        .where(2 * F.col("span") >= settings.sure_span)
     )
-    sources = store(
-        seeds.where("is_first")
+
+
+def _sources(packed: DataFrame) -> DataFrame:
+    """The seeds that several texts hold, each with its first place in its first document."""
+    return (
+        _seed_rows(packed, _first_in_text)
         .groupBy("seed")
         .agg(
             F.min("doc_id").alias("source"),
@@ -172,43 +192,71 @@ def _anchors(texts: DataFrame, settings: PassageSettings, store: Store) -> DataF
         .where(F.col("holders") > 1)
         .drop("holders")
     )
-    span = F.max("place") - F.min("place") + settings.seed_words
-    anchors = F.sort_array(F.collect_set(F.struct("place", "source", "source_place")))
-    return (
-        sparse_join(seeds, sources, "seed")
-        .where(F.col("doc_id") > F.col("source"))
-        .groupBy("doc_id")
-        .agg(anchors.alias("anchors"), span.alias("span"))
-        .where(2 * F.col("span") >= settings.sure_span)
+
+
+def _packed_seeds(texts: DataFrame, settings: PassageSettings) -> DataFrame:
+    """A row per text with the bytes of its 64-bit ``seeds`` and of their 32-bit ``places``."""
+    return map_text_rows(
+        texts,
+        lambda parts: (_seeds(part, settings) for part in parts),
+        "doc_id long, seeds binary, places binary",
     )
 
 
 def _seeds(batch: pa.RecordBatch, settings: PassageSettings) -> pa.RecordBatch:
-    """The minimisers of each text, and whether each is the first with its hash in that text."""
+    """The minimisers of each text, and their places in it."""
     words = hashed_words(batch["text"])
-    kmers, width = window_hashes(words, settings.seed_words), settings.seed_window
-    owners, places = kmers.owners(), np.arange(len(kmers.values))
-    windows = sliding_window_view(np.pad(kmers.values, (0, width)), width)[:-1]
-    is_whole = (places + width <= kmers.offsets[1:][owners]) & (
-        words.sizes() >= settings.min_words
-    )[owners]
-    is_seed = np.zeros(len(places), bool)
-    is_seed[(places + windows.argmin(axis=1))[is_whole]] = True
-
-    seeds, owners = kmers.values[is_seed].view(np.int64), owners[is_seed]
-    order = np.argsort(seeds, kind="stable")
-    is_first = np.ones(len(seeds), bool)
-    is_first[order[1:]] = (np.diff(seeds[order]) != 0) | (np.diff(owners[order]) != 0)
+    hashes, sizes = run_hashes(words.values, settings.seed_words), words.sizes()
+    least = _least_places(hashes, settings.seed_window)
+    ends = np.repeat(words.offsets[1:] * (sizes >= settings.min_words), sizes)[: len(least)]
+    is_whole = np.arange(len(least)) + (settings.seed_window + settings.seed_words - 1) <= ends
+    is_seed = np.zeros(len(hashes), bool)
+    is_seed[least[is_whole]] = True
+
+    chosen = np.flatnonzero(is_seed)
+    seeds = Ragged(hashes[chosen], np.searchsorted(chosen, words.offsets))
+    places = Ragged((chosen - words.offsets[seeds.owners()]).astype(np.int32), seeds.offsets)
     return pa.record_batch(
-        {
-            "seed": seeds,
-            "doc_id": batch["doc_id"].take(owners),
-            "place": (places[is_seed] - kmers.offsets[owners]).astype(np.int32),
-            "is_first": is_first,
-        }
+        {"doc_id": batch["doc_id"], "seeds": seeds.to_binary(), "places": places.to_binary()}
     )
 
 
+def _least_places(values: np.ndarray, width: int) -> np.ndarray:
+    """The first place of the least among every ``width`` values in a row, by doubling the span."""
+    distances, span = np.zeros(len(values), np.int32), 1
+    while step := min(span, width - span):
+        earlier, later = values[:-step], values[step:]
+        distances = np.maximum(distances[:-step], (later < earlier) * (distances[step:] + step))
+        values, span = np.minimum(earlier, later), span + step
+    return np.arange(len(values)) + distances
+
+
+def _seed_rows(packed: DataFrame, choose: Callable[[Ragged], np.ndarray]) -> DataFrame:
+    """A row for each of the ``packed`` seeds that ``choose`` picks from those of some texts."""
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch[rows] for rows in slices(utf8(batch["seeds"]).offsets)):
+                data, offsets = utf8(part["seeds"])
+                seeds = Ragged(data.view(np.int64), offsets // _SEED_BYTES)
+                chosen = choose(seeds)
+                yield pa.record_batch(
+                    {
+                        "seed": seeds.values[chosen],
+                        "doc_id": part["doc_id"].take(seeds.owners()[chosen]),
+                        "place": utf8(part["places"]).values.view(np.int32)[chosen],
+                    }
+                )
+
+    return packed.mapInArrow(unpacked, "seed long, doc_id long, place int")
+
+
+def _first_in_text(seeds: Ragged) -> np.ndarray:
+    """The places of the seeds that are the first with their hash in their text."""
+    numbers = pa.array(seeds.values).dictionary_encode().indices.to_numpy()
+    return np.unique((seeds.owners() << 32) + numbers, return_index=True)[1]
+
+
 def _chain_batches(
     batches: Iterator[pa.RecordBatch], settings: PassageSettings
 ) -> Iterator[pa.RecordBatch]:

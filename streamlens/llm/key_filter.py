@@ -5,9 +5,12 @@ there are, the table has at most ``BLOCKS`` rows, about 70 MB as a hash table, s
 broadcast. Rows that it rules out need not be shuffled to learn that they have no partner.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 from operator import and_
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,11 @@ USEFUL_KEYS = 128 * BLOCKS
 
 _WORDS = [f"word_{number}" for number in range(7)]
 _PLACE_BITS = 6
+_KEYS_PER_BLOCK = 32
+# A sieve ignores the lowest bits of a hash, so that its keys may have been chosen by those.
+_SPARE_BITS = 64 - BLOCK_BITS - _PLACE_BITS * len(_WORDS)
+
+Sieve = Callable[[np.ndarray], np.ndarray]
 
 
 class KeyFilter:
@@ -41,6 +49,40 @@ class KeyFilter:
         return reduce(and_, are_set, _block(hashed) == self._blocks["block"])
 
 
+@contextmanager
+def key_sieve(table: DataFrame, key: str) -> Iterator[Sieve]:
+    """The same filter for tasks that compute hashes in NumPy: what it rules out is never a row.
+
+    The column ``key`` of the stored ``table`` holds 64-bit hashes. Until the block ends, the sieve
+    gives the places of those in an array, and of a few others. Few keys get fewer than ``BLOCKS``.
+    """
+    n_blocks = min(1 << (table.count() // _KEYS_PER_BLOCK).bit_length(), BLOCKS)
+    shared = table.sparkSession.sparkContext.broadcast(_filter_words(table, key, n_blocks))
+
+    def sieve(hashes: np.ndarray) -> np.ndarray:
+        places, hashes = np.arange(len(hashes)), hashes.view(np.int64) >> _SPARE_BITS
+        for number, words in enumerate(shared.value):
+            bits = (hashes >> (BLOCK_BITS + _PLACE_BITS * number)) & 63
+            kept = np.flatnonzero((words.take(hashes & (n_blocks - 1)) >> bits) & 1 == 1)
+            places, hashes = places[kept], hashes[kept]
+        return places
+
+    try:
+        yield sieve
+    finally:
+        shared.destroy()
+
+
+def _filter_words(table: DataFrame, key: str, n_blocks: int) -> np.ndarray:
+    hashed = F.shiftright(key, _SPARE_BITS)
+    unions = (F.bit_or(bit).alias(word) for word, bit in _bits(hashed).items())
+    blocks = table.groupBy(hashed.bitwiseAND(n_blocks - 1).alias("block")).agg(*unions).toArrow()
+    words, numbers = np.zeros((len(_WORDS), n_blocks), np.int64), blocks["block"].to_numpy()
+    for row, word in zip(words, _WORDS):
+        row[numbers] = blocks[word].to_numpy()
+    return words
+
+
 def _block(hashed: Column) -> Column:
     return hashed.bitwiseAND(BLOCKS - 1)
 

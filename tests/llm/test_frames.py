@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamlens.llm import frames, key_filter
 from streamlens.llm.frames import only, sparse_join, stored, text_hash, without
-from streamlens.llm.key_filter import KeyFilter
+from streamlens.llm.key_filter import KeyFilter, key_sieve
 from streamlens.sinks.tables import small_table
 
 
@@ -35,6 +35,17 @@ def test_a_filter_passes_all_its_keys_and_few_others(spark, monkeypatch):
     assert keys.ruled_out(rows, hashed).count() == 200_000 - len(possible)
 
 
+@pytest.mark.parametrize("n_keys", [0, 1, 1000, 48 * 256])
+def test_a_sieve_passes_all_its_keys_and_few_others(spark, monkeypatch, n_keys):
+    monkeypatch.setattr(key_filter, "BLOCKS", 256)
+    hashed = F.xxhash64("id").bitwiseOR(7).alias("key")
+    hashes = spark.range(200_000).select(hashed).toArrow()["key"].to_numpy()
+    with key_sieve(spark.range(n_keys).select(hashed), "key") as sieve:
+        possible = set(sieve(hashes).tolist())
+    assert possible >= set(range(n_keys))
+    assert len(possible) - n_keys < 0.02 * 200_000
+
+
 def test_a_sparse_join_keeps_every_pair(spark, any_join):
     left = [(key, f"row {key}") for key in (*range(500), 7, 7, None)]
     right = [(key, side) for key in (*range(0, 900, 7), None) for side in "ab"]

@@ -10,10 +10,16 @@ import pytest
 from streamlens.llm import frames, queries
 from streamlens.llm.dedup.alignment import MAX_GAP_EDITS, align, edit_distance
 from streamlens.llm.dedup.bracket_alignment import align_brackets
-from streamlens.llm.dedup.brackets import shared_brackets
+from streamlens.llm.dedup.brackets import _needed, shared_brackets
 from streamlens.llm.dedup.chaining import GAP_COST, Match, chain_scores, chains
-from streamlens.llm.dedup.passages import remove_passages, repeated_passages
+from streamlens.llm.dedup.passages import (
+    PassageSettings,
+    _seeds,
+    remove_passages,
+    repeated_passages,
+)
 from streamlens.llm.frames import stored
+from streamlens.llm.texts import hashed_words, window_hashes
 from streamlens.sinks.tables import small_table
 from streamlens.storage import Location
 from tests.llm.corpora import edited, odd_texts, prose, stored_texts, texts_table
@@ -59,6 +65,19 @@ def test_wavefronts_give_the_edit_distance():
         assert edit_distance(one, other) == min(levenshtein(one, other), MAX_GAP_EDITS + 1)
 
 
+@pytest.mark.parametrize("min_identity", [0.5, 0.8, 1.0])
+def test_giving_up_hopeless_extensions_changes_no_passage(monkeypatch, min_identity):
+    draw, pairs = random.Random(2), []
+    for n_spellings in [3, 30, 1000] * 300:
+        words = (source := draw.choices(range(n_spellings), k=draw.randint(7, 70))).copy()
+        for place in draw.choices(range(6, len(words)), k=draw.randrange(60)):
+            words[place : place + 1] = draw.choices(range(n_spellings), k=draw.randrange(3))
+        pairs.append((words, source))
+    found = [list(align(*pair, [Match(0, 0, 6)], 6, min_identity)) for pair in pairs]
+    monkeypatch.setattr("streamlens.llm.dedup.alignment._is_hopeless", lambda *_: False)
+    assert found == [list(align(*pair, [Match(0, 0, 6)], 6, min_identity)) for pair in pairs]
+
+
 @pytest.mark.parametrize("n_spellings", [2, 3, 1000])
 def test_brackets_are_aligned_together_as_they_are_one_by_one(n_spellings):
     draw, rows, expected = random.Random(n_spellings), [], []
@@ -104,6 +123,26 @@ def test_periodic_text_does_not_store_a_bracket_for_every_shift(spark, monkeypat
     assert max(table.count() for table in tables) <= sum(map(len, texts))
 
 
+@pytest.mark.parametrize("is_forgetful", [False, True])
+def test_settled_copies_do_not_store_their_brackets_again(spark, monkeypatch, is_forgetful):
+    def store(rows):
+        tables.append(stored(rows, "step"))
+        return tables[-1]
+
+    if is_forgetful:
+        monkeypatch.setattr(
+            "streamlens.llm.dedup.brackets._needed", lambda batches: _needed(batches, n_slots=1)
+        )
+    tables, texts = [], [[7] * 60] * 200 + [[7] * 25 + [8] + [7] * 24]
+    codes = [(doc_id, 0, np.int32(words).tobytes()) for doc_id, words in enumerate(texts)]
+    coded = small_table(spark, codes, "doc_id long, text_hash long, codes binary")
+    last = small_table(spark, [(200, 0, 0, 50)], "doc_id long, text_hash long, start int, end int")
+    brackets = shared_brackets(coded, last, last.limit(0), 6, 50, 0.8, store)
+    assert_same_rows(brackets, [(200, 0, 0, 50, 0, 50)])
+    n_stored = max(table.count() for table in tables if "bracket" in table.columns)
+    assert (n_stored > len(texts)) == is_forgetful
+
+
 def test_word_codes_are_shuffled_once_for_any_number_of_passes(spark, monkeypatch, capsys):
     def explaining(rows, path):
         rows.explain()
@@ -137,6 +176,48 @@ def test_the_tables_of_a_search_step_go_when_it_ends(spark, monkeypatch):
     assert {"seed", "window", "run", "bracket"} <= set().union(*on_disk) - on_disk[-1]
 
 
+@pytest.mark.parametrize("width", [1, 2, 7, 10])
+def test_seeds_are_the_first_least_hashes_of_their_windows(width):
+    texts = ["", prose(1, 49), prose(2, 50), "la di " * 40, "two words", prose(3, 300), " "]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    found = _seeds(batch, PassageSettings(seed_window=width)).to_pylist()
+    for text, row, runs in zip(texts, found, window_hashes(hashed_words(batch["text"]), 6).lists()):
+        starts = range(len(runs) - width + 1) if len(text.split()) >= 50 else []
+        places = sorted({start + runs[start : start + width].argmin() for start in starts})
+        assert row["places"] == np.int32(places).tobytes()
+        assert row["seeds"] == runs[places].tobytes()
+
+
+def test_every_text_is_seeded_once(spark, monkeypatch):
+    def counting(batch, settings):
+        n_seeded.add(len(batch))
+        return _seeds(batch, settings)
+
+    n_seeded = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr("streamlens.llm.dedup.passages._seeds", counting)
+    rows = [around(number, prose("licence", 60)) for number in range(3)]
+    assert repeated_passages(texts_table(spark, rows)).count() == 2
+    assert n_seeded.value == len(rows)
+
+
+def test_words_far_from_shared_seeds_do_not_each_become_a_row(spark, monkeypatch):
+    def counting(frame, function, columns):
+        def counted(batches):
+            for batch in function(batches):
+                n_rows.add(len(batch))
+                yield batch
+
+        return map_in_arrow(frame, counted, columns)
+
+    words = prose("hidden", 55).split()
+    parts = [words[:49], words[-49:], words, words]
+    table = texts_table(spark, [around(i, " ".join(part), 5000) for i, part in enumerate(parts)])
+    n_rows, map_in_arrow = spark.sparkContext.accumulator(0), type(table).mapInArrow
+    monkeypatch.setattr(type(table), "mapInArrow", counting)
+    assert_same_rows(repeated_passages(table).select(RANGES), [(3, 2, 5000, 5055, 5000, 5055, 0)])
+    assert 0 < n_rows.value < len(parts) * 5000 / 2
+
+
 def test_every_repeated_window_is_found_and_every_passage_is_real(spark, data_root):
     lab = str(data_root / "sf0.01")
     words = {i: text.encode().lower().split() for i, text in stored_texts(lab).items()}
